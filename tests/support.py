@@ -1,15 +1,21 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import pkgutil
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +25,25 @@ from tillhouse.schemas import RAW_SALES, TABLES
 Record = Mapping[str, Any]
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextlib.contextmanager
+def stopping_after(target: str, call_number: int = 1) -> Iterator[None]:
+    """Let a job die right after its n-th call of ``target``, and require that it gets there."""
+    original, calls = pkgutil.resolve_name(target), itertools.count(1)
+
+    def call_and_stop(*args: Any, **kwargs: Any) -> Any:
+        result = original(*args, **kwargs)
+        if next(calls) == call_number:
+            raise Stopped("Stopped on purpose")
+        return result
+
+    with mock.patch(target, call_and_stop), pytest.raises(Exception, match="Stopped on purpose"):
+        yield
+
+
 def sale(transaction_id: str | None = "TXN1", **changes: Any) -> dict[str, Any]:
     """A valid raw sale, with any columns changed."""
     return {
@@ -53,12 +78,6 @@ def frame(spark: SparkSession, records: Iterable[Record], schema: StructType) ->
     return spark.createDataFrame(arrow_table(records, schema))
 
 
-def rows_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """Tuples as a DataFrame."""
-    schema = StructType.fromDDL(ddl)
-    return frame(spark, (dict(zip(schema.names, row)) for row in rows), schema)
-
-
 def sales_frame(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
     """Sales as a raw sales DataFrame."""
     return frame(spark, records, RAW_SALES)
@@ -94,6 +113,13 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*values)]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for a DataFrame."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the raw tables of a data folder."""
     with duckdb.connect() as database:

@@ -26,7 +26,8 @@ def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
     paired = first.isNotNull() & second.isNotNull()
     both_vary = _varies(F.when(paired, first)) & _varies(F.when(paired, second))
     spread = F.sqrt(F.regr_sxx(first, second) * F.regr_syy(first, second))
-    return F.when(both_vary, F.try_divide(F.regr_sxy(first, second), spread))
+    covariation = F.regr_sxy(first, second)
+    return F.when(both_vary, F.try_divide(covariation, F.greatest(spread, F.abs(covariation))))
 
 
 def _varies(value: ColumnOrName) -> Column:

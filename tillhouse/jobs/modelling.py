@@ -98,8 +98,11 @@ def score_customers(
 
     ``keep`` names columns of ``customers`` to publish along with them.
     """
-    model = ValueModel.load(customers.sparkSession, model_location)
-    scored = model.score(with_engagement(customers))
+    if customers.isEmpty():
+        scored = customers.withColumn(PREDICTION, F.lit(None).cast("double"))
+    else:
+        model = ValueModel.load(customers.sparkSession, model_location)
+        scored = model.score(with_engagement(customers))
     return publish_table(scored.select("customer_id", *keep, PREDICTION), output)
 
 

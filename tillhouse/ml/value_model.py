@@ -15,6 +15,7 @@ from tillhouse.functions import statistics
 from tillhouse.ml.preparation import TRAIN, CategoryEncoding, feature_vector, with_split
 from tillhouse.operators.customers import with_engagement
 from tillhouse.operators.lifetime_value import with_value_estimate
+from tillhouse.sources.tables import small_table
 
 TARGET = "clv_12_months"
 PREDICTION = "predicted_clv"
@@ -39,27 +40,33 @@ def training_table(customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ValueModel:
-    """The forest, with all that scoring needs: the category encoding and the targets' range."""
+    """The forest, with all that scoring needs: the category encoding and the targets' range.
+
+    Fitted on an empty table it has no forest. It then predicts nothing and is never saved, so
+    that a run without input neither fails nor replaces a good model.
+    """
 
-    forest: RandomForestRegressionModel
     encoding: CategoryEncoding
-    target_range: tuple[float, float]
+    forest: RandomForestRegressionModel | None = None
+    target_range: tuple[float, float] = (0.0, 0.0)
 
     @classmethod
     def fit(
         cls, table: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42
     ) -> "ValueModel":
         """Learn from the train rows of a ``training_table``."""
+        encoding = CategoryEncoding.fit(table)
         train = table.where(F.col("split") == TRAIN)
         lowest, highest = train.agg(F.min(TARGET), F.max(TARGET)).first()
         if lowest is None:
-            raise ValueError("there are no training customers to fit the lifetime-value model on")
-        encoding = CategoryEncoding.fit(table)
+            if table.isEmpty():
+                return cls(encoding)
+            raise ValueError("all customers are held out; there are too few to train on")
         regressor = RandomForestRegressor(
             labelCol=TARGET, predictionCol=PREDICTION, numTrees=trees, maxDepth=depth, seed=seed
         )
         forest = regressor.fit(_with_features(train, encoding).select("features", TARGET))
-        return cls(forest, encoding, (lowest, highest))
+        return cls(encoding, forest, (lowest, highest))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ValueModel":
@@ -68,16 +75,25 @@ class ValueModel:
         if details is None:
             raise FileNotFoundError(f"no complete lifetime-value model at {location}")
         forest = RandomForestRegressionModel.load(location)
-        return cls(forest, CategoryEncoding(**details["encoding"]), tuple(details["target_range"]))
+        return cls(CategoryEncoding(**details["encoding"]), forest, tuple(details["target_range"]))
+
+    @property
+    def feature_names(self) -> list[str]:
+        """The forest's features, in the order of its input vector."""
+        return [*_SCALAR_FEATURES, *self.encoding.flag_names]
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Replace the model at ``location``. The encoding goes last and marks it as complete."""
+        if self.forest is None:
+            return
         self.forest.write().overwrite().save(location)
         details = {"encoding": asdict(self.encoding), "target_range": self.target_range}
         storage.write_marker(spark, f"{location}/encoding.json", details)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``predicted_clv`` to customers with engagement scores, unseen categories or not."""
+        if self.forest is None:
+            return customers.withColumn(PREDICTION, F.lit(None).cast("double"))
         lowest, highest = map(F.lit, self.target_range)
         scored = self.forest.transform(_with_features(customers, self.encoding))
         # A mean of leaf means can leave the targets' range by a rounding error.
@@ -86,10 +102,12 @@ class ValueModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's variance reduction, with its rank."""
-        names = [*_SCALAR_FEATURES, *self.encoding.flag_names]
-        shares = dict(zip(names, self.forest.featureImportances.toArray().tolist()))
-        ranked = sorted(names, key=lambda name: (-shares[name], name))
-        return spark.createDataFrame(
+        shares = dict.fromkeys(self.feature_names, 0.0)
+        if self.forest is not None:
+            shares.update(zip(self.feature_names, map(float, self.forest.featureImportances)))
+        ranked = sorted(shares, key=lambda name: (-shares[name], name))
+        return small_table(
+            spark,
             [(name, shares[name], rank, rank <= 10) for rank, name in enumerate(ranked, start=1)],
             "feature string, importance double, importance_rank int, is_top_ten boolean",
         )

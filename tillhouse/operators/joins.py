@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillhouse import storage
 from tillhouse.functions.columns import all_of, quoted
+from tillhouse.sources.tables import small_table
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -84,7 +85,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         for key_hash, count in counts.items()
         if count * half_partitions >= total
     ]
-    return spark.createDataFrame(hot, "_key_hash long, _salts int") if hot else None
+    return small_table(spark, hot, "_key_hash long, _salts int") if hot else None
 
 
 def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

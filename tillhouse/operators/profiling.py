@@ -96,7 +96,9 @@ def rank_features(table: DataFrame, features: Sequence[str], target: str, keep:
         )
         for name in features
     ]
-    strongest_first = Window.orderBy(F.abs("correlation").desc_nulls_last(), "feature")
+    # Correlations that differ only by rounding noise are a tie, which the name decides.
+    strength = F.round(F.abs("correlation"), 12)
+    strongest_first = Window.orderBy(strength.desc_nulls_last(), "feature")
     is_selected = (F.col("feature_rank") <= keep) & F.col("correlation").isNotNull()
     return (
         aggregate_to_rows(table, measures)

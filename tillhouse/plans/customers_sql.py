@@ -172,7 +172,7 @@ WITH {_CUSTOMERS}
 SELECT *, feature_rank <= 3 AND correlation IS NOT NULL AS is_selected
 FROM (
     SELECT *, (row_number() OVER strongest)::INT AS feature_rank FROM ({_CANDIDATE_MEASURES})
-    WINDOW strongest AS (ORDER BY abs(correlation) DESC NULLS LAST, feature)
+    WINDOW strongest AS (ORDER BY round(abs(correlation), 12) DESC NULLS LAST, feature)
 )
 """
 

@@ -80,7 +80,7 @@ def clv_model_evaluation(spark: SparkSession, data_dir: str, as_of: date = TODAY
     """Measure the lifetime-value model's fit on training and on held-out customers."""
     table = training_table(inputs.labelled_customers(spark, data_dir, as_of))
     model = ValueModel.fit(table)
-    feature_count = F.lit(model.forest.numFeatures).alias("feature_count")
+    feature_count = F.lit(len(model.feature_names)).alias("feature_count")
     metrics = fit_metrics(model.score(table))
     return metrics.select("split", "row_count", feature_count, "r2", "rmse", "mae")
 

@@ -18,7 +18,7 @@ from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.tables import PARALLEL_WRITE, group_by_folder, write_table
 from tillhouse.sources import files
-from tillhouse.sources.tables import read_parquet_or_empty
+from tillhouse.sources.tables import read_parquet_or_empty, small_table
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +139,5 @@ def _audit(
 ) -> None:
     log.info("delivery %s: %s, %d records landed", delivery.key, status, count)
     values = (delivery.source, delivery.delivery_id, delivery.file_format, status, moment, count)
-    columns = [F.lit(value).alias(name) for name, value in zip(AUDIT_SCHEMA.names, values)]
-    entry = spark.range(1, numPartitions=1).select(*columns).to(AUDIT_SCHEMA)
+    entry = small_table(spark, [values], AUDIT_SCHEMA)
     write_table(entry, f"{_audit_table(delivery.raw_zone)}/entry={delivery.key}+{status}")

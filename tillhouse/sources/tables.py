@@ -1,9 +1,12 @@
 """Parquet tables and catalog tables, read in batch or as a stream."""
 
 import re
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     DataType,
     StringType,
@@ -33,9 +36,16 @@ def read_parquet_or_empty(spark: SparkSession, location: str, schema: StructType
     return empty_table(spark, schema)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a table that lives in the query plan, so that no Python worker is needed."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows, which the optimizer removes from any join or union."""
-    return spark.createDataFrame([], schema).limit(0)
+    return small_table(spark, [], schema)
 
 
 def read_source(spark: SparkSession, source: str) -> DataFrame:
