@@ -9,12 +9,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests.awkward_data import BAD_DATES
 from tests.support import tuples
 from tillhouse.functions import csv_text, dates, json_text, money, statistics
 from tillhouse.functions.bands import ORDER_SIZES, REVENUE_CATEGORIES, Bands
 from tillhouse.operators.dashboard import relative_periods
+from tillhouse.schemas import TEXT, record
 from tillhouse.sources.tables import small_table
 
 
@@ -87,10 +89,6 @@ def test_inconsistent_bands_are_refused(edges, names):
         Bands(edges, tuple(names))
 
 
-def cells(line):
-    return F.transform(csv_text.split_cells(line), csv_text.unquote)
-
-
 def test_csv_cells_survive_a_round_trip(spark):
     chance = random.Random(2)
     records = [
@@ -100,15 +98,19 @@ def test_csv_cells_survive_a_round_trip(spark):
     records += [['"' * 100_000, "x" * 100_000], [","] * 50_000]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
-    assert evaluate(spark, cells, text.getvalue().splitlines()) == records
+    assert evaluate(spark, csv_text.split_cells, text.getvalue().splitlines()) == records
 
 
 def test_csv_lines_with_broken_quoting_have_no_cells(spark):
     lines = ['a,"b', 'a,b"', 'a,"b"c', ' "a",b', '"a"",b', "a\rb"]
-    assert evaluate(spark, cells, lines) == [None] * len(lines)
+    assert evaluate(spark, csv_text.split_cells, lines) == [None] * len(lines)
 
 
-def test_damaged_json_is_accepted_exactly_when_python_accepts_it(spark):
+@pytest.mark.parametrize(
+    "object_type",
+    [json_text.ALL_FIELDS, json_text.NO_FIELDS, json_text.lenient(record(a=TEXT, d=LongType()))],
+)
+def test_damaged_json_is_accepted_exactly_when_python_accepts_it(spark, object_type):
     # Made-up JSON, cut off at every position and with every single character dropped or changed.
     whole = '[{"a": [1, {"b": null}], "c": "x\\"]"}, {"d": -1.5e3, "e": true}, {}]'
     texts = [whole[:end] for end in range(len(whole) + 1)]
@@ -126,5 +128,8 @@ def test_damaged_json_is_accepted_exactly_when_python_accepts_it(spark):
         is_good = isinstance(items, list) and all(isinstance(item, dict) for item in items)
         return len(items) if is_good else None
 
-    counts = evaluate(spark, lambda text: F.array_size(json_text.parse_object_array(text)), texts)
+    def parsed_count(text):
+        return F.array_size(json_text.parse_object_array(text, object_type))
+
+    counts = evaluate(spark, parsed_count, texts)
     assert dict(zip(texts, counts)) == {text: object_count(text) for text in texts}

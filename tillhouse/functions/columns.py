@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, which keeps its type even if it is empty."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Join one or more conditions with AND."""
     return reduce(operator.and_, conditions)

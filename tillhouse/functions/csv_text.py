@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and free of recursion, however long the line.
-_CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r]*+)'
+_CELL = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",\r]*+))'
 _LINE = rf"^{_CELL}(?:,{_CELL})*+\z"
 
 # How each type is written, narrowest type first.
@@ -22,22 +22,18 @@ LINE_END = r"\r?\n"
 
 
 def split_cells(line: Column) -> Column:
-    """Cut a line into cells that still carry their quotes; null if the line is not valid."""
+    """Cut a line into the texts that its cells stand for; null if the line is not valid."""
     is_plain = ~line.contains('"') & ~line.contains("\r")
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_LINE), quoted_cells)
-
-
-def unquote(cell: Column) -> Column:
-    """The text that a cell stands for."""
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    # No line holds a line feed, so one can stand for the commas between cells while the quotes go.
+    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_CELL}", "\n$1$2")
+    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_LINE), F.split(unquoted, "\n"))
 
 
 def header_names(body: Column) -> Column:
     """The field names in a file's first line; null if that line is not valid."""
     first_line = F.regexp_replace(F.substring_index(body, "\n", 1), r"\r\z", "")
-    return F.transform(split_cells(first_line), unquote)
+    return split_cells(first_line)
 
 
 def value_type(text: Column) -> Column:
@@ -51,5 +47,5 @@ def value_type(text: Column) -> Column:
 def typed_value(text: Column, type_name: str) -> Column:
     """Convert a cell's text to a type; null if it is empty or not written as that type."""
     if type_name == "string":
-        return F.nullif(text, F.lit(""))
+        return F.when(text != "", text)
     return F.when(text.rlike(_WRITTEN_AS[type_name]), text.try_cast(type_name))

@@ -5,12 +5,27 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, text_array
+
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTH_NAMES = (
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+)
 
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _SECONDS_PER_DAY = 86_400
-_SATURDAY = 5
 
 
 def strict_date(text: ColumnOrName) -> Column:
@@ -38,7 +53,17 @@ def utc_day_end(day: ColumnOrName) -> Column:
 
 def is_weekend(day: ColumnOrName) -> Column:
     """True on Saturday and Sunday; false on other days and without a date."""
-    return F.coalesce(F.weekday(day) >= _SATURDAY, F.lit(False))
+    return F.coalesce(F.weekday(day) >= WEEKDAY_NAMES.index("Saturday"), F.lit(False))
+
+
+def weekday_name(day: ColumnOrName) -> Column:
+    """The full English name of a date's weekday."""
+    return text_array(WEEKDAY_NAMES)[F.weekday(day)]
+
+
+def month_name(day: ColumnOrName) -> Column:
+    """The full English name of a date's month."""
+    return F.element_at(text_array(MONTH_NAMES), F.month(day))
 
 
 def month_label(day: ColumnOrName) -> Column:

@@ -1,16 +1,39 @@
 """Strict parsing of JSON held in a text column."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType, VariantType
+
+from tillhouse.functions.bands import translate
+from tillhouse.schemas import TEXT, record
+
+# Two ways to read an object of unknown layout: with every field, or just to see that it is one.
+ALL_FIELDS = MapType(TEXT, VariantType())
+NO_FIELDS = StructType()
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# A name that no text can know, so that none can close the envelope itself.
+_CLOSING_FIELD = f"closed_{uuid.uuid4().hex}"
+
+# The column type for each kind of value that a variant made from JSON can hold.
+_COLUMN_TYPES = {
+    "STRING": "string",
+    "BIGINT": "bigint",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "OBJECT": "string",
+    "ARRAY": "string",
+}
 
 
-def parse_whole(text: Column, data_type: str) -> Column:
+def parse_whole(text: Column, data_type: DataType) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
 
     ``from_json`` alone stops at the end of the first value and salvages what it can from a
@@ -18,42 +41,44 @@ def parse_whole(text: Column, data_type: str) -> Column:
     reach the closing field.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, fault string",
+        F.concat(F.lit('{"values":['), text, F.lit(f'],"{_CLOSING_FIELD}":true}}')),
+        record(values=ArrayType(data_type), fault=TEXT, **{_CLOSING_FIELD: BooleanType()}),
         _STANDARD_JSON,
     )
     whole = F.filter(
         F.array(envelope),
         lambda parsed: (
-            parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
+            parsed[_CLOSING_FIELD] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
         ),
     )
     return F.get(F.get(whole, 0)["values"], 0)
 
 
-def parse_object_array(text: Column) -> Column:
-    """Parse one JSON array of objects into maps of variants, which remember each value's type."""
+def parse_object_array(text: Column, object_type: StructType | MapType = ALL_FIELDS) -> Column:
+    """Parse text that is one JSON array of nothing but objects; anything else gives null."""
     only_objects = F.filter(
-        F.array(parse_whole(text, "array<map<string,variant>>")),
+        F.array(parse_whole(text, ArrayType(object_type))),
         lambda items: F.forall(items, lambda item: item.isNotNull()),
     )
     return F.get(only_objects, 0)
 
 
+def lenient(schema: StructType) -> StructType:
+    """A schema to parse with that no mistyped value can spoil: all but text is read as variant."""
+    return record(
+        **{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema}
+    )
+
+
 def value_type(value: Column) -> Column:
     """Judge a variant as boolean, bigint, double or string; null if it is null or absent."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(kind == "BOOLEAN", "boolean")
-        .when(kind == "BIGINT", "bigint")
-        .when(kind.isin("DECIMAL", "DOUBLE"), "double")
-        .when(kind != "VOID", "string")
-    )
+    without_precision = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return translate(F.substring_index(without_precision, "<", 1), _COLUMN_TYPES)
 
 
 def typed_value(value: Column, type_name: str) -> Column:
-    """Convert a variant to a type; null if it was written as another. Anything can be text."""
+    """Convert a ``lenient`` field to its declared type; null if it was written as another."""
     if type_name == "string":
-        return value.try_cast("string")
+        return value
     accepted = ["bigint", "double"] if type_name == "double" else [type_name]
     return F.when(value_type(value).isin(accepted), value.try_cast(type_name))

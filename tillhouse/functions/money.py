@@ -1,13 +1,13 @@
 """Money arithmetic.
 
-Amounts are stored as doubles but added and rounded as decimals, so that a total does not
-depend on the order in which tasks finish and half a cent always rounds away from zero.
+Amounts are stored as doubles but added and rounded as decimals of six places, so that a total
+does not depend on the order in which tasks finish and half a cent always rounds away from zero.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, quoted
 
 EXACT_TYPE = "decimal(24,6)"
 
@@ -17,22 +17,29 @@ def exact(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(EXACT_TYPE)
 
 
-def exact_sum(amount: ColumnOrName = "total_amount") -> Column:
-    """Aggregate: the decimal sum of an amount, for further arithmetic or ranking."""
-    return F.sum(exact(amount))
+def exact_sum(amount: str = "total_amount") -> Column:
+    """Aggregate: the decimal sum of an amount column, for further arithmetic or ranking.
+
+    Whole units and millionths are added up apart, as integers. That is several times cheaper
+    than making a decimal of every row, and neither sum overflows on trillions of rows.
+    """
+    value = quoted(amount)
+    units = f"sum(bigint(rint({value})))"
+    millionths = f"sum(bigint(rint(({value} - rint({value})) * 1e6)))"
+    return F.expr(f"cast({units} + {millionths} * 0.000001 AS {EXACT_TYPE})")
 
 
-def total(amount: ColumnOrName = "total_amount") -> Column:
+def total(amount: str = "total_amount") -> Column:
     """Aggregate: the exact sum of an amount, published as a double."""
     return exact_sum(amount).cast("double")
 
 
-def mean(amount: ColumnOrName = "total_amount") -> Column:
+def mean(amount: str = "total_amount") -> Column:
     """Aggregate: the unrounded mean of an amount."""
     return ratio(exact_sum(amount), F.count(amount))
 
 
-def rounded_mean(amount: ColumnOrName = "total_amount") -> Column:
+def rounded_mean(amount: str = "total_amount") -> Column:
     """Aggregate: the mean of an amount, rounded to cents."""
     return rounded_ratio(exact_sum(amount), F.count(amount))
 

@@ -1,17 +1,20 @@
-"""Convert landed text files to typed Parquet tables."""
+"""Convert landed text files to typed Parquet tables, and old Parquet files to portable ones."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.functions import money
+from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators.profiling import aggregate_to_rows
 from tillhouse.schemas import CUSTOMER, FEED_SALE, LANDING_DAY, PRODUCT, SALE, TEXT, extend
-from tillhouse.sinks.tables import publish_table
+from tillhouse.sinks.repair import UNREADABLE, repair_parquet_files
+from tillhouse.sinks.tables import publish_table, write_table
 from tillhouse.sources import landing
+from tillhouse.sources.catalog import register_table
 from tillhouse.sources.files import stored_bytes
 
 _READERS = {landing.CSV: landing.csv_records, landing.JSON: landing.json_records}
@@ -47,8 +50,10 @@ PRODUCTS_JSON = Conversion("products", landing.JSON, PRODUCT)
 
 
 def load_sales_feed(files: DataFrame, output: str, table_name: str) -> DataFrame:
-    """Store the JSON sales feed by landing day and register it for SQL."""
-    return publish_table(SALES_FEED.records(files), output, LANDING_DAY, table_name)
+    """Store the JSON sales feed by landing day, register it for SQL and return that table."""
+    spark, records = files.sparkSession, SALES_FEED.records(files)
+    write_table(records, output, LANDING_DAY)
+    return register_table(spark, table_name, output, records.schema, LANDING_DAY)
 
 
 def convert_and_measure(files: DataFrame, outputs: Mapping[Conversion, str]) -> DataFrame:
@@ -70,3 +75,15 @@ def convert_and_measure(files: DataFrame, outputs: Mapping[Conversion, str]) ->
     saved = money.percentage(F.col("source_bytes") - F.col("parquet_bytes"), "source_bytes")
     sizes = aggregate_to_rows(landing.dated_files(files), measured)
     return sizes.withColumn("reduction_pct", F.round(saved, 1))
+
+
+def repair_table(spark: SparkSession, location: str) -> DataFrame:
+    """Repair the Parquet files under a folder, report on them, and return each file's outcome."""
+    outcomes = repair_parquet_files(spark, location)
+    report(
+        spark,
+        location,
+        files=dict(outcomes.groupBy("outcome").count().collect()),
+        first_unreadable=first_rows(outcomes.where(F.col("outcome") == UNREADABLE).orderBy("path")),
+    )
+    return outcomes

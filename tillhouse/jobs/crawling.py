@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from tillhouse import storage
-from tillhouse.jobs.progress import log_rows
+from tillhouse.jobs.progress import first_rows, report
 from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
 from tillhouse.schemas import LANDING_DAY, LANDING_SOURCES, TEXT, record
@@ -77,14 +77,15 @@ def crawl_partitions(files: DataFrame, partition_list: str) -> DataFrame:
 def report_drift(files: DataFrame, location: str) -> DataFrame:
     """Store and log how landed files differ from the declared schemas, which stay unchanged."""
     drift = publish_table(landing_audit.schema_drift(files, LANDING_SOURCES), location)
-    log_rows(log, "schema drift", drift.orderBy(F.desc("file_count")))
+    most_common = first_rows(drift.orderBy(F.desc("file_count"), "source", "field_name"))
+    report(files.sparkSession, location, most_common_drift=most_common)
     return drift
 
 
 def quarantine_faults(files: DataFrame, location: str) -> DataFrame:
     """Replace the quarantine by the landed files and lines that cannot be read."""
     faults = publish_table(landing_audit.format_faults(files).hint("rebalance"), location)
-    log_rows(log, "unreadable input", faults.groupBy("reason").count())
+    report(files.sparkSession, location, faults=dict(faults.groupBy("reason").count().collect()))
     return faults
 
 

@@ -12,9 +12,10 @@ from tillhouse import storage
 from tillhouse.functions.dates import landing_date
 from tillhouse.operators.cleaning import clean_sales, precedence
 from tillhouse.operators.customers import merge_feed
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import CUSTOMER, LANDING_DAY, RAW_SALES, SALE, TEXT, extend
 from tillhouse.sinks.journal import JournaledTable
-from tillhouse.sources.tables import conform
+from tillhouse.sinks.tables import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def merge_new_sales(
     """Merge raw sales that no earlier run took into the clean table, and return that table.
 
     ``before`` stops short of a landing day. The bookmark is the last landing day and the newest
-    file taken, so a run opens only later folders, and files since added to earlier ones. A
+    file taken, so a run opens only later folders, and files since written to earlier ones. A
     stored row is replaced only by one that takes precedence, and only the partitions that gain
     or lose a row are rewritten.
     """
@@ -42,20 +43,17 @@ def merge_new_sales(
         log.info("no new sales for %s", output)
         return table.read()
 
-    stored = table.read()
-    changes = storage.checkpoint(_winning_arrivals(clean_sales(fresh.drop("file_time")), stored))
-    touched = changes.select(F.explode(F.array(landing_date(), "displaced_from"))).dropna()
-    days = [day for (day,) in touched.distinct().collect()]
-    survivors = stored.where(landing_date().isin(days)).join(changes, "transaction_id", "left_anti")
-    table.replace(
-        survivors.unionByName(changes.drop("displaced_from")),
-        bookmark={
-            "landing_day": max(last_day.isoformat(), bookmark.get("landing_day", "")),
-            "file_time": max(newest_file, bookmark.get("file_time", 0)),
-        },
-        folders=[(day.year, day.month, day.day) for day in days],
-    )
-    log.info("merged sales landed through %s into %d partitions", last_day, len(days))
+    arrivals = clean_sales(fresh.drop("file_time"))
+    taken = {
+        "landing_day": max(last_day.isoformat(), bookmark.get("landing_day", "")),
+        "file_time": max(newest_file, bookmark.get("file_time", 0)),
+    }
+    if table.exists():
+        rows, days = _changed_partitions(table.read(), stage_table(arrivals))
+        table.replace(rows, taken, folders=[(day.year, day.month, day.day) for day in days])
+    else:
+        table.replace(arrivals, taken)
+    log.info("merged the sales landed through %s into %s", last_day, output)
     return table.read()
 
 
@@ -70,8 +68,8 @@ def merge_customer_feed(
     spark = feed.sparkSession
     dimension = JournaledTable(spark, location, CUSTOMER_DIMENSION)
     dimension.recover()
-    if initial is not None and not storage.exists(spark, location):
-        dimension.replace(conform(initial, CUSTOMER_DIMENSION))
+    if initial is not None and not dimension.exists():
+        JournaledTable(spark, location, initial.schema).replace(initial)
     dimension.replace(merge_feed(dimension.read(), feed))
     return dimension.read()
 
@@ -93,14 +91,45 @@ def _unprocessed(
     return new_days.union(raw.where(is_known_day & is_new_file).select(*columns))
 
 
-def _winning_arrivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrivals that are new or displace a stored row, with that row's landing day."""
+def _changed_partitions(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The landing days that gain or lose a row, and all rows that they then hold."""
+    contests = storage.checkpoint(_contests(stored, arrivals))
+
+    def without(rows: DataFrame, outcome: str) -> DataFrame:
+        ids = contests.where(outcome).select("transaction_id")
+        return rows.join(broadcast_if_small(ids), "transaction_id", "left_anti")
+
+    admitted = without(arrivals, "NOT arrival_wins")
+    losing_days = contests.where("arrival_wins").select(*LANDING_DAY)
+    days = _landing_days(admitted.select(*LANDING_DAY).union(losing_days))
+    survivors = without(stored.where(landing_date().isin(days)), "arrival_wins")
+    return survivors.unionByName(admitted), days
+
+
+def _contests(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """For each arriving id that is already stored: where it is, and whether the arrival wins.
+
+    Of the whole table only the ids are read. Full rows come just from the days that hold such an
+    id, and only the contested ones are shuffled.
+    """
+    contested = storage.checkpoint(
+        stored.select("transaction_id", *LANDING_DAY).join(arrivals, "transaction_id", "left_semi")
+    )
+    ids = broadcast_if_small(contested.select("transaction_id"))
     rank = precedence(CLEAN_SALES.names)
-    rivals = stored.join(arrivals, "transaction_id", "left_semi").select(
-        "transaction_id", rank.alias("stored_rank"), landing_date().alias("displaced_from")
+    holders = (
+        stored.where(landing_date().isin(_landing_days(contested)))
+        .join(ids, "transaction_id", "left_semi")
+        .select("transaction_id", *LANDING_DAY, rank.alias("stored_rank"))
+    )
+    challengers = arrivals.join(ids, "transaction_id", "left_semi").select(
+        "transaction_id", rank.alias("arrival_rank")
     )
-    return (
-        arrivals.join(rivals, "transaction_id", "left")
-        .where(F.col("stored_rank").isNull() | (rank < F.col("stored_rank")))
-        .drop("stored_rank")
+    return holders.join(challengers, "transaction_id").selectExpr(
+        "transaction_id", *LANDING_DAY, "arrival_rank < stored_rank AS arrival_wins"
     )
+
+
+def _landing_days(rows: DataFrame) -> list[date]:
+    """The distinct landing days of some rows; the calendar bounds their number."""
+    return [day for (day,) in rows.select(landing_date()).distinct().collect()]

@@ -1,26 +1,28 @@
 """Train, apply and publish the customer models."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.jobs.progress import log_rows
+from tillhouse.jobs.progress import first_rows, report
 from tillhouse.ml import components
 from tillhouse.ml.preparation import standardize
 from tillhouse.ml.segmentation import CLUSTERING_FEATURES, Z_SCORES, Segmentation, with_cluster
 from tillhouse.ml.value_model import PREDICTION, TARGET, ValueModel, fit_metrics, training_table
-from tillhouse.operators.customers import dated_customers, region_features, with_engagement
+from tillhouse.operators.customers import (
+    FAVOURITES,
+    dated_customers,
+    region_features,
+    with_engagement,
+)
 from tillhouse.operators.lifetime_value import with_recommendation
 from tillhouse.operators.profiling import correlation_matrix
 from tillhouse.sinks.tables import export_csv, publish_table
 
-log = logging.getLogger(__name__)
-
 SEGMENT_COLUMNS = (
     "customer_id",
     "segment",
@@ -41,11 +43,14 @@ class SegmentationRun:
 
 
 def segment_customers(sales: DataFrame, output: str, as_of: date) -> SegmentationRun:
-    """Cluster the buyers in clean ``sales`` and replace the table of segments at ``output``."""
+    """Cluster the buyers in clean ``sales`` and replace the table of segments at ``output``.
+
+    The run's report holds each segment's size, mean features and centre, and the silhouette.
+    """
     segmentation = Segmentation.fit(storage.checkpoint(dated_customers(sales, as_of)))
-    profile = segmentation.profile()
-    log_rows(log, "segment", profile)
     segments = publish_table(segmentation.customers.select(*SEGMENT_COLUMNS), output, ["segment"])
+    profile = storage.checkpoint(segmentation.profile())
+    report(sales.sparkSession, output, as_of=as_of, segments=first_rows(profile))
     return SegmentationRun(segments, profile)
 
 
@@ -55,7 +60,7 @@ def group_registered_customers(
     """Cluster registered customers on unscaled spend, frequency and recency, and publish them."""
     features = ["total_spent", "num_purchases", "days_since_purchase"]
     customers = (
-        dated_customers(sales, as_of)
+        dated_customers(sales.drop(*FAVOURITES), as_of)
         .join(profiles, "customer_id")
         .selectExpr(
             "customer_id",
@@ -75,19 +80,19 @@ def predict_customer_value(customers: DataFrame, model_location: str, output: st
     """Train and save the lifetime-value model, score every customer and recommend an action.
 
     ``customers`` is a stored table of features with segment labels. The predictions are written
-    to ``output`` as CSV and returned with their target and split, highest value first.
+    to ``output`` as CSV and returned with their target and split, highest value first. The run's
+    report holds R², RMSE and MAE of both splits.
     """
-    table = training_table(customers)
+    spark, table = customers.sparkSession, training_table(customers)
     model = ValueModel.fit(table)
-    model.save(customers.sparkSession, model_location)
+    model.save(spark, model_location)
 
     scored = model.score(table).select(*_CUSTOMER_COLUMNS, TARGET, "split", PREDICTION)
     scored = storage.checkpoint(scored)
-    log_rows(log, "lifetime-value fit", fit_metrics(scored))
-
     advised = with_recommendation(scored, PREDICTION).drop("segment_avg_clv")
     ranked = advised.orderBy(F.desc(PREDICTION), "customer_id")
     export_csv(ranked.select(*_CUSTOMER_COLUMNS, PREDICTION, "recommendation"), output)
+    report(spark, output, features=model.feature_names, fit=first_rows(fit_metrics(scored)))
     return ranked
 
 
@@ -107,10 +112,11 @@ def score_customers(
 
 
 def publish_region_features(sales: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
-    """Publish spending features per customer and region, and log how they correlate."""
+    """Publish spending features per customer and region, and report how they correlate."""
     features = publish_table(region_features(sales, profiles), output)
     measured = ["lifetime_value", "purchase_frequency", "avg_basket_size"]
-    log_rows(log, "feature correlation", correlation_matrix(features, measured))
+    correlations = first_rows(correlation_matrix(features, measured))
+    report(sales.sparkSession, output, correlations=correlations)
     return features
 
 
@@ -118,7 +124,7 @@ def publish_components(customers: DataFrame, output: str, count: int = 2) -> Dat
     """Publish the leading principal components of a stored table's clustering features."""
     scaled = standardize(customers, CLUSTERING_FEATURES)
     leading = components.fit_components(scaled, Z_SCORES, count)
-    for component in leading:
-        log.info("%s", component)
     names = [component.name for component in leading]
-    return publish_table(components.project(scaled, leading).select("customer_id", *names), output)
+    table = publish_table(components.project(scaled, leading).select("customer_id", *names), output)
+    report(customers.sparkSession, output, components=list(map(asdict, leading)))
+    return table

@@ -1,12 +1,31 @@
-"""Put small result tables into a job's log."""
+"""Run reports: what a job measured, in its log and in a small file inside its output folder."""
 
+import json
 import logging
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import storage
 
-def log_rows(log: logging.Logger, title: str, rows: DataFrame, limit: int = 20) -> None:
-    """Log the first rows of a table. Nothing is computed unless the log takes INFO messages."""
-    if log.isEnabledFor(logging.INFO):
-        for row in rows.take(limit):
-            log.info("%s: %s", title, row.asDict())
+log = logging.getLogger(__name__)
+
+# Readers of a table pass over files whose name starts with an underscore.
+REPORT_FILE = "_report.json"
+
+
+def report(spark: SparkSession, output: str, **facts: Any) -> None:
+    """Log facts about the table just written to ``output``, and store them with it."""
+    for name, value in facts.items():
+        log.info("%s: %s = %s", output, name, json.dumps(value, default=str))
+    storage.write_marker(spark, f"{output}/{REPORT_FILE}", facts)
+
+
+def read_report(spark: SparkSession, output: str) -> dict[str, Any] | None:
+    """The facts stored with a table; None if the run that wrote it did not get that far."""
+    return storage.read_marker(spark, f"{output}/{REPORT_FILE}")
+
+
+def first_rows(rows: DataFrame, limit: int = 20) -> list[dict[str, Any]]:
+    """The first rows of a table in the form that a report takes."""
+    return [row.asDict() for row in rows.take(limit)]

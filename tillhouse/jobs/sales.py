@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.dates import landed_on
-from tillhouse.jobs.progress import log_rows
+from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators import quality
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import PROCESSING_DAY, enrich, enrich_basic
+from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
 from tillhouse.sinks.tables import publish_table, write_table
@@ -20,15 +21,7 @@ from tillhouse.sources.tables import conform, read_parquet, read_source
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class BasicRun:
-    """The outcome of the first-generation job."""
-
-    table: DataFrame
-    records_read: int
-    records_kept: int
-    preview: DataFrame
+_PREVIEW_COLUMNS = ("transaction_id", "customer_id", "total_amount", "revenue_category")
 
 
 @dataclass(frozen=True)
@@ -45,15 +38,19 @@ def read_raw_sales(spark: SparkSession, source: str) -> DataFrame:
     return conform(read_source(spark, source), RAW_SALES)
 
 
-def run_basic_job(spark: SparkSession, source: str, output: str, run_date: date) -> BasicRun:
-    """Apply the basic gate, add metadata and measures, and replace the table at ``output``."""
+def run_basic_job(spark: SparkSession, source: str, output: str, run_date: date) -> DataFrame:
+    """Apply the basic gate, add metadata and measures, and replace the table at ``output``.
+
+    Raw sales that lie by landing day, as they do in the raw zone, pass through without a shuffle.
+    The run's report holds the records read and kept and a five-row preview.
+    """
     raw = read_raw_sales(spark, source)
-    table = publish_table(enrich_basic(quality.kept_sales(raw), run_date), output, PROCESSING_DAY)
-    preview = table.select("transaction_id", "customer_id", "total_amount", "revenue_category")
-    run = BasicRun(table, raw.count(), table.count(), preview.limit(5))
-    log.info("basic sales job: %d records read, %d kept", run.records_read, run.records_kept)
-    log_rows(log, "preview", run.preview)
-    return run
+    rows = enrich_basic(quality.kept_sales(raw), run_date)
+    is_grouped = is_grouped_by_folder(raw, LANDING_DAY)
+    table = publish_table(rows, output, PROCESSING_DAY, is_grouped=is_grouped)
+    preview = first_rows(table.select(*_PREVIEW_COLUMNS), 5)
+    report(spark, output, records_read=raw.count(), records_kept=table.count(), preview=preview)
+    return table
 
 
 def reprocess_day(
@@ -75,15 +72,18 @@ def run_main_job(spark: SparkSession, source: str, output: str, run_time: dateti
     started = datetime.now(timezone.utc)
     raw = read_raw_sales(spark, source)
     measures = storage.checkpoint(quality.quality_measures(raw))
-    log_rows(log, "quality before cleaning", measures)
+    log.info("quality before cleaning: %s", measures.first().asDict())
 
-    enriched = enrich(clean_sales(raw), run_time)
-    transactions = publish_table(enriched, f"{output}/transactions", LANDING_DAY)
+    # Enriching doubles the width of a row, so it comes after the last shuffle and sort.
+    by_day = group_by_folder(clean_sales(raw), LANDING_DAY).sortWithinPartitions(*LANDING_DAY)
+    transactions = publish_table(
+        enrich(by_day, run_time), f"{output}/transactions", LANDING_DAY, is_grouped=True
+    )
     summary = publish_table(
         daily_summary(transactions, run_time.date()), f"{output}/daily_summary", LANDING_DAY
     )
-    report = record_run(measures, summary, started, f"{output}/run_report")
-    return MainRun(transactions, summary, report)
+    counts = record_run(measures, summary, started, f"{output}/run_report")
+    return MainRun(transactions, summary, counts)
 
 
 def record_run(
@@ -92,7 +92,7 @@ def record_run(
     """Store and return a run's report: quality measures, output counts, start and end time."""
     outputs = summary.agg(F.zeroifnull(F.sum("total_transactions")), F.count("*")).first()
     output_records, summary_records = (F.lit(count).cast("long") for count in outputs)
-    report = measures.withColumns(
+    counts = measures.withColumns(
         {
             "output_records": output_records,
             "duplicates_removed": F.col("accepted_records") - output_records,
@@ -101,8 +101,8 @@ def record_run(
             "ended_at": F.current_timestamp(),
         }
     )
-    stored = publish_table(report, location)
-    log_rows(log, "main sales job", stored)
+    stored = publish_table(counts, location)
+    log.info("main sales job: %s", stored.first().asDict())
     return stored
 
 
@@ -110,7 +110,7 @@ def quarantine_rejects(raw: DataFrame, location: str) -> DataFrame:
     """Replace the quarantine by the rows that fail the full gate, each with its reasons."""
     rejects = publish_table(quality.rejected_sales(raw).hint("rebalance"), location)
     rejected = rejects.count()
-    log.info("quality gate: %d records accepted, %d rejected", raw.count() - rejected, rejected)
+    report(raw.sparkSession, location, accepted=raw.count() - rejected, rejected=rejected)
     return rejects
 
 
@@ -121,8 +121,8 @@ def merge_generations(current: DataFrame, older: DataFrame, location: str) -> Da
     with either schema, or with the merged one, read all files.
     """
     current, older = conform(current, RAW_SALES), conform(older, RAW_SALES)
-    write_table(current, location, LANDING_DAY)
-    write_table(older, location, LANDING_DAY, "append")
+    for rows, mode in ((current, "replace"), (older, "append")):
+        write_table(rows, location, LANDING_DAY, mode, is_grouped_by_folder(rows, LANDING_DAY))
     merged = current.unionByName(older, allowMissingColumns=True)
     in_files = [name for name in merged.columns if name not in LANDING_DAY]
     schema = merged.select(*in_files, *LANDING_DAY).schema

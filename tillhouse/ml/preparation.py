@@ -1,5 +1,6 @@
 """Get a feature table ready for a model: split, scale, encode and assemble it."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import statistics
-from tillhouse.functions.columns import ColumnOrName
+from tillhouse.functions.columns import ColumnOrName, text_array
+from tillhouse.operators.partitioning import core_count
 
 TRAIN = "train"
 TEST = "test"
@@ -16,6 +18,9 @@ TEST = "test"
 # Every category widens every row, so columns with more values than this are refused.
 MAX_CATEGORIES = 10_000
 
+# The least that is worth a task of its own, and the most that one task should hold in memory.
+_ROWS_PER_TRAINING_TASK = (2_000, 1_000_000)
+
 
 def with_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``. It hashes the key, so a row keeps its side across runs and partitionings."""
@@ -24,6 +29,18 @@ def with_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 4
     return rows.withColumn("split", F.when(draw < test_share * buckets, TEST).otherwise(TRAIN))
 
 
+def training_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Deal rows out to tasks by their unique ``key`` and sort them there, for a learner to read.
+
+    Learners draw random numbers task by task and row by row, so a seed repeats a model only on a
+    fixed layout. They also pass over the rows many times, which repays using all cores for a
+    table that Spark would read in one task.
+    """
+    fewest, most = (math.ceil(row_count / size) for size in reversed(_ROWS_PER_TRAINING_TASK))
+    tasks = max(1, fewest, min(most, core_count(rows)))
+    return rows.repartition(tasks, key).sortWithinPartitions(key)
+
+
 def standardize(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Add each feature's z-score under the name it maps to; 0 if the feature does not vary."""
     moments = rows.agg(*(F.array(F.avg(name), statistics.deviation(name)) for name in features))
@@ -50,7 +67,7 @@ def categories(rows: DataFrame, columns: list[str]) -> dict[str, list[str]]:
 
 def index_in(column: str, values: list[str]) -> Column:
     """The position of a column's value in a list, from 0; -1 if it is null or not listed."""
-    return (F.zeroifnull(F.array_position(_text_array(values), F.col(column))) - 1).cast("int")
+    return (F.zeroifnull(F.array_position(text_array(values), F.col(column))) - 1).cast("int")
 
 
 @dataclass(frozen=True)
@@ -90,8 +107,4 @@ class CategoryEncoding:
 
 def _flags(column: str, values: list[str]) -> Column:
     own = F.col(column)
-    return F.transform(_text_array(values), lambda value: value.eqNullSafe(own).cast("int"))
-
-
-def _text_array(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+    return F.transform(text_array(values), lambda value: value.eqNullSafe(own).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import translate
-from tillhouse.ml.preparation import feature_vector, standardize
+from tillhouse.ml.preparation import feature_vector, standardize, training_layout
 from tillhouse.operators.segments import (
     AT_RISK,
     HIGH_VALUE,
@@ -30,6 +30,10 @@ Z_SCORES = tuple(CLUSTERING_FEATURES.values())
 # K-means numbers its clusters arbitrarily, so they are named by falling mean spend instead.
 LABELS_BY_SPEND = (HIGH_VALUE, NEW_LOW_SPEND, MODERATE, AT_RISK)
 
+# An extreme customer can use up a whole step of the k-means|| seeding. If that leaves a cluster
+# empty, the seeding is tried again with more steps.
+_SEEDING_STEPS = (2, 10)
+
 
 def with_cluster(
     rows: DataFrame,
@@ -38,12 +42,17 @@ def with_cluster(
     seed: int = 42,
     max_iterations: int = 20,
 ) -> DataFrame:
-    """Add the k-means cluster as ``prediction``. ``rows`` should be stored or checkpointed."""
-    if rows.isEmpty():
+    """Add the k-means cluster as ``prediction`` to a stored or checkpointed table of customers."""
+    row_count = rows.count()
+    if row_count == 0:
         return rows.withColumn("prediction", F.lit(0))
-    points = rows.withColumn("features", feature_vector(features))
-    model = KMeans(k=clusters, seed=seed, maxIter=max_iterations).fit(points.select("features"))
-    return model.transform(points).drop("features")
+    vector = feature_vector(features).alias("features")
+    points = training_layout(rows, "customer_id", row_count).select(vector)
+    for steps in _SEEDING_STEPS:
+        model = KMeans(k=clusters, seed=seed, maxIter=max_iterations, initSteps=steps).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(rows.select("*", vector)).drop("features")
 
 
 @dataclass(frozen=True)

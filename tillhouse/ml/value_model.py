@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions import statistics
-from tillhouse.ml.preparation import TRAIN, CategoryEncoding, feature_vector, with_split
+from tillhouse.ml.preparation import (
+    TRAIN,
+    CategoryEncoding,
+    feature_vector,
+    training_layout,
+    with_split,
+)
 from tillhouse.operators.customers import with_engagement
 from tillhouse.operators.lifetime_value import with_value_estimate
 from tillhouse.sources.tables import small_table
@@ -57,16 +63,22 @@ class ValueModel:
         """Learn from the train rows of a ``training_table``."""
         encoding = CategoryEncoding.fit(table)
         train = table.where(F.col("split") == TRAIN)
-        lowest, highest = train.agg(F.min(TARGET), F.max(TARGET)).first()
-        if lowest is None:
+        row_count, lowest, highest = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+        if row_count == 0:
             if table.isEmpty():
                 return cls(encoding)
             raise ValueError("all customers are held out; there are too few to train on")
+        # Cached node ids spare every pass from shipping the trees and walking them from the root.
         regressor = RandomForestRegressor(
-            labelCol=TARGET, predictionCol=PREDICTION, numTrees=trees, maxDepth=depth, seed=seed
+            labelCol=TARGET,
+            predictionCol=PREDICTION,
+            numTrees=trees,
+            maxDepth=depth,
+            seed=seed,
+            cacheNodeIds=True,
         )
-        forest = regressor.fit(_with_features(train, encoding).select("features", TARGET))
-        return cls(encoding, forest, (lowest, highest))
+        examples = _with_features(training_layout(train, "customer_id", row_count), encoding)
+        return cls(encoding, regressor.fit(examples.select("features", TARGET)), (lowest, highest))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ValueModel":

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, statistics
@@ -11,31 +11,45 @@ from tillhouse.operators.joins import with_group_totals
 # How much recency, frequency and spend each count towards engagement.
 ENGAGEMENT_WEIGHTS = {"recency_score": 0.3, "frequency_score": 0.3, "monetary_score": 0.4}
 
+# The sales columns whose most frequent value describes a customer, and what that value is called.
+FAVOURITES = {"region": "primary_region", "payment_method": "preferred_payment"}
+
 CONTACT_FIELDS = ("name", "email", "country", "signup_date")
 
 
 def rfm_features(sales: DataFrame, as_of: date) -> DataFrame:
-    """Recency, frequency and spend of every buyer, in one partially aggregated shuffle.
+    """Recency, frequency and spend of every buyer.
 
     Recency is null without a dated sale. The primary region and preferred payment are the most
     frequent values, ties going to the smallest; they are left out if ``sales`` lacks them.
+
+    Sales are first added up per customer, region and payment method, before they are shuffled.
+    However much a customer buys, only those few subtotals ever meet in one task.
     """
-    last_purchase, purchases = F.max("transaction_date"), F.count("*")
+    habits = [column for column in FAVOURITES if column in sales.columns]
+    subtotals = sales.groupBy("customer_id", *habits).agg(
+        money.exact_sum().alias("spent"),
+        F.count("*").alias("purchases"),
+        F.sum("quantity").alias("units"),
+        F.count("quantity").alias("baskets"),
+        F.max("transaction_date").alias("latest"),
+    )
+    if habits:
+        subtotals = subtotals.repartition("customer_id").withColumns(
+            {f"{column}_standing": _standing(column) for column in habits}
+        )
+
+    spent, purchases, last_purchase = F.sum("spent"), F.sum("purchases"), F.max("latest")
     recency = F.datediff(F.lit(as_of), last_purchase)
-    favourites = {"region": "primary_region", "payment_method": "preferred_payment"}
-    return sales.groupBy("customer_id").agg(
-        money.total().alias("total_spent"),
+    return subtotals.groupBy("customer_id").agg(
+        spent.cast("double").alias("total_spent"),
         purchases.alias("purchase_count"),
-        F.avg("quantity").alias("avg_basket_size"),
-        money.mean().alias("avg_transaction_value"),
+        money.ratio(F.sum("units"), F.sum("baskets")).alias("avg_basket_size"),
+        money.ratio(spent, purchases).alias("avg_transaction_value"),
         last_purchase.alias("last_purchase_date"),
         recency.alias("days_since_purchase"),
         (recency / purchases).alias("avg_days_between_purchases"),
-        *(
-            F.mode(column, deterministic=True).alias(name)
-            for column, name in favourites.items()
-            if column in sales.columns
-        ),
+        *(F.min(f"{column}_standing")[column].alias(FAVOURITES[column]) for column in habits),
     )
 
 
@@ -116,3 +130,9 @@ def merge_feed(dimension: DataFrame, feed: DataFrame) -> DataFrame:
         current["created_at"].alias("created_at"),
         action.alias("merge_action"),
     )
+
+
+def _standing(column: str) -> Column:
+    """Order a customer's values of a column: the most used first, then the smallest; no nulls."""
+    uses = F.sum("purchases").over(Window.partitionBy("customer_id", column))
+    return F.when(F.col(column).isNotNull(), F.struct((-uses).alias("rarity"), column))

@@ -165,13 +165,11 @@ def period_figures(sales: DataFrame, region: str, today: date) -> DataFrame:
     # One row per customer, with columns per period, turns the distinct counts into plain counts.
     per_customer = (
         sales.where((F.col("region") == region) & any_of(within.values()))
+        .withColumns({name: F.when(test, F.col("total_amount")) for name, test in within.items()})
         .groupBy("customer_id")
         .agg(
-            *(F.count_if(test).alias(f"{name}_orders") for name, test in within.items()),
-            *(
-                money.exact_sum(F.when(test, F.col("total_amount"))).alias(f"{name}_revenue")
-                for name, test in within.items()
-            ),
+            *(F.count(name).alias(f"{name}_orders") for name in periods),
+            *(money.exact_sum(name).alias(f"{name}_revenue") for name in periods),
         )
     )
 

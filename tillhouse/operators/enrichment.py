@@ -13,7 +13,7 @@ from tillhouse.functions.bands import (
     Bands,
 )
 from tillhouse.functions.columns import quoted
-from tillhouse.functions.dates import is_weekend
+from tillhouse.functions.dates import is_weekend, month_name, weekday_name
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import LANDING_DAY, SALE
 
@@ -40,9 +40,9 @@ def with_calendar(sales: DataFrame) -> DataFrame:
     """Add ``day_of_week``, ``is_weekend`` and ``month_name`` from the transaction date."""
     return sales.withColumns(
         {
-            "day_of_week": F.date_format("transaction_date", "EEEE"),
+            "day_of_week": weekday_name("transaction_date"),
             "is_weekend": is_weekend("transaction_date"),
-            "month_name": F.date_format("transaction_date", "MMMM"),
+            "month_name": month_name("transaction_date"),
         }
     )
 

@@ -57,6 +57,11 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column)
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored or checkpointed table for broadcast if it fits; else its join shuffles."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's rows and compare them with ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(table.sparkSession)

@@ -65,7 +65,7 @@ def ingest_metrics(files: DataFrame) -> DataFrame:
         ),
     )
     records = F.when(has_ending(CSV), F.array_size(good_lines)).when(
-        has_ending(JSON), F.array_size(json_text.parse_object_array(body))
+        has_ending(JSON), F.array_size(json_text.parse_object_array(body, json_text.NO_FIELDS))
     )
     status = F.when(F.col("records").isNull(), "Failed").otherwise("Success")
     return (
@@ -91,7 +91,7 @@ def format_faults(files: DataFrame) -> DataFrame:
     is_json = has_ending(JSON)
     bad_files = (
         files.where(~has_ending(CSV) & ~has_ending(FOLDER_MARKER))
-        .where(~is_json | json_text.parse_object_array(F.col("body")).isNull())
+        .where(~is_json | json_text.parse_object_array(F.col("body"), json_text.NO_FIELDS).isNull())
         .select(
             "object_key",
             F.lit(0).alias("line_no"),
@@ -112,7 +112,7 @@ def discover_columns(files: DataFrame) -> DataFrame:
         landing.csv_lines(dated)
         .where("is_good")
         .select("source", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "value"))
-        .withColumn("value", csv_text.value_type(csv_text.unquote(F.col("value"))))
+        .withColumn("value", csv_text.value_type(F.col("value")))
     )
     json_values = (
         landing.json_objects(dated)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.bands import ORDER_SIZES
+from tillhouse.functions.columns import text_array
+from tillhouse.functions.dates import WEEKDAY_NAMES
 
 
 def region_payment_revenue(transactions: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def order_sizes(transactions: DataFrame) -> DataFrame:
             money.rounded_ratio(F.sum("quantity"), F.count("*")).alias("avg_quantity_per_order"),
             money.rounded_mean().alias("avg_revenue_per_order"),
         )
-        .orderBy(F.array_position(F.lit(list(ORDER_SIZES.names)), F.col("order_size")))
+        .orderBy(F.array_position(text_array(ORDER_SIZES.names), F.col("order_size")))
     )
 
 
@@ -89,6 +91,9 @@ def top_customers(transactions: DataFrame, count: int = 5) -> DataFrame:
     ``last_purchase_day`` is the alphabetically last weekday name on which they bought, which
     existing readers of this report expect; ``last_purchase_date`` is their latest purchase.
     """
+    # The greatest of some texts takes a sort of all rows; the greatest of their positions does not.
+    alphabetical = text_array(sorted(WEEKDAY_NAMES))
+    last_position = F.max(F.array_position(alphabetical, F.col("day_of_week"))).cast("int")
     return (
         transactions.groupBy("customer_id")
         .agg(
@@ -96,7 +101,7 @@ def top_customers(transactions: DataFrame, count: int = 5) -> DataFrame:
             money.exact_sum().alias("total_spent"),
             money.rounded_mean().alias("avg_order_value"),
             F.sum("quantity").alias("total_items_purchased"),
-            F.max("day_of_week").alias("last_purchase_day"),
+            F.element_at(alphabetical, last_position).alias("last_purchase_day"),
             F.max("transaction_date").alias("last_purchase_date"),
         )
         .orderBy(F.desc("total_spent"), "customer_id")

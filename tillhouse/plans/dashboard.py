@@ -4,14 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse import storage
 from tillhouse.jobs.reporting import publish_dashboard_dataset
 from tillhouse.lake import Lake
 from tillhouse.operators import dashboard, series, sketches, summaries
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import TODAY
-from tillhouse.sinks.tables import publish_table
-from tillhouse.sources.clicks import parse_clicks
+from tillhouse.sinks.tables import publish_table, stage_table
 
 
 def dashboard_dataset(
@@ -23,7 +21,7 @@ def dashboard_dataset(
 ) -> DataFrame:
     """Publish clean sales with display labels, calculated fields and the customer's segment."""
     lake, name = lake or Lake.scratch(spark), "dashboard_sales"
-    sales = storage.checkpoint(inputs.clean_amounts(spark, data_dir).drop("date", "product_id"))
+    sales = stage_table(inputs.clean_amounts(spark, data_dir).drop("date", "product_id"))
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
     return publish_dashboard_dataset(
         sales, snapshots, today, lake.curated(name), lake.table(spark, name), row_filter
@@ -89,7 +87,7 @@ def discount_tier_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give daily conversion from visit to checkout to purchase."""
-    clicks = parse_clicks(inputs.table(spark, data_dir, "click_records"))
+    clicks = inputs.clicks(spark, data_dir)
     sales = inputs.clean_sales(spark, data_dir, through="customer_id")
     return dashboard.checkout_conversion(clicks, sales)
 

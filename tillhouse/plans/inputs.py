@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import storage
 from tillhouse.operators import cleaning, quality
 from tillhouse.operators.customers import dated_customers
+from tillhouse.operators.partitioning import use_all_cores
 from tillhouse.operators.segments import with_latest_label
 from tillhouse.schemas import TABLES
+from tillhouse.sources.clicks import parse_clicks
 from tillhouse.sources.tables import read_parquet, stream_parquet
 
 # Plans take "now" as a parameter, so that a rerun gives the same result. This is its default.
@@ -31,6 +33,16 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, location(data_dir, name), TABLES[name])
 
 
+def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files, spread over all cores for a plan that parses their bodies."""
+    return use_all_cores(table(spark, data_dir, "landing_files"), "object_key")
+
+
+def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click records with the fields of their payloads."""
+    return parse_clicks(use_all_cores(table(spark, data_dir, "click_records"), "sequence_no"))
+
+
 def clean_sales(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One valid row per transaction, with the raw columns up to ``through``."""
     return cleaning.clean_sales(table(spark, data_dir, "raw_sales"), through)

@@ -11,8 +11,9 @@ from tillhouse.jobs import conversion, crawling
 from tillhouse.jobs.nightly import run_nightly_flow
 from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
+from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.plans import inputs
-from tillhouse.plans.inputs import TODAY
+from tillhouse.plans.inputs import TODAY, files_to_parse
 from tillhouse.schemas import LANDING_DAY
 from tillhouse.sinks.deliveries import Delivery, land, read_landed
 
@@ -23,10 +24,11 @@ def sales_landing_ingest(
     """Land all raw sales as JSON and as CSV, and audit each folder by reading it back."""
     lake = lake or Lake.scratch(spark)
     sales = inputs.table(spark, data_dir, "raw_sales")
+    is_grouped = is_grouped_by_folder(sales, LANDING_DAY)
 
     def land_and_audit(file_format: str) -> DataFrame:
         delivery = Delivery(lake.landing(), "sales", file_format, run_date.isoformat())
-        land(sales, delivery)
+        land(sales, delivery, is_grouped)
         source = F.lit(delivery.source)
         return (
             read_landed(spark, delivery, sales.schema)
@@ -61,7 +63,7 @@ def customer_feed_landing(
 def convert_sales_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Convert the landed sales CSV files, of whatever layout, to one typed table."""
     lake = lake or Lake.scratch(spark)
-    return conversion.SALES_CSV.run(_files(spark, data_dir), lake.raw("sales"))
+    return conversion.SALES_CSV.run(files_to_parse(spark, data_dir), lake.raw("sales"))
 
 
 def convert_customers_json(
@@ -69,7 +71,7 @@ def convert_customers_json(
 ) -> DataFrame:
     """Convert the landed customer arrays, profile and feed layout alike, to one typed table."""
     lake = lake or Lake.scratch(spark)
-    return conversion.CUSTOMERS_JSON.run(_files(spark, data_dir), lake.raw("customers"))
+    return conversion.CUSTOMERS_JSON.run(files_to_parse(spark, data_dir), lake.raw("customers"))
 
 
 def convert_products_json(
@@ -77,7 +79,7 @@ def convert_products_json(
 ) -> DataFrame:
     """Convert the landed product arrays to a typed table."""
     lake = lake or Lake.scratch(spark)
-    return conversion.PRODUCTS_JSON.run(_files(spark, data_dir), lake.raw("products"))
+    return conversion.PRODUCTS_JSON.run(files_to_parse(spark, data_dir), lake.raw("products"))
 
 
 def conversion_size_report(
@@ -87,13 +89,13 @@ def conversion_size_report(
     lake = lake or Lake.scratch(spark)
     conversions = (conversion.SALES_CSV, conversion.CUSTOMERS_JSON, conversion.PRODUCTS_JSON)
     outputs = {each: lake.raw(each.source) for each in conversions}
-    return conversion.convert_and_measure(_files(spark, data_dir), outputs)
+    return conversion.convert_and_measure(files_to_parse(spark, data_dir), outputs)
 
 
 def sales_feed_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Make the landed JSON sales feed a catalog table, partitioned by landing day."""
     lake, name = lake or Lake.scratch(spark), "sales_feed"
-    files = _files(spark, data_dir)
+    files = files_to_parse(spark, data_dir)
     return conversion.load_sales_feed(files, lake.raw(name), lake.table(spark, name))
 
 
@@ -102,12 +104,12 @@ def landing_to_curated_run(
 ) -> DataFrame:
     """Run the nightly flow from landed sales files to revenue by region and category."""
     products = inputs.table(spark, data_dir, "product_catalog")
-    return run_nightly_flow(_files(spark, data_dir), products, lake or Lake.scratch(spark))
+    return run_nightly_flow(files_to_parse(spark, data_dir), products, lake or Lake.scratch(spark))
 
 
 def catalog_schema_crawl(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Discover every source's columns and types, and register a table for each source."""
-    return crawling.crawl_schemas(_files(spark, data_dir), lake or Lake.scratch(spark))
+    return crawling.crawl_schemas(files_to_parse(spark, data_dir), lake or Lake.scratch(spark))
 
 
 def catalog_partition_crawl(
@@ -118,14 +120,14 @@ def catalog_partition_crawl(
 ) -> DataFrame:
     """Build the partition list as of an earlier crawl, then bring it up to date."""
     partition_list = (lake or Lake.scratch(spark)).state("partitions")
-    files = _files(spark, data_dir)
+    files = inputs.table(spark, data_dir, "landing_files")
     crawling.crawl_partitions(files.where(F.col("ingestion_time") < first_crawl_at), partition_list)
     return crawling.crawl_partitions(files, partition_list)
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the files and records ingested, by source and outcome."""
-    return landing_audit.ingest_metrics(_files(spark, data_dir))
+    return landing_audit.ingest_metrics(files_to_parse(spark, data_dir))
 
 
 def landing_malformed_quarantine(
@@ -133,27 +135,23 @@ def landing_malformed_quarantine(
 ) -> DataFrame:
     """Set aside the landed files and lines that cannot be read."""
     lake = lake or Lake.scratch(spark)
-    return crawling.quarantine_faults(_files(spark, data_dir), lake.quarantine("landing"))
+    return crawling.quarantine_faults(files_to_parse(spark, data_dir), lake.quarantine("landing"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Report the fields that landed files add to or lack from their declared schemas."""
     lake = lake or Lake.scratch(spark)
-    return crawling.report_drift(_files(spark, data_dir), lake.results("schema_drift"))
+    return crawling.report_drift(files_to_parse(spark, data_dir), lake.results("schema_drift"))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed file with its size and the total size of its source."""
-    return landing_audit.file_inventory(_files(spark, data_dir))
+    return landing_audit.file_inventory(inputs.table(spark, data_dir, "landing_files"))
 
 
 def partition_calendar_gaps(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = 365
 ) -> DataFrame:
     """List each source's expected folders of the past year and flag the days without a file."""
-    first_day, last_day = today - timedelta(days), today - timedelta(1)
-    return landing_audit.delivery_calendar(_files(spark, data_dir), first_day, last_day)
-
-
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "landing_files")
+    files = inputs.table(spark, data_dir, "landing_files")
+    return landing_audit.delivery_calendar(files, today - timedelta(days), today - timedelta(1))

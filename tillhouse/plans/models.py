@@ -17,6 +17,7 @@ from tillhouse.operators.segments import latest_labels, with_latest_label
 from tillhouse.operators.series import daily_revenue
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import TODAY
+from tillhouse.sinks.tables import stage_table
 
 LAST_MONTH_START = date(2025, 11, 1)
 
@@ -103,7 +104,7 @@ def clv_batch_scoring(
     model_location = lake.models(f"customer_value_{trained_on}")
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
     clean = inputs.clean_sales(spark, data_dir, through="payment_method")
-    sales = storage.checkpoint(clean.drop("transaction_id", "date", "product_id", "unit_price"))
+    sales = stage_table(clean.drop("transaction_id", "date", "product_id", "unit_price"))
 
     earlier = dated_customers(sales.where(F.col("transaction_date") < trained_on), trained_on)
     earlier_snapshots = snapshots.where(F.col("snapshot_date") < trained_on)

@@ -1,6 +1,5 @@
 """Plans that clean, store and maintain the sales tables."""
 
-import logging
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.jobs import sales as sales_jobs
+from tillhouse.jobs.conversion import repair_table
 from tillhouse.jobs.incremental import merge_new_sales
-from tillhouse.jobs.progress import log_rows
 from tillhouse.lake import Lake
 from tillhouse.operators import enrichment, profiling, quality, summaries
+from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import RUN_TIME, TODAY
 from tillhouse.schemas import LANDING_DAY
@@ -20,8 +20,6 @@ from tillhouse.sinks.tables import publish_table, write_table
 from tillhouse.sources.catalog import register_table
 from tillhouse.sources.tables import read_parquet
 
-log = logging.getLogger(__name__)
-
 
 def sales_basic_etl(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = TODAY
@@ -29,7 +27,7 @@ def sales_basic_etl(
     """Run the first-generation job: basic gate, metadata and two measures, partitioned by day."""
     output = (lake or Lake.scratch(spark)).processed("basic_sales")
     source = inputs.location(data_dir, "raw_sales")
-    return sales_jobs.run_basic_job(spark, source, output, run_date).table
+    return sales_jobs.run_basic_job(spark, source, output, run_date)
 
 
 def sales_day_reprocess(
@@ -140,9 +138,8 @@ def parquet_timestamp_repair(
     """Bring the legacy sales into the lake and repair their files there for all readers."""
     location = (lake or Lake.scratch(spark)).raw("legacy_sales")
     legacy = inputs.table(spark, data_dir, "legacy_sales")
-    write_table(legacy, location, LANDING_DAY)
-    outcomes = repair.repair_parquet_files(spark, location)
-    log_rows(log, "not repaired", outcomes.where(F.col("outcome") == repair.UNREADABLE))
+    write_table(legacy, location, LANDING_DAY, is_grouped=is_grouped_by_folder(legacy, LANDING_DAY))
+    repair_table(spark, location)
     return read_parquet(spark, location, repair.repaired_schema(legacy.schema, LANDING_DAY))
 
 
@@ -154,7 +151,7 @@ def external_table_query(
     location, name = lake.processed("kept_sales"), lake.table(spark, "kept_sales")
     kept = inputs.kept_sales(spark, data_dir)
     sales = kept.withColumn("date", F.col("transaction_date")).drop("transaction_date")
-    write_table(sales, location, LANDING_DAY)
+    write_table(sales, location, LANDING_DAY, is_grouped=is_grouped_by_folder(sales, LANDING_DAY))
 
     declared = sales.select("transaction_id", "date", "customer_id", "total_amount", *LANDING_DAY)
     register_table(spark, name, location, declared.schema, LANDING_DAY)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tillhouse import storage
+from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import session_settings
-from tillhouse.sinks.tables import PARALLEL_WRITE, group_by_folder, write_table
+from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_parquet_or_empty, small_table
 
@@ -67,11 +68,12 @@ class Delivery:
         return f"{self.source}+{self.file_format}+{self.delivery_id}"
 
 
-def land(rows: DataFrame, delivery: Delivery) -> int:
+def land(rows: DataFrame, delivery: Delivery, is_grouped: bool = False) -> int:
     """Land rows unchanged in the folders that their year, month and day name; return the count.
 
     JSON is written as gzip JSON lines and CSV with a header; any other format is refused. The
     outcome goes to the raw zone's audit table, with zero records if the delivery fails.
+    ``is_grouped`` says that the rows already lie together by day and need no shuffle.
     """
     spark = rows.sparkSession
     incoming = f"{delivery.raw_zone}/_incoming/{delivery.key}"
@@ -80,7 +82,7 @@ def land(rows: DataFrame, delivery: Delivery) -> int:
         _require_known_format(delivery)
         receipt = storage.read_marker(spark, f"{incoming}/receipt.json")
         if receipt is None:
-            count = _write_files(rows, delivery.file_format, f"{incoming}/files")
+            count = _write_files(rows, delivery.file_format, f"{incoming}/files", is_grouped)
             receipt = {"ingestion_time": started.isoformat(), "record_count": count}
             storage.write_marker(spark, f"{incoming}/receipt.json", receipt)
         storage.publish_folder(spark, f"{incoming}/files", delivery.folder)
@@ -117,11 +119,12 @@ def _require_known_format(delivery: Delivery) -> None:
         raise ValueError(f"unsupported format {delivery.file_format!r}; use json or csv")
 
 
-def _write_files(rows: DataFrame, file_format: str, location: str) -> int:
+def _write_files(rows: DataFrame, file_format: str, location: str, is_grouped: bool) -> int:
     padded = rows.withColumns({part: F.format_string(form, part) for part, form in _PADDED.items()})
+    grouped = padded if is_grouped else group_by_folder(padded, LANDING_DAY)
     # Counted above the shuffle, in the last stage, where a retried task is not counted twice.
     written = Observation()
-    counted = group_by_folder(padded, LANDING_DAY).observe(written, F.count("*").alias("records"))
+    counted = grouped.observe(written, F.count("*").alias("records"))
     writer = counted.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
     with session_settings(rows.sparkSession, PARALLEL_WRITE):
         writer.save(

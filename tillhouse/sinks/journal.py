@@ -2,7 +2,8 @@
 
 A merge cannot overwrite the files it is reading, and a stop in the middle of an overwrite would
 lose rows for good. So the new rows go to a journal beside the table first and are copied into
-the table from there; a copy that was cut short is simply made again.
+the table from there; a copy that was cut short is simply made again. The first load of a table,
+usually its largest, has no rows to lose and is written straight to its place.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.sinks.tables import write_table
-from tillhouse.sources.tables import empty_table, read_parquet, read_parquet_or_empty
+from tillhouse.sources.tables import empty_table, read_parquet
+
+# How far the last change got.
+_CREATING = "creating"
+_STAGED = "staged"
+_APPLIED = "applied"
 
 
 @dataclass(frozen=True)
@@ -31,16 +37,20 @@ class JournaledTable:
 
         A writer calls this before it reads the table.
         """
-        entry = storage.read_marker(self.spark, self._journal("entry.json"))
-        if entry is None:
-            return {}
-        if not entry["applied"]:
-            self._apply(entry)
-        return entry["bookmark"]
+        entry = self._entry()
+        if entry.get("state") == _STAGED:
+            self._apply(entry["bookmark"], entry["emptied"])
+        return entry.get("bookmark", {})
+
+    def exists(self) -> bool:
+        """Tell whether the table has had a complete first load, by this class or by other means."""
+        return self._entry().get("state") != _CREATING and storage.exists(self.spark, self.location)
 
     def read(self) -> DataFrame:
-        """The table's rows; none before its first write."""
-        return read_parquet_or_empty(self.spark, self.location, self.schema)
+        """The table's rows; none before its first load."""
+        if self.exists():
+            return read_parquet(self.spark, self.location, self.schema)
+        return empty_table(self.spark, self.schema)
 
     def replace(
         self, rows: DataFrame, bookmark: dict[str, Any] | None = None, folders: Sequence[tuple] = ()
@@ -51,26 +61,35 @@ class JournaledTable:
         ``folders`` lists partitions, as tuples of numbers or dates, that must be replaced even
         if no row is left in them.
         """
-        write_table(rows.select(*self.schema.names), self._journal("rows"))
+        rows, bookmark = rows.select(*self.schema.names), bookmark or {}
+        if not self.exists():
+            self._note(_CREATING)
+            write_table(rows, self.location, self.partition_by)
+            self._note(_APPLIED, bookmark=bookmark)
+            return
+
+        write_table(rows, self._journal("rows"))
         emptied = set(folders)
         if emptied:
             filled = self._staged_rows().select(*self.partition_by).distinct().collect()
             emptied -= {tuple(values) for values in filled}
-        entry = {
-            "bookmark": bookmark or {},
-            "emptied": sorted(self._folder(values) for values in emptied),
-            "applied": False,
-        }
-        storage.write_marker(self.spark, self._journal("entry.json"), entry)
-        self._apply(entry)
-
-    def _apply(self, entry: dict[str, Any]) -> None:
+        emptied_folders = sorted(map(self._folder, emptied))
+        self._note(_STAGED, bookmark=bookmark, emptied=emptied_folders)
+        self._apply(bookmark, emptied_folders)
+
+    def _apply(self, bookmark: dict[str, Any], emptied_folders: Sequence[str]) -> None:
         mode = "replace_partitions" if self.partition_by else "replace"
         write_table(self._staged_rows(), self.location, self.partition_by, mode)
-        for folder in entry["emptied"]:
+        for folder in emptied_folders:
             no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
             write_table(no_rows, f"{self.location}/{folder}")
-        storage.write_marker(self.spark, self._journal("entry.json"), {**entry, "applied": True})
+        self._note(_APPLIED, bookmark=bookmark)
+
+    def _entry(self) -> dict[str, Any]:
+        return storage.read_marker(self.spark, self._journal("entry.json")) or {}
+
+    def _note(self, state: str, **details: Any) -> None:
+        storage.write_marker(self.spark, self._journal("entry.json"), {"state": state, **details})
 
     def _staged_rows(self) -> DataFrame:
         return read_parquet(self.spark, self._journal("rows"), self.schema)

@@ -5,6 +5,8 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from tillhouse import storage
+from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.session import session_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.files import CSV_DIALECT
@@ -23,38 +25,48 @@ _SPARK_MODES = {
 }
 
 
-def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that it gets few files; large folders are split."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
 def write_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), mode: WriteMode = "replace"
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    mode: WriteMode = "replace",
+    is_grouped: bool = False,
 ) -> None:
     """Write a table.
 
     ``replace`` replaces all of it, ``replace_partitions`` only the partitions that ``rows`` has
-    rows for, and ``append`` nothing.
+    rows for, and ``append`` nothing. Rows are shuffled by folder first, unless ``is_grouped`` says
+    that they already lie that way.
     """
     save_mode, overwrite_scope = _SPARK_MODES[mode]
+    grouped = rows if is_grouped else group_by_folder(rows, partition_by)
+    writer = grouped.write.option("partitionOverwriteMode", overwrite_scope)
     with session_settings(rows.sparkSession, PARALLEL_WRITE if partition_by else {}):
-        (
-            group_by_folder(rows, partition_by)
-            .write.option("partitionOverwriteMode", overwrite_scope)
-            .parquet(location, mode=save_mode, partitionBy=list(partition_by), compression="snappy")
-        )
+        writer.parquet(location, save_mode, list(partition_by), compression="snappy")
 
 
 def publish_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), name: str | None = None
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str] = (),
+    name: str | None = None,
+    is_grouped: bool = False,
 ) -> DataFrame:
     """Replace a table and return it as read back; with ``name``, register it for SQL too."""
     spark = rows.sparkSession
-    write_table(rows, location, partition_by)
-    if name is None:
-        return read_parquet(spark, location, rows.schema)
-    table = catalog.register_table(spark, name, location, rows.schema, partition_by)
-    return table.select(*rows.columns)
+    write_table(rows, location, partition_by, is_grouped=is_grouped)
+    if name is not None:
+        catalog.register_table(spark, name, location, rows.schema, partition_by)
+    return read_parquet(spark, location, rows.schema)
+
+
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table in the shared folder, and read that.
+
+    For a table as large as the sales this beats a checkpoint: it is stored by column, so it is
+    far smaller and each later reader takes only the columns it needs.
+    """
+    return publish_table(rows, f"{storage.scratch_folder(rows.sparkSession)}/rows")
 
 
 def export_csv(rows: DataFrame, location: str) -> None:

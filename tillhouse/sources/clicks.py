@@ -17,7 +17,7 @@ def parse_clicks(records: DataFrame) -> DataFrame:
     A payload is parsed only if it is one complete JSON object; otherwise its fields are null.
     """
     return (
-        records.withColumn("event", once(parse_whole(F.col("payload"), CLICK.simpleString())))
+        records.withColumn("event", once(parse_whole(F.col("payload"), CLICK)))
         .select(
             "*",
             F.col("event").isNotNull().alias("is_parsed"),

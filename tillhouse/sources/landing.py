@@ -10,10 +10,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tillhouse import storage
 from tillhouse.functions import csv_text, json_text
+from tillhouse.functions.columns import once
 from tillhouse.functions.dates import strict_date
 from tillhouse.schemas import LANDING_DAY
 
@@ -75,18 +76,7 @@ def csv_lines(files: DataFrame) -> DataFrame:
     ``body`` gives way to ``header``, ``line_no`` (the header is line 1), ``line``, ``cells`` and
     ``is_good``, which tells whether the line is valid and has as many cells as the header.
     """
-    body, line = F.col("body"), F.col("line")
-    return (
-        files.where(has_ending(CSV))
-        .withColumn("header", csv_text.header_names(body))
-        .select("*", F.posexplode(F.split(body, csv_text.LINE_END)).alias("offset", "line"))
-        .where((F.col("offset") > 0) & (line != ""))
-        .withColumns({"line_no": F.col("offset") + 1, "cells": csv_text.split_cells(line)})
-        .withColumn(
-            "is_good", F.coalesce(F.array_size("cells") == F.array_size("header"), F.lit(False))
-        )
-        .drop("body", "offset")
-    )
+    return _lines(_csv_with_header(files))
 
 
 def json_objects(files: DataFrame) -> DataFrame:
@@ -98,49 +88,62 @@ def json_objects(files: DataFrame) -> DataFrame:
     return files.where(has_ending(JSON)).withColumn("fields", objects).drop("body")
 
 
-def csv_fields(schema: StructType) -> list[Column]:
-    """Pick and type the schema's fields from rows of ``csv_lines``, by exact header name."""
-
-    def read(name: str, type_name: str) -> Column:
-        position = F.array_position("header", name).cast("int") - 1
-        return csv_text.typed_value(csv_text.unquote(F.get("cells", position)), type_name)
-
-    return _typed_fields(schema, read)
-
-
-def json_fields(schema: StructType) -> list[Column]:
-    """Pick and type the schema's fields from rows of ``json_objects``, by exact name."""
-
-    def read(name: str, type_name: str) -> Column:
-        return json_text.typed_value(F.try_element_at("fields", F.lit(name)), type_name)
-
-    return _typed_fields(schema, read)
-
-
 def csv_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
     """The good CSV records of a source, with their file's key and landing day.
 
-    Fields that the schema lacks are dropped. Missing, empty and mistyped values are null.
+    Fields match by exact header name, and those that the schema lacks are dropped. Missing, empty
+    and mistyped values are null.
     """
-    lines = csv_lines(dated_files(files, source)).where("is_good")
-    return lines.select(*csv_fields(schema), "object_key", *LANDING_DAY)
+    positions = [F.array_position("header", name).cast("int") - 1 for name in schema.names]
+    layouts = _csv_with_header(dated_files(files, source)).withColumn("at", F.array(*positions))
+    fields = [
+        _typed_field(field, F.get("cells", F.get("at", index)), csv_text.typed_value)
+        for index, field in enumerate(schema)
+    ]
+    return _lines(layouts).where("is_good").select(*fields, "object_key", *LANDING_DAY)
 
 
 def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
     """The records of a source's good JSON files, with their file's key and landing day.
 
-    Fields that the schema lacks are dropped. Missing and mistyped values are null.
+    Fields match by exact name, and those that the schema lacks are dropped. Missing and mistyped
+    values are null.
     """
-    objects = json_objects(dated_files(files, source))
-    return objects.select(*json_fields(schema), "object_key", *LANDING_DAY)
-
-
-def _typed_fields(schema: StructType, read: Callable[[str, str], Column]) -> list[Column]:
-    columns = []
-    for field in schema:
-        if isinstance(field.dataType, DateType):
-            value = strict_date(read(field.name, "string"))
-        else:
-            value = read(field.name, field.dataType.simpleString())
-        columns.append(value.alias(field.name))
-    return columns
+    objects = json_text.parse_object_array(F.col("body"), json_text.lenient(schema))
+    # Values go by position, since Spark would confuse names that differ only in case.
+    slots = [f"value_{position}" for position in range(len(schema))]
+    fields = [
+        _typed_field(field, F.col(slot), json_text.typed_value)
+        for field, slot in zip(schema, slots)
+    ]
+    return (
+        dated_files(files, source)
+        .where(has_ending(JSON))
+        .select(F.inline(objects).alias(*slots), "object_key", *LANDING_DAY)
+        .select(*fields, "object_key", *LANDING_DAY)
+    )
+
+
+def _csv_with_header(files: DataFrame) -> DataFrame:
+    header = once(csv_text.header_names(F.col("body")))
+    return files.where(has_ending(CSV)).withColumn("header", header)
+
+
+def _lines(files: DataFrame) -> DataFrame:
+    line = F.col("line")
+    is_good = F.coalesce(F.array_size("cells") == F.array_size("header"), F.lit(False))
+    return (
+        files.select("*", F.posexplode(F.split("body", csv_text.LINE_END)).alias("offset", "line"))
+        .where((F.col("offset") > 0) & (line != ""))
+        .withColumn("cells", once(csv_text.split_cells(line)))
+        .withColumns({"line_no": F.col("offset") + 1, "is_good": is_good})
+        .drop("body", "offset")
+    )
+
+
+def _typed_field(
+    field: StructField, value: Column, convert: Callable[[Column, str], Column]
+) -> Column:
+    if isinstance(field.dataType, DateType):
+        return strict_date(convert(value, "string")).alias(field.name)
+    return convert(value, field.dataType.simpleString()).alias(field.name)

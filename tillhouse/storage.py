@@ -81,7 +81,7 @@ def write_marker(spark: SparkSession, location: str, content: dict[str, Any]) ->
     draft = path.suffix(".draft")
     stream = file_system.create(draft, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(json.dumps(content, default=str).encode())
     finally:
         stream.close()
     replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -96,18 +96,23 @@ def publish_folder(spark: SparkSession, staged: str, destination: str) -> None:
     A folder that the destination lacks moves in one rename. Nothing at the destination is
     replaced, so a move that was interrupted is finished by calling this again.
     """
-    file_system, staged_path = _locate(spark, staged)
-    file_system.mkdirs(_locate(spark, destination)[1])
-    for entry in file_system.listStatus(staged_path):
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        _, target = _locate(spark, f"{destination}/{name}")
-        if not file_system.exists(target):
-            if not file_system.rename(entry.getPath(), target):
-                raise OSError(f"could not move {staged}/{name} into {destination}")
-        elif entry.isDirectory():
-            publish_folder(spark, f"{staged}/{name}", f"{destination}/{name}")
+    file_system, destination_path = _locate(spark, destination)
+
+    def move_contents(folder: Any, target_folder: Any) -> None:
+        for entry in file_system.listStatus(folder):
+            path = entry.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")):
+                continue
+            target = target_folder.suffix(f"/{name}")
+            if not file_system.exists(target):
+                if not file_system.rename(path, target):
+                    raise OSError(f"could not move {path} to {target}")
+            elif entry.isDirectory():
+                move_contents(path, target)
+
+    file_system.mkdirs(destination_path)
+    move_contents(_locate(spark, staged)[1], destination_path)
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:

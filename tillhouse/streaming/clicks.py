@@ -12,11 +12,13 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import utc_date, utc_day_end
+from tillhouse.operators.partitioning import use_all_cores
 from tillhouse.schemas import TEXT, extend, record
+from tillhouse.session import session_settings
 from tillhouse.sinks.tables import write_table
 from tillhouse.sources.clicks import checkout_clicks, parse_clicks
 from tillhouse.sources.tables import read_parquet_or_empty
-from tillhouse.streaming.running import append_once, start
+from tillhouse.streaming.running import STATE_ON_DISK, append_once, start
 
 _ARRIVAL = record(sequence_no=LongType(), arrival_date=DateType())
 ARCHIVED_CLICK = extend(
@@ -35,22 +37,22 @@ def archive_clicks(
     """Write parsed clicks to ``archive`` and unreadable records to ``rejects``, by arrival day."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        clicks = (
+            parse_clicks(use_all_cores(batch, "sequence_no"))
+            .withColumn("arrival_date", utc_date("arrival_time"))
+            .withColumn("rejected_payload", F.when(~F.col("is_parsed"), F.col("payload")))
+            .drop("arrival_time", "payload")
+            .persist()
+        )
         try:
-            parsed = batch.where("is_parsed").select(*ARCHIVED_CLICK.names)
+            parsed = clicks.where("is_parsed").select(*ARCHIVED_CLICK.names)
             append_once(parsed, batch_id, archive, ["arrival_date"])
-            unreadable = batch.where("NOT is_parsed").select(*REJECTED_CLICK.names)
+            unreadable = clicks.where("NOT is_parsed").select(*REJECTED_CLICK.names)
             append_once(unreadable, batch_id, rejects, ["arrival_date"])
         finally:
-            batch.unpersist()
+            clicks.unpersist()
 
-    clicks = parse_clicks(records).withColumns(
-        {
-            "arrival_date": utc_date("arrival_time"),
-            "rejected_payload": F.when(~F.col("is_parsed"), F.col("payload")),
-        }
-    )
-    return start(clicks.drop("payload").writeStream.foreachBatch(write), checkpoint, interval)
+    return start(records.writeStream.foreachBatch(write), checkpoint, interval)
 
 
 def read_archive(spark: SparkSession, archive: str, rejects: str) -> DataFrame:
@@ -76,13 +78,15 @@ def count_checkouts_per_user(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("batch_start", "user_id").agg(F.count("*").alias("checkout_count"))
-        by_day = counts.withColumn("arrival_date", utc_date("batch_start"))
-        append_once(by_day, batch_id, output, ["arrival_date"])
+        counts = (
+            checkout_clicks(batch)
+            .groupBy(F.window("arrival_time", period)["start"].alias("batch_start"), "user_id")
+            .agg(F.count("*").alias("checkout_count"))
+            .withColumn("arrival_date", utc_date("batch_start"))
+        )
+        append_once(counts, batch_id, output, ["arrival_date"])
 
-    period_start = F.window("arrival_time", period)["start"].alias("batch_start")
-    clicks = checkout_clicks(records).select(period_start, "user_id")
-    return start(clicks.writeStream.foreachBatch(write), checkpoint, interval)
+    return start(records.writeStream.foreachBatch(write), checkpoint, interval)
 
 
 def read_user_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -144,18 +148,21 @@ def close_checkout_days(
     # A clock that runs ahead must not move the watermark, so no event counts as later than its
     # arrival.
     happened_at = F.least("event_time", "arrival_time").alias("happened_at")
+    # Repeats go by aggregation, which unlike dropDuplicates combines them before the shuffle.
     closed = (
         _checkout_events(records)
         .where(_is_on_time(grace_minutes))
         .select("event_id", happened_at)
         .withWatermark("happened_at", f"{grace_minutes} minutes")
-        .select("event_id", F.window("happened_at", "1 day"))
-        .dropDuplicates()
+        .groupBy(F.window("happened_at", "1 day"), "event_id")
+        .count()
         .groupBy("window")
         .agg(F.count("*").alias("checkout_count"))
         .select(utc_date("window.start").alias("event_date"), "checkout_count")
     )
-    return start(closed.writeStream.format("parquet").option("path", output), checkpoint, interval)
+    writer = closed.writeStream.format("parquet").option("path", output)
+    with session_settings(records.sparkSession, STATE_ON_DISK):
+        return start(writer, checkpoint, interval)
 
 
 def _checkout_events(records: DataFrame) -> DataFrame:

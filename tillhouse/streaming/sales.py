@@ -1,5 +1,9 @@
 """Streams over arriving sales and sales files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +13,19 @@ from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_FEED
 from tillhouse.operators import series
 from tillhouse.operators.cleaning import with_transaction_date
+from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.operators.quality import accepted_sales, kept_sales
 from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.journal import JournaledTable
-from tillhouse.sinks.tables import PARALLEL_WRITE, group_by_folder, write_table
-from tillhouse.streaming.running import start
+from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
+from tillhouse.streaming.running import STATE_ON_DISK, start
 
 DAILY_REVENUE = record(
     sale_date=DateType(),
     region=TEXT,
     order_count=LongType(),
-    revenue=DecimalType(34, 6),
+    revenue=DecimalType(24, 6),
     min_transaction=DoubleType(),
     max_transaction=DoubleType(),
 )
@@ -32,17 +37,6 @@ ALERTS = record(
     drop_pct=DoubleType(),
 )
 
-# State that outgrows the heap belongs on executor disks, with only its changes checkpointed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_ID_SALTS = 256
-
 
 def load_feed_files(
     files: DataFrame, output: str, checkpoint: str, interval: str | None = None
@@ -65,22 +59,19 @@ def emit_first_sales(
 
     Ids are remembered for good, in RocksDB. If repeats are known to arrive within some time,
     ``forget_after`` (such as ``"90 days"``) bounds that state.
-
-    Streaming de-duplication does not combine rows before it shuffles. So a short-lived first
-    pass on salted ids thins a much-repeated id down to a few rows before they meet in one task.
     """
-    thinned = (
-        accepted_sales(raw)
-        .withColumns({"seen_at": F.current_timestamp(), "salt": F.spark_partition_id() % _ID_SALTS})
-        .withWatermark("seen_at", forget_after or "10 minutes")
-        .dropDuplicates(["transaction_id", "salt", "seen_at"])
-    )
+    candidates = _without_nearby_repeats(accepted_sales(raw), "transaction_id")
     if forget_after:
-        firsts = thinned.dropDuplicatesWithinWatermark(["transaction_id"])
+        firsts = (
+            candidates.withColumn("seen_at", F.current_timestamp())
+            .withWatermark("seen_at", forget_after)
+            .dropDuplicatesWithinWatermark(["transaction_id"])
+            .drop("seen_at")
+        )
     else:
-        firsts = thinned.drop("seen_at").dropDuplicates(["transaction_id"])
-    writer = firsts.select(*raw.columns).writeStream.format("parquet").option("path", output)
-    with session_settings(raw.sparkSession, _STATE_ON_DISK):
+        firsts = candidates.dropDuplicates(["transaction_id"])
+    writer = firsts.writeStream.format("parquet").option("path", output)
+    with session_settings(raw.sparkSession, STATE_ON_DISK):
         return start(writer, checkpoint, interval)
 
 
@@ -127,6 +118,20 @@ def alert_on_revenue_drops(
     return start(writer, checkpoint, interval)
 
 
+def _without_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep each key's first row in every Arrow batch that a task reads.
+
+    Streaming de-duplication does not combine rows before it shuffles, so all copies of a
+    much-repeated key would meet in one task. This leaves one in many thousands of them.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def _dated_amounts(raw: DataFrame) -> DataFrame:
     dated = with_transaction_date(kept_sales(raw))
     return dated.select("transaction_date", "region", "total_amount")
