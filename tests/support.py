@@ -13,6 +13,7 @@ from typing import Any
 from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -128,6 +129,17 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement).arrow())
 
 
+def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of ``run_sql`` as a pandas frame."""
+    return run_sql(data_dir, statement).to_pandas()
+
+
+def local(result: DataFrame, *order: str) -> pd.DataFrame:
+    """A result as a pandas frame, in its given order or sorted by some columns."""
+    rows = result.toArrow().to_pandas()
+    return rows.sort_values(list(order), ignore_index=True) if order else rows
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare two bags of rows, allowing doubles a rounding error."""
     actual, expected = (sorted(rows, key=_sort_key) for rows in (actual, expected))

@@ -1,31 +1,147 @@
-"""The command line."""
+"""The command line, and the jobs behind it on real folders."""
 
 from datetime import date
 
 import pytest
 
-from tests.support import tuples
-from tillhouse.cli import build_parser, run_plan
-from tillhouse.plans.registry import all_plans
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    sale,
+    tuples,
+    write_file,
+)
+from tillhouse import commands
+from tillhouse.cli import build_parser, run
+from tillhouse.plans import customers_sql, inputs, reports_sql, sales_sql, streams_sql
+from tillhouse.plans.registry import all_plans, public_functions
+from tillhouse.schemas import PRODUCT, SALE
+from tillhouse.streaming.clicks import read_user_counts
 
 
-def test_help_lists_every_plan():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in all_plans())
+@pytest.fixture
+def job(spark):
+    return lambda *words: run(spark, build_parser().parse_args(["job", *map(str, words)]))
+
+
+@pytest.fixture
+def raw_sales(awkward_data):
+    return inputs.location(awkward_data, "raw_sales")
+
+
+@pytest.fixture
+def raw_zone(job, tmp_path):
+    """One CSV and one JSON delivery, which share a transaction."""
+    zone, shared = tmp_path / "landing", sale("SHARED", region='a,"b"')
+    for source, file_format in (("sales", "csv"), ("sales_feed", "json")):
+        table = write_file(tmp_path / f"{source}.parquet", [shared, sale(source)], SALE)
+        options = ("--file-format", file_format, "--landing-day", "2025-03-04")
+        job("land", table, zone, source, "first", *options)
+    return zone
+
+
+@pytest.mark.parametrize(
+    ("kind", "names"), [("plan", all_plans()), ("job", public_functions(commands))]
+)
+def test_help_lists_everything_that_can_run(capsys, kind, names):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([kind, "--help"])
+    listing = capsys.readouterr().out
+    assert all(name in listing for name in names)
 
 
 def test_options_take_the_types_of_the_plans_parameters():
-    parse = build_parser().parse_args
-    assert parse(["top_products", "data", "--count", "3"]).count == 3
-    stops = parse(["sales_incremental_etl", "data", "--stops", "2025-01-01", "2025-02-01"]).stops
+    def parse(*words):
+        return build_parser().parse_args(["plan", *words])
+
+    assert parse("top_products", "data", "--count", "3").count == 3
+    stops = parse("sales_incremental_etl", "data", "--stops", "2025-01-01", "2025-02-01").stops
     assert stops == [date(2025, 1, 1), date(2025, 2, 1)]
     with pytest.raises(SystemExit):
-        parse(["report_order_sizes", "data", "--landing-day", "yesterday"])
+        parse("report_order_sizes", "data", "--landing-day", "yesterday")
 
 
 def test_a_plan_publishes_to_the_named_lake_and_saves_its_result(spark, awkward_data, tmp_path):
-    arguments = ["report_region_payment_revenue", awkward_data, "--landing-day", "2025-11-30"]
-    arguments += ["--lake", str(tmp_path / "lake"), "--save", str(tmp_path / "copy")]
-    run_plan(spark, build_parser().parse_args(arguments))
+    words = ["plan", "report_region_payment_revenue", awkward_data, "--landing-day", "2025-11-30"]
+    words += ["--lake", str(tmp_path / "lake"), "--save", str(tmp_path / "copy")]
+    run(spark, build_parser().parse_args(words))
     for location in ("lake/results/region_payment_revenue", "copy"):
         assert tuples(spark.read.parquet(str(tmp_path / location)), "total_revenue") == [(10.0,)]
+
+
+def test_landed_deliveries_reach_the_curated_zone(job, raw_zone, lake, tmp_path):
+    listed = [{"product_id": "PROD1", "category": "Kitchen"}]
+    products = write_file(tmp_path / "products.parquet", listed, PRODUCT)
+    job("nightly", raw_zone, products, lake.root, "--database", lake.database)
+    curated = job("sql", f"SELECT * FROM {lake.database}.sales_by_region_and_category")
+    expected = [("US-EAST", "Kitchen", 2, 2, 20.0), ('a,"b"', "Kitchen", 1, 1, 10.0)]
+    assert_same_rows(tuples(curated), expected)
+
+
+def test_landed_deliveries_are_converted_and_crawled(spark, job, raw_zone, lake, tmp_path):
+    sizes = job("convert", raw_zone, "sales", tmp_path / "converted")
+    assert tuples(sizes, "source", "file_count", "record_count") == [("sales", 1, 2)]
+
+    columns = job("crawl", raw_zone, lake.root, "--database", lake.database)
+    assert columns.count() == 2 * len(SALE)
+    assert tuples(spark.table(f"{lake.database}.landing_sales_feed"), "day") == [(4,), (4,)]
+
+
+def test_streams_run_on_folders(spark, job, raw_zone, awkward_data, tmp_path):
+    job("stream_feed", raw_zone, tmp_path / "feed", tmp_path / "feed_state")
+    loaded = tuples(spark.read.parquet(str(tmp_path / "feed")), "transaction_id")
+    assert sorted(loaded) == [("SHARED",), ("sales_feed",)]
+
+    clicks = inputs.location(awkward_data, "click_records")
+    job("stream_checkouts", clicks, tmp_path / "counts", tmp_path / "count_state")
+    counts = read_user_counts(spark, str(tmp_path / "counts"))
+    assert_matches_sql(counts, awkward_data, streams_sql.CHECKOUT_COUNT_STREAM)
+
+
+def test_each_job_feeds_the_next_from_raw_sales_to_scores(job, raw_sales, awkward_data, tmp_path):
+    transactions, segments = tmp_path / "sales/transactions", tmp_path / "segments"
+    job("enrich_sales", raw_sales, tmp_path / "sales", "--run-time", "2025-12-01T03:00:00")
+    report = job("report", "order_sizes", transactions)
+    assert_matches_sql(report, awkward_data, reports_sql.REPORT_ORDER_SIZES)
+    one_day = "SELECT transaction_id FROM t WHERE year = '2025' AND month = '11' AND day = '30'"
+    assert tuples(job("sql", one_day, "--tables", f"t={transactions}")) == [("MOVES",)]
+
+    job("segment", transactions, segments, "--as-of", "2025-12-01")
+    trained = job("train_value", segments, tmp_path / "model", tmp_path / "predictions")
+    model_files = data_files(tmp_path / "model")
+    scored = job("score_value", segments, tmp_path / "model", tmp_path / "scores")
+    assert_same_rows(tuples(scored), tuples(trained, "customer_id", "predicted_clv"))
+    assert data_files(tmp_path / "model") == model_files
+
+
+def test_merges_run_on_named_locations(spark, job, raw_sales, awkward_data, tmp_path):
+    clean = job("merge_sales", raw_sales, tmp_path / "clean")
+    assert_matches_sql(clean, awkward_data, sales_sql.SALES_INCREMENTAL_ETL)
+
+    dimension = str(tmp_path / "customers")
+    inputs.table(spark, awkward_data, "customer_profiles").write.parquet(dimension)
+    merged = job("merge_customers", inputs.location(awkward_data, "customer_feed"), dimension)
+    assert_matches_sql(merged, awkward_data, customers_sql.CUSTOMER_FEED_UPSERT)
+
+
+def test_the_basic_job_can_redo_one_day(job, raw_sales, tmp_path):
+    job("basic_sales", raw_sales, tmp_path, "--run-date", "2025-12-01")
+    options = ("--run-date", "2025-12-02", "--landing-day", "2025-11-30")
+    table = job("basic_sales", raw_sales, tmp_path, *options)
+    assert tuples(table.where("processed_date = '2025-12-02'"), "transaction_id") == [("MOVES",)]
+
+
+@pytest.mark.parametrize("name", ["compact", "basic_sales", "merge_sales", "segment"])
+@pytest.mark.parametrize("output", ["", "sales", "sales/../sales/", "sales/inside"])
+def test_an_output_that_overlaps_the_input_is_refused(job, tmp_path, name, output):
+    write_file(tmp_path / "sales/part.parquet", [sale()], SALE)
+    files = data_files(tmp_path)
+    with pytest.raises(ValueError, match="overlaps"):
+        job(name, tmp_path / "sales", f"{tmp_path}/{output}")
+    assert data_files(tmp_path) == files
+
+
+def test_an_unknown_report_is_refused_with_the_choices(job):
+    with pytest.raises(ValueError, match="top_customers"):
+        job("report", "best_customers", "anywhere")

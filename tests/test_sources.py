@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import HEADER, LINE
-from tests.support import data_files, physical_plan, run_sql, sale, tuples, write_file
+from tests.support import data_files, physical_plan, run_sql, sale, tuples, utc, write_file
 from tillhouse.jobs.conversion import SALES_CSV, load_sales_feed
 from tillhouse.plans import landing as landing_plans
 from tillhouse.plans import landing_sql
 from tillhouse.schemas import LANDING_DAY, RAW_SALES, SALE
 from tillhouse.sources import catalog, files
+from tillhouse.sources.clicks import checkout_clicks, from_kafka
 from tillhouse.sources.landing import read_landing_folder
-from tillhouse.sources.tables import read_partition
+from tillhouse.sources.tables import read_partition, small_table
 
 
 def put(path, text):
@@ -143,3 +144,14 @@ def test_the_size_report_measures_the_written_tables(spark, small_data, lake, tm
         records = run_sql(small_data, statement).num_rows
         saved = round(100 * (1 - written / sum(sizes)), 1)
         assert report[source] == (source, len(sizes), sum(sizes), records, written, saved)
+
+
+def test_kafka_messages_become_click_records_with_distinct_numbers(spark):
+    # Made-up messages in the columns of Spark's Kafka source.
+    value, moment = '{"page": "checkout", "user_id": "é"}'.encode(), utc("2025-11-01 10:00:00")
+    messages = [(partition, offset, moment, value) for partition in (0, 1) for offset in (0, 1)]
+    columns = "partition int, offset long, timestamp timestamp, value binary"
+    clicks = tuples(
+        checkout_clicks(from_kafka(small_table(spark, messages, columns))), "sequence_no", "user_id"
+    )
+    assert len(set(clicks)) == 4 and {user for _, user in clicks} == {"é"}

@@ -1,75 +1,94 @@
-"""The command line: every plan is a command, and each of its parameters an option."""
+"""The command line: ``job`` runs a function of ``tillhouse.commands`` and ``plan`` a plan.
+
+A function's required parameters become arguments, and its other parameters options.
+"""
 
 import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import commands
 from tillhouse.lake import Lake
-from tillhouse.plans.registry import Plan, all_plans
+from tillhouse.plans.registry import all_plans, public_functions
 from tillhouse.session import build_session, local_session
 
-_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_FROM_TEXT = {date: date.fromisoformat, datetime: datetime.fromisoformat, Lake: str}
+_HELP = {
+    "data_dir": "folder that holds the raw tables as NAME.parquet",
+    "lake": "root folder to publish under",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the plan that the command line names and show the first rows of its result."""
+    """Run what the command line names and show the first rows of its result."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     with local_session() if options.local else build_session() as spark:
-        run_plan(spark, options).show(options.show, truncate=40)
+        result = run(spark, options)
+        if result is not None:
+            result.show(options.show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per plan."""
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a sales data lake job.")
-    commands = parser.add_subparsers(required=True, metavar="PLAN")
-    for name, plan in all_plans().items():
-        summary = inspect.getdoc(plan).splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(plan=plan)
-        command.add_argument("data_dir", help="folder that holds the raw tables as NAME.parquet")
-        command.add_argument("--local", action="store_true", help="run on this machine's cores")
-        command.add_argument("--save", metavar="LOCATION", help="write the result as new Parquet")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-        for parameter in _plan_parameters(plan):
-            _add_option(command, parameter)
+    """A parser with one command per job and per plan."""
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a sales data lake.")
+    kinds = parser.add_subparsers(required=True, metavar="{job,plan}")
+    jobs = kinds.add_parser("job", help="run a job on the locations that you name")
+    _add_commands(jobs, public_functions(commands))
+    plans = kinds.add_parser("plan", help="run a ready-made query on a folder of raw tables")
+    _add_commands(plans, all_plans())
     return parser
 
 
-def run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Call the parsed plan with its options, saving the result if that was asked for."""
-    arguments = {each.name: getattr(options, each.name) for each in _plan_parameters(options.plan)}
+def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """Call the parsed function with its options, saving the result if that was asked for."""
+    arguments = {each.name: getattr(options, each.name) for each in _parameters(options.function)}
     if arguments.get("lake"):
         arguments["lake"] = Lake(options.lake, options.database)
-    result = options.plan(spark, options.data_dir, **arguments)
-    if options.save is None:
+    result = options.function(spark, **arguments)
+    if result is None or options.save is None:
         return result
     result.write.parquet(options.save)
     return spark.read.parquet(options.save)
 
 
-def _plan_parameters(plan: Plan) -> list[inspect.Parameter]:
-    parameters = inspect.signature(plan).parameters.values()
-    return [each for each in parameters if each.default is not inspect.Parameter.empty]
+def _add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    names = parser.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        description = inspect.getdoc(function)
+        command = names.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=function)
+        for parameter in _parameters(function):
+            _add_parameter(command, parameter)
+        command.add_argument("--local", action="store_true", help="run on this machine's cores")
+        command.add_argument("--save", metavar="LOCATION", help="write the result as new Parquet")
+        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "lake":
-        command.add_argument("--lake", metavar="ROOT", help="where to publish; default: scratch")
-        command.add_argument("--database", default=Lake.database, help="the lake's catalog name")
-        return
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    _session, *parameters = inspect.signature(function).parameters.values()
+    return parameters
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     # "date | None" and "tuple[date, ...]" both hold dates.
     value_type = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_FROM_TEXT.get(value_type, value_type),
-        nargs="*" if typing.get_origin(parameter.annotation) is tuple else None,
-        default=parameter.default,
-        help="default: %(default)s",
-    )
+    from_text, help_text = _FROM_TEXT.get(value_type, value_type), _HELP.get(parameter.name)
+    if parameter.default is inspect.Parameter.empty:
+        command.add_argument(parameter.name, type=from_text, help=help_text)
+    else:
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            type=from_text,
+            nargs="*" if typing.get_origin(parameter.annotation) is tuple else None,
+            default=parameter.default,
+            help=help_text or "default: %(default)s",
+        )
+    if value_type is Lake:
+        command.add_argument("--database", default=Lake.database, help="the lake's catalog name")

@@ -47,6 +47,7 @@ CUSTOMERS_JSON = Conversion(
     "customers", landing.JSON, extend(CUSTOMER, signup_date=DateType(), created_at=TEXT)
 )
 PRODUCTS_JSON = Conversion("products", landing.JSON, PRODUCT)
+CONVERSIONS = {each.source: each for each in (SALES_CSV, SALES_FEED, CUSTOMERS_JSON, PRODUCTS_JSON)}
 
 
 def load_sales_feed(files: DataFrame, output: str, table_name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
 
 from tillhouse import storage
-from tillhouse.jobs.progress import first_rows, report
+from tillhouse.jobs.progress import first_rows, read_report, report
 from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
 from tillhouse.schemas import LANDING_DAY, LANDING_SOURCES, TEXT, record
@@ -55,12 +55,13 @@ def crawl_partitions(files: DataFrame, partition_list: str) -> DataFrame:
     """Add the folders that the stored partition list lacks, and return the whole list.
 
     The list is only appended to, and only with what it does not hold yet. So known partitions
-    stay as they are, and a crawl that was stopped can run again. No file body is read.
+    stay as they are, and a crawl that was stopped runs again under the same number. A crawl that
+    finds nothing new still counts. No file body is read.
     """
     spark = files.sparkSession
     keys = ["source", *LANDING_DAY]
     known = read_parquet_or_empty(spark, partition_list, PARTITION_LIST)
-    crawl_no = (known.agg(F.max("crawl_no")).first()[0] or 0) + 1
+    crawl_no = (read_report(spark, partition_list) or {}).get("crawl_no", 0) + 1
     found = storage.checkpoint(
         landing.dated_files(files)
         .where(landing.has_ending(landing.CSV) | landing.has_ending(landing.JSON))
@@ -68,9 +69,10 @@ def crawl_partitions(files: DataFrame, partition_list: str) -> DataFrame:
         .agg(F.lit(crawl_no).alias("crawl_no"), F.count("*").alias("file_count"))
         .join(known, keys, "left_anti")
     )
-    if found.isEmpty():
-        return known
-    write_table(found, partition_list, mode="append")
+    new_partitions = found.count()
+    if new_partitions:
+        write_table(found, partition_list, mode="append")
+    report(spark, partition_list, crawl_no=crawl_no, new_partitions=new_partitions)
     return read_parquet(spark, partition_list, PARTITION_LIST)
 
 

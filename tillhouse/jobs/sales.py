@@ -13,7 +13,7 @@ from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators import quality
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import PROCESSING_DAY, enrich, enrich_basic
-from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder
+from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder, spread_if_small
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
 from tillhouse.sinks.tables import publish_table, write_table
@@ -44,6 +44,7 @@ def run_basic_job(spark: SparkSession, source: str, output: str, run_date: date)
     Raw sales that lie by landing day, as they do in the raw zone, pass through without a shuffle.
     The run's report holds the records read and kept and a five-row preview.
     """
+    storage.require_apart(spark, source, output)
     raw = read_raw_sales(spark, source)
     rows = enrich_basic(quality.kept_sales(raw), run_date)
     is_grouped = is_grouped_by_folder(raw, LANDING_DAY)
@@ -57,27 +58,33 @@ def reprocess_day(
     spark: SparkSession, source: str, output: str, landing_day: date, run_date: date
 ) -> DataFrame:
     """Redo the basic job for one landing day, leave all other days alone, and return the table."""
+    storage.require_apart(spark, source, output)
     raw = read_raw_sales(spark, source).where(landed_on(landing_day))
     day = enrich_basic(quality.kept_sales(raw), run_date)
     write_table(day, output, PROCESSING_DAY, "replace_partitions")
     return read_parquet(spark, output, day.schema)
 
 
-def run_main_job(spark: SparkSession, source: str, output: str, run_time: datetime) -> MainRun:
+def run_main_job(
+    spark: SparkSession, source: str, output: str, run_time: datetime, table_name: str | None = None
+) -> MainRun:
     """Validate, de-duplicate and enrich raw sales.
 
     Replaces ``transactions``, ``daily_summary`` and ``run_report`` under ``output``. The summary
-    is built from the written transactions, so the sales are de-duplicated only once.
+    is built from the written transactions, so the sales are de-duplicated only once. With
+    ``table_name``, the transactions are registered for SQL.
     """
+    storage.require_apart(spark, source, f"{output}/transactions")
     started = datetime.now(timezone.utc)
     raw = read_raw_sales(spark, source)
     measures = storage.checkpoint(quality.quality_measures(raw))
     log.info("quality before cleaning: %s", measures.first().asDict())
 
+    clean = clean_sales(spread_if_small(raw, "transaction_id"))
     # Enriching doubles the width of a row, so it comes after the last shuffle and sort.
-    by_day = group_by_folder(clean_sales(raw), LANDING_DAY).sortWithinPartitions(*LANDING_DAY)
+    by_day = group_by_folder(clean, LANDING_DAY).sortWithinPartitions(*LANDING_DAY)
     transactions = publish_table(
-        enrich(by_day, run_time), f"{output}/transactions", LANDING_DAY, is_grouped=True
+        enrich(by_day, run_time), f"{output}/transactions", LANDING_DAY, table_name, is_grouped=True
     )
     summary = publish_table(
         daily_summary(transactions, run_time.date()), f"{output}/daily_summary", LANDING_DAY

@@ -1,6 +1,5 @@
 """Get a feature table ready for a model: split, scale, encode and assemble it."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import statistics
 from tillhouse.functions.columns import ColumnOrName, text_array
-from tillhouse.operators.partitioning import core_count
+from tillhouse.operators.partitioning import core_count, tasks_for
 
 TRAIN = "train"
 TEST = "test"
@@ -36,8 +35,7 @@ def training_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     fixed layout. They also pass over the rows many times, which repays using all cores for a
     table that Spark would read in one task.
     """
-    fewest, most = (math.ceil(row_count / size) for size in reversed(_ROWS_PER_TRAINING_TASK))
-    tasks = max(1, fewest, min(most, core_count(rows)))
+    tasks = tasks_for(row_count, core_count(rows), *_ROWS_PER_TRAINING_TASK)
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 

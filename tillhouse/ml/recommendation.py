@@ -9,24 +9,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions import money
 from tillhouse.operators.joins import lookup_join, with_group_totals
 
 # How many purchases' worth of the overall product mix each segment's own mix starts from.
 _SEGMENT_SMOOTHING = 1_000
-# Bounds on how many purchases' worth of the segment's mix a customer's own mix starts from.
+# Bounds on the estimated prior.
 _PRIOR_LIMITS = (1.0, 10_000.0)
 
 
-def recommend(history: DataFrame, segment_labels: DataFrame, count: int = 5) -> DataFrame:
+def recommend(
+    history: DataFrame, segment_labels: DataFrame, count: int = 5, prior: float | None = None
+) -> DataFrame:
     """``count`` products per customer in ``history``, with ``item_rank`` and a ``score``.
 
     The score is the probability that the next purchase is that product. Among products that a
     customer has not bought it follows the segment's mix alone, so their own products and the
     segment's best ``count`` are all the candidates there can be: the lists are exact without
     scoring every pair of customer and product.
+
+    ``prior`` is how many purchases' worth of the segment's mix a customer's own mix starts from.
+    By default it is estimated from the history.
     """
     counted = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("bought"))
-    purchases = storage.checkpoint(lookup_join(counted, segment_labels, ["customer_id"]))
+    # However much a customer buys, they now have at most one row per product.
+    purchases = storage.checkpoint(counted.join(segment_labels, "customer_id", "left"))
     customers = storage.checkpoint(
         purchases.groupBy("customer_id", "segment_label").agg(
             F.sum("bought").alias("purchases"),
@@ -38,7 +45,7 @@ def recommend(history: DataFrame, segment_labels: DataFrame, count: int = 5) ->
         "product_id", "sold / all_sold AS overall_share"
     )
     mix = storage.checkpoint(_segment_mix(purchases, overall, count))
-    prior = _prior_strength(customers, overall)
+    prior = prior or _prior_strength(customers, overall)
 
     own = lookup_join(purchases, mix, ["segment_label", "product_id"], "inner", null_safe=True)
     favourites = storage.checkpoint(_best(mix, "segment_label", F.col("share"), count))
@@ -59,14 +66,15 @@ def recommend(history: DataFrame, segment_labels: DataFrame, count: int = 5) ->
     return best.select("customer_id", "item_rank", "product_id", "score")
 
 
-def count_hits(recommendations: DataFrame, later_sales: DataFrame) -> DataFrame:
-    """One row: how many ``customers`` got a list and how many ``hits`` then bought from it."""
+def hit_rates(recommendations: DataFrame, later_sales: DataFrame) -> DataFrame:
+    """For each place in the lists, how many of the ``customers`` went on to buy that product."""
     bought = later_sales.select("customer_id", "product_id", F.lit(True).alias("hit")).distinct()
     return (
         recommendations.join(bought, ["customer_id", "product_id"], "left")
-        .groupBy("customer_id")
-        .agg(F.bool_or("hit").alias("hit"))
+        .groupBy("item_rank")
         .agg(F.count("*").alias("customers"), F.count("hit").alias("hits"))
+        .withColumn("hit_pct", money.percentage("hits", "customers"))
+        .orderBy("item_rank")
     )
 
 

@@ -1,4 +1,4 @@
-"""Cluster customers with k-means."""
+"""Cluster customers: into a given number of segments by k-means, or by density."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import translate
+from tillhouse.ml.density import with_density_cluster
 from tillhouse.ml.preparation import feature_vector, standardize, training_layout
 from tillhouse.operators.segments import (
     AT_RISK,
@@ -48,13 +49,30 @@ def with_cluster(
         return rows.withColumn("prediction", F.lit(0))
     vector = feature_vector(features).alias("features")
     points = training_layout(rows, "customer_id", row_count).select(vector)
+    # The block solver fails if there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=max_iterations, solver="row")
     for steps in _SEEDING_STEPS:
-        model = KMeans(k=clusters, seed=seed, maxIter=max_iterations, initSteps=steps).fit(points)
+        model = k_means.setInitSteps(steps).fit(points)
         if all(model.summary.clusterSizes):
             break
     return model.transform(rows.select("*", vector)).drop("features")
 
 
+def with_discovered_cluster(customers: DataFrame, cell_width: float = 0.5) -> DataFrame:
+    """Add ``cluster`` and ``is_outlier`` to a stored table, with as many clusters as it has peaks.
+
+    Spend, frequency and basket size are heavy-tailed and are compared on a log scale. Recency is
+    not: its logarithm would pull the active customers apart and press the lapsed ones together.
+    A smaller ``cell_width``, in standard deviations, tells finer groups apart.
+    """
+    axes = {
+        scaled: F.col(name) if name == "days_since_purchase" else F.log1p(name)
+        for name, scaled in CLUSTERING_FEATURES.items()
+    }
+    placed = standardize(customers.withColumns(axes), {axis: axis for axis in axes})
+    return with_density_cluster(placed, list(axes), cell_width).drop(*axes)
+
+
 @dataclass(frozen=True)
 class Segmentation:
     """Customers with their z-scores, ``segment`` and ``segment_label``."""

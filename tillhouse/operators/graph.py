@@ -1,22 +1,29 @@
 """The referral graph: customers are vertices (``customer_id``), referrals edges (``src``, ``dst``).
 
 The algorithms pass values along edges with one join and one aggregation per iteration. Repeated
-edges are folded into a weight beforehand. A vertex that very many edges point to is absorbed by
-partial aggregation, and the edges of one that very many leave are salted over several tasks.
+edges are folded into a weight beforehand, and the edges are shuffled and sorted only once. A vertex
+that very many edges point to is absorbed by partial aggregation, and the edges of one that very
+many leave are salted over several tasks.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions import money
 from tillhouse.functions.dates import strict_date
 from tillhouse.operators import joins
+from tillhouse.operators.partitioning import core_count, tasks_for
+from tillhouse.session import session_settings
 
-# Iterations between checkpoints: it bounds the plan and the work that a lost executor costs.
-_CHECKPOINT_INTERVAL = 5
+# The least that is worth a task of its own, and the most that one task should keep cached.
+_EDGES_PER_TASK = (10_000, 2_000_000)
+
+# Turns the edges, each with its source's ``value``, and the iteration's number from 1 into the
+# new ``value`` of each ``dst``.
+_Step = Callable[[DataFrame, int], DataFrame]
 
 
 def build_vertices(profiles: DataFrame) -> DataFrame:
@@ -62,18 +69,18 @@ def pagerank(
     """
     weighted = storage.checkpoint(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     totalled = joins.with_group_totals(weighted, ["src"], out_degree=F.sum("weight"))
-    links = _Links.prepare(totalled.selectExpr("src", "dst", "weight / out_degree AS share"))
-
-    ranks, resting_rank = None, F.lit(1.0)
-    for iteration in range(1, iterations + 1):
-        sent = F.col("share") * F.coalesce("value", resting_rank)
-        rank = reset_probability + (1 - reset_probability) * F.sum(sent)
-        ranks = links.carrying(ranks).groupBy("dst").agg(rank.alias("value"))
-        ranks = _checkpoint_when_due(ranks, iteration)
-        resting_rank = F.lit(float(reset_probability))
-    return _on_vertices(vertices, ranks).select(
-        "customer_id", F.coalesce("value", resting_rank).alias("pagerank")
-    )
+    links = totalled.selectExpr("src", "dst", "weight / out_degree AS share")
+
+    def rank_after(iteration: int) -> Column:
+        return F.coalesce("value", F.lit(float(reset_probability) if iteration else 1.0))
+
+    def pass_on_ranks(carried: DataFrame, iteration: int) -> DataFrame:
+        received = F.sum(F.col("share") * rank_after(iteration - 1))
+        rank = reset_probability + (1 - reset_probability) * received
+        return carried.groupBy("dst").agg(rank.alias("value"))
+
+    ranked = _iterate(vertices, links, pass_on_ranks, iterations)
+    return ranked.select("customer_id", rank_after(iterations).alias("pagerank"))
 
 
 def propagate_labels(vertices: DataFrame, edges: DataFrame, iterations: int = 5) -> DataFrame:
@@ -83,21 +90,18 @@ def propagate_labels(vertices: DataFrame, edges: DataFrame, iterations: int = 5)
     edges lead to. Ties go to the smallest label, which makes the result repeatable.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    links = _Links.prepare(both_ways.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    links = both_ways.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
-    labels = None
-    for iteration in range(1, iterations + 1):
-        labels = (
-            links.carrying(labels)
-            .groupBy("dst", F.coalesce("value", "src").alias("label"))
+    def vote(carried: DataFrame, _iteration: int) -> DataFrame:
+        return (
+            carried.groupBy("dst", F.coalesce("value", "src").alias("label"))
             .agg(F.sum("weight").alias("votes"))
             .groupBy("dst")
             .agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("value"))
         )
-        labels = _checkpoint_when_due(labels, iteration)
-    return _on_vertices(vertices, labels).select(
-        "customer_id", F.coalesce("value", "customer_id").alias("community")
-    )
+
+    labelled = _iterate(vertices, links, vote, iterations)
+    return labelled.select("customer_id", F.coalesce("value", "customer_id").alias("community"))
 
 
 def community_value(communities: DataFrame, ranks: DataFrame, sales: DataFrame) -> DataFrame:
@@ -117,37 +121,37 @@ def community_value(communities: DataFrame, ranks: DataFrame, sales: DataFrame)
     )
 
 
-@dataclass(frozen=True)
-class _Links:
-    """Checkpointed edges, salted once if a source is hot, for joining in every iteration."""
-
-    edges: DataFrame
-    hot_sources: DataFrame | None
-
-    @classmethod
-    def prepare(cls, edges: DataFrame) -> "_Links":
-        edges = storage.checkpoint(edges)
-        hot = joins.hot_keys(edges, ["src"])
-        if hot is not None:
-            edges = storage.checkpoint(joins.salt(edges, ["src"], hot))
-        return cls(edges, hot)
-
-    def carrying(self, state: DataFrame | None) -> DataFrame:
-        """Give each edge its source's ``value`` from the last iteration; null if it has none."""
-        if state is None:
-            return self.edges.withColumn("value", F.lit(None))
-        sources = state.withColumnRenamed("dst", "src")
-        if self.hot_sources is None:
-            return self.edges.join(sources, "src", "left")
-        copies = joins.copy_per_salt(sources, ["src"], self.hot_sources)
-        return self.edges.join(copies, ["src", "_salt"], "left")
-
-
-def _checkpoint_when_due(state: DataFrame, iteration: int) -> DataFrame:
-    return storage.checkpoint(state) if iteration % _CHECKPOINT_INTERVAL == 0 else state
-
-
-def _on_vertices(vertices: DataFrame, state: DataFrame | None) -> DataFrame:
-    if state is None:
+def _iterate(vertices: DataFrame, links: DataFrame, step: _Step, iterations: int) -> DataFrame:
+    """Repeat ``step`` and give the vertices their last ``value``; null if no link reaches them."""
+    if iterations < 1:
         return vertices.withColumn("value", F.lit(None))
-    return vertices.join(state.withColumnRenamed("dst", "customer_id"), "customer_id", "left")
+    links = storage.checkpoint(links)
+    # With a fixed number of partitions, each new value is made where its vertex's links are.
+    fixed_layout = {
+        "spark.sql.shuffle.partitions": str(
+            tasks_for(links.count(), core_count(links), *_EDGES_PER_TASK)
+        ),
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(links.sparkSession, fixed_layout):
+        values = _last_values(links, step, iterations)
+    return vertices.join(values.withColumnRenamed("dst", "customer_id"), "customer_id", "left")
+
+
+def _last_values(links: DataFrame, step: _Step, iterations: int) -> DataFrame:
+    hot = joins.hot_keys(links, ["src"])
+    keys = ["src"] if hot is None else ["src", joins.SALT]
+    salted = links if hot is None else joins.salt(links, ["src"], hot)
+    laid_out = salted.repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        carried = laid_out.withColumn("value", F.lit(None))
+        for iteration in range(1, iterations + 1):
+            # This keeps the plan short, and a lost executor costs one iteration at most.
+            values = storage.checkpoint(step(carried, iteration))
+            sources = values.withColumnRenamed("dst", "src")
+            if hot is not None:
+                sources = joins.copy_per_salt(sources, ["src"], hot)
+            carried = laid_out.join(sources.hint("merge"), keys, "left")
+        return values
+    finally:
+        laid_out.unpersist()

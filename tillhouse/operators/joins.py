@@ -14,6 +14,9 @@ from tillhouse.sources.tables import small_table
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# The column that ``salt`` and ``copy_per_salt`` add, to join on along with the keys.
+SALT = "_salt"
+
 _SLOT_BYTES = 8
 _PROBE_FRACTION = 0.02
 
@@ -39,7 +42,7 @@ def lookup_join(
     if hot is None:
         return _join(rows, lookup, keys, how, null_safe)
     salted, copied = salt(rows, keys, hot), copy_per_salt(lookup, keys, hot)
-    return _join(salted, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(salted, copied, [*keys, SALT], how, null_safe).drop(SALT)
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -94,7 +97,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_salt``, which spreads the rows of each hot key and is 0 for all others.
+    """Add ``SALT``, which spreads the rows of each hot key and is 0 for all others.
 
     It depends on a row's values and input partition but not on the order of rows, so a retried
     task sends every row to the same place again, and masses of identical rows still spread.
@@ -102,16 +105,16 @@ def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     spread = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
     return (
         _with_salt_counts(rows, keys, hot)
-        .withColumn("_salt", F.when(F.col("_salts") > 1, F.pmod(spread, "_salts")).otherwise(0))
+        .withColumn(SALT, F.when(F.col("_salts") > 1, F.pmod(spread, "_salts")).otherwise(0))
         .drop("_salts")
     )
 
 
 def copy_per_salt(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_salt``, repeating the rows of each hot key once for every value ``salt`` gives it."""
+    """Add ``SALT``, repeating the rows of each hot key once for every value ``salt`` gives it."""
     every_salt = F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)
     counted = _with_salt_counts(lookup, keys, hot)
-    return counted.withColumn("_salt", F.explode(every_salt)).drop("_salts")
+    return counted.withColumn(SALT, F.explode(every_salt)).drop("_salts")
 
 
 def _with_salt_counts(table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """How rows are spread over tasks: enough of them to use the cores, and few files per folder."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table that this many tasks read is small enough for any one task to take all of it.
+_FEW_TASKS = 4
+_MOST_TASKS_IF_SMALL = 32
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that read a stored or checkpointed table."""
@@ -16,14 +21,21 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a stored table over the cores ahead of costly work on each row.
+def tasks_for(row_count: int, cores: int, least_rows: int, most_rows: int) -> int:
+    """One task per core, but none with under ``least_rows`` or over ``most_rows`` rows."""
+    worth_starting = min(cores, math.ceil(row_count / least_rows))
+    return max(1, worth_starting, math.ceil(row_count / most_rows))
+
+
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small stored table out to the cores by ``key``, ahead of costly work on its rows.
 
-    Spark sizes tasks by compressed bytes, so a small table of text that is slow to parse gets
-    just one or two. A table that already has a task per core is not shuffled.
+    Spark sizes tasks by compressed bytes, so a few megabytes that are slow to parse or sort get
+    just one or two. Any larger table is returned as it is, unshuffled.
     """
     cores = core_count(rows)
-    return rows.repartition(cores, unique_key) if 2 * task_count(rows) <= cores else rows
+    is_small = task_count(rows) <= min(_FEW_TASKS, cores // 2)
+    return rows.repartition(min(cores, _MOST_TASKS_IF_SMALL), key) if is_small else rows
 
 
 def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -34,12 +46,13 @@ def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def is_grouped_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """Tell whether a stored table can be written to folders just as it is read, unshuffled.
 
-    It can if it keeps the cores busy and each task meets only a few folders, as when it is itself
+    It can if many tasks read it and each of them meets only a few folders, as when it is itself
     partitioned or sorted by those columns. Only they are read to find out.
     """
-    tasks = task_count(rows)
-    if 2 * tasks <= core_count(rows):
+    if task_count(rows) <= _FEW_TASKS:
         return False
-    per_task = rows.select(*partition_by, F.spark_partition_id()).distinct()
-    files, folders = per_task.agg(F.count("*"), F.count_distinct(F.struct(*partition_by))).first()
-    return files <= 2 * (tasks + folders)
+    visits = rows.select(*partition_by, F.spark_partition_id().alias("_task")).distinct()
+    files, folders, tasks = visits.agg(
+        F.count("*"), F.count_distinct(F.struct(*partition_by)), F.count_distinct("_task")
+    ).first()
+    return tasks > _FEW_TASKS and files <= 2 * (tasks + folders)

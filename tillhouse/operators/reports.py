@@ -161,3 +161,20 @@ def payment_share_by_region(transactions: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("region"), F.desc("usage_count"))
     )
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        region_payment_revenue,
+        weekend_vs_weekday,
+        revenue_categories,
+        order_sizes,
+        discount_summary,
+        top_customers,
+        product_performance,
+        amount_validation,
+        day_of_week,
+        payment_share_by_region,
+    )
+}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.bands import REVENUE_CATEGORIES
 from tillhouse.functions.dates import is_weekend
-from tillhouse.operators.joins import lookup_join
 from tillhouse.schemas import LANDING_DAY
 
 # The payment methods that have a column of their own in the daily summary.
@@ -56,12 +55,21 @@ def sales_by_region(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_category(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Orders, units and decimal ``revenue`` per product category; null for unlisted products."""
-    categorized = lookup_join(sales, products.select("product_id", "category"), ["product_id"])
-    return categorized.groupBy(*by, "category").agg(
-        F.count("*").alias("order_count"),
-        F.sum("quantity").alias("total_units"),
-        money.exact_sum().alias("revenue"),
+    """Orders, units and decimal ``revenue`` per product category; null for unlisted products.
+
+    Sales are added up per product before the join, so a best seller is one row in it.
+    """
+    measures = {
+        "order_count": F.count("*"),
+        "total_units": F.sum("quantity"),
+        "revenue": money.exact_sum(),
+    }
+    return (
+        sales.groupBy(*by, "product_id")
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy(*by, "category")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
 
 

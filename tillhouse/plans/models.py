@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse import storage
 from tillhouse.jobs import modelling
 from tillhouse.lake import Lake
-from tillhouse.ml import behaviour, density, recommendation, revenue
-from tillhouse.ml.preparation import standardize
+from tillhouse.ml import behaviour, recommendation, revenue
+from tillhouse.ml.segmentation import CLUSTERING_FEATURES, with_discovered_cluster
 from tillhouse.ml.value_model import PREDICTION, ValueModel, fit_metrics, training_table
 from tillhouse.operators.customers import dated_customers
 from tillhouse.operators.lifetime_value import value_by_segment
@@ -51,14 +51,9 @@ def customer_segmentation_unscaled(
 def customer_cluster_discovery(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, cell_width: float = 0.5
 ) -> DataFrame:
-    """Let the density of spend, frequency and recency decide the segments and the outliers."""
-    features = ["total_spent", "purchase_count", "days_since_purchase"]
-    # All three are heavy-tailed; on a log scale the bulk of customers spreads over many cells.
-    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in features}
-    customers = inputs.customers(spark, data_dir, as_of).withColumns(logs)
-    scaled = standardize(customers, {name: name for name in logs})
-    clustered = density.with_density_cluster(scaled, list(logs), cell_width)
-    return clustered.select("customer_id", *features, "cluster", "is_outlier")
+    """Let the density of the customers' features decide the segments and the outliers."""
+    clustered = with_discovered_cluster(inputs.customers(spark, data_dir, as_of), cell_width)
+    return clustered.select("customer_id", *CLUSTERING_FEATURES, "cluster", "is_outlier")
 
 
 def customer_feature_pca(
@@ -153,9 +148,17 @@ def next_purchase_recommendation(
 ) -> DataFrame:
     """Recommend products to each customer from the purchases and segments before the cutoff."""
     sales = inputs.clean_sales(spark, data_dir, through="product_id")
-    snapshots = inputs.table(spark, data_dir, "segment_snapshots")
-    labels = latest_labels(snapshots.where(F.col("snapshot_date") < cutoff))
-    return recommendation.recommend(sales.where(F.col("transaction_date") < cutoff), labels, count)
+    return _recommend(sales, inputs.table(spark, data_dir, "segment_snapshots"), cutoff, count)
+
+
+def recommendation_hit_rate(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START, count: int = 5
+) -> DataFrame:
+    """Check the products recommended at the cutoff against what customers have bought since."""
+    clean = inputs.clean_sales(spark, data_dir, through="product_id")
+    sales = stage_table(clean.select("customer_id", "product_id", "transaction_date"))
+    lists = _recommend(sales, inputs.table(spark, data_dir, "segment_snapshots"), cutoff, count)
+    return recommendation.hit_rates(lists, sales.where(F.col("transaction_date") >= cutoff))
 
 
 def revenue_forecast(
@@ -185,5 +188,10 @@ def _predict_value(customers: DataFrame, lake: Lake) -> DataFrame:
     )
 
 
+def _recommend(sales: DataFrame, snapshots: DataFrame, cutoff: date, count: int) -> DataFrame:
+    labels = latest_labels(snapshots.where(F.col("snapshot_date") < cutoff))
+    return recommendation.recommend(sales.where(F.col("transaction_date") < cutoff), labels, count)
+
+
 def _daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.checkpoint(daily_revenue(inputs.kept_sales(spark, data_dir)))

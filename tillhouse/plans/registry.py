@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,16 +17,18 @@ from tillhouse.plans import (
     streams,
 )
 
-Plan = Callable[..., DataFrame]
-
 PLAN_MODULES = (landing, sales, reports, dashboard, customers, models, referrals, streams)
 
 
-def all_plans() -> dict[str, Plan]:
-    """Every public function of the plan modules, in the order of their definition."""
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the plan modules."""
+    return {name: plan for module in PLAN_MODULES for name, plan in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module defines itself, in the order of their definition."""
     return {
         name: member
-        for module in PLAN_MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

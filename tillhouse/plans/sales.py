@@ -10,7 +10,7 @@ from tillhouse.jobs import sales as sales_jobs
 from tillhouse.jobs.conversion import repair_table
 from tillhouse.jobs.incremental import merge_new_sales
 from tillhouse.lake import Lake
-from tillhouse.operators import enrichment, profiling, quality, summaries
+from tillhouse.operators import enrichment, profiling, quality, sales_audit, summaries
 from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import RUN_TIME, TODAY
@@ -123,6 +123,26 @@ def sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_profile(inputs.table(spark, data_dir, "raw_sales"))
 
 
+def sales_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many days each region's sales take to land."""
+    return sales_audit.arrival_delays(inputs.kept_sales(spark, data_dir))
+
+
+def sales_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the rows that de-duplication removes: copies, corrections or reused ids."""
+    raw = inputs.sales_to_group_by_id(spark, data_dir)
+    return sales_audit.repeat_causes(quality.accepted_sales(raw))
+
+
+def sales_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers and products that clean sales name but the dimensions lack."""
+    return sales_audit.unknown_references(
+        inputs.clean_amounts(spark, data_dir),
+        inputs.table(spark, data_dir, "customer_profiles"),
+        inputs.table(spark, data_dir, "product_catalog"),
+    )
+
+
 def sales_schema_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Combine current and legacy sales, whose schemas differ, into one table."""
     return sales_jobs.merge_generations(
@@ -170,5 +190,4 @@ def sales_compact_by_region(
     """Rewrite raw sales into folders of well-sized files, and describe each folder."""
     output = (lake or Lake.scratch(spark)).raw("compacted_sales")
     table = compaction.compact(inputs.table(spark, data_dir, "raw_sales"), output, partition_by)
-    folders = compaction.folder_sizes(table, partition_by, amount_sum=money.exact("total_amount"))
-    return folders.withColumn("amount_sum", F.col("amount_sum").cast("double"))
+    return compaction.folder_sizes(table, partition_by, amount_sum=money.total())

@@ -114,6 +114,42 @@ SALES_NULL_PROFILE = " UNION ALL ".join(
     for position, field in enumerate(RAW_SALES, start=1)
 )
 
+SALES_ARRIVAL_DELAY = f"""
+WITH {KEPT}
+SELECT region, count(*) AS order_count, count(*) FILTER (delay > 0) AS late_count,
+    avg(delay) AS avg_delay_days, quantile_disc(delay, 0.5) AS p50_delay_days,
+    quantile_disc(delay, 0.95) AS p95_delay_days, quantile_disc(delay, 0.99) AS p99_delay_days,
+    max(delay) AS max_delay_days
+FROM (SELECT region, (make_date(year, month, day) - sale_date)::INT AS delay FROM kept)
+WHERE delay IS NOT NULL GROUP BY region
+"""
+
+SALES_REPEAT_CAUSES = f"""
+SELECT cause, count(*) AS transaction_count, sum(copies - 1)::BIGINT AS surplus_rows,
+    max(copies) AS most_rows
+FROM (
+    SELECT count(*) AS copies,
+        CASE WHEN count(DISTINCT (customer_id, product_id)) > 1 THEN 'reused'
+             WHEN count(DISTINCT ({SALE_COLUMNS})) > 1 THEN 'corrected'
+             WHEN count(DISTINCT (year, month, day)) > 1 THEN 'redelivered'
+             ELSE 'copied' END AS cause
+    FROM raw_sales WHERE {PASSES_GATE} GROUP BY transaction_id HAVING copies > 1
+) GROUP BY cause
+"""
+
+SALES_UNKNOWN_REFERENCES = f"""
+WITH {CLEAN}
+SELECT dimension, missing_id, count(*) AS order_count, sum(amount)::DOUBLE AS revenue,
+    min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
+FROM (
+    SELECT 'customer' AS dimension, customer_id AS missing_id, amount, sale_date
+    FROM clean ANTI JOIN customer_profiles USING (customer_id)
+    UNION ALL
+    SELECT 'product', product_id, amount, sale_date
+    FROM clean ANTI JOIN product_catalog USING (product_id)
+) GROUP BY ALL
+"""
+
 SALES_SCHEMA_MERGE = f"""
 SELECT {SALE_COLUMNS}, NULL::INT AS till_no, year, month, day FROM raw_sales
 UNION ALL BY NAME

@@ -58,21 +58,20 @@ def compact(
     return table
 
 
-def folder_sizes(table: DataFrame, partition_by: Sequence[str], **sums: Column) -> DataFrame:
+def folder_sizes(table: DataFrame, partition_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Describe the data files of each folder of a table just read from files.
 
-    Gives ``record_count``, the sum of each column in ``sums``, ``file_count``, ``total_bytes``
+    Gives ``record_count``, any further ``aggregates`` of the rows, ``file_count``, ``total_bytes``
     and ``largest_file_bytes``.
     """
-    per_file = table.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").agg(
+    # Each file is counted at its first row.
+    file_bytes = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
+    return table.groupBy(*partition_by).agg(
         F.count("*").alias("record_count"),
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-    )
-    return per_file.groupBy(*partition_by).agg(
-        *(F.sum(name).alias(name) for name in ("record_count", *sums)),
-        F.count("*").alias("file_count"),
-        F.sum("file_size").alias("total_bytes"),
-        F.max("file_size").alias("largest_file_bytes"),
+        *(value.alias(name) for name, value in aggregates.items()),
+        F.count(file_bytes).alias("file_count"),
+        F.sum(file_bytes).alias("total_bytes"),
+        F.max(file_bytes).alias("largest_file_bytes"),
     )
 
 

@@ -40,6 +40,8 @@ _WRITE_OPTIONS = {
     "csv": files.CSV_DIALECT,
 }
 _READERS = {"json": files.read_json_lines, "csv": files.read_csv}
+# A reader has to take a gzip or multi-line file in one piece, so none may grow without bound.
+_RECORDS_PER_FILE = 250_000
 _PADDED = {"year": "%04d", "month": "%02d", "day": "%02d"}
 
 
@@ -125,7 +127,9 @@ def _write_files(rows: DataFrame, file_format: str, location: str, is_grouped: b
     # Counted above the shuffle, in the last stage, where a retried task is not counted twice.
     written = Observation()
     counted = grouped.observe(written, F.count("*").alias("records"))
-    writer = counted.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
+    writer = counted.write.format(file_format).options(
+        **_WRITE_OPTIONS[file_format], maxRecordsPerFile=_RECORDS_PER_FILE
+    )
     with session_settings(rows.sparkSession, PARALLEL_WRITE):
         writer.save(
             location, mode="overwrite", partitionBy=LANDING_DAY, partitionOverwriteMode="static"

@@ -10,6 +10,18 @@ from tillhouse.schemas import CLICK
 
 CHECKOUT_PAGE = "checkout"
 
+# Offsets repeat between a topic's partitions, so the partition fills the low end of the number.
+_MOST_PARTITIONS = 2**16
+
+
+def from_kafka(messages: DataFrame) -> DataFrame:
+    """Turn the rows of Spark's Kafka source into click records."""
+    return messages.select(
+        (F.col("offset") * _MOST_PARTITIONS + F.col("partition")).alias("sequence_no"),
+        F.col("timestamp").alias("arrival_time"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
 
 def parse_clicks(records: DataFrame) -> DataFrame:
     """Add ``is_parsed`` and the top-level ``event_id``, ``user_id``, ``page`` and ``event_time``.

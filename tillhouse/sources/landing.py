@@ -23,26 +23,31 @@ JSON = ".json"
 FOLDER_MARKER = "_$folder$"
 
 _DATED_KEY = r"^[^/]+/year=0*\d{1,9}/month=0*\d{1,9}/day=0*\d{1,9}/[^/]+\z"
+_JSON_PART_FILE = r"/part-\d+-[^/]+\.json\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the files under ``root`` as landed files; with ``streaming``, as they arrive.
 
-    Gzip files are unpacked and keyed by their name without ``.gz``. Spark does not list files
-    of zero bytes or with a name that starts with ``_`` or ``.``.
+    Gzip files are unpacked and keyed by their name without ``.gz``. Spark's own JSON part files,
+    which hold one object per line, are presented as arrays like all other JSON deliveries. Spark
+    does not list files of zero bytes or with a name that starts with ``_`` or ``.``.
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.text(root, wholetext=True, recursiveFileLookup=True)
     root_path = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")
     uri_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    key = F.regexp_replace(F.substr(path, F.lit(len(root_path) + 2)), r"\.gz\z", "")
+
+    text = F.col("value")
+    as_array = F.concat(F.lit("["), F.regexp_replace(text, r"\n\{", ",{"), F.lit("]"))
+    is_json_lines = key.rlike(_JSON_PART_FILE) & text.startswith("{")
     return files.select(
-        F.regexp_replace(F.substr(path, F.lit(len(root_path) + 2)), r"\.gz\z", "").alias(
-            "object_key"
-        ),
+        key.alias("object_key"),
         F.col("_metadata.file_modification_time").alias("ingestion_time"),
-        F.col("value").alias("body"),
+        F.when(is_json_lines, as_array).otherwise(text).alias("body"),
     )
 
 

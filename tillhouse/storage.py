@@ -62,6 +62,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an output that is, holds or lies inside its input: replacing it would harm that."""
+    first, second = (qualified(spark, location).rstrip("/") + "/" for location in (source, output))
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"the output {output} overlaps the input {source}")
+
+
 def read_marker(spark: SparkSession, location: str) -> dict[str, Any] | None:
     """Read the small JSON document that ``write_marker`` stored, or None if there is none."""
     file_system, path = _locate(spark, location)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import utc_date, utc_day_end
-from tillhouse.operators.partitioning import use_all_cores
+from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.schemas import TEXT, extend, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.tables import write_table
@@ -38,7 +38,7 @@ def archive_clicks(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         clicks = (
-            parse_clicks(use_all_cores(batch, "sequence_no"))
+            parse_clicks(spread_if_small(batch, "sequence_no"))
             .withColumn("arrival_date", utc_date("arrival_time"))
             .withColumn("rejected_payload", F.when(~F.col("is_parsed"), F.col("payload")))
             .drop("arrival_time", "payload")
