@@ -58,7 +58,8 @@ def _sales():
     for amount in (49.99, 50, 99.99, 100, 199.99, 200, 499.99, 500):
         yield sale(f"EDGE{amount}", unit_price=amount, total_amount=amount, customer_id="CUST2")
     for quantity in range(1, 8):
-        yield sale(f"SIZE{quantity}", quantity=quantity, date=f"2025-11-{quantity + 23}", **november)
+        day = f"2025-11-{quantity + 23}"
+        yield sale(f"SIZE{quantity}", quantity=quantity, date=day, **november)
     for amount in (100.01, 99.99, 90, 89.99, 80, 79.99):
         yield sale(f"TIER{amount}", unit_price=100, total_amount=amount, customer_id="CUST3")
     yield sale("HALF-CENT", unit_price=1.005, total_amount=1.01, date="2025-07-01")
@@ -161,7 +162,8 @@ def _products():
 
 
 def _referrals():
-    pairs = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 4), (4, 5), (5, 3), (6, 6), (6, 7), (1, 99), (9, 8)]
+    pairs = [(1, 2), (1, 2), (1, 3), (2, 1), (3, 4), (4, 5), (5, 3)]
+    pairs += [(6, 6), (6, 7), (1, 99), (9, 8)]
     for number, (referrer, referred) in enumerate(pairs):
         made_on = f"2025-02-{31 - number}"
         ends = {"referrer_id": f"CUST{referrer}", "referred_id": f"CUST{referred}"}

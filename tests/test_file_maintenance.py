@@ -26,7 +26,7 @@ def test_repair_picks_columns_by_type(spark, tmp_path):
     columns = {
         "nanos": pa.array([LAST_NANOSECOND_OF_2024, -1, None], pa.timestamp("ns")),
         "zoned": pa.array([LAST_NANOSECOND_OF_2024, 0, None], pa.timestamp("ns", "Asia/Tokyo")),
-        "date": pa.array(["kept as text", "", None]),
+        "date": pa.array(["just text", "", None]),
         "day": pa.array([date(2024, 2, 29), None, None]),
         "small": pa.array([-7, 0, None], pa.int32()),
         "tags": pa.array([["a"], [], None]),
@@ -40,7 +40,7 @@ def test_repair_picks_columns_by_type(spark, tmp_path):
     assert outcomes(spark, tmp_path) == {"old.parquet": "repaired"}
 
     assert tuples(spark.read.parquet(str(tmp_path))) == [
-        ("2024-12-31", "2024-12-31", "kept as text", "2024-02-29", "-7", '["a"]', "x", 1, 0.5, True),
+        ("2024-12-31", "2024-12-31", "just text", "2024-02-29", "-7", '["a"]', "x", 1, 0.5, True),
         ("1969-12-31", "1970-01-01", "", None, "0", "[]", "y", 2, 1.0, False),
         (None,) * len(columns),
     ]

@@ -51,7 +51,9 @@ def test_last_quarter_is_the_previous_calendar_quarter(today, quarter):
 
 def test_rounded_ratio_rounds_half_away_from_zero_exactly(spark):
     chance = random.Random(1)
-    pairs = [(chance.randint(-10**7, 10**7) / 100, chance.choice([2, 8, 40, 7])) for _ in range(500)]
+    pairs = [
+        (chance.randint(-(10**7), 10**7) / 100, chance.choice([2, 8, 40, 7])) for _ in range(500)
+    ]
     pairs += [(1.005, 1), (-1.005, 1), (49_999_999.99, 10**10), (50_000_000.0, 10**10)]
     table = small_table(spark, pairs, "amount double, count long")
     rounded = tuples(table.select(money.rounded_ratio(money.exact("amount"), "count")))

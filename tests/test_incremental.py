@@ -1,5 +1,6 @@
 """Merges and crawls give the same table however they are cut, repeated or interrupted."""
 
+import os
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import (
     sale,
     stopping_after,
     tuples,
+    utc,
     write_file,
 )
 from tillhouse.jobs.incremental import merge_customer_feed, merge_new_sales
@@ -63,6 +65,20 @@ def test_a_file_added_to_an_old_folder_is_taken(spark, tmp_path):
     assert sorted(tuples(table, "transaction_id")) == [("FIRST",), ("LATE",)]
 
 
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_backfilled_file_is_taken_although_it_keeps_its_old_time(spark, tmp_path, is_stopped):
+    raw, output = tmp_path / "raw sales 100%", str(tmp_path / "clean")
+    land_sales(raw, 2, "a", sale("FIRST"))
+    merge_new_sales(spark, str(raw), output)
+    land_sales(raw, 1, "restored", sale("RESTORED"))
+    os.utime(next(raw.rglob("restored.parquet")), (1_000_000, 1_000_000))
+    if is_stopped:
+        with stopping_after("tillhouse.jobs.incremental.write_table"):
+            merge_new_sales(spark, str(raw), output)
+    table = merge_new_sales(spark, str(raw), output)
+    assert sorted(tuples(table, "transaction_id")) == [("FIRST",), ("RESTORED",)]
+
+
 def test_a_run_of_only_rejected_sales_moves_the_bookmark(spark, tmp_path):
     raw, output = tmp_path / "raw", str(tmp_path / "clean")
     land_sales(raw, 1, "a", sale(None))
@@ -121,3 +137,8 @@ def test_stopped_and_repeated_crawls_register_each_partition_once(spark, awkward
     listed = landing.catalog_partition_crawl(spark, awkward_data, lake)
     assert_matches_sql(listed, awkward_data, landing_sql.CATALOG_PARTITION_CRAWL)
     assert data_files(lake.state("partitions")) == files
+
+
+def test_a_crawl_that_finds_nothing_still_counts(spark, awkward_data):
+    listed = landing.catalog_partition_crawl(spark, awkward_data, first_crawl_at=utc("2020-01-01"))
+    assert set(tuples(listed, "crawl_no")) == {(2,)}

@@ -88,7 +88,8 @@ def test_migration_uses_nothing_after_the_current_snapshot(spark, small_data):
         held_out=0,
     )
     key = ("customer_id", "next_label")
-    assert np.allclose(local(with_hindsight, *key).probability, local(at_the_time, *key).probability)
+    first, second = (local(rows, *key).probability for rows in (with_hindsight, at_the_time))
+    assert np.allclose(first, second)
 
 
 @pytest.mark.usefixtures("without_broadcast")
@@ -183,8 +184,9 @@ def test_only_planted_days_are_anomalies_despite_weekends_and_growth(spark):
     planted = {40: 0.0, 103: 0.5, 148: 1.7}
     for day, factor in planted.items():
         amounts[day] *= factor
+    daily = daily_table(spark, growing=amounts, flat=[7] * 210)
 
-    rows = local(revenue.anomalies(daily_table(spark, growing=amounts, flat=[7] * 210)), "sale_date")
+    rows = local(revenue.anomalies(daily), "sale_date")
 
     assert len(rows) == 2 * 210
     flagged = rows[rows.is_anomaly]

@@ -41,7 +41,8 @@ def landing_root(tmp_path):
 @pytest.fixture
 def partitioned(tmp_path):
     root = tmp_path / "it's a table"
-    for name, folder in {"A": "month=01/day=01", "B": "month=1/day=2", "C": "month=2/day=1"}.items():
+    folders = {"A": "month=01/day=01", "B": "month=1/day=2", "C": "month=2/day=1"}
+    for name, folder in folders.items():
         write_file(root / f"year=2025/{folder}/part.parquet", [sale(name)], SALE)
     return str(root)
 
@@ -138,7 +139,8 @@ def test_the_size_report_measures_the_written_tables(spark, small_data, lake, tm
     }
     assert report.keys() == conversions.keys()
     for source, (ending, statement) in conversions.items():
-        inputs = f"SELECT strlen(body) FROM landing_files WHERE object_key GLOB '{source}/*{ending}'"
+        inputs = f"""SELECT strlen(body) FROM landing_files
+            WHERE object_key GLOB '{source}/*{ending}'"""
         sizes = [size for (size,) in tuples(run_sql(small_data, inputs))]
         written = sum(path.stat().st_size for path in tmp_path.glob(f"lake/raw/{source}/*.parquet"))
         records = run_sql(small_data, statement).num_rows

@@ -129,7 +129,8 @@ def test_each_category_in_use_is_a_feature(spark, awkward_data):
 def test_held_out_targets_do_not_reach_the_model(spark, small_data):
     customers = inputs.labelled_customers(spark, small_data, inputs.TODAY)
     table = storage.checkpoint(training_table(customers))
-    spoiled = table.withColumn(TARGET, F.when(F.col("split") == TEST, -1e9).otherwise(F.col(TARGET)))
+    absurd_if_held_out = F.when(F.col("split") == TEST, -1e9).otherwise(F.col(TARGET))
+    spoiled = table.withColumn(TARGET, absurd_if_held_out)
     first, second = (
         sorted(tuples(ValueModel.fit(rows, trees=3).score(table), "customer_id", PREDICTION))
         for rows in (table, spoiled.repartition(5))

@@ -36,6 +36,11 @@ def header_names(body: Column) -> Column:
     return split_cells(first_line)
 
 
+def fits_header(cells: Column, header: Column) -> Column:
+    """True if a line and its file's header are both valid and have equally many cells."""
+    return F.coalesce(F.array_size(cells) == F.array_size(header), F.lit(False))
+
+
 def value_type(text: Column) -> Column:
     """The narrowest of boolean, bigint, double and string that holds the text; null if empty."""
     judged = F.when(text == "", None)

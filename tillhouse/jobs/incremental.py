@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -15,7 +15,9 @@ from tillhouse.operators.customers import merge_feed
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import CUSTOMER, LANDING_DAY, RAW_SALES, SALE, TEXT, extend
 from tillhouse.sinks.journal import JournaledTable
-from tillhouse.sinks.tables import stage_table
+from tillhouse.sinks.tables import stage_table, write_table
+from tillhouse.sources.files import unopened_files
+from tillhouse.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -30,24 +32,28 @@ def merge_new_sales(
 ) -> DataFrame:
     """Merge raw sales that no earlier run took into the clean table, and return that table.
 
-    ``before`` stops short of a landing day. The bookmark is the last landing day and the newest
-    file taken, so a run opens only later folders, and files since written to earlier ones. A
-    stored row is replaced only by one that takes precedence, and only the partitions that gain
-    or lose a row are rewritten.
+    ``before`` stops short of a landing day. The bookmark is the last landing day taken and the
+    list of files seen, so a run opens only later folders, and files that have since been added to
+    earlier ones, whatever their age. A stored row is replaced only by one that takes precedence,
+    and only the partitions that gain or lose a row are rewritten.
     """
     table = JournaledTable(spark, output, CLEAN_SALES, LANDING_DAY)
     bookmark = table.recover()
-    fresh = _unprocessed(spark, source, bookmark, before)
-    last_day, newest_file = fresh.agg(F.max(landing_date()), F.max("file_time")).first()
+    # Listed before the sales are, so that no file can count as seen without having been read.
+    files = unopened_files(spark, source).select(_file_version())
+    fresh = _unprocessed(table, source, files, bookmark, before)
+    last_day = fresh.agg(F.max(landing_date())).first()[0]
     if last_day is None:
         log.info("no new sales for %s", output)
         return table.read()
 
-    arrivals = clean_sales(fresh.drop("file_time"))
+    # Two lists take turns, so that the one in force stays whole until the new rows are in.
     taken = {
         "landing_day": max(last_day.isoformat(), bookmark.get("landing_day", "")),
-        "file_time": max(newest_file, bookmark.get("file_time", 0)),
+        "file_list": "files_b" if bookmark.get("file_list") == "files_a" else "files_a",
     }
+    write_table(files.hint("rebalance"), table.in_journal(taken["file_list"]))
+    arrivals = clean_sales(fresh)
     if table.exists():
         rows, days = _changed_partitions(table.read(), stage_table(arrivals))
         table.replace(rows, taken, folders=[(day.year, day.month, day.day) for day in days])
@@ -74,21 +80,40 @@ def merge_customer_feed(
     return dimension.read()
 
 
+def _file_version() -> Column:
+    """Identify the file that a row was read from; a file that is written anew is another one."""
+    parts = ("file_path", "file_size", "file_modification_time")
+    return F.struct(*(f"_metadata.{part}" for part in parts)).alias("file")
+
+
 def _unprocessed(
-    spark: SparkSession, source: str, bookmark: dict[str, Any], before: date | None
+    table: JournaledTable,
+    source: str,
+    files: DataFrame,
+    bookmark: dict[str, Any],
+    before: date | None,
 ) -> DataFrame:
-    raw = spark.read.schema(RAW_SALES).parquet(source)
-    file_time = F.col("_metadata.file_modification_time")
-    columns = [*RAW_SALES.names, F.unix_micros(file_time).alias("file_time")]
-    is_due = F.lit(True) if before is None else landing_date() < before
+    raw = table.spark.read.schema(RAW_SALES).parquet(source)
+    due = raw if before is None else raw.where(landing_date() < before)
     if not bookmark:
-        return raw.where(is_due).select(*columns)
+        return due.select(*RAW_SALES.names)
 
-    # Two scans instead of one OR, so that the first prunes folders and the second files.
     is_known_day = landing_date() <= date.fromisoformat(bookmark["landing_day"])
-    is_new_file = file_time > F.timestamp_micros(F.lit(bookmark["file_time"]))
-    new_days = raw.where(~is_known_day & is_due).select(*columns)
-    return new_days.union(raw.where(is_known_day & is_new_file).select(*columns))
+    new_days = due.where(~is_known_day).select(*RAW_SALES.names)
+    seen = read_parquet(table.spark, table.in_journal(bookmark["file_list"]), files.schema)
+    added = storage.checkpoint(files.join(seen, "file", "left_anti"))
+    oldest = added.agg(F.min(F.unix_micros("file.file_modification_time"))).first()[0]
+    if oldest is None:
+        return new_days
+
+    # The join decides; the test of the time only saves opening the files that are older still.
+    may_be_added = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest))
+    late = (
+        raw.where(is_known_day & may_be_added)
+        .select(*RAW_SALES.names, _file_version())
+        .join(broadcast_if_small(added), "file", "left_semi")
+    )
+    return new_days.unionByName(late.drop("file"))
 
 
 def _changed_partitions(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, list[date]]:

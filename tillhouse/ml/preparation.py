@@ -18,7 +18,7 @@ TEST = "test"
 MAX_CATEGORIES = 10_000
 
 # The least that is worth a task of its own, and the most that one task should hold in memory.
-_ROWS_PER_TRAINING_TASK = (2_000, 1_000_000)
+_ROWS_PER_TRAINING_TASK = (2_000, 250_000)
 
 
 def with_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,23 +54,12 @@ def delivery_calendar(files: DataFrame, first_day: date, last_day: date) -> Data
 
 def ingest_metrics(files: DataFrame) -> DataFrame:
     """Files and good records by source and outcome. CSV and well-formed JSON files succeed."""
-    body = F.col("body")
-    lines = F.split(body, csv_text.LINE_END)
-    good_lines = F.filter(
-        lines,
-        lambda line, offset: (
-            (offset > 0)
-            & (line != "")
-            & (F.array_size(csv_text.split_cells(line)) == F.array_size("header"))
-        ),
-    )
-    records = F.when(has_ending(CSV), F.array_size(good_lines)).when(
-        has_ending(JSON), F.array_size(json_text.parse_object_array(body, json_text.NO_FIELDS))
+    records = F.when(has_ending(CSV), F.array_size(_record_lines(good=True))).when(
+        has_ending(JSON), _json_record_count()
     )
     status = F.when(F.col("records").isNull(), "Failed").otherwise("Success")
     return (
-        _deliveries(files)
-        .withColumn("header", once(F.when(has_ending(CSV), csv_text.header_names(body))))
+        _with_header(_deliveries(files))
         .withColumn("records", once(records))
         .groupBy("source", status.alias("status"))
         .agg(
@@ -82,24 +71,21 @@ def ingest_metrics(files: DataFrame) -> DataFrame:
 
 
 def format_faults(files: DataFrame) -> DataFrame:
-    """Every CSV line and every whole file that cannot be read, with its text and the reason."""
-    bad_lines = (
-        landing.csv_lines(files)
-        .where(~F.col("is_good"))
-        .selectExpr("object_key", "line_no", "'bad_csv_line' AS reason", "line AS raw_text")
-    )
-    is_json = has_ending(JSON)
-    bad_files = (
-        files.where(~has_ending(CSV) & ~has_ending(FOLDER_MARKER))
-        .where(~is_json | json_text.parse_object_array(F.col("body"), json_text.NO_FIELDS).isNull())
-        .select(
-            "object_key",
-            F.lit(0).alias("line_no"),
-            F.when(is_json, "bad_json").otherwise("unsupported_format").alias("reason"),
-            F.col("body").alias("raw_text"),
-        )
+    """Every CSV line and every whole file that cannot be read, with its text and the reason.
+
+    A whole file has ``line_no`` 0. Each body is read once, whatever its format.
+    """
+    reason = F.when(has_ending(CSV), "bad_csv_line").when(has_ending(JSON), "bad_json")
+    whole_file = F.array(F.struct(F.lit(0).alias("line_no"), F.col("body").alias("raw_text")))
+    faults = F.when(has_ending(CSV), _record_lines(good=False)).when(
+        ~has_ending(JSON) | _json_record_count().isNull(), whole_file
+    )
+    return (
+        _with_header(files.where(~has_ending(FOLDER_MARKER)))
+        .select("object_key", F.inline(faults))
+        .withColumn("reason", reason.otherwise("unsupported_format"))
+        .select("object_key", "line_no", "reason", "raw_text")
     )
-    return bad_lines.unionByName(bad_files)
 
 
 def discover_columns(files: DataFrame) -> DataFrame:
@@ -110,7 +96,6 @@ def discover_columns(files: DataFrame) -> DataFrame:
     dated = landing.dated_files(files)
     csv_values = (
         landing.csv_lines(dated)
-        .where("is_good")
         .select("source", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "value"))
         .withColumn("value", csv_text.value_type(F.col("value")))
     )
@@ -172,3 +157,26 @@ def schema_drift(files: DataFrame, declared: Mapping[str, StructType]) -> DataFr
 
 def _deliveries(files: DataFrame) -> DataFrame:
     return landing.dated_files(files).where(~has_ending(FOLDER_MARKER))
+
+
+def _with_header(files: DataFrame) -> DataFrame:
+    header = F.when(has_ending(CSV), csv_text.header_names(F.col("body")))
+    return files.withColumn("header", once(header))
+
+
+def _record_lines(good: bool) -> Column:
+    """A CSV file's good, or its bad, records as an array of ``line_no`` and ``raw_text``."""
+
+    def numbered(text: Column, offset: Column) -> Column:
+        return F.struct((offset + 1).alias("line_no"), text.alias("raw_text"))
+
+    def is_wanted(line: Column) -> Column:
+        fits = csv_text.fits_header(csv_text.split_cells(line["raw_text"]), F.col("header"))
+        return (line["line_no"] > 1) & (line["raw_text"] != "") & (fits == good)
+
+    return F.filter(F.transform(F.split("body", csv_text.LINE_END), numbered), is_wanted)
+
+
+def _json_record_count() -> Column:
+    """The number of objects in a JSON file; null unless it is one array of objects."""
+    return F.array_size(json_text.parse_object_array(F.col("body"), json_text.NO_FIELDS))

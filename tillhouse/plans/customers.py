@@ -23,7 +23,11 @@ RFM = ("total_spent", "purchase_count", "days_since_purchase")
 
 
 def customer_feed_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Merge the customer feed into the stored dimension, which starts as the profiles."""
+    """Merge the customer feed into the stored dimension, which starts as the profiles.
+
+    A customer's newest record replaces their contact details and leaves their tier.
+    ``merge_action`` says whether the feed inserted, updated or did not mention them.
+    """
     return merge_customer_feed(
         inputs.table(spark, data_dir, "customer_feed"),
         (lake or Lake.scratch(spark)).processed("customers"),
@@ -32,14 +36,22 @@ def customer_feed_upsert(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def customer_rfm_features(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Build recency, frequency and monetary features for every buyer."""
+    """Build recency, frequency and monetary features for every buyer.
+
+    They are the input of segmentation and of the value model. Recency counts the days from the
+    latest dated sale to ``as_of``.
+    """
     return rfm_features(inputs.clean_sales(spark, data_dir, through="payment_method"), as_of)
 
 
 def customer_region_features(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Publish spending features per registered customer and region."""
+    """Publish spending features per registered customer and region.
+
+    They are the total, number, mean basket and standard deviation of kept sales. The run's report
+    holds the correlations of the first three.
+    """
     return publish_region_features(
         inputs.kept_sales(spark, data_dir),
         inputs.table(spark, data_dir, "customer_profiles"),
@@ -50,7 +62,11 @@ def customer_region_features(
 def customer_features_standardized(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Publish each customer's four clustering features as z-scores."""
+    """Publish each customer's four clustering features as z-scores.
+
+    On this common scale, spend does not drown out frequency, basket size and recency. Outliers are
+    not clipped.
+    """
     output = (lake or Lake.scratch(spark)).curated("standardized_features")
     scaled = standardize(inputs.customers(spark, data_dir, as_of), CLUSTERING_FEATURES)
     return publish_table(scaled.select("customer_id", *Z_SCORES), output)
@@ -59,13 +75,20 @@ def customer_features_standardized(
 def customer_engagement_scores(
     spark: SparkSession, data_dir: str, as_of: date = TODAY
 ) -> DataFrame:
-    """Score each customer's recency, frequency, spend and overall engagement."""
+    """Score each customer's recency, frequency, spend and overall engagement.
+
+    Each score is relative to the most extreme customer. Engagement weighs them 0.3, 0.3 and 0.4.
+    """
     scored = with_engagement(inputs.customers(spark, data_dir, as_of))
     return scored.select("customer_id", *ENGAGEMENT_FEATURES)
 
 
 def customer_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each customer's region, payment method and segment as numbers."""
+    """Encode each customer's region, payment method and segment as numbers.
+
+    The most used region and payment method become arrays of flags, and the segment an index, with
+    the values in bytewise order. A customer without a segment gets -1.
+    """
     customers = inputs.labelled_customers(spark, data_dir, TODAY).select(
         "customer_id", "primary_region", "preferred_payment", "segment_label"
     )
@@ -73,27 +96,41 @@ def customer_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clv_proxy_target(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Estimate each customer's twelve-month value from past spending, capped against outliers."""
+    """Estimate each customer's twelve-month value from past spending, capped against outliers.
+
+    Total spend is scaled from the days since the last purchase to a year and capped at the 95th
+    percentile. The value model learns this estimate.
+    """
     valued = with_value_estimate(inputs.customers(spark, data_dir, as_of))
     return valued.select("customer_id", *RFM, "days_active", "uncapped_clv", TARGET)
 
 
 def clv_rule_recommendations(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Recommend a marketing action from each customer's estimated value, without a model."""
+    """Recommend a marketing action from each customer's estimated value, without a model.
+
+    Values above 150, 300 and 500 earn rising levels of care; below that, at-risk customers get a
+    retention campaign. Each value is also compared with the mean of its segment.
+    """
     return with_recommendation(_values_by_segment(spark, data_dir, as_of), TARGET)
 
 
 def clv_histogram(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, bins: int = 10
 ) -> DataFrame:
-    """Count customers in equal-width bins of estimated value."""
+    """Count customers in equal-width bins of estimated value.
+
+    Empty bins are listed too. The last bin holds all customers at the cap.
+    """
     valued = with_value_estimate(inputs.customers(spark, data_dir, as_of))
     counts = profiling.histogram(valued, TARGET, bins)
     return counts.withColumnRenamed("value_count", "customer_count")
 
 
 def clv_box_by_segment(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Give box-plot statistics of estimated value for each segment."""
+    """Give box-plot statistics of estimated value for each segment.
+
+    Quartiles are exact. Values more than 1.5 interquartile ranges outside them are outliers.
+    """
     valued = _values_by_segment(spark, data_dir, as_of)
     return profiling.box_statistics(valued, TARGET, ["segment_label"]).selectExpr(
         "segment_label",
@@ -110,14 +147,20 @@ def clv_box_by_segment(spark: SparkSession, data_dir: str, as_of: date = TODAY)
 def clv_feature_selection(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, keep: int = 3
 ) -> DataFrame:
-    """Select the customer features that correlate most strongly with estimated value."""
+    """Select the customer features that correlate most strongly with estimated value.
+
+    All six candidates are ranked by absolute Pearson correlation, and the first ``keep`` marked.
+    """
     valued = with_value_estimate(inputs.customers(spark, data_dir, as_of))
     candidates = [*RFM, "avg_basket_size", "avg_transaction_value", "avg_days_between_purchases"]
     return profiling.rank_features(valued, candidates, TARGET, keep)
 
 
 def customer_numeric_profile(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Describe the distribution of customer spend, frequency, recency and estimated value."""
+    """Describe the distribution of customer spend, frequency, recency and estimated value.
+
+    Each has a row with count, mean, sample deviation, range and exact quartiles.
+    """
     valued = with_value_estimate(inputs.customers(spark, data_dir, as_of))
     return profiling.numeric_profile(valued, [*RFM, TARGET])
 
@@ -125,42 +168,66 @@ def customer_numeric_profile(spark: SparkSession, data_dir: str, as_of: date = T
 def customer_feature_correlation(
     spark: SparkSession, data_dir: str, as_of: date = TODAY
 ) -> DataFrame:
-    """Give the correlation matrix of spend, frequency, recency and segment number."""
+    """Give the correlation matrix of spend, frequency, recency and segment number.
+
+    There is a row per ordered pair, over the customers who have both values. It shows which
+    features say the same thing.
+    """
     labelled = _with_segment(spark, data_dir, as_of)
     numbered = labelled.withColumn("segment", translate("segment_label", segments.SEGMENT_NUMBERS))
     return profiling.correlation_matrix(numbered, [*RFM, "segment"])
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give transactions, buyers and revenue by current segment."""
+    """Give transactions, buyers and revenue by current segment.
+
+    Buyers who are absent from the latest snapshot form a null row, so no revenue is lost.
+    """
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
     return segments.revenue_by_segment(inputs.clean_amounts(spark, data_dir), snapshots)
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers in each segment on each snapshot date."""
+    """Count the customers in each segment on each snapshot date.
+
+    ``is_at_risk`` marks the rows that a retention campaign starts from.
+    """
     return segments.distribution(inputs.table(spark, data_dir, "segment_snapshots"))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between segments from each snapshot to the next."""
+    """Count how customers move between segments from each snapshot to the next.
+
+    A null label means that the customer was not listed on that date.
+    """
     return segments.migration(inputs.table(spark, data_dir, "segment_snapshots"))
 
 
 def customer_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count first-time buyers per month, with the change from month to month."""
+    """Count first-time buyers per month, with the change from month to month.
+
+    Months without any are listed with 0, and ``total_customers`` is the running total.
+    """
     return cohorts.growth_rate(inputs.clean_sales(spark, data_dir, through="customer_id"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's first-time buyers through the later months."""
+    """Follow each month's first-time buyers through the later months.
+
+    A row tells what share of a cohort bought ``months_since`` months after its first, and for how
+    much. Cohorts can so be compared at the same age.
+    """
     return cohorts.retention(inputs.clean_amounts(spark, data_dir))
 
 
 def customer_survival_curve(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, lapse_days: int = 90
 ) -> DataFrame:
-    """Estimate how long customers keep buying, allowing for those who are still active."""
+    """Estimate how long customers keep buying, allowing for those who are still active.
+
+    ``survival`` is the share of customers whose purchases span more than ``lifetime_days``. A
+    customer has lapsed after more than ``lapse_days`` without a purchase.
+    """
     sales = inputs.clean_sales(spark, data_dir, through="customer_id")
     return cohorts.survival_curve(sales, as_of, lapse_days)
 

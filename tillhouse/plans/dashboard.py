@@ -19,7 +19,11 @@ def dashboard_dataset(
     today: date = TODAY,
     row_filter: str | None = None,
 ) -> DataFrame:
-    """Publish clean sales with display labels, calculated fields and the customer's segment."""
+    """Publish clean sales with display labels, calculated fields and the customer's segment.
+
+    Dashboards query it as ``dashboard_sales``, so that they all use the same definitions.
+    ``row_filter`` is a SQL condition on its columns, for instance to leave out test orders.
+    """
     lake, name = lake or Lake.scratch(spark), "dashboard_sales"
     sales = stage_table(inputs.clean_amounts(spark, data_dir).drop("date", "product_id"))
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
@@ -31,7 +35,11 @@ def dashboard_dataset(
 def dashboard_preaggregate(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Publish the small additive aggregate from which charts can be drawn without transactions."""
+    """Publish the small additive aggregate from which charts can be drawn without transactions.
+
+    ``dashboard_aggregate`` has orders, units and revenue per sale date, region, payment method and
+    revenue category. They can be summed over any of these.
+    """
     lake, name = lake or Lake.scratch(spark), "dashboard_aggregate"
     sales = inputs.clean_sales(spark, data_dir, through="payment_method")
     aggregate = summaries.additive_aggregate(sales)
@@ -39,71 +47,109 @@ def dashboard_preaggregate(
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures: revenue, customers, orders, order value and basket size."""
+    """Give the headline figures: revenue, customers, orders, order value and basket size.
+
+    The one row covers all clean sales, dated or not.
+    """
     return dashboard.headline_figures(inputs.clean_amounts(spark, data_dir))
 
 
 def relative_period_kpis(
     spark: SparkSession, data_dir: str, region: str = "US-EAST", today: date = TODAY
 ) -> DataFrame:
-    """Give one region's figures for the last 7 days, the last 30 days and the last quarter."""
+    """Give one region's figures for the last 7 days, the last 30 days and the last quarter.
+
+    The first two end yesterday; the last is the previous calendar quarter.
+    """
     sales = inputs.clean_sales(spark, data_dir, through="region")
     return dashboard.period_figures(sales, region, today)
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give revenue and orders by day and by month."""
+    """Give revenue and orders by day and by month.
+
+    ``grain`` tells the two apart. Periods follow the sale date; those without sales have no row.
+    """
     return dashboard.revenue_trend(inputs.clean_amounts(spark, data_dir))
 
 
 def monthly_revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's revenue with the plan."""
+    """Compare each month's revenue with the plan.
+
+    The regions' targets are added up. A month without a target has no gap or attainment.
+    """
     targets = inputs.table(spark, data_dir, "revenue_targets")
     return dashboard.revenue_vs_target(inputs.clean_amounts(spark, data_dir), targets)
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the products with the most revenue, with their catalog names."""
+    """List the products with the most revenue, with their catalog names.
+
+    A product that the catalog lacks competes too, without a name.
+    """
     products = inputs.table(spark, data_dir, "product_catalog")
     return dashboard.top_products(inputs.clean_amounts(spark, data_dir), products, count)
 
 
 def product_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give orders, units and revenue by product category."""
+    """Give orders, units and revenue by product category.
+
+    Unlisted products fall under the null category, so that the shares cover all revenue.
+    """
     products = inputs.table(spark, data_dir, "product_catalog")
     return dashboard.category_distribution(inputs.clean_amounts(spark, data_dir), products)
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give orders and revenue by payment method, overall and month by month."""
+    """Give orders and revenue by payment method, overall and month by month.
+
+    ``period`` is ``all`` or a sale month, and ``order_pct`` the method's share of its orders.
+    """
     sales = inputs.clean_sales(spark, data_dir, through="payment_method")
     return dashboard.payment_method_mix(sales)
 
 
 def discount_tier_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders and average their discount in tiers of discount depth."""
+    """Count orders and average their discount in tiers of discount depth.
+
+    The tiers are none, low up to a tenth of the list total, medium up to a fifth, and high.
+    """
     return dashboard.discount_tiers(inputs.clean_amounts(spark, data_dir))
 
 
 def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily conversion from visit to checkout to purchase."""
+    """Give daily conversion from visit to checkout to purchase.
+
+    A visitor who reached the checkout has converted if they have a clean sale dated that UTC day.
+    """
     clicks = inputs.clicks(spark, data_dir)
     sales = inputs.clean_sales(spark, data_dir, through="customer_id")
     return dashboard.checkout_conversion(clicks, sales)
 
 
 def rolling_30d_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every sale its region's rolling 30-day revenue and mean amount."""
+    """Give every sale its region's rolling 30-day revenue and mean amount.
+
+    The window runs over kept sales from 30 days before the sale date through that date, which
+    smooths out the weekly pattern.
+    """
     sales = inputs.kept_sales(spark, data_dir)
     narrow = sales.select("transaction_id", "region", "transaction_date", "total_amount")
     return series.with_rolling_revenue(narrow, days=30)
 
 
 def approx_distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct customers and products per region by landing day, month and overall."""
+    """Estimate distinct customers and products per region by landing day, month and overall.
+
+    Exact distinct counts cannot be added up and need a shuffle of all ids. These come from one pass
+    over the kept sales and are typically within a hundredth of the truth.
+    """
     return sketches.distinct_summary(inputs.kept_sales(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 95th percentile of sale amounts per region."""
+    """Estimate the quartiles and the 95th percentile of sale amounts per region.
+
+    Each estimate is an amount that occurs among the kept sales; count and range are exact.
+    """
     return sketches.amount_quantiles(inputs.kept_sales(spark, data_dir))

@@ -21,7 +21,12 @@ from tillhouse.sinks.deliveries import Delivery, land, read_landed
 def sales_landing_ingest(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = TODAY
 ) -> DataFrame:
-    """Land all raw sales as JSON and as CSV, and audit each folder by reading it back."""
+    """Land all raw sales as JSON and as CSV, and audit each folder by reading it back.
+
+    The raw zone keeps deliveries as they came, so nothing is cleaned. The audit has a row per
+    format and folder, with its records and their summed amounts. The run date is the delivery id:
+    running again on that date lands nothing twice.
+    """
     lake = lake or Lake.scratch(spark)
     sales = inputs.table(spark, data_dir, "raw_sales")
     is_grouped = is_grouped_by_folder(sales, LANDING_DAY)
@@ -49,7 +54,11 @@ def sales_landing_ingest(
 def customer_feed_landing(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = TODAY
 ) -> DataFrame:
-    """Land the customer feed as JSON by creation day, or by run date without one; read it back."""
+    """Land the customer feed as JSON by creation day, or by run date without one; read it back.
+
+    Every feed row comes back unchanged with its ``folder``. Null and empty text stay distinct,
+    which later merges depend on.
+    """
     lake = lake or Lake.scratch(spark)
     feed = inputs.table(spark, data_dir, "customer_feed")
     created_on = strict_date(F.substring("created_at", 1, len("yyyy-MM-dd")))
@@ -61,7 +70,11 @@ def customer_feed_landing(
 
 
 def convert_sales_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Convert the landed sales CSV files, of whatever layout, to one typed table."""
+    """Convert the landed sales CSV files, of whatever layout, to one typed table.
+
+    Columns are found by their header name. Each well-formed line gives a row, with its file's
+    landing day; a value that is not of its column's type becomes null.
+    """
     lake = lake or Lake.scratch(spark)
     return conversion.SALES_CSV.run(files_to_parse(spark, data_dir), lake.raw("sales"))
 
@@ -69,7 +82,11 @@ def convert_sales_csv(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def convert_customers_json(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Convert the landed customer arrays, profile and feed layout alike, to one typed table."""
+    """Convert the landed customer arrays, profile and feed layout alike, to one typed table.
+
+    Each object gives a row, with null for the fields of the other layout. A file that is not one
+    complete array of objects gives none.
+    """
     lake = lake or Lake.scratch(spark)
     return conversion.CUSTOMERS_JSON.run(files_to_parse(spark, data_dir), lake.raw("customers"))
 
@@ -77,7 +94,11 @@ def convert_customers_json(
 def convert_products_json(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Convert the landed product arrays to a typed table."""
+    """Convert the landed product arrays to a typed table.
+
+    Each object gives a row. A price or stock flag of the wrong JSON type becomes null and spoils
+    nothing else.
+    """
     lake = lake or Lake.scratch(spark)
     return conversion.PRODUCTS_JSON.run(files_to_parse(spark, data_dir), lake.raw("products"))
 
@@ -85,7 +106,11 @@ def convert_products_json(
 def conversion_size_report(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Run the three conversions and report how much space Parquet saves for each source."""
+    """Run the three conversions and report how much space Parquet saves for each source.
+
+    Sizes are measured on the files written. For very little data, Parquet's own metadata can make
+    ``reduction_pct`` negative.
+    """
     lake = lake or Lake.scratch(spark)
     conversions = (conversion.SALES_CSV, conversion.CUSTOMERS_JSON, conversion.PRODUCTS_JSON)
     outputs = {each: lake.raw(each.source) for each in conversions}
@@ -93,7 +118,11 @@ def conversion_size_report(
 
 
 def sales_feed_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Make the landed JSON sales feed a catalog table, partitioned by landing day."""
+    """Make the landed JSON sales feed a catalog table, partitioned by landing day.
+
+    Every record keeps the ``object_key`` of its file, so that a doubtful row can be traced to its
+    delivery. Resent files are loaded again; cleaning comes later.
+    """
     lake, name = lake or Lake.scratch(spark), "sales_feed"
     files = files_to_parse(spark, data_dir)
     return conversion.load_sales_feed(files, lake.raw(name), lake.table(spark, name))
@@ -102,13 +131,21 @@ def sales_feed_load(spark: SparkSession, data_dir: str, lake: Lake | None = None
 def landing_to_curated_run(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Run the nightly flow from landed sales files to revenue by region and category."""
+    """Run the nightly flow from landed sales files to revenue by region and category.
+
+    CSV and JSON sales are typed, cleaned and summarized, and each zone's table is registered for
+    SQL. Unreadable input is quarantined and does not stop the flow.
+    """
     products = inputs.table(spark, data_dir, "product_catalog")
     return run_nightly_flow(files_to_parse(spark, data_dir), products, lake or Lake.scratch(spark))
 
 
 def catalog_schema_crawl(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Discover every source's columns and types, and register a table for each source."""
+    """Discover every source's columns and types, and register a table for each source.
+
+    This makes a new source queryable without declaring it first. There is a row per source and
+    column, with the narrowest type that holds all its values and how many are filled.
+    """
     return crawling.crawl_schemas(files_to_parse(spark, data_dir), lake or Lake.scratch(spark))
 
 
@@ -118,7 +155,11 @@ def catalog_partition_crawl(
     lake: Lake | None = None,
     first_crawl_at: datetime = datetime(2025, 11, 18, 3, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """Build the partition list as of an earlier crawl, then bring it up to date."""
+    """Build the partition list as of an earlier crawl, then bring it up to date.
+
+    Each row is a source's landing day, the crawl that first saw it, and the CSV and JSON files it
+    held then. Later crawls leave known partitions alone.
+    """
     partition_list = (lake or Lake.scratch(spark)).state("partitions")
     files = inputs.table(spark, data_dir, "landing_files")
     crawling.crawl_partitions(files.where(F.col("ingestion_time") < first_crawl_at), partition_list)
@@ -126,32 +167,50 @@ def catalog_partition_crawl(
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the files and records ingested, by source and outcome."""
+    """Count the files and records ingested, by source and outcome.
+
+    A rise in failed files, or an old ``last_ingestion_time``, shows that a source has broken.
+    """
     return landing_audit.ingest_metrics(files_to_parse(spark, data_dir))
 
 
 def landing_malformed_quarantine(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Set aside the landed files and lines that cannot be read."""
+    """Set aside the landed files and lines that cannot be read.
+
+    The conversions pass over these silently. Here each keeps its file, line number, text and
+    reason, so that it can be corrected and sent again.
+    """
     lake = lake or Lake.scratch(spark)
     return crawling.quarantine_faults(files_to_parse(spark, data_dir), lake.quarantine("landing"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Report the fields that landed files add to or lack from their declared schemas."""
+    """Report the fields that landed files add to or lack from their declared schemas.
+
+    Conversions drop unknown fields and fill missing ones with null, so a change at the source would
+    otherwise go unnoticed. Each row says how many files differ, and from when to when.
+    """
     lake = lake or Lake.scratch(spark)
     return crawling.report_drift(files_to_parse(spark, data_dir), lake.results("schema_drift"))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every landed file with its size and the total size of its source."""
+    """List every landed file with its size and the total size of its source.
+
+    Sizes are UTF-8 bytes. Folder markers and unreadable files count, as they take up space too.
+    """
     return landing_audit.file_inventory(inputs.table(spark, data_dir, "landing_files"))
 
 
 def partition_calendar_gaps(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = 365
 ) -> DataFrame:
-    """List each source's expected folders of the past year and flag the days without a file."""
+    """List each source's expected folders of the past year and flag the days without a file.
+
+    A missed delivery leaves no trace in the data, so the files are compared with the calendar: the
+    ``days`` days before ``today``.
+    """
     files = inputs.table(spark, data_dir, "landing_files")
     return landing_audit.delivery_calendar(files, today - timedelta(days), today - timedelta(1))

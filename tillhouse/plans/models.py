@@ -25,21 +25,32 @@ LAST_MONTH_START = date(2025, 11, 1)
 def customer_segmentation(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Cluster customers into four labelled segments and publish them."""
+    """Cluster customers into four labelled segments and publish them.
+
+    K-means runs on standardized spend, purchase count, basket size and recency. Labels go by the
+    clusters' mean spend, so they keep their meaning from run to run.
+    """
     return _segment(spark, data_dir, lake or Lake.scratch(spark), as_of).segments
 
 
 def segment_profile(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Run the segmentation and describe its segments: size, means, centre and silhouette."""
+    """Run the segmentation and describe its segments: size, means, centre and silhouette.
+
+    The centre is in standardized units. A silhouette near 1 means well separated segments.
+    """
     return _segment(spark, data_dir, lake or Lake.scratch(spark), as_of).profile
 
 
 def customer_segmentation_unscaled(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Cluster registered customers into three groups on unscaled features and publish them."""
+    """Cluster registered customers into three groups on unscaled features and publish them.
+
+    Without scaling, spend dominates, so the groups in ``prediction`` are mostly tiers of spend.
+    Country and tier come from the profile.
+    """
     return modelling.group_registered_customers(
         inputs.kept_sales(spark, data_dir),
         inputs.table(spark, data_dir, "customer_profiles"),
@@ -51,7 +62,11 @@ def customer_segmentation_unscaled(
 def customer_cluster_discovery(
     spark: SparkSession, data_dir: str, as_of: date = TODAY, cell_width: float = 0.5
 ) -> DataFrame:
-    """Let the density of the customers' features decide the segments and the outliers."""
+    """Let the density of the customers' features decide the segments and the outliers.
+
+    K-means returns four segments whether or not there are four; this shows what is there. Clusters
+    are numbered from 0 by falling size, and outliers have cluster -1.
+    """
     clustered = with_discovered_cluster(inputs.customers(spark, data_dir, as_of), cell_width)
     return clustered.select("customer_id", *CLUSTERING_FEATURES, "cluster", "is_outlier")
 
@@ -59,7 +74,11 @@ def customer_cluster_discovery(
 def customer_feature_pca(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Publish the two leading principal components of the standardized customer features."""
+    """Publish the two leading principal components of the standardized customer features.
+
+    They place every customer on one chart. The run's report holds the loadings and the share of
+    variance that each explains.
+    """
     output = (lake or Lake.scratch(spark)).curated("customer_components")
     return modelling.publish_components(inputs.customers(spark, data_dir, as_of), output)
 
@@ -67,13 +86,20 @@ def customer_feature_pca(
 def clv_prediction(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Train and save the lifetime-value model, and score and advise on every customer."""
+    """Train and save the lifetime-value model, and score and advise on every customer.
+
+    A random forest learns the estimated value from four fifths of the customers; ``split`` marks
+    the others as ``test``. The predictions are also exported as CSV, highest first.
+    """
     customers = inputs.labelled_customers(spark, data_dir, as_of)
     return _predict_value(customers, lake or Lake.scratch(spark))
 
 
 def clv_model_evaluation(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Measure the lifetime-value model's fit on training and on held-out customers."""
+    """Measure the lifetime-value model's fit on training and on held-out customers.
+
+    A much better fit on the training row than on the test row is a sign of overfitting.
+    """
     table = training_table(inputs.labelled_customers(spark, data_dir, as_of))
     model = ValueModel.fit(table)
     feature_count = F.lit(len(model.feature_names)).alias("feature_count")
@@ -82,7 +108,10 @@ def clv_model_evaluation(spark: SparkSession, data_dir: str, as_of: date = TODAY
 
 
 def clv_feature_importance(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Rank the lifetime-value model's features by importance."""
+    """Rank the lifetime-value model's features by importance.
+
+    Importance is a feature's share of the variance that the forest's splits remove.
+    """
     table = training_table(inputs.labelled_customers(spark, data_dir, as_of))
     return ValueModel.fit(table).importances(spark)
 
@@ -94,7 +123,11 @@ def clv_batch_scoring(
     as_of: date = TODAY,
     trained_on: date = date(2025, 10, 1),
 ) -> DataFrame:
-    """Save the model as it would have been trained on an earlier day; score today's customers."""
+    """Save the model as it would have been trained on an earlier day; score today's customers.
+
+    This tries out how a model ages. Scoring loads it from storage, and ``is_new_customer`` marks
+    those who had not bought by ``trained_on``.
+    """
     lake = lake or Lake.scratch(spark)
     model_location = lake.models(f"customer_value_{trained_on}")
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
@@ -122,7 +155,10 @@ def clv_batch_scoring(
 def segment_to_clv_summary(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, as_of: date = TODAY
 ) -> DataFrame:
-    """Segment customers afresh, predict their value, and summarize it per segment."""
+    """Segment customers afresh, predict their value, and summarize it per segment.
+
+    The model is trained on the segments as published, in place of the snapshot's labels.
+    """
     lake = lake or Lake.scratch(spark)
     predictions = _predict_value(_segment(spark, data_dir, lake, as_of).segments, lake)
     return value_by_segment(predictions, PREDICTION)
@@ -131,14 +167,22 @@ def segment_to_clv_summary(
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 9, 1)
 ) -> DataFrame:
-    """Estimate the probability that each customer stops buying at the cutoff."""
+    """Estimate the probability that each customer stops buying at the cutoff.
+
+    A logistic regression learns from the recency, frequency and spend before the cutoff.
+    ``churned`` is what happened, which for ``test`` customers the model never saw.
+    """
     return behaviour.predict_churn(inputs.clean_amounts(spark, data_dir), cutoff)
 
 
 def segment_migration_prediction(
     spark: SparkSession, data_dir: str, held_out: int = 1
 ) -> DataFrame:
-    """Estimate each customer's chances of being in each segment at the next snapshot."""
+    """Estimate each customer's chances of being in each segment at the next snapshot.
+
+    There is a row per customer and possible next label. The newest ``held_out`` snapshots are not
+    used, so that the prediction can be checked against them.
+    """
     snapshots = inputs.table(spark, data_dir, "segment_snapshots")
     return behaviour.predict_migration(snapshots, inputs.kept_sales(spark, data_dir), held_out)
 
@@ -146,7 +190,11 @@ def segment_migration_prediction(
 def next_purchase_recommendation(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START, count: int = 5
 ) -> DataFrame:
-    """Recommend products to each customer from the purchases and segments before the cutoff."""
+    """Recommend products to each customer from the purchases and segments before the cutoff.
+
+    Each gets ``count`` products, scored by the chance of being their next purchase. Products that
+    they have bought before are allowed.
+    """
     sales = inputs.clean_sales(spark, data_dir, through="product_id")
     return _recommend(sales, inputs.table(spark, data_dir, "segment_snapshots"), cutoff, count)
 
@@ -154,7 +202,10 @@ def next_purchase_recommendation(
 def recommendation_hit_rate(
     spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START, count: int = 5
 ) -> DataFrame:
-    """Check the products recommended at the cutoff against what customers have bought since."""
+    """Check the products recommended at the cutoff against what customers have bought since.
+
+    There is a row per place in the lists; the hit rate should fall from the first to the last.
+    """
     clean = inputs.clean_sales(spark, data_dir, through="product_id")
     sales = stage_table(clean.select("customer_id", "product_id", "transaction_date"))
     lists = _recommend(sales, inputs.table(spark, data_dir, "segment_snapshots"), cutoff, count)
@@ -164,14 +215,22 @@ def recommendation_hit_rate(
 def revenue_forecast(
     spark: SparkSession, data_dir: str, start: date = LAST_MONTH_START, days: int = 30
 ) -> DataFrame:
-    """Forecast each region's daily revenue and set it beside what happened."""
+    """Forecast each region's daily revenue and set it beside what happened.
+
+    Only kept sales dated before ``start`` inform the forecast, which combines a weekly pattern with
+    a damped trend.
+    """
     return revenue.forecast(_daily_revenue(spark, data_dir), start, days)
 
 
 def revenue_anomaly_detection(
     spark: SparkSession, data_dir: str, threshold: float = 3.5
 ) -> DataFrame:
-    """Flag unusual days in each region's revenue, allowing for weekly pattern and trend."""
+    """Flag unusual days in each region's revenue, allowing for weekly pattern and trend.
+
+    Every region and day gets its expected revenue and a score in robust standard deviations. Beyond
+    ``threshold`` it is a spike or a drop.
+    """
     return revenue.anomalies(_daily_revenue(spark, data_dir), threshold)
 
 

@@ -12,7 +12,10 @@ from tillhouse.sinks.tables import publish_table
 
 
 def referral_graph_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Publish the graph's edges and its vertices with their degrees; return the vertices."""
+    """Publish the graph's edges and its vertices with their degrees; return the vertices.
+
+    Every registered customer is a vertex, and every referral between two of them an edge.
+    """
     lake = lake or Lake.scratch(spark)
     vertices, edges = _graph(spark, data_dir)
     stored_edges = publish_table(edges, lake.curated("referral_edges"))
@@ -21,18 +24,28 @@ def referral_graph_build(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def referral_pagerank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Rank customers by their influence in the referral graph."""
+    """Rank customers by their influence in the referral graph.
+
+    Rank flows from referrer to referred. A customer whom nobody referred has 0.15.
+    """
     return graph.pagerank(*_graph(spark, data_dir), iterations)
 
 
 def referral_communities(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
-    """Find each customer's community, and its size, by label propagation."""
+    """Find each customer's community, and its size, by label propagation.
+
+    A community is named by one customer id. The direction of a referral plays no part.
+    """
     members = storage.checkpoint(graph.propagate_labels(*_graph(spark, data_dir), iterations))
     return with_group_totals(members, ["community"], community_size=F.count("*"))
 
 
 def referral_community_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each referral community by its members' spending and influence."""
+    """Value each referral community by its members' spending and influence.
+
+    Revenue comes from kept sales and influence from PageRank. A customer without referrals is a
+    community of one.
+    """
     vertices, edges = _graph(spark, data_dir)
     edges = storage.checkpoint(edges.select("src", "dst"))
     return graph.community_value(

@@ -22,7 +22,7 @@ PLAN_MODULES = (landing, sales, reports, dashboard, customers, models, referrals
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the plan modules."""
-    return {name: plan for module in PLAN_MODULES for name, plan in public_functions(module).items()}
+    return dict(item for module in PLAN_MODULES for item in public_functions(module).items())
 
 
 def public_functions(module: ModuleType) -> dict[str, Callable]:

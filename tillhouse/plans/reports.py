@@ -22,7 +22,10 @@ def report_region_payment_revenue(
     table: str | None = None,
     lake: Lake | None = None,
 ) -> DataFrame:
-    """Report and save revenue by region and payment method, from ``table`` if one is named."""
+    """Report and save revenue by region and payment method, from ``table`` if one is named.
+
+    Each pair has its sales and their sum, mean and range, highest revenue first.
+    """
     sales = table or _sales(spark, data_dir, landing_day, through="payment_method")
     results = (lake or Lake.scratch(spark)).results("region_payment_revenue")
     return run_report(spark, reports.region_payment_revenue, sales, landing_day, results)
@@ -31,7 +34,10 @@ def report_region_payment_revenue(
 def report_weekend_vs_weekday(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Compare weekend and weekday sales."""
+    """Compare weekend and weekday sales.
+
+    Saturday and Sunday are the weekend; undated sales count as weekday.
+    """
     sales = with_calendar(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.weekend_vs_weekday, sales, landing_day)
 
@@ -39,7 +45,10 @@ def report_weekend_vs_weekday(
 def report_revenue_categories(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report how sales and revenue spread over the four revenue categories."""
+    """Report how sales and revenue spread over the four revenue categories.
+
+    A sale is low under 50, medium under 200, high under 500, and otherwise premium.
+    """
     sales = with_bands(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.revenue_categories, sales, landing_day)
 
@@ -47,7 +56,10 @@ def report_revenue_categories(
 def report_order_sizes(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report orders, units and revenue by order size."""
+    """Report orders, units and revenue by order size.
+
+    An order is single with one unit, small up to three, medium up to five, and otherwise bulk.
+    """
     sales = with_bands(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.order_sizes, sales, landing_day)
 
@@ -55,7 +67,11 @@ def report_order_sizes(
 def report_discount_summary(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report how often and how deeply sales were discounted."""
+    """Report how often and how deeply sales were discounted.
+
+    A discount is quantity times unit price, less the amount charged. Means run over all sales, and
+    surcharges count negatively.
+    """
     sales = with_pricing(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.discount_summary, sales, landing_day)
 
@@ -63,7 +79,11 @@ def report_discount_summary(
 def report_top_customers(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """List the five customers who spent most."""
+    """List the five customers who spent most.
+
+    ``last_purchase_date`` is their latest sale. ``last_purchase_day`` is only the alphabetically
+    last weekday on which they bought.
+    """
     sales = with_calendar(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.top_customers, sales, landing_day)
 
@@ -71,7 +91,10 @@ def report_top_customers(
 def report_product_performance(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report sales, units, revenue and mean prices for every product sold."""
+    """Report sales, units, revenue and mean prices for every product sold.
+
+    The mean unit price is per sale, not weighted by quantity. Highest revenue comes first.
+    """
     sales = _sales(spark, data_dir, landing_day)
     return run_report(spark, reports.product_performance, sales, landing_day)
 
@@ -79,7 +102,10 @@ def report_product_performance(
 def report_amount_validation(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report the share of sales whose amount agrees with quantity times unit price."""
+    """Report the share of sales whose amount agrees with quantity times unit price.
+
+    One cent off is a mismatch, so discounts and fees show up here as well as errors.
+    """
     sales = with_pricing(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.amount_validation, sales, landing_day)
 
@@ -87,7 +113,10 @@ def report_amount_validation(
 def report_day_of_week(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report the weekly pattern of sales."""
+    """Report the weekly pattern of sales.
+
+    There is a row per weekday, best first, and one with a null day for undated sales.
+    """
     sales = with_calendar(_sales(spark, data_dir, landing_day))
     return run_report(spark, reports.day_of_week, sales, landing_day)
 
@@ -95,7 +124,10 @@ def report_day_of_week(
 def report_payment_share_by_region(
     spark: SparkSession, data_dir: str, landing_day: date | None = None
 ) -> DataFrame:
-    """Report which payment methods each region prefers."""
+    """Report which payment methods each region prefers.
+
+    Shares are of the region's number of sales, not of its revenue.
+    """
     sales = _sales(spark, data_dir, landing_day, through="payment_method")
     return run_report(spark, reports.payment_share_by_region, sales, landing_day)
 

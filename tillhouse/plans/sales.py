@@ -24,7 +24,11 @@ from tillhouse.sources.tables import read_parquet
 def sales_basic_etl(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = TODAY
 ) -> DataFrame:
-    """Run the first-generation job: basic gate, metadata and two measures, partitioned by day."""
+    """Run the first-generation job: basic gate, metadata and two measures, partitioned by day.
+
+    Every kept sale gets a low, medium or high revenue category and its amount per unit. Repeats
+    stay; ``sales_enrich_etl`` is the job that removes them.
+    """
     output = (lake or Lake.scratch(spark)).processed("basic_sales")
     source = inputs.location(data_dir, "raw_sales")
     return sales_jobs.run_basic_job(spark, source, output, run_date)
@@ -37,7 +41,11 @@ def sales_day_reprocess(
     landing_day: date = date(2025, 11, 16),
     run_date: date = TODAY,
 ) -> DataFrame:
-    """Run the basic job, redo one landing day a day later, and show each partition's state."""
+    """Run the basic job, redo one landing day a day later, and show each partition's state.
+
+    Each row is a landing day with its records, revenue and the date it was processed on, which
+    shows that only the one day was replaced.
+    """
     output = (lake or Lake.scratch(spark)).processed("basic_sales")
     source = inputs.location(data_dir, "raw_sales")
     sales_jobs.run_basic_job(spark, source, output, run_date)
@@ -52,7 +60,12 @@ def sales_day_reprocess(
 def sales_enrich_etl(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Run the main job and return its table of valid, unique and enriched transactions."""
+    """Run the main job and return its table of valid, unique and enriched transactions.
+
+    Reports, dashboards and models all start from this table. A clean sale gains its weekday and
+    month, revenue category, order size, list total and discount. The daily summary and the run's
+    report are written beside it.
+    """
     output = (lake or Lake.scratch(spark)).processed("sales")
     source = inputs.location(data_dir, "raw_sales")
     return sales_jobs.run_main_job(spark, source, output, run_time).transactions
@@ -61,14 +74,22 @@ def sales_enrich_etl(
 def sales_daily_summary(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, run_date: date = TODAY
 ) -> DataFrame:
-    """Publish just the summary of clean sales per landing day and region."""
+    """Publish just the summary of clean sales per landing day and region.
+
+    It holds revenue, units, distinct customers and products, weekend sales and the main payment
+    methods, so that daily monitoring need not read transactions.
+    """
     output = (lake or Lake.scratch(spark)).processed("sales/daily_summary")
     summary = summaries.daily_summary(inputs.clean_sales(spark, data_dir), run_date)
     return publish_table(summary, output, LANDING_DAY)
 
 
 def sales_etl_run_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Report the main job's quality measures and record counts without publishing its tables."""
+    """Report the main job's quality measures and record counts without publishing its tables.
+
+    The one row accounts for every input record as rejected, removed as a repeat, or output. The
+    stored copy also has the start and end time.
+    """
     output = (lake or Lake.scratch(spark)).results("sales_run_report")
     started = datetime.now(timezone.utc)
     measures = quality.quality_measures(inputs.table(spark, data_dir, "raw_sales"))
@@ -82,7 +103,11 @@ def sales_incremental_etl(
     lake: Lake | None = None,
     stops: tuple[date, ...] = (date(2025, 11, 1), date(2025, 11, 30)),
 ) -> DataFrame:
-    """Catch the clean table up in runs that stop before given landing days, then take the rest."""
+    """Catch the clean table up in runs that stop before given landing days, then take the rest.
+
+    Each run reads only what is new. However the runs are cut, the table ends up equal to the clean
+    sales of the whole input.
+    """
     output = (lake or Lake.scratch(spark)).processed("clean_sales")
     source = inputs.location(data_dir, "raw_sales")
     for stop in stops:
@@ -91,7 +116,11 @@ def sales_incremental_etl(
 
 
 def sales_wide_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Publish clean sales joined with their customer and product attributes."""
+    """Publish clean sales joined with their customer and product attributes.
+
+    Readers then need no joins. A sale with an unknown customer or product stays, with
+    ``customer_found`` or ``product_found`` false.
+    """
     wide = enrichment.widen(
         inputs.clean_sales(spark, data_dir),
         inputs.table(spark, data_dir, "customer_profiles"),
@@ -104,7 +133,10 @@ def sales_wide_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None
 def curated_sales_by_region(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Publish revenue, orders and customers per region, best region first."""
+    """Publish revenue, orders and customers per region, best region first.
+
+    A customer counts in every region they bought in, so only revenue and orders add up.
+    """
     output = (lake or Lake.scratch(spark)).curated("sales_by_region")
     regions = summaries.sales_by_region(inputs.clean_sales(spark, data_dir, through="region"))
     return publish_table(regions, output).orderBy("revenue_rank")
@@ -113,29 +145,45 @@ def curated_sales_by_region(
 def sales_reject_quarantine(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Keep the raw sales that fail the quality gate, each with its reasons."""
+    """Keep the raw sales that fail the quality gate, each with its reasons.
+
+    ``failed_columns`` names every id that is missing and every measure that is not positive. With
+    the accepted rows, these make up exactly the input.
+    """
     output = (lake or Lake.scratch(spark)).quarantine("sales")
     return sales_jobs.quarantine_rejects(inputs.table(spark, data_dir, "raw_sales"), output)
 
 
 def sales_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw sales columns with their types and missing values."""
+    """List the raw sales columns with their types and missing values.
+
+    Only null counts as missing; empty text and bad dates do not.
+    """
     return profiling.null_profile(inputs.table(spark, data_dir, "raw_sales"))
 
 
 def sales_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days each region's sales take to land."""
+    """Measure how many days each region's sales take to land.
+
+    The percentiles tell how long a day's figures keep changing, and so how far back to refresh.
+    """
     return sales_audit.arrival_delays(inputs.kept_sales(spark, data_dir))
 
 
 def sales_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the rows that de-duplication removes: copies, corrections or reused ids."""
+    """Explain the rows that de-duplication removes: copies, corrections or reused ids.
+
+    Copies are harmless, but each row of a reused id that is removed was a real sale.
+    """
     raw = inputs.sales_to_group_by_id(spark, data_dir)
     return sales_audit.repeat_causes(quality.accepted_sales(raw))
 
 
 def sales_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers and products that clean sales name but the dimensions lack."""
+    """List the customers and products that clean sales name but the dimensions lack.
+
+    The orders and revenue of each id show which gaps in the reference data matter most.
+    """
     return sales_audit.unknown_references(
         inputs.clean_amounts(spark, data_dir),
         inputs.table(spark, data_dir, "customer_profiles"),
@@ -144,7 +192,11 @@ def sales_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_schema_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Combine current and legacy sales, whose schemas differ, into one table."""
+    """Combine current and legacy sales, whose schemas differ, into one table.
+
+    Columns match by name and no row is dropped. A legacy timestamp becomes the text of its day, and
+    ``till_no`` is null for current sales.
+    """
     return sales_jobs.merge_generations(
         inputs.table(spark, data_dir, "raw_sales"),
         inputs.table(spark, data_dir, "legacy_sales"),
@@ -155,7 +207,11 @@ def sales_schema_merge(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def parquet_timestamp_repair(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Bring the legacy sales into the lake and repair their files there for all readers."""
+    """Bring the legacy sales into the lake and repair their files there for all readers.
+
+    Engines disagree on timestamp precision and on narrow types. Timestamps therefore become the
+    text of their day, and other unusual columns text as well.
+    """
     location = (lake or Lake.scratch(spark)).raw("legacy_sales")
     legacy = inputs.table(spark, data_dir, "legacy_sales")
     write_table(legacy, location, LANDING_DAY, is_grouped=is_grouped_by_folder(legacy, LANDING_DAY))
@@ -166,7 +222,11 @@ def parquet_timestamp_repair(
 def external_table_query(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, month: date = date(2025, 11, 1)
 ) -> DataFrame:
-    """Declare a narrow table over stored sales and read one month's sales from its folders only."""
+    """Declare a narrow table over stored sales and read one month's sales from its folders only.
+
+    ``month`` is any day of that month. The rows are the kept sales that landed in it and are not
+    dated earlier. The catalog only points at the files, so dropping the table leaves them.
+    """
     lake = lake or Lake.scratch(spark)
     location, name = lake.processed("kept_sales"), lake.table(spark, "kept_sales")
     kept = inputs.kept_sales(spark, data_dir)
@@ -187,7 +247,11 @@ def sales_compact_by_region(
     lake: Lake | None = None,
     partition_by: tuple[str, ...] = ("region",),
 ) -> DataFrame:
-    """Rewrite raw sales into folders of well-sized files, and describe each folder."""
+    """Rewrite raw sales into folders of well-sized files, and describe each folder.
+
+    Many small files slow every reader down. All rows are kept, faulty ones too; null and empty
+    regions share a folder.
+    """
     output = (lake or Lake.scratch(spark)).raw("compacted_sales")
     table = compaction.compact(inputs.table(spark, data_dir, "raw_sales"), output, partition_by)
     return compaction.folder_sizes(table, partition_by, amount_sum=money.total())

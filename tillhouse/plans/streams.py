@@ -19,7 +19,11 @@ from tillhouse.streaming import clicks, sales
 def click_archive_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Parse the click stream into a typed archive, diverting unreadable records."""
+    """Parse the click stream into a typed archive, diverting unreadable records.
+
+    Every record ends up in exactly one of the two stores, and a rejected one keeps its payload.
+    Both are returned together, told apart by ``status``.
+    """
     lake = lake or Lake.scratch(spark)
     archive, rejects = lake.raw("clicks"), lake.quarantine("clicks")
     records = inputs.stream(spark, data_dir, "click_records")
@@ -33,7 +37,10 @@ def click_archive_stream(
 def checkout_count_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count checkout clicks per user in every ten seconds of the click stream."""
+    """Count checkout clicks per user in every ten seconds of the click stream.
+
+    The periods follow arrival time, and a resent event counts again.
+    """
     output, checkpoint = _locations(spark, lake, "checkouts_per_user")
     records = inputs.stream(spark, data_dir, "click_records")
     clicks.count_checkouts_per_user(records, output, checkpoint, interval).awaitTermination()
@@ -43,7 +50,11 @@ def checkout_count_stream(
 def checkout_daily_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Count distinct checkout events per day, allowing an hour for late arrivals."""
+    """Count distinct checkout events per day, allowing an hour for late arrivals.
+
+    Days follow event time, and a resent event counts once. What arrives more than an hour after its
+    day has ended is tallied in ``late_records`` instead.
+    """
     output, checkpoint = _locations(spark, lake, "daily_checkouts")
     records = inputs.stream(spark, data_dir, "click_records")
     clicks.count_daily_checkouts(records, output, checkpoint, interval).awaitTermination()
@@ -53,7 +64,11 @@ def checkout_daily_stream(
 def checkout_closed_days_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Write each day's checkout count once, when the watermark has closed the day."""
+    """Write each day's checkout count once, when the watermark has closed the day.
+
+    Unlike in ``checkout_daily_stream``, a written count never changes, and the newest day is
+    absent. The stream must be read in order of arrival.
+    """
     output, checkpoint = _locations(spark, lake, "closed_checkout_days")
     records = inputs.stream(spark, data_dir, "click_records")
     clicks.close_checkout_days(records, output, checkpoint, interval).awaitTermination()
@@ -63,7 +78,10 @@ def checkout_closed_days_stream(
 def landing_file_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load each new JSON sales file once, and summarize the loaded table per landing day."""
+    """Load each new JSON sales file once, and summarize the loaded table per landing day.
+
+    A file that cannot be read adds no records and does not stop the stream.
+    """
     output, checkpoint = _locations(spark, lake, "streamed_sales_feed")
     files = inputs.stream(spark, data_dir, "landing_files")
     sales.load_feed_files(files, output, checkpoint, interval).awaitTermination()
@@ -78,7 +96,11 @@ def landing_file_stream(
 def sales_dedup_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Validate arriving sales and emit each transaction id once."""
+    """Validate arriving sales and emit each transaction id once.
+
+    The first accepted row to arrive is emitted and never retracted. It can differ from the row that
+    batch cleaning picks, which sees all of them.
+    """
     output, checkpoint = _locations(spark, lake, "first_sales")
     raw = inputs.stream(spark, data_dir, "raw_sales")
     sales.emit_first_sales(raw, output, checkpoint, interval).awaitTermination()
@@ -88,7 +110,10 @@ def sales_dedup_stream(
 def daily_revenue_refresh_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep revenue per sale date and region current as sales arrive."""
+    """Keep revenue per sale date and region current as sales arrive.
+
+    A kept sale updates its own sale date however late it is, and other dates are not rewritten.
+    """
     output, checkpoint = _locations(spark, lake, "daily_revenue")
     raw = inputs.stream(spark, data_dir, "raw_sales")
     sales.refresh_daily_revenue(raw, output, checkpoint, interval).awaitTermination()
@@ -103,7 +128,11 @@ def revenue_drop_alert_stream(
     interval: str | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Alert on the days when a region's revenue falls well below that of the week before."""
+    """Alert on the days when a region's revenue falls well below that of the week before.
+
+    A day is listed while its revenue is under ``threshold`` times the mean of the seven days before
+    it. Late sales can therefore withdraw an alert.
+    """
     output, checkpoint = _locations(spark, lake, "revenue_alerts")
     raw = inputs.stream(spark, data_dir, "raw_sales")
     sales.alert_on_revenue_drops(raw, output, checkpoint, interval, threshold).awaitTermination()

@@ -68,7 +68,7 @@ class JournaledTable:
             self._note(_APPLIED, bookmark=bookmark)
             return
 
-        write_table(rows, self._journal("rows"))
+        write_table(rows, self.in_journal("rows"))
         emptied = set(folders)
         if emptied:
             filled = self._staged_rows().select(*self.partition_by).distinct().collect()
@@ -77,6 +77,10 @@ class JournaledTable:
         self._note(_STAGED, bookmark=bookmark, emptied=emptied_folders)
         self._apply(bookmark, emptied_folders)
 
+    def in_journal(self, name: str) -> str:
+        """A location beside the table, also for what a bookmark refers to but cannot hold."""
+        return f"{self.location.rstrip('/')}.journal/{name}"
+
     def _apply(self, bookmark: dict[str, Any], emptied_folders: Sequence[str]) -> None:
         mode = "replace_partitions" if self.partition_by else "replace"
         write_table(self._staged_rows(), self.location, self.partition_by, mode)
@@ -86,16 +90,13 @@ class JournaledTable:
         self._note(_APPLIED, bookmark=bookmark)
 
     def _entry(self) -> dict[str, Any]:
-        return storage.read_marker(self.spark, self._journal("entry.json")) or {}
+        return storage.read_marker(self.spark, self.in_journal("entry.json")) or {}
 
     def _note(self, state: str, **details: Any) -> None:
-        storage.write_marker(self.spark, self._journal("entry.json"), {"state": state, **details})
+        storage.write_marker(self.spark, self.in_journal("entry.json"), {"state": state, **details})
 
     def _staged_rows(self) -> DataFrame:
-        return read_parquet(self.spark, self._journal("rows"), self.schema)
+        return read_parquet(self.spark, self.in_journal("rows"), self.schema)
 
     def _folder(self, values: tuple) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
-
-    def _journal(self, name: str) -> str:
-        return f"{self.location.rstrip('/')}.journal/{name}"

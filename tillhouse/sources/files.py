@@ -36,11 +36,15 @@ def read_json_arrays(spark: SparkSession, location: str, schema: StructType) ->
     return spark.read.schema(schema).json(location, multiLine=True, pathGlobFilter=_JSON_FILES)
 
 
-def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """List ``path`` and ``size_bytes`` of the non-empty files under a folder, unopened."""
+def unopened_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """One row per non-empty file under a folder, with Spark's hidden ``_metadata`` column."""
     reader = spark.read.format("binaryFile")
-    listing = reader.load(location, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return listing.select("path", F.col("length").alias("size_bytes"))
+    return reader.load(location, recursiveFileLookup=True, pathGlobFilter=pattern).drop("content")
+
+
+def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """List ``path`` and ``size_bytes`` of the non-empty files under a folder."""
+    return unopened_files(spark, location, pattern).selectExpr("path", "length AS size_bytes")
 
 
 def stored_bytes(spark: SparkSession, location: str, pattern: str = "*.parquet") -> int:

@@ -76,12 +76,11 @@ def dated_files(files: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def csv_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line below the header of each CSV file.
+    """One row per good line of each CSV file; ``body`` gives way to ``header`` and ``cells``.
 
-    ``body`` gives way to ``header``, ``line_no`` (the header is line 1), ``line``, ``cells`` and
-    ``is_good``, which tells whether the line is valid and has as many cells as the header.
+    A line below the header is good if it is not empty, is valid and has as many cells.
     """
-    return _lines(_csv_with_header(files))
+    return _good_lines(_csv_with_header(files))
 
 
 def json_objects(files: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def csv_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
         _typed_field(field, F.get("cells", F.get("at", index)), csv_text.typed_value)
         for index, field in enumerate(schema)
     ]
-    return _lines(layouts).where("is_good").select(*fields, "object_key", *LANDING_DAY)
+    return _good_lines(layouts).select(*fields, "object_key", *LANDING_DAY)
 
 
 def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
@@ -134,15 +133,14 @@ def _csv_with_header(files: DataFrame) -> DataFrame:
     return files.where(has_ending(CSV)).withColumn("header", header)
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _good_lines(files: DataFrame) -> DataFrame:
     line = F.col("line")
-    is_good = F.coalesce(F.array_size("cells") == F.array_size("header"), F.lit(False))
     return (
         files.select("*", F.posexplode(F.split("body", csv_text.LINE_END)).alias("offset", "line"))
         .where((F.col("offset") > 0) & (line != ""))
         .withColumn("cells", once(csv_text.split_cells(line)))
-        .withColumns({"line_no": F.col("offset") + 1, "is_good": is_good})
-        .drop("body", "offset")
+        .where(csv_text.fits_header(F.col("cells"), F.col("header")))
+        .drop("body", "offset", "line")
     )
 
 

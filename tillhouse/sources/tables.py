@@ -36,7 +36,9 @@ def read_parquet_or_empty(spark: SparkSession, location: str, schema: StructType
     return empty_table(spark, schema)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a table that lives in the query plan, so that no Python worker is needed."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

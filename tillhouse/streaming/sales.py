@@ -1,13 +1,10 @@
 """Streams over arriving sales and sales files."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, LongType
 
 from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_FEED
@@ -125,11 +122,12 @@ def _without_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
     much-repeated key would meet in one task. This leaves one in many thousands of them.
     """
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    @F.pandas_udf(BooleanType())
+    def is_first(keys: pd.Series) -> pd.Series:
+        return ~keys.duplicated()
 
-    return rows.mapInArrow(firsts, rows.schema)
+    # The answer depends on the neighbouring rows, so the optimizer must not move this filter.
+    return rows.where(is_first.asNondeterministic()(key))
 
 
 def _dated_amounts(raw: DataFrame) -> DataFrame:
