@@ -15,7 +15,7 @@ from tillhouse.schemas import LANDING_DAY, RAW_SALES, SALE
 from tillhouse.sources import catalog, files
 from tillhouse.sources.clicks import checkout_clicks, from_kafka
 from tillhouse.sources.landing import read_landing_folder
-from tillhouse.sources.tables import read_partition, small_table
+from tillhouse.sources.tables import read_partitions, small_table
 
 
 def put(path, text):
@@ -68,7 +68,7 @@ def test_stored_bytes_are_the_real_file_sizes(spark, landing_root):
 
 
 def test_a_subtree_keeps_its_partition_columns(spark, partitioned):
-    february = read_partition(spark, partitioned, "year=2025/month=2")
+    february = read_partitions(spark, partitioned, ["year=2025/month=2"])
     assert tuples(february, "transaction_id", *LANDING_DAY) == [("C", 2025, 2, 1)]
 
 

@@ -58,3 +58,8 @@ def test_session_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError), session_settings(spark, changes):
         raise KeyError
     assert [spark.conf.get(name) for name in changes] == before
+
+
+def test_the_librarys_defaults_yield_to_given_settings(spark):
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"

@@ -88,6 +88,15 @@ def landing_day_columns(day: ColumnOrName) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
 
 
+def padded_landing_day() -> dict[str, Column]:
+    """The year, month and day columns as the zero-padded text that landing folders are named by."""
+    digits = {"year": 4, "month": 2, "day": 2}
+    return {
+        part: F.lpad(part, F.greatest(F.length(part), F.lit(width)), "0")
+        for part, width in digits.items()
+    }
+
+
 def landing_folder(source: Column) -> Column:
-    """The zero-padded folder of a source and the row's landing day, with its final slash."""
-    return F.format_string("%s/year=%04d/month=%02d/day=%02d/", source, "year", "month", "day")
+    """The folder of a source and the row's landing day, with its final slash."""
+    return F.format_string("%s/year=%s/month=%s/day=%s/", source, *padded_landing_day().values())

@@ -13,6 +13,7 @@ from tillhouse.functions.dates import landing_date
 from tillhouse.operators.cleaning import clean_sales, precedence
 from tillhouse.operators.customers import merge_feed
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.schemas import CUSTOMER, LANDING_DAY, RAW_SALES, SALE, TEXT, extend
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import stage_table, write_table
@@ -53,7 +54,7 @@ def merge_new_sales(
         "file_list": "files_b" if bookmark.get("file_list") == "files_a" else "files_a",
     }
     write_table(files.hint("rebalance"), table.in_journal(taken["file_list"]))
-    arrivals = clean_sales(fresh)
+    arrivals = clean_sales(spread_if_small(fresh, "transaction_id"))
     if table.exists():
         rows, days = _changed_partitions(table.read(), stage_table(arrivals))
         table.replace(rows, taken, folders=[(day.year, day.month, day.day) for day in days])

@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillhouse import storage
 from tillhouse.functions.columns import all_of, quoted
+from tillhouse.operators.partitioning import shuffle_task_count
 from tillhouse.sources.tables import small_table
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -83,7 +84,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Shares are estimated on a random probe; they steer the balance of a join, never its result.
     """
     spark = rows.sparkSession
-    half_partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    half_partitions = 2 * shuffle_task_count(rows)
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     heaviest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(half_partitions + 1)
     counts = dict(heaviest.collect())

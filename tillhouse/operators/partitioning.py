@@ -21,6 +21,15 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_task_count(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with, before small ones are merged."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if initial and settings.get("spark.sql.adaptive.enabled").lower() == "true":
+        return int(initial)
+    return int(settings.get("spark.sql.shuffle.partitions"))
+
+
 def tasks_for(row_count: int, cores: int, least_rows: int, most_rows: int) -> int:
     """One task per core, but none with under ``least_rows`` or over ``most_rows`` rows."""
     worth_starting = min(cores, math.ceil(row_count / least_rows))

@@ -6,12 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Fixed when the application starts.
+_APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
     "spark.checkpoint.compress": "true",
@@ -20,6 +17,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Used unless spark-submit, the cluster's defaults or the caller set them.
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution merges surplus shuffle partitions but never adds any, so start high.
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+}
+
 # Batch work wants throughput from the collector, and huge pages where the system offers them.
 _LOCAL_JAVA_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
@@ -28,8 +34,13 @@ _LOCAL_JAVA_OPTIONS = (
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master and sizing come from spark-submit."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
+    merged = {**_APPLICATION_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if name not in merged and not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tillhouse import storage
+from tillhouse.functions.dates import padded_landing_day
 from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import session_settings
@@ -36,13 +37,16 @@ AUDIT_SCHEMA = record(
 )
 
 _WRITE_OPTIONS = {
-    "json": {"compression": "gzip", "ignoreNullFields": "false"},
+    "json": {
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+        "ignoreNullFields": "false",
+    },
     "csv": files.CSV_DIALECT,
 }
 _READERS = {"json": files.read_json_lines, "csv": files.read_csv}
 # A reader has to take a gzip or multi-line file in one piece, so none may grow without bound.
 _RECORDS_PER_FILE = 250_000
-_PADDED = {"year": "%04d", "month": "%02d", "day": "%02d"}
 
 
 @dataclass(frozen=True)
@@ -122,7 +126,7 @@ def _require_known_format(delivery: Delivery) -> None:
 
 
 def _write_files(rows: DataFrame, file_format: str, location: str, is_grouped: bool) -> int:
-    padded = rows.withColumns({part: F.format_string(form, part) for part, form in _PADDED.items()})
+    padded = rows.withColumns(padded_landing_day())
     grouped = padded if is_grouped else group_by_folder(padded, LANDING_DAY)
     # Counted above the shuffle, in the last stage, where a retried task is not counted twice.
     written = Observation()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
+from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.sinks.tables import write_table
 from tillhouse.sources.tables import empty_table, read_parquet
 
@@ -82,8 +83,13 @@ class JournaledTable:
         return f"{self.location.rstrip('/')}.journal/{name}"
 
     def _apply(self, bookmark: dict[str, Any], emptied_folders: Sequence[str]) -> None:
-        mode = "replace_partitions" if self.partition_by else "replace"
-        write_table(self._staged_rows(), self.location, self.partition_by, mode)
+        staged = self._staged_rows()
+        if self.partition_by:
+            # Rows that were carried over from the table still lie by folder and need no shuffle.
+            is_grouped = is_grouped_by_folder(staged, self.partition_by)
+            write_table(staged, self.location, self.partition_by, "replace_partitions", is_grouped)
+        else:
+            write_table(staged, self.location)
         for folder in emptied_folders:
             no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
             write_table(no_rows, f"{self.location}/{folder}")

@@ -17,6 +17,7 @@ from tillhouse.functions import csv_text, json_text
 from tillhouse.functions.columns import once
 from tillhouse.functions.dates import strict_date
 from tillhouse.schemas import LANDING_DAY
+from tillhouse.sources.tables import FILES_PER_BATCH
 
 CSV = ".csv"
 JSON = ".json"
@@ -34,7 +35,9 @@ def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False)
     which hold one object per line, are presented as arrays like all other JSON deliveries. Spark
     does not list files of zero bytes or with a name that starts with ``_`` or ``.``.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.read
+    if streaming:
+        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
     files = reader.text(root, wholetext=True, recursiveFileLookup=True)
     root_path = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")
     uri_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")

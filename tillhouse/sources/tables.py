@@ -20,6 +20,9 @@ from tillhouse import storage
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.dates import utc_date
 
+# A stream works off a backlog in steps of this many files, so that a failure costs one step.
+FILES_PER_BATCH = 10_000
+
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder against a declared schema, in that schema's column order.
@@ -60,23 +63,23 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(source)
 
 
-def read_partition(spark: SparkSession, location: str, folder: str) -> DataFrame:
-    """Read one subtree of a table, such as ``year=2025/month=11``, with its partition columns.
+def read_partitions(
+    spark: SparkSession, location: str, folders: Iterable[str], schema: StructType | None = None
+) -> DataFrame:
+    """Read subtrees of a table, such as ``year=2025/month=11``, with their partition columns.
 
-    Only that subtree is listed, and only its ``.parquet`` files are read.
+    Only those subtrees are listed, and only their ``.parquet`` files are read.
     """
     reader = spark.read.options(basePath=location, pathGlobFilter="*.parquet")
-    return reader.parquet(f"{location}/{folder}")
+    return reader.load([f"{location}/{folder}" for folder in folders], "parquet", schema)
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Stream the files of a Parquet table as they appear, a bounded number per micro-batch."""
     if location.endswith(".parquet") and storage.is_file(spark, location):
         # The file source takes folders and patterns only, so name the file by a pattern.
         location = re.sub(r"([\\*?\[\]{}])", r"\\\1", location[:-1]) + "[t]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return reader.parquet(location).selectExpr(*map(quoted, schema.names))
 
 

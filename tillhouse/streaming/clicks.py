@@ -17,7 +17,7 @@ from tillhouse.schemas import TEXT, extend, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.tables import write_table
 from tillhouse.sources.clicks import checkout_clicks, parse_clicks
-from tillhouse.sources.tables import read_parquet_or_empty
+from tillhouse.sources.tables import read_parquet_or_empty, read_partitions
 from tillhouse.streaming.running import STATE_ON_DISK, append_once, start
 
 _ARRIVAL = record(sequence_no=LongType(), arrival_date=DateType())
@@ -115,10 +115,12 @@ def count_daily_checkouts(
         late_records = F.count_if(F.col("on_time_id").isNull()).alias("late_records")
         events = storage.checkpoint(batch.groupBy("event_date", "on_time_id").agg(late_records))
         days = [day for (day,) in events.select("event_date").distinct().collect()]
+        if not days:
+            return
         append_once(events, batch_id, seen_events, ["event_date"])
+        folders = [f"event_date={day}" for day in days]
         counts = (
-            read_parquet_or_empty(batch.sparkSession, seen_events, _SEEN_EVENTS)
-            .where(F.col("event_date").isin(days))
+            read_partitions(batch.sparkSession, seen_events, folders, _SEEN_EVENTS)
             .groupBy("event_date")
             .agg(
                 F.count_distinct("on_time_id").alias("checkout_count"),

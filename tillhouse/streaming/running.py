@@ -19,6 +19,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Each state partition writes a file in every batch, so a state of daily totals should have few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     """Start a stream that keeps its progress at ``checkpoint``.

@@ -16,7 +16,7 @@ from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
-from tillhouse.streaming.running import STATE_ON_DISK, start
+from tillhouse.streaming.running import SMALL_STATE, STATE_ON_DISK, start
 
 DAILY_REVENUE = record(
     sale_date=DateType(),
@@ -112,7 +112,8 @@ def alert_on_revenue_drops(
 
     totals = series.daily_revenue(_dated_amounts(raw)).select(*series.REGION_DAY, "revenue")
     writer = totals.writeStream.outputMode("complete").foreachBatch(judge)
-    return start(writer, checkpoint, interval)
+    with session_settings(raw.sparkSession, SMALL_STATE):
+        return start(writer, checkpoint, interval)
 
 
 def _without_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
