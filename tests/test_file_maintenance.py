@@ -79,9 +79,10 @@ def test_compaction_keeps_every_row(spark, request, lake, data):
 def test_compaction_splits_large_folders_into_files_within_the_limits(spark, tmp_path):
     position = F.col("id")
     text = F.sha2(position.cast("string"), 256)
+    long_text = F.concat(text, F.md5(text))
     rows = spark.range(0, 60_000, 1, 6).select(
         F.when(position % 3 == 0, "wide").when(position > 9, "narrow").alias("kind"),
-        F.when(position % 3 == 0, F.concat(text, F.md5(text))).otherwise(text[:8]).alias("text"),
+        F.when(position % 3 == 0, long_text).otherwise(text.substr(1, 8)).alias("text"),
     )
     sizes = FileSizes(smallest=50_000, target=140_000, largest=200_000)
 

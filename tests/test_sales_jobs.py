@@ -15,6 +15,7 @@ from tests.support import (
     write_file,
 )
 from tillhouse.jobs import sales as jobs
+from tillhouse.jobs.progress import read_report
 from tillhouse.jobs.reporting import run_report
 from tillhouse.operators import reports
 from tillhouse.operators.cleaning import clean_sales
@@ -108,11 +109,12 @@ def test_the_basic_job_reports_and_replaces_its_output(spark, tmp_path, caplog):
     jobs.run_basic_job(spark, "delivered", str(tmp_path), TODAY)
     sales_frame(spark, [sale()] * 7 + [sale(None)]).createOrReplaceTempView("delivered")
     with caplog.at_level(logging.INFO, "tillhouse"):
-        run = jobs.run_basic_job(spark, "delivered", str(tmp_path), TODAY)
+        table = jobs.run_basic_job(spark, "delivered", str(tmp_path), TODAY)
 
-    assert (run.records_read, run.records_kept) == (8, 7)
-    assert tuples(run.table, "processing_day") == [(3,)] * 7
-    assert caplog.text.count("preview: ") == 5
+    reported = read_report(spark, str(tmp_path))
+    assert (reported["records_read"], reported["records_kept"]) == (8, 7)
+    assert tuples(table, "processing_day") == [(3,)] * 7
+    assert len(reported["preview"]) == caplog.text.count("TXN1") == 5
 
 
 def test_reprocessing_a_day_leaves_the_other_days_files_alone(spark, tmp_path):

@@ -105,7 +105,7 @@ def test_cleaning_filters_in_the_scan_and_combines_repeats_before_the_shuffle(sp
         "cohort_retention",
         "customer_survival_curve",
         "sales_arrival_delay",
-        "sales_unknown_references",
+        "sales_unknown_ids",
         "product_category_distribution",
         "revenue_by_segment",
     ],

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import HEADER, LINE
 from tests.support import data_files, physical_plan, run_sql, sale, tuples, utc, write_file
 from tillhouse.jobs.conversion import SALES_CSV, load_sales_feed
+from tillhouse.operators.landing_audit import format_faults, ingest_metrics
 from tillhouse.plans import landing as landing_plans
 from tillhouse.plans import landing_sql
 from tillhouse.schemas import LANDING_DAY, RAW_SALES, SALE
@@ -57,6 +58,22 @@ def test_a_real_landing_folder_loads_plain_and_gzip_files(spark, landing_root, l
     assert ids(SALES_CSV.records(landed)) == ["C1"]
 
 
+def test_damaged_gzip_files_are_quarantined_and_spoil_no_other(spark, tmp_path):
+    folder = tmp_path / "sales/year=2025/month=3/day=3"
+    put(folder / "whole.csv.gz", f"{HEADER}\n{LINE}")
+    # Made-up damage: one file is cut short, and one only claims to be gzip.
+    (folder / "cut.csv.gz").write_bytes((folder / "whole.csv.gz").read_bytes()[:-12])
+    (folder / "plain.json.gz").write_text("[]")
+
+    landed = read_landing_folder(spark, str(tmp_path))
+
+    assert tuples(SALES_CSV.records(landed), "transaction_id") == [("C1",)]
+    assert tuples(format_faults(landed), "reason") == [("damaged_file",)] * 2
+    outcomes = tuples(ingest_metrics(landed), "status", "file_count")
+    assert sorted(outcomes) == [("Failed", 2), ("Success", 1)]
+    assert "content" not in physical_plan(landed.select("object_key"))
+
+
 def test_file_readers_take_only_their_own_format(spark, landing_root):
     assert ids(files.read_json_arrays(spark, str(landing_root / "sales_feed"), SALE)) == ["A", "B"]
     assert ids(files.read_csv(spark, str(landing_root / "sales"), SALE)) == ["C1"]
@@ -119,7 +136,8 @@ def test_catalog_names_are_plain_and_distinct():
 
 def test_the_crawl_registers_a_partitioned_table_per_source(spark, awkward_data, lake):
     columns = landing_plans.catalog_schema_crawl(spark, awkward_data, lake)
-    assert len(spark.catalog.listTables(lake.database)) == len(set(tuples(columns, "source")))
+    tables = [table for table in spark.catalog.listTables(lake.database) if not table.isTemporary]
+    assert len(tables) == len(set(tuples(columns, "source")))
 
     name = f"{lake.database}.landing_sales"
     described = spark.catalog.listColumns(name)

@@ -75,16 +75,21 @@ def format_faults(files: DataFrame) -> DataFrame:
 
     A whole file has ``line_no`` 0. Each body is read once, whatever its format.
     """
-    reason = F.when(has_ending(CSV), "bad_csv_line").when(has_ending(JSON), "bad_json")
+    has_lines = has_ending(CSV) & F.col("body").isNotNull()
     whole_file = F.array(F.struct(F.lit(0).alias("line_no"), F.col("body").alias("raw_text")))
-    faults = F.when(has_ending(CSV), _record_lines(good=False)).when(
+    faults = F.when(has_lines, _record_lines(good=False)).when(
         ~has_ending(JSON) | _json_record_count().isNull(), whole_file
     )
+    reason = (
+        F.when(F.col("raw_text").isNull(), "damaged_file")
+        .when(has_ending(CSV), "bad_csv_line")
+        .when(has_ending(JSON), "bad_json")
+        .otherwise("unsupported_format")
+    )
     return (
         _with_header(files.where(~has_ending(FOLDER_MARKER)))
         .select("object_key", F.inline(faults))
-        .withColumn("reason", reason.otherwise("unsupported_format"))
-        .select("object_key", "line_no", "reason", "raw_text")
+        .select("object_key", "line_no", reason.alias("reason"), "raw_text")
     )
 
 

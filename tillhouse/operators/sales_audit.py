@@ -71,7 +71,7 @@ def repeat_causes(sales: DataFrame) -> DataFrame:
     )
 
 
-def unknown_references(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def unknown_ids(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The customer and product ids that sales name but their dimension lacks.
 
     Their orders and revenue are what an inner join to that dimension would lose. Sales are added

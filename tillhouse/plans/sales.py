@@ -179,12 +179,12 @@ def sales_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_audit.repeat_causes(quality.accepted_sales(raw))
 
 
-def sales_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_unknown_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers and products that clean sales name but the dimensions lack.
 
-    The orders and revenue of each id show which gaps in the reference data matter most.
+    The orders and revenue of each id show which gaps in the dimensions matter most.
     """
-    return sales_audit.unknown_references(
+    return sales_audit.unknown_ids(
         inputs.clean_amounts(spark, data_dir),
         inputs.table(spark, data_dir, "customer_profiles"),
         inputs.table(spark, data_dir, "product_catalog"),

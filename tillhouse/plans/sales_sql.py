@@ -137,7 +137,7 @@ FROM (
 ) GROUP BY cause
 """
 
-SALES_UNKNOWN_REFERENCES = f"""
+SALES_UNKNOWN_IDS = f"""
 WITH {CLEAN}
 SELECT dimension, missing_id, count(*) AS order_count, sum(amount)::DOUBLE AS revenue,
     min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date

@@ -43,6 +43,8 @@ def compact(
     read back as null. ``rows`` should be a plain file scan, whose order repeats in a retried task.
     """
     keys = list(partition_by)
+    if not keys:
+        raise ValueError("name at least one column to partition by")
     text_keys = [name for name, type_name in rows.dtypes if name in keys and type_name == "string"]
     rows = rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in text_keys})
 

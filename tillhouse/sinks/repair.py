@@ -5,6 +5,7 @@ and must keep its name. So Spark lists the files and shares them out, and each t
 files through Arrow in batches.
 """
 
+import contextlib
 import json
 import sys
 import uuid
@@ -81,16 +82,26 @@ def _repair_file(uri: str) -> str:
         types = [t if t in _PORTABLE_TYPES else pa.string() for t in stored.schema_arrow.types]
         if types == stored.schema_arrow.types and _is_snappy(stored.metadata):
             return UNCHANGED
-        schema = pa.schema(zip(names, types))
-        with pq.ParquetWriter(draft, schema, file_system, compression="snappy") as writer:
-            for batch in stored.iter_batches(_ROWS_PER_GROUP, use_threads=False):
-                writer.write(pa.record_batch(list(map(_portable, batch.columns)), schema=schema))
+        try:
+            _write_copy(stored, pa.schema(zip(names, types)), file_system, draft)
+        except (pa.ArrowException, OSError):
+            with contextlib.suppress(OSError):
+                file_system.delete_file(draft)
+            raise
 
     _renew_checksums(file_system, draft, f"{folder}/.{name}.crc")
     file_system.move(draft, path)
     return REPAIRED
 
 
+def _write_copy(
+    stored: pq.ParquetFile, schema: pa.Schema, file_system: pyarrow.fs.FileSystem, path: str
+) -> None:
+    with pq.ParquetWriter(path, schema, file_system, compression="snappy") as writer:
+        for batch in stored.iter_batches(_ROWS_PER_GROUP, use_threads=False):
+            writer.write(pa.record_batch(list(map(_portable, batch.columns)), schema=schema))
+
+
 def _renew_checksums(file_system: pyarrow.fs.FileSystem, content: str, checksums: str) -> None:
     """On local and mounted disks Spark keeps checksums beside a file, and rejects stale ones."""
     if not file_system.get_file_info(checksums).is_file:

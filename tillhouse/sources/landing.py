@@ -5,12 +5,15 @@ A landed file is one row of ``object_key``, ``ingestion_time`` and ``body``, key
 shuffle, and a bad file or line never affects another. Everything here also works on streams.
 """
 
+import gzip
 import re
+import zlib
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, StructField, StructType
 
 from tillhouse import storage
 from tillhouse.functions import csv_text, json_text
@@ -23,6 +26,7 @@ CSV = ".csv"
 JSON = ".json"
 FOLDER_MARKER = "_$folder$"
 
+_STORED_FILE = "path string, modificationTime timestamp, length long, content binary"
 _DATED_KEY = r"^[^/]+/year=0*\d{1,9}/month=0*\d{1,9}/day=0*\d{1,9}/[^/]+\z"
 _JSON_PART_FILE = r"/part-\d+-[^/]+\.json\z"
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
@@ -31,28 +35,30 @@ _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
     """Read the files under ``root`` as landed files; with ``streaming``, as they arrive.
 
-    Gzip files are unpacked and keyed by their name without ``.gz``. Spark's own JSON part files,
-    which hold one object per line, are presented as arrays like all other JSON deliveries. Spark
-    does not list files of zero bytes or with a name that starts with ``_`` or ``.``.
+    Gzip files are unpacked and keyed by their name without ``.gz``; a damaged one has a null
+    body. Spark's own JSON part files, which hold one object per line, are presented as arrays
+    like all other JSON deliveries. Spark does not list files of zero bytes or with a name that
+    starts with ``_`` or ``.``. A query that needs no body opens no file.
     """
     reader = spark.read
     if streaming:
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-    files = reader.text(root, wholetext=True, recursiveFileLookup=True)
+        reader = spark.readStream.schema(_STORED_FILE).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = reader.load(root, "binaryFile", recursiveFileLookup=True)
     root_path = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")
     uri_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     key = F.regexp_replace(F.substr(path, F.lit(len(root_path) + 2)), r"\.gz\z", "")
-
-    text = F.col("value")
-    as_array = F.concat(F.lit("["), F.regexp_replace(text, r"\n\{", ",{"), F.lit("]"))
-    is_json_lines = key.rlike(_JSON_PART_FILE) & text.startswith("{")
-    return files.select(
+    landed = files.select(
         key.alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("ingestion_time"),
-        F.when(is_json_lines, as_array).otherwise(text).alias("body"),
+        F.col("modificationTime").alias("ingestion_time"),
+        _unpacked(F.col("content"), is_gzip=path.endswith(".gz")).cast("string").alias("body"),
     )
 
+    body = F.col("body")
+    as_array = F.concat(F.lit("["), F.regexp_replace(body, r"\n\{", ",{"), F.lit("]"))
+    is_json_lines = F.col("object_key").rlike(_JSON_PART_FILE) & body.startswith("{")
+    return landed.withColumn("body", F.when(is_json_lines, as_array).otherwise(body))
+
 
 def has_ending(ending: str) -> Column:
     """True for files whose key ends exactly so."""
@@ -131,6 +137,22 @@ def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame
     )
 
 
+def _unpacked(content: Column, is_gzip: Column) -> Column:
+    """Spark's readers either fail on damaged gzip or pass over it unseen; this makes it null."""
+
+    def unpack(packed: bytes) -> bytes | None:
+        try:
+            return gzip.decompress(packed)
+        except (OSError, EOFError, zlib.error):
+            return None
+
+    @F.pandas_udf(BinaryType())
+    def unpack_all(files: pd.Series) -> pd.Series:
+        return files.map(unpack, na_action="ignore")
+
+    return F.when(is_gzip, unpack_all(F.when(is_gzip, content))).otherwise(content)
+
+
 def _csv_with_header(files: DataFrame) -> DataFrame:
     header = once(csv_text.header_names(F.col("body")))
     return files.where(has_ending(CSV)).withColumn("header", header)

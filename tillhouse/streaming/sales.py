@@ -107,11 +107,11 @@ def alert_on_revenue_drops(
     so one that late sales disprove disappears.
     """
 
-    def judge(daily: DataFrame, _batch_id: int) -> None:
+    def write_alerts(daily: DataFrame, _batch_id: int) -> None:
         write_table(series.revenue_drops(storage.checkpoint(daily), threshold), output)
 
     totals = series.daily_revenue(_dated_amounts(raw)).select(*series.REGION_DAY, "revenue")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(judge)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write_alerts)
     with session_settings(raw.sparkSession, SMALL_STATE):
         return start(writer, checkpoint, interval)
 
