@@ -20,6 +20,8 @@ SALT = "_salt"
 
 _SLOT_BYTES = 8
 _PROBE_FRACTION = 0.02
+# Salts land in partitions by hash, so they must be small for a few in one place not to matter.
+_SALTS_PER_PARTITION = 32
 
 
 def lookup_join(
@@ -83,18 +85,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     most two such keys per shuffle partition, which bounds what is collected and broadcast.
     Shares are estimated on a random probe; they steer the balance of a join, never its result.
     """
-    spark = rows.sparkSession
-    half_partitions = 2 * shuffle_task_count(rows)
+    partitions = shuffle_task_count(rows)
     probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    heaviest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(half_partitions + 1)
+    heaviest = probe.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1)
     counts = dict(heaviest.collect())
     total = counts.pop(None, 0)
     hot = [
-        (key_hash, 1 + 2 * count * half_partitions // total)
+        (key_hash, _SALTS_PER_PARTITION * partitions * count // total)
         for key_hash, count in counts.items()
-        if count * half_partitions >= total
+        if 2 * partitions * count >= total
     ]
-    return small_table(spark, hot, "_key_hash long, _salts int") if hot else None
+    return small_table(rows.sparkSession, hot, "_key_hash long, _salts int") if hot else None
 
 
 def salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ _APPLICATION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share their first steps; these three let them share the compiled code as well.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Used unless spark-submit, the cluster's defaults or the caller set them.
@@ -26,9 +30,10 @@ _SQL_DEFAULTS = {
     "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
 
-# Batch work wants throughput from the collector, and huge pages where the system offers them.
+# Batch work wants throughput from the collector, room to start in, and huge pages if there are any.
 _LOCAL_JAVA_OPTIONS = (
-    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:InitialRAMPercentage=12"
+    " -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
 )
 
 
@@ -54,6 +59,7 @@ def local_session(
         "spark.driver.defaultJavaOptions": _LOCAL_JAVA_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
