@@ -16,7 +16,7 @@ from tillhouse.functions import money, statistics
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.sources.tables import empty_table
+from tillhouse.sources.tables import empty_table, small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -73,35 +73,23 @@ def numeric_profile(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of features, over the rows that have both."""
-    cells = {}
-    for first, second in combinations_with_replacement(features, 2):
-        cells[first, second] = cells[second, first] = (
-            F.regr_count(first, second).alias("pair_count"),
-            statistics.correlation(first, second).alias("correlation"),
-        )
-    rows = [
-        F.struct(F.lit(first).alias("feature_a"), F.lit(second).alias("feature_b"), *measures)
-        for (first, second), measures in cells.items()
-    ]
-    return aggregate_to_rows(table, rows)
+    one_triangle = _pair_statistics(table, list(combinations_with_replacement(features, 2)))
+    pair = F.array("feature_a", "feature_b")
+    both_orders = F.explode(F.array_distinct(F.array(pair, F.reverse(pair))))
+    return one_triangle.withColumn("pair", both_orders).selectExpr(
+        "pair[0] AS feature_a", "pair[1] AS feature_b", "pair_count", "correlation"
+    )
 
 
 def rank_features(table: DataFrame, features: Sequence[str], target: str, keep: int) -> DataFrame:
     """Rank features by the strength of their correlation with a target; select the first few."""
-    measures = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            statistics.variance(name).alias("feature_variance"),
-            statistics.correlation(name, target).alias("correlation"),
-        )
-        for name in features
-    ]
     # Correlations that differ only by rounding noise are a tie, which the name decides.
     strength = F.round(F.abs("correlation"), 12)
     strongest_first = Window.orderBy(strength.desc_nulls_last(), "feature")
     is_selected = (F.col("feature_rank") <= keep) & F.col("correlation").isNotNull()
     return (
-        aggregate_to_rows(table, measures)
+        _pair_statistics(table, [(name, target) for name in features])
+        .selectExpr("feature_a AS feature", "variance_a AS feature_variance", "correlation")
         .withColumn("feature_rank", F.row_number().over(strongest_first))
         .withColumn("is_selected", is_selected)
     )
@@ -161,3 +149,25 @@ def box_statistics(
 def aggregate_to_rows(table: DataFrame, rows: Sequence[Column]) -> DataFrame:
     """Compute structs of aggregates in one pass and make each a row, even for an empty table."""
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def _pair_statistics(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per pair of columns, from a single scan.
+
+    Each pair is a group, since aggregating all of them side by side is too wide to compile.
+    """
+    columns = "feature_a string, feature_b string, a double, b double"
+    # A row of nulls counts for nothing, but keeps the pair in the result of an empty table.
+    blanks = small_table(table.sparkSession, [(*pair, None, None) for pair in pairs], columns)
+    values = [
+        F.struct(F.lit(a), F.lit(b), F.col(a), F.col(b)).cast(blanks.schema) for a, b in pairs
+    ]
+    return (
+        blanks.union(table.select(F.inline(F.array(*values))))
+        .groupBy("feature_a", "feature_b")
+        .agg(
+            F.regr_count("a", "b").alias("pair_count"),
+            statistics.variance("a").alias("variance_a"),
+            statistics.correlation("a", "b").alias("correlation"),
+        )
+    )
