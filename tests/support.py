@@ -85,9 +85,9 @@ def sales_frame(spark: SparkSession, records: Iterable[Record]) -> DataFrame:
 
 
 def write_file(path: Path, records: Iterable[Record], schema: StructType) -> str:
-    """Write records as one Parquet file."""
+    """Write records as one Parquet file, in row groups small enough for tasks to share."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(records, schema), path)
+    pq.write_table(arrow_table(records, schema), path, row_group_size=500)
     return str(path)
 
 

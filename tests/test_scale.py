@@ -78,6 +78,7 @@ def steps(result):
         "dashboard_dataset",
         "rolling_30d_region_sales",
         "checkout_conversion",
+        "click_archive_stream",
         "clv_box_by_segment",
         "referral_community_revenue",
     ],

@@ -126,13 +126,9 @@ def _iterate(vertices: DataFrame, links: DataFrame, step: _Step, iterations: int
     if iterations < 1:
         return vertices.withColumn("value", F.lit(None))
     links = storage.checkpoint(links)
+    tasks = str(tasks_for(links.count(), core_count(links), *_EDGES_PER_TASK))
     # With a fixed number of partitions, each new value is made where its vertex's links are.
-    fixed_layout = {
-        "spark.sql.shuffle.partitions": str(
-            tasks_for(links.count(), core_count(links), *_EDGES_PER_TASK)
-        ),
-        "spark.sql.adaptive.enabled": "false",
-    }
+    fixed_layout = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}
     with session_settings(links.sparkSession, fixed_layout):
         values = _last_values(links, step, iterations)
     return vertices.join(values.withColumnRenamed("dst", "customer_id"), "customer_id", "left")

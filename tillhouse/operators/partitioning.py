@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # A table that this many tasks read is small enough for any one task to take all of it.
 _FEW_TASKS = 4
+# More tasks than this would cost such a table more to start than they save.
 _MOST_TASKS_IF_SMALL = 32
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import utc_date, utc_day_end
-from tillhouse.operators.partitioning import spread_if_small
+from tillhouse.operators.partitioning import is_grouped_by_folder, spread_if_small
 from tillhouse.schemas import TEXT, extend, record
 from tillhouse.session import session_settings
 from tillhouse.sinks.tables import write_table
@@ -46,7 +46,9 @@ def archive_clicks(
         )
         try:
             parsed = clicks.where("is_parsed").select(*ARCHIVED_CLICK.names)
-            append_once(parsed, batch_id, archive, ["arrival_date"])
+            # Records read in order of arrival already lie by day and need no shuffle.
+            is_grouped = is_grouped_by_folder(parsed, ["arrival_date"])
+            append_once(parsed, batch_id, archive, ["arrival_date"], is_grouped)
             unreadable = clicks.where("NOT is_parsed").select(*REJECTED_CLICK.names)
             append_once(unreadable, batch_id, rejects, ["arrival_date"])
         finally:

@@ -34,8 +34,12 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 
 
 def append_once(
-    rows: DataFrame, batch_id: int, location: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    batch_id: int,
+    location: str,
+    partition_by: Sequence[str] = (),
+    is_grouped: bool = False,
 ) -> None:
     """Add a micro-batch to a table in folders of its own, which a replay overwrites."""
     numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id))
-    write_table(numbered, location, [*partition_by, MICRO_BATCH], "replace_partitions")
+    write_table(numbered, location, [*partition_by, MICRO_BATCH], "replace_partitions", is_grouped)
