@@ -175,13 +175,14 @@ def _labels(tokens: list[Token], right: str | None) -> list[bool]:
     if not places:
         return []
 
-    def frames_text(at: int) -> bool:
-        inside = 0 <= at < len(tokens)
-        return inside and (not tokens[at].size or tokens[at].name.lstrip("/") in TEXT_TAGS)
+    def frames_text(at: int, edge: int) -> bool:
+        """The tags that open the first block and close the last one belong to the text."""
+        is_beside = 0 <= at < len(tokens) and tokens[at].block == tokens[edge].block
+        return is_beside and (not tokens[at].size or tokens[at].name.lstrip("/") in TEXT_TAGS)
 
     first, last = places[0], places[-1]
-    while frames_text(first - 1):
+    while frames_text(first - 1, first):
         first -= 1
-    while frames_text(last + 1):
+    while frames_text(last + 1, last):
         last += 1
     return [is_main[at] if is_words[at] else first <= at <= last for at in range(len(tokens))]
