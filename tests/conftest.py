@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import write_awkward_data
-from tests.support import write_data_dir
+from tests.support import session_settings, write_data_dir
 from tillhouse.lake import Lake
-from tillhouse.session import local_session, session_settings
+from tillhouse.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -45,6 +45,22 @@ def stopping_after(target: str, call_number: int = 1) -> Iterator[None]:
         yield
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block and then restore the old values."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def sale(transaction_id: str | None = "TXN1", **changes: Any) -> dict[str, Any]:
     """A valid raw sale, with any columns changed."""
     return {

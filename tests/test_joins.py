@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, session_settings, tuples
 from tillhouse.operators import joins
-from tillhouse.session import session_settings
 
 ROWS = 30_000
 

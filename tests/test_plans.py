@@ -5,9 +5,8 @@ import importlib.util
 
 import pytest
 
-from tests.support import assert_matches_sql, run_sql, tuples
+from tests.support import assert_matches_sql, run_sql, session_settings, tuples
 from tillhouse.plans.registry import all_plans
-from tillhouse.session import session_settings
 
 PLANS = all_plans()
 

@@ -7,10 +7,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, data_files, physical_plan, sale, utc, write_data_dir
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    physical_plan,
+    sale,
+    session_settings,
+    utc,
+    write_data_dir,
+)
 from tests.test_plans import PLANS, statement_of
 from tillhouse.operators import partitioning
-from tillhouse.session import session_settings
 from tillhouse.sinks.tables import write_table
 
 ROWS = 9_000
@@ -118,10 +125,9 @@ def test_sales_are_aggregated_before_any_window_or_join(spark, skewed_data, name
     assert not rest or "Aggregate Exchange" in before
 
 
-def test_only_a_small_table_is_spread_over_the_cores(spark):
-    small, large = spark.range(0, 100, 1, 1), spark.range(0, 100, 1, 5)
-    assert partitioning.task_count(partitioning.spread_if_small(small, "id")) == 8
-    assert partitioning.spread_if_small(large, "id") is large
+def test_small_and_large_inputs_take_the_same_plan(spark, awkward_data, large_data):
+    small, large = (PLANS["report_day_of_week"](spark, each) for each in (awkward_data, large_data))
+    assert steps(small) == steps(large)
 
 
 @pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (25, 3), (500, 8), (10_000, 100)])

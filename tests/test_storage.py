@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import data_files
 from tillhouse import storage
-from tillhouse.session import session_settings
+from tillhouse.session import with_settings
 
 
 def session_on(master, setting=None):
@@ -52,12 +52,11 @@ def test_publishing_merges_folders_and_replaces_nothing(spark, tmp_path):
     assert (tmp_path / "out/a/same").read_text() == "out/a/same"
 
 
-def test_session_settings_are_restored_after_an_error(spark):
-    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
-    before = [spark.conf.get(name) for name in changes]
-    with pytest.raises(KeyError), session_settings(spark, changes):
-        raise KeyError
-    assert [spark.conf.get(name) for name in changes] == before
+def test_a_jobs_settings_stay_out_of_the_shared_session(spark):
+    rows = spark.range(10).repartition("id")
+    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    assert with_settings(rows, changes).rdd.getNumPartitions() == 3
+    assert [spark.conf.get(name) for name in changes] == ["8", "true"]
 
 
 def test_the_librarys_defaults_yield_to_given_settings(spark):

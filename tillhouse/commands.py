@@ -146,17 +146,30 @@ def segment(
     return modelling.segment_customers(rows, output, as_of or _now().date()).profile
 
 
-def train_value(spark: SparkSession, segments: str, model: str, output: str) -> DataFrame:
-    """Train and save the lifetime-value model on published segments; write predictions as CSV."""
+def train_value(
+    spark: SparkSession, segments: str, model: str, output: str, partitions: int | None = None
+) -> DataFrame:
+    """Train and save the lifetime-value model on published segments; write predictions as CSV.
+
+    ``partitions`` is the number of training tasks. It is saved with the model, which it shapes.
+    """
     storage.require_apart(spark, model, output)
     storage.require_apart(spark, segments, model)
-    return modelling.predict_customer_value(_input_of(spark, segments, output), model, output)
+    customers = _input_of(spark, segments, output)
+    return modelling.predict_customer_value(customers, model, output, partitions)
 
 
-def score_value(spark: SparkSession, segments: str, model: str, output: str) -> DataFrame:
-    """Score published segments with a saved lifetime-value model, without training."""
+def score_value(
+    spark: SparkSession, segments: str, model: str, output: str, population: str | None = None
+) -> DataFrame:
+    """Score published segments with a saved lifetime-value model, without training.
+
+    Engagement is measured against the table ``population``, or else the customers of the training.
+    """
     storage.require_apart(spark, model, output)
-    return modelling.score_customers(_input_of(spark, segments, output), model, output)
+    everyone = None if population is None else _input_of(spark, population, output)
+    customers = _input_of(spark, segments, output)
+    return modelling.score_customers(customers, model, output, population=everyone)
 
 
 def stream_feed(

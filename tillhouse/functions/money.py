@@ -1,47 +1,54 @@
 """Money arithmetic.
 
-Amounts are stored as doubles but added and rounded as decimals of six places, so that a total
-does not depend on the order in which tasks finish and half a cent always rounds away from zero.
+Amounts are stored as doubles but added and rounded as the decimals that they stand for, so that a
+total does not depend on the order in which tasks finish and half a cent always rounds away from
+zero. An amount that is too large for that takes part as a double; none can stop a job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, as_column, quoted
 
-EXACT_TYPE = "decimal(24,6)"
+# Twelve digits before the point and fifteen after it. A product with an int is still exact.
+EXACT_TYPE = "decimal(27,15)"
+_TOTAL_TYPE = "decimal(30,9)"
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal with six places."""
-    return as_column(amount).cast(EXACT_TYPE)
-
+    """An amount as a decimal; null if it is too large for one."""
+    return as_column(amount).try_cast(EXACT_TYPE)
 
-def exact_sum(amount: str = "total_amount") -> Column:
-    """Aggregate: the decimal sum of an amount column, for further arithmetic or ranking.
 
-    Whole units and millionths are added up apart, as integers. That is several times cheaper
-    than making a decimal of every row, and neither sum overflows on trillions of rows.
-    """
-    value = quoted(amount)
-    units = f"sum(bigint(rint({value})))"
-    millionths = f"sum(bigint(rint(({value} - rint({value})) * 1e6)))"
-    return F.expr(f"cast({units} + {millionths} * 0.000001 AS {EXACT_TYPE})")
+def exactly(compute: Callable[..., Column], *amounts: ColumnOrName) -> Column:
+    """``compute`` of some amounts as decimals or, if one is too large, as doubles."""
+    return F.coalesce(compute(*map(exact, amounts)), compute(*map(as_column, amounts)))
 
 
 def total(amount: str = "total_amount") -> Column:
-    """Aggregate: the exact sum of an amount, published as a double."""
-    return exact_sum(amount).cast("double")
+    """Aggregate: the sum of an amount column, as a double.
+
+    Whole units and millionths are added up apart, as integers. That is exact, several times
+    cheaper than making a decimal of every row, and safe on trillions of rows. The rare amounts of
+    a billion or more, or with more than six places, are added as doubles in a third sum.
+    """
+    value = quoted(amount)
+    is_plain = f"abs({value}) < 1e9 AND rint({value} * 1e6) / 1e6 = {value}"
+    units = f"sum(if({is_plain}, bigint(rint({value})), 0))"
+    millionths = f"sum(if({is_plain}, bigint(rint(({value} - rint({value})) * 1e6)), 0))"
+    return F.expr(f"double({units} + {millionths} * 0.000001) + sum(if({is_plain}, 0, {value}))")
 
 
 def mean(amount: str = "total_amount") -> Column:
     """Aggregate: the unrounded mean of an amount."""
-    return ratio(exact_sum(amount), F.count(amount))
+    return ratio(total(amount), F.count(amount))
 
 
 def rounded_mean(amount: str = "total_amount") -> Column:
     """Aggregate: the mean of an amount, rounded to cents."""
-    return rounded_ratio(exact_sum(amount), F.count(amount))
+    return rounded_ratio(total(amount), F.count(amount))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -55,16 +62,19 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient of two integers or decimals, rounded to two places; null if dividing by 0.
+    """The quotient of two counts or amounts, rounded to two places; null if dividing by 0.
 
     Decimal division rounds on its own, which can push 0.00499... up to a tie. Cutting the
     quotient off after three places keeps exactly the digit that decides the rounding.
     """
-    divisor = F.nullif(as_column(denominator), F.lit(0))
-    thousandths = F.call_function("div", as_column(numerator) * 1000, divisor)
-    return F.round(thousandths, -1) / 1000
+    dividend, divisor = (as_column(each).try_cast(_TOTAL_TYPE) for each in (numerator, denominator))
+    thousandths = F.call_function("div", dividend * 1000, divisor)
+    rough = ratio(numerator, denominator)
+    fits = dividend.isNotNull() & (divisor != 0) & (F.abs(rough) < 1e12)
+    return F.when(fits, F.round(thousandths, -1) / 1000).otherwise(F.round(rough, 2))
 
 
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """A percentage of integers or decimals, rounded to two places; null if the whole is 0."""
-    return rounded_ratio(as_column(part) * 100, whole)
+    """A percentage of counts or amounts, rounded to two places; null if the whole is 0."""
+    in_decimals = rounded_ratio(as_column(part).try_cast(_TOTAL_TYPE) * 100, whole)
+    return F.coalesce(in_decimals, F.round(100 * ratio(part, whole), 2))

@@ -16,6 +16,7 @@ from tillhouse.ml.value_model import PREDICTION, TARGET, ValueModel, fit_metrics
 from tillhouse.operators.customers import (
     FAVOURITES,
     dated_customers,
+    greatest_activity,
     region_features,
     with_engagement,
 )
@@ -76,38 +77,48 @@ def group_registered_customers(
     return publish_table(clustered, output, ["prediction"])
 
 
-def predict_customer_value(customers: DataFrame, model_location: str, output: str) -> DataFrame:
+def predict_customer_value(
+    customers: DataFrame, model_location: str, output: str, partitions: int | None = None
+) -> DataFrame:
     """Train and save the lifetime-value model, score every customer and recommend an action.
 
     ``customers`` is a stored table of features with segment labels. The predictions are written
     to ``output`` as CSV and returned with their target and split, highest value first. The run's
-    report holds R², RMSE and MAE of both splits.
+    report holds R², RMSE and MAE of both splits. A run without customers leaves a saved model be.
     """
     spark, table = customers.sparkSession, training_table(customers)
-    model = ValueModel.fit(table)
-    model.save(spark, model_location)
+    model = ValueModel.fit(table, partitions=partitions)
+    if model.forest is not None:
+        model.save(spark, model_location)
 
     scored = model.score(table).select(*_CUSTOMER_COLUMNS, TARGET, "split", PREDICTION)
     scored = storage.checkpoint(scored)
     advised = with_recommendation(scored, PREDICTION).drop("segment_avg_clv")
-    ranked = advised.orderBy(F.desc(PREDICTION), "customer_id")
+    ranked = storage.checkpoint(advised.orderBy(F.desc(PREDICTION), "customer_id"))
     export_csv(ranked.select(*_CUSTOMER_COLUMNS, PREDICTION, "recommendation"), output)
     report(spark, output, features=model.feature_names, fit=first_rows(fit_metrics(scored)))
     return ranked
 
 
 def score_customers(
-    customers: DataFrame, model_location: str, output: str, keep: Sequence[str] = ()
+    customers: DataFrame,
+    model_location: str,
+    output: str,
+    keep: Sequence[str] = (),
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Score a stored table of customers with a saved model, and publish the predictions.
 
-    ``keep`` names columns of ``customers`` to publish along with them.
+    ``keep`` names columns of ``customers`` to publish along with them. Engagement is relative to
+    ``population``, by default the customers that the model knew, so a customer scores the same
+    alone as in any batch.
     """
     if customers.isEmpty():
         scored = customers.withColumn(PREDICTION, F.lit(None).cast("double"))
     else:
         model = ValueModel.load(customers.sparkSession, model_location)
-        scored = model.score(with_engagement(customers))
+        greatest = model.greatest_activity if population is None else greatest_activity(population)
+        scored = model.score(with_engagement(customers, greatest))
     return publish_table(scored.select("customer_id", *keep, PREDICTION), output)
 
 

@@ -13,7 +13,7 @@ from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators import quality
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import PROCESSING_DAY, enrich, enrich_basic
-from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder, spread_if_small
+from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
 from tillhouse.sinks.tables import publish_table, write_table
@@ -80,7 +80,7 @@ def run_main_job(
     measures = storage.checkpoint(quality.quality_measures(raw))
     log.info("quality before cleaning: %s", measures.first().asDict())
 
-    clean = clean_sales(spread_if_small(raw, "transaction_id"))
+    clean = clean_sales(raw)
     # Enriching doubles the width of a row, so it comes after the last shuffle and sort.
     by_day = group_by_folder(clean, LANDING_DAY).sortWithinPartitions(*LANDING_DAY)
     transactions = publish_table(

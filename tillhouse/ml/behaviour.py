@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.columns import ColumnOrName, as_column
-from tillhouse.ml.preparation import TRAIN, categories, feature_vector, index_in, with_split
+from tillhouse.ml.preparation import TRAIN, feature_vector, index_in, with_split
 from tillhouse.sources.tables import empty_table
 
 RECENT_DAYS = 90
@@ -64,7 +64,7 @@ def predict_migration(snapshots: DataFrame, sales: DataFrame, held_out: int = 1)
     current_date, earlier_date = usable
 
     current = storage.checkpoint(_listed_with_activity(snapshots, sales, current_date))
-    labels = categories(current, ["current_label"])["current_label"]
+    labels = sorted(current.agg(F.collect_set("current_label")).first()[0])
     outcomes = current.selectExpr("customer_id", "current_label AS next_label")
     moves = _listed_with_activity(snapshots, sales, earlier_date).join(outcomes, "customer_id")
 

@@ -1,24 +1,26 @@
 """Get a feature table ready for a model: split, scale, encode and assemble it."""
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.functions import statistics
 from tillhouse.functions.columns import ColumnOrName, text_array
-from tillhouse.operators.partitioning import core_count, tasks_for
+from tillhouse.operators.joins import fits_broadcast, lookup_join
 
 TRAIN = "train"
 TEST = "test"
 
-# Every category widens every row, so columns with more values than this are refused.
-MAX_CATEGORIES = 10_000
+CATEGORY_COLUMNS = ("primary_region", "preferred_payment", "segment_label")
 
-# The least that is worth a task of its own, and the most that one task should hold in memory.
-_ROWS_PER_TRAINING_TASK = (2_000, 250_000)
+_LEAST_TRAINING_PARTITIONS = 8
+# The most that one task should hold in memory.
+_ROWS_PER_TRAINING_PARTITION = 250_000
 
 
 def with_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -28,15 +30,18 @@ def with_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 4
     return rows.withColumn("split", F.when(draw < test_share * buckets, TEST).otherwise(TRAIN))
 
 
-def training_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Deal rows out to tasks by their unique ``key`` and sort them there, for a learner to read.
+def training_partitions(row_count: int) -> int:
+    """The default number of training partitions. It follows the data and never the cluster."""
+    return max(_LEAST_TRAINING_PARTITIONS, math.ceil(row_count / _ROWS_PER_TRAINING_PARTITION))
+
+
+def training_layout(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Deal rows out to partitions by their unique ``key`` and sort them there, for a learner.
 
     Learners draw random numbers task by task and row by row, so a seed repeats a model only on a
-    fixed layout. They also pass over the rows many times, which repays using all cores for a
-    table that Spark would read in one task.
+    fixed layout.
     """
-    tasks = tasks_for(row_count, core_count(rows), *_ROWS_PER_TRAINING_TASK)
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
+    return rows.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def standardize(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
@@ -54,15 +59,6 @@ def feature_vector(features: Sequence[ColumnOrName], *arrays: ColumnOrName) -> C
     return array_to_vector(F.concat(F.array(*features).cast("array<double>"), *arrays))
 
 
-def categories(rows: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """The non-null values of each text column, in bytewise order."""
-    distinct = rows.unpivot([], columns, "column", "value").dropna().distinct()
-    found = distinct.orderBy("value").limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"cannot encode more than {MAX_CATEGORIES} values of {columns}")
-    return {name: [value for column, value in found if column == name] for name in columns}
-
-
 def index_in(column: str, values: list[str]) -> Column:
     """The position of a column's value in a list, from 0; -1 if it is null or not listed."""
     return (F.zeroifnull(F.array_position(text_array(values), F.col(column))) - 1).cast("int")
@@ -70,23 +66,32 @@ def index_in(column: str, values: list[str]) -> Column:
 
 @dataclass(frozen=True)
 class CategoryEncoding:
-    """The values that the three category columns of a customer can take."""
+    """A stored table with each ``value`` of each category ``column`` and its ``position``.
 
-    primary_region: list[str]
-    preferred_payment: list[str]
-    segment_label: list[str]
+    ``sizes`` holds the number of values of each of ``CATEGORY_COLUMNS``, which may be any.
+    """
+
+    vocabulary: DataFrame
+    sizes: dict[str, int]
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "CategoryEncoding":
-        """Learn the values that occur."""
-        return cls(**categories(customers, [field.name for field in fields(cls)]))
+        """Number the non-null values that occur, from 0 in bytewise order."""
+        values = customers.unpivot([], list(CATEGORY_COLUMNS), "column", "value").dropna()
+        position = F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1
+        vocabulary = storage.checkpoint(values.distinct().withColumn("position", position))
+        sizes = dict(vocabulary.groupBy("column").count().collect())
+        return cls(vocabulary, {name: sizes.get(name, 0) for name in CATEGORY_COLUMNS})
 
     @property
     def flag_names(self) -> list[str]:
         """A feature name for each entry of ``region_flags`` and then of ``payment_flags``."""
+        entries = sorted(self.vocabulary.collect(), key=lambda entry: entry.position)
         return [
-            *(f"region_{value}" for value in self.primary_region),
-            *(f"payment_{value}" for value in self.preferred_payment),
+            f"{prefix}_{entry.value}"
+            for prefix, column in (("region", "primary_region"), ("payment", "preferred_payment"))
+            for entry in entries
+            if entry.column == column
         ]
 
     def apply(self, customers: DataFrame) -> DataFrame:
@@ -94,15 +99,21 @@ class CategoryEncoding:
 
         A null or unseen value sets no flag and has the index -1.
         """
-        return customers.withColumns(
-            {
-                "region_flags": _flags("primary_region", self.primary_region),
-                "payment_flags": _flags("preferred_payment", self.preferred_payment),
-                "segment_encoded": index_in("segment_label", self.segment_label),
-            }
+        placed, is_small = customers, fits_broadcast(self.vocabulary)
+        for name in CATEGORY_COLUMNS:
+            own = self.vocabulary.where(F.col("column") == name)
+            positions = own.select("value", "position").toDF(name, f"{name}_position")
+            if is_small:
+                placed = placed.join(F.broadcast(positions), name, "left")
+            else:
+                placed = lookup_join(placed, positions, [name], keys_like=customers)
+        return placed.select(
+            *customers.columns,
+            self._flags("primary_region").alias("region_flags"),
+            self._flags("preferred_payment").alias("payment_flags"),
+            F.coalesce("segment_label_position", F.lit(-1)).alias("segment_encoded"),
         )
 
-
-def _flags(column: str, values: list[str]) -> Column:
-    own = F.col(column)
-    return F.transform(text_array(values), lambda value: value.eqNullSafe(own).cast("int"))
+    def _flags(self, name: str) -> Column:
+        own, zeros = F.col(f"{name}_position"), F.array_repeat(F.lit(0), self.sizes[name])
+        return F.transform(zeros, lambda _, position: position.eqNullSafe(own).cast("int"))

@@ -50,6 +50,20 @@ def forecast(
     )
 
 
+def anomalies_before(
+    daily: DataFrame, as_of: date, threshold: float = 3.5, history_days: int = 1096
+) -> DataFrame:
+    """The ``anomalies`` of the days before ``as_of``, and all other days without a judgement.
+
+    A mistyped year thus adds one row, not a calendar of decades without sales.
+    """
+    known = daily.dropna(subset=list(REGION_DAY))
+    is_judged = F.datediff(F.lit(as_of), "sale_date").between(1, history_days)
+    others = known.where(~is_judged).selectExpr(*REGION_DAY, "revenue", "false AS is_anomaly")
+    judged = anomalies(known.where(is_judged), threshold)
+    return judged.unionByName(others, allowMissingColumns=True)
+
+
 def anomalies(daily: DataFrame, threshold: float = 3.5, trend_days: int = 14) -> DataFrame:
     """Judge every day of every region against its weekday and the weeks around it.
 

@@ -8,9 +8,15 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.functions.bands import translate
 from tillhouse.ml.density import with_density_cluster
-from tillhouse.ml.preparation import feature_vector, standardize, training_layout
+from tillhouse.ml.preparation import (
+    feature_vector,
+    standardize,
+    training_layout,
+    training_partitions,
+)
 from tillhouse.operators.segments import (
     AT_RISK,
     HIGH_VALUE,
@@ -42,13 +48,15 @@ def with_cluster(
     clusters: int,
     seed: int = 42,
     max_iterations: int = 20,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add the k-means cluster as ``prediction`` to a stored or checkpointed table of customers."""
     row_count = rows.count()
     if row_count == 0:
         return rows.withColumn("prediction", F.lit(0))
     vector = feature_vector(features).alias("features")
-    points = training_layout(rows, "customer_id", row_count).select(vector)
+    partitions = partitions or training_partitions(row_count)
+    points = training_layout(rows, "customer_id", partitions).select(vector)
     # The block solver fails if there are fewer distinct points than clusters.
     k_means = KMeans(k=clusters, seed=seed, maxIter=max_iterations, solver="row")
     for steps in _SEEDING_STEPS:
@@ -85,7 +93,7 @@ class Segmentation:
         """Cluster the customers who have all features into the four marketing segments."""
         complete = customers.dropna(subset=list(CLUSTERING_FEATURES))
         scaled = standardize(complete, CLUSTERING_FEATURES)
-        clustered = with_cluster(scaled, Z_SCORES, len(LABELS_BY_SPEND), seed)
+        clustered = storage.checkpoint(with_cluster(scaled, Z_SCORES, len(LABELS_BY_SPEND), seed))
 
         mean_spend = dict(clustered.groupBy("prediction").agg(F.avg("total_spent")).collect())
         by_spend = sorted(mean_spend, key=lambda cluster: (-mean_spend[cluster], cluster))

@@ -4,7 +4,7 @@ Its target is the spending-based estimate, itself a formula of two of the featur
 therefore shows that the model reproduces that estimate, not that it foresees future revenue.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,12 @@ from tillhouse.ml.preparation import (
     CategoryEncoding,
     feature_vector,
     training_layout,
+    training_partitions,
     with_split,
 )
-from tillhouse.operators.customers import with_engagement
+from tillhouse.operators.customers import ACTIVITY, with_engagement
 from tillhouse.operators.lifetime_value import with_value_estimate
+from tillhouse.sinks.tables import write_table
 from tillhouse.sources.tables import small_table
 
 TARGET = "clv_12_months"
@@ -46,27 +48,40 @@ def training_table(customers: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ValueModel:
-    """The forest, with all that scoring needs: the category encoding and the targets' range.
+    """The forest, with all that scoring or training it again needs.
 
-    Fitted on an empty table it has no forest. It then predicts nothing and is never saved, so
-    that a run without input neither fails nor replaces a good model.
+    That is the category encoding, the targets' range, the ``greatest_activity`` of the customers
+    it knew, and the number of partitions that it was trained on. Fitted on an empty table it has
+    no forest; it then predicts nothing and cannot be saved.
     """
 
     encoding: CategoryEncoding
     forest: RandomForestRegressionModel | None = None
     target_range: tuple[float, float] = (0.0, 0.0)
+    greatest_activity: dict[str, float] = field(default_factory=dict)
+    partitions: int | None = None
 
     @classmethod
     def fit(
-        cls, table: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42
+        cls,
+        table: DataFrame,
+        trees: int = 100,
+        depth: int = 10,
+        seed: int = 42,
+        partitions: int | None = None,
     ) -> "ValueModel":
-        """Learn from the train rows of a ``training_table``."""
-        encoding = CategoryEncoding.fit(table)
-        train = table.where(F.col("split") == TRAIN)
-        row_count, lowest, highest = train.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+        """Learn from the train rows of a ``training_table``, trying all features at each split.
+
+        The same rows, seed and ``partitions`` give the same forest on any number of cores.
+        """
+        encoding, is_train = CategoryEncoding.fit(table), F.col("split") == TRAIN
+        target = F.when(is_train, F.col(TARGET))
+        all_rows, row_count, lowest, highest, *greatest = table.agg(
+            F.count("*"), F.count_if(is_train), F.min(target), F.max(target), *map(F.max, ACTIVITY)
+        ).first()
+        if all_rows == 0:
+            return cls(encoding)
         if row_count == 0:
-            if table.isEmpty():
-                return cls(encoding)
             raise ValueError("all customers are held out; there are too few to train on")
         # Cached node ids spare every pass from shipping the trees and walking them from the root.
         regressor = RandomForestRegressor(
@@ -74,20 +89,29 @@ class ValueModel:
             predictionCol=PREDICTION,
             numTrees=trees,
             maxDepth=depth,
+            featureSubsetStrategy="all",
             seed=seed,
             cacheNodeIds=True,
         )
-        examples = _with_features(training_layout(train, "customer_id", row_count), encoding)
-        return cls(encoding, regressor.fit(examples.select("features", TARGET)), (lowest, highest))
+        partitions = partitions or training_partitions(row_count)
+        examples = _with_features(table.where(is_train), encoding)
+        laid_out = training_layout(examples, "customer_id", partitions).select("features", TARGET)
+        activity = dict(zip(ACTIVITY, greatest))
+        return cls(encoding, regressor.fit(laid_out), (lowest, highest), activity, partitions)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ValueModel":
         """Load a model that ``save`` stored."""
-        details = storage.read_marker(spark, f"{location}/encoding.json")
+        details = storage.read_marker(spark, f"{location}/details.json")
         if details is None:
             raise FileNotFoundError(f"no complete lifetime-value model at {location}")
-        forest = RandomForestRegressionModel.load(location)
-        return cls(CategoryEncoding(**details["encoding"]), forest, tuple(details["target_range"]))
+        return cls(
+            CategoryEncoding(spark.read.parquet(f"{location}/vocabulary"), details["sizes"]),
+            RandomForestRegressionModel.load(location),
+            tuple(details["target_range"]),
+            details["greatest_activity"],
+            details["partitions"],
+        )
 
     @property
     def feature_names(self) -> list[str]:
@@ -95,12 +119,18 @@ class ValueModel:
         return [*_SCALAR_FEATURES, *self.encoding.flag_names]
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Replace the model at ``location``. The encoding goes last and marks it as complete."""
+        """Replace the model at ``location``. The details go last and mark it as complete."""
         if self.forest is None:
-            return
+            raise ValueError("there were no customers to train the lifetime-value model on")
         self.forest.write().overwrite().save(location)
-        details = {"encoding": asdict(self.encoding), "target_range": self.target_range}
-        storage.write_marker(spark, f"{location}/encoding.json", details)
+        write_table(self.encoding.vocabulary, f"{location}/vocabulary")
+        details = {
+            "sizes": self.encoding.sizes,
+            "target_range": self.target_range,
+            "greatest_activity": self.greatest_activity,
+            "partitions": self.partitions,
+        }
+        storage.write_marker(spark, f"{location}/details.json", details)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``predicted_clv`` to customers with engagement scores, unseen categories or not."""

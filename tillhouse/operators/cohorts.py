@@ -46,11 +46,11 @@ def retention(sales: DataFrame) -> DataFrame:
     customer_months = (
         _dated(sales)
         .groupBy("customer_id", F.trunc("transaction_date", "month").alias("sale_month"))
-        .agg(money.exact_sum().alias("spent"))
+        .agg(money.total().alias("spent"))
         .withColumn("cohort_start", F.min(sale_month).over(Window.partitionBy("customer_id")))
     )
     activity = customer_months.groupBy(cohort_start, sale_month).agg(
-        F.count("*").alias("active_customers"), F.sum("spent").cast("double").alias("revenue")
+        F.count("*").alias("active_customers"), money.total("spent").alias("revenue")
     )
     # The whole cohort is active in its first month, and no later month can have more.
     cohort_size = F.max("active_customers").over(Window.partitionBy(cohort_start))

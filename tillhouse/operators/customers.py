@@ -1,12 +1,14 @@
 """One row per customer: buying features, engagement scores and the current customer record."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, statistics
-from tillhouse.operators.joins import with_group_totals
+
+ACTIVITY = ("days_since_purchase", "purchase_count", "total_spent")
 
 # How much recency, frequency and spend each count towards engagement.
 ENGAGEMENT_WEIGHTS = {"recency_score": 0.3, "frequency_score": 0.3, "monetary_score": 0.4}
@@ -28,7 +30,7 @@ def rfm_features(sales: DataFrame, as_of: date) -> DataFrame:
     """
     habits = [column for column in FAVOURITES if column in sales.columns]
     subtotals = sales.groupBy("customer_id", *habits).agg(
-        money.exact_sum().alias("spent"),
+        money.total().alias("spent"),
         F.count("*").alias("purchases"),
         F.sum("quantity").alias("units"),
         F.count("quantity").alias("baskets"),
@@ -39,10 +41,10 @@ def rfm_features(sales: DataFrame, as_of: date) -> DataFrame:
             {f"{column}_standing": _standing(column) for column in habits}
         )
 
-    spent, purchases, last_purchase = F.sum("spent"), F.sum("purchases"), F.max("latest")
+    spent, purchases, last_purchase = money.total("spent"), F.sum("purchases"), F.max("latest")
     recency = F.datediff(F.lit(as_of), last_purchase)
     return subtotals.groupBy("customer_id").agg(
-        spent.cast("double").alias("total_spent"),
+        spent.alias("total_spent"),
         purchases.alias("purchase_count"),
         money.ratio(F.sum("units"), F.sum("baskets")).alias("avg_basket_size"),
         money.ratio(spent, purchases).alias("avg_transaction_value"),
@@ -58,29 +60,29 @@ def dated_customers(sales: DataFrame, as_of: date) -> DataFrame:
     return rfm_features(sales, as_of).where(F.col("last_purchase_date").isNotNull())
 
 
-def with_engagement(customers: DataFrame) -> DataFrame:
-    """Score each customer against the greatest recency, frequency and spend of all of them.
+def greatest_activity(customers: DataFrame) -> dict[str, float | None]:
+    """The greatest value that any customer has in each of ``ACTIVITY``."""
+    return customers.agg(*(F.max(name).alias(name) for name in ACTIVITY)).first().asDict()
+
+
+def with_engagement(
+    customers: DataFrame, greatest: Mapping[str, float | None] | None = None
+) -> DataFrame:
+    """Score each customer against the greatest recency, frequency and spend of a population.
 
-    Adds ``avg_order_value``, the three scores and their weighted sum, ``engagement_score``.
+    That is these customers themselves, unless the ``greatest_activity`` of another is given. Adds
+    ``avg_order_value``, the three scores and their weighted sum, ``engagement_score``.
     """
-    extremes = {
-        "_most_days": F.max("days_since_purchase"),
-        "_most_purchases": F.max("purchase_count"),
-        "_most_spent": F.max("total_spent"),
-    }
+    greatest = greatest or greatest_activity(customers)
+    recency, frequency, spend = (money.ratio(name, F.lit(greatest[name])) for name in ACTIVITY)
     scores = {
         "avg_order_value": money.ratio("total_spent", "purchase_count"),
-        "recency_score": 1 - money.ratio("days_since_purchase", "_most_days"),
-        "frequency_score": money.ratio("purchase_count", "_most_purchases"),
-        "monetary_score": money.ratio("total_spent", "_most_spent"),
+        "recency_score": 1 - recency,
+        "frequency_score": frequency,
+        "monetary_score": spend,
     }
     engagement = sum(weight * F.col(score) for score, weight in ENGAGEMENT_WEIGHTS.items())
-    return (
-        with_group_totals(customers, (), **extremes)
-        .withColumns(scores)
-        .withColumn("engagement_score", engagement)
-        .drop(*extremes)
-    )
+    return customers.withColumns(scores).withColumn("engagement_score", engagement)
 
 
 def region_features(sales: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The data sets behind the sales dashboard, computed from clean sales."""
 
+import operator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -43,7 +44,7 @@ def labelled_sales(sales: DataFrame, segment_labels: DataFrame, today: date) ->
         .join(segment_labels, "customer_id", "left")
     )
     described = lookup_join(sales, storage.checkpoint(customers), ["customer_id"])
-    amount = money.exact("total_amount")
+    margin = money.exactly(operator.sub, "total_amount", "discount_amount")
     return with_pricing(with_bands(described)).select(
         "transaction_id",
         "customer_id",
@@ -52,9 +53,7 @@ def labelled_sales(sales: DataFrame, segment_labels: DataFrame, today: date) ->
         F.datediff(F.lit(today), "transaction_date").alias("days_since_sale"),
         translate("revenue_category", REVENUE_LABELS).alias("revenue_label"),
         translate("order_size", ORDER_SIZE_LABELS).alias("order_size_label"),
-        money.percentage(amount - money.exact("discount_amount"), amount).alias(
-            "profit_margin_pct"
-        ),
+        money.percentage(margin, "total_amount").alias("profit_margin_pct"),
         "customer_type",
         "segment_label",
     )
@@ -68,7 +67,7 @@ def headline_figures(sales: DataFrame) -> DataFrame:
         customers.alias("total_customers"),
         F.count("*").alias("order_count"),
         money.mean().alias("avg_order_value"),
-        money.ratio(money.exact_sum(), customers).alias("revenue_per_customer"),
+        money.ratio(money.total(), customers).alias("revenue_per_customer"),
         F.avg("quantity").alias("avg_basket_size"),
     )
 
@@ -80,10 +79,10 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
     return (
         sales.where(day.isNotNull())
         .groupBy(day)
-        .agg(money.exact_sum().alias("revenue"), F.count("*").alias("orders"))
+        .agg(money.total().alias("revenue"), F.count("*").alias("orders"))
         .select(periods.alias("grain", "period_start"), "revenue", "orders")
         .groupBy("grain", "period_start")
-        .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("orders").alias("order_count"))
+        .agg(money.total("revenue").alias("revenue"), F.sum("orders").alias("order_count"))
     )
 
 
@@ -92,7 +91,7 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
     best_first = [F.desc("revenue"), F.asc("product_id")]
     leaders = (
         sales.groupBy("product_id")
-        .agg(money.exact_sum().alias("revenue"))
+        .agg(money.total().alias("revenue"))
         .orderBy(*best_first)
         .limit(count)
         .withColumn("revenue_rank", F.row_number().over(Window.orderBy(*best_first)))
@@ -102,7 +101,7 @@ def top_products(sales: DataFrame, products: DataFrame, count: int = 10) -> Data
         .select(
             "product_id",
             "revenue_rank",
-            F.col("revenue").cast("double"),
+            "revenue",
             F.col("name").alias("product_name"),
             "category",
         )
@@ -116,13 +115,13 @@ def payment_method_mix(sales: DataFrame) -> DataFrame:
     period_orders = F.sum(orders).over(Window.partitionBy("period"))
     return (
         sales.groupBy(F.trunc("transaction_date", "month").alias("sale_month"), "payment_method")
-        .agg(money.exact_sum().alias("amount"), F.count("*").alias("orders"))
+        .agg(money.total().alias("amount"), F.count("*").alias("orders"))
         .withColumn("period", F.explode(F.array(F.lit("all"), month_label("sale_month"))))
         .where(F.col("period").isNotNull())
         .groupBy("period", "payment_method")
         .agg(
             orders.alias("order_count"),
-            F.sum("amount").cast("double").alias("revenue"),
+            money.total("amount").alias("revenue"),
             money.percentage(orders, period_orders).alias("order_pct"),
         )
     )
@@ -140,11 +139,7 @@ def discount_tiers(sales: DataFrame, tiers: Bands = DISCOUNT_TIERS) -> DataFrame
 def category_distribution(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and share of revenue by product category."""
     share = money.percentage("revenue", F.sum("revenue").over(Window.partitionBy()))
-    return (
-        sales_by_category(sales, products)
-        .withColumn("revenue_pct", share)
-        .withColumn("revenue", F.col("revenue").cast("double"))
-    )
+    return sales_by_category(sales, products).withColumn("revenue_pct", share)
 
 
 def relative_periods(today: date) -> dict[str, tuple[date, date]]:
@@ -169,20 +164,20 @@ def period_figures(sales: DataFrame, region: str, today: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             *(F.count(name).alias(f"{name}_orders") for name in periods),
-            *(money.exact_sum(name).alias(f"{name}_revenue") for name in periods),
+            *(money.total(name).alias(f"{name}_revenue") for name in periods),
         )
     )
 
     figures = []
     for name, (first_day, last_day) in periods.items():
-        revenue, orders = F.sum(f"{name}_revenue"), F.sum(f"{name}_orders")
+        revenue, orders = money.total(f"{name}_revenue"), F.sum(f"{name}_orders")
         figures.append(
             F.struct(
                 F.lit(name).alias("period"),
                 F.lit(region).alias("region"),
                 F.lit(first_day).alias("first_day"),
                 F.lit(last_day).alias("last_day"),
-                F.zeroifnull(revenue).cast("double").alias("revenue"),
+                F.zeroifnull(revenue).alias("revenue"),
                 F.zeroifnull(orders).alias("order_count"),
                 F.count_if(F.col(f"{name}_orders") > 0).alias("customer_count"),
                 money.ratio(revenue, orders).alias("avg_order_value"),
@@ -196,20 +191,20 @@ def revenue_vs_target(sales: DataFrame, targets: DataFrame) -> DataFrame:
     sold = (
         sales.where(F.col("transaction_date").isNotNull())
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"))
-        .agg(money.exact_sum().alias("sold"))
+        .agg(money.total().alias("sold"))
     )
     planned = (
         targets.withColumn("month_start", strict_date(F.concat("target_month", F.lit("-01"))))
         .where(F.col("month_start").isNotNull())
         .groupBy("month_start")
-        .agg(money.exact_sum("target_amount").alias("planned"))
+        .agg(money.total("target_amount").alias("planned"))
     )
     revenue, target = F.zeroifnull("sold"), F.col("planned")
     return sold.join(planned, "month_start", "full").select(
         month_label("month_start").alias("month_year"),
-        revenue.cast("double").alias("revenue"),
-        target.cast("double").alias("target"),
-        (revenue - target).cast("double").alias("gap"),
+        revenue.alias("revenue"),
+        target.alias("target"),
+        money.exactly(operator.sub, revenue, target).alias("gap"),
         money.percentage(revenue, target).alias("attainment_pct"),
     )
 

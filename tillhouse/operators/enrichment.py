@@ -1,8 +1,9 @@
 """Columns derived from a sale, and the customer and product data joined to it."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -61,21 +62,15 @@ def with_pricing(sales: DataFrame) -> DataFrame:
     """Compare the amount charged with quantity times unit price, in exact decimals.
 
     Adds ``calculated_total``, ``amount_validation`` (a cent off is a mismatch), and
-    ``discount_amount`` and ``discount_percentage``, which are negative for a surcharge.
+    ``discount_amount`` and ``discount_percentage``, which are negative for a surcharge. A sale
+    too large for decimals is compared in doubles.
     """
-    list_total = F.round(F.col("quantity") * money.exact("unit_price"), 2)
-    difference = list_total - money.exact("total_amount")
-    discount = F.round(difference, 2)
-    depth = F.when(
-        (list_total != 0) & (discount != 0), money.rounded_percentage(discount, list_total)
+    in_decimals = _pricing(
+        F.col("quantity").try_cast("int"), money.exact("unit_price"), money.exact("total_amount")
     )
+    in_doubles = _pricing(F.col("quantity"), F.col("unit_price"), F.col("total_amount"))
     return sales.withColumns(
-        {
-            "calculated_total": list_total.cast("double"),
-            "amount_validation": F.when(F.abs(difference) * 100 < 1, "VALID").otherwise("MISMATCH"),
-            "discount_amount": discount.cast("double"),
-            "discount_percentage": depth.otherwise(0.0),
-        }
+        {name: F.coalesce(value, in_doubles[name]) for name, value in in_decimals.items()}
     )
 
 
@@ -137,3 +132,18 @@ def widen(
         *found_flags,
         *LANDING_DAY,
     )
+
+
+def _pricing(quantity: Column, price: Column, amount: Column) -> dict[str, Column]:
+    list_total = F.round(quantity * price, 2)
+    difference = list_total - amount
+    discount = F.round(difference, 2)
+    has_depth = (list_total != 0) & (discount != 0)
+    depth = F.when(has_depth, money.rounded_percentage(discount, list_total))
+    agrees = F.abs(difference) < Decimal("0.01")
+    return {
+        "calculated_total": list_total.cast("double"),
+        "amount_validation": F.when(agrees, "VALID").when(~agrees, "MISMATCH"),
+        "discount_amount": discount.cast("double"),
+        "discount_percentage": depth.when(~has_depth, 0.0),
+    }

@@ -16,7 +16,7 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import strict_date
 from tillhouse.operators import joins
 from tillhouse.operators.partitioning import core_count, tasks_for
-from tillhouse.session import session_settings
+from tillhouse.session import in_session, with_settings
 
 # The least that is worth a task of its own, and the most that one task should keep cached.
 _EDGES_PER_TASK = (10_000, 2_000_000)
@@ -106,7 +106,7 @@ def propagate_labels(vertices: DataFrame, edges: DataFrame, iterations: int = 5)
 
 def community_value(communities: DataFrame, ranks: DataFrame, sales: DataFrame) -> DataFrame:
     """Members, buyers, revenue and influence of each community."""
-    spending = sales.groupBy("customer_id").agg(money.exact_sum().alias("spent"))
+    spending = sales.groupBy("customer_id").agg(money.total().alias("spent"))
     return (
         communities.join(ranks, "customer_id")
         .join(spending, "customer_id", "left")
@@ -114,7 +114,7 @@ def community_value(communities: DataFrame, ranks: DataFrame, sales: DataFrame)
         .agg(
             F.count("*").alias("member_count"),
             F.count("spent").alias("buyer_count"),
-            F.zeroifnull(F.sum("spent")).cast("double").alias("revenue"),
+            F.zeroifnull(money.total("spent")).alias("revenue"),
             F.sum("pagerank").alias("total_pagerank"),
             F.max("pagerank").alias("max_pagerank"),
         )
@@ -129,9 +129,9 @@ def _iterate(vertices: DataFrame, links: DataFrame, step: _Step, iterations: int
     tasks = str(tasks_for(links.count(), core_count(links), *_EDGES_PER_TASK))
     # With a fixed number of partitions, each new value is made where its vertex's links are.
     fixed_layout = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.enabled": "false"}
-    with session_settings(links.sparkSession, fixed_layout):
-        values = _last_values(links, step, iterations)
-    return vertices.join(values.withColumnRenamed("dst", "customer_id"), "customer_id", "left")
+    values = _last_values(with_settings(links, fixed_layout), step, iterations)
+    by_vertex = in_session(values, vertices.sparkSession).withColumnRenamed("dst", "customer_id")
+    return vertices.join(by_vertex, "customer_id", "left")
 
 
 def _last_values(links: DataFrame, step: _Step, iterations: int) -> DataFrame:

@@ -30,7 +30,7 @@ def with_value_estimate(customers: DataFrame, cap_fraction: float = 0.95) -> Dat
     """
     days_active = F.greatest("days_since_purchase", F.lit(1))
     # Multiplying in decimals first lets a value that is exactly on a threshold come out so.
-    yearly_spend = money.exact("total_spent") * DAYS_PER_YEAR
+    yearly_spend = money.exactly(lambda spent: spent * DAYS_PER_YEAR, "total_spent")
     estimated = customers.withColumns(
         {"days_active": days_active, "uncapped_clv": money.ratio(yearly_spend, days_active)}
     )

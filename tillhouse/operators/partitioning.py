@@ -6,15 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table that this many tasks read is small enough for any one task to take all of it.
-_FEW_TASKS = 4
-# More tasks than this would cost such a table more to start than they save.
-_MOST_TASKS_IF_SMALL = 32
-
-
-def task_count(rows: DataFrame) -> int:
-    """The number of tasks that read a stored or checkpointed table."""
-    return rows.rdd.getNumPartitions()
+# A task creates its files one after the other, so with more than this a shuffle is faster.
+_FOLDERS_PER_TASK = 64
 
 
 def core_count(rows: DataFrame) -> int:
@@ -37,17 +30,6 @@ def tasks_for(row_count: int, cores: int, least_rows: int, most_rows: int) -> in
     return max(1, worth_starting, math.ceil(row_count / most_rows))
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small stored table out to the cores by ``key``, ahead of costly work on its rows.
-
-    Spark sizes tasks by compressed bytes, so a few megabytes that are slow to parse or sort get
-    just one or two. Any larger table is returned as it is, unshuffled.
-    """
-    cores = core_count(rows)
-    is_small = task_count(rows) <= min(_FEW_TASKS, cores // 2)
-    return rows.repartition(min(cores, _MOST_TASKS_IF_SMALL), key) if is_small else rows
-
-
 def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that it gets few files; large folders are split."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
@@ -56,13 +38,11 @@ def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def is_grouped_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """Tell whether a stored table can be written to folders just as it is read, unshuffled.
 
-    It can if many tasks read it and each of them meets only a few folders, as when it is itself
-    partitioned or sorted by those columns. Only they are read to find out.
+    It can if each task that reads it meets only a few folders, as when it is itself partitioned or
+    sorted by those columns. Only they are read to find out.
     """
-    if task_count(rows) <= _FEW_TASKS:
-        return False
     visits = rows.select(*partition_by, F.spark_partition_id().alias("_task")).distinct()
     files, folders, tasks = visits.agg(
         F.count("*"), F.count_distinct(F.struct(*partition_by)), F.count_distinct("_task")
     ).first()
-    return tasks > _FEW_TASKS and files <= 2 * (tasks + folders)
+    return files <= min(2 * (tasks + folders), _FOLDERS_PER_TASK * tasks)

@@ -43,13 +43,13 @@ def weekend_vs_weekday(transactions: DataFrame) -> DataFrame:
 
 def revenue_categories(transactions: DataFrame) -> DataFrame:
     """How sales and revenue spread over the revenue categories."""
-    revenue = money.exact_sum()
-    all_revenue = F.sum(revenue).over(Window.partitionBy())
+    revenue = money.total()
+    all_revenue = F.round(F.sum(revenue).over(Window.partitionBy()), 6)
     return (
         transactions.groupBy("revenue_category")
         .agg(
             F.count("*").alias("transaction_count"),
-            revenue.cast("double").alias("total_revenue"),
+            revenue.alias("total_revenue"),
             money.rounded_mean().alias("avg_transaction"),
             money.rounded_percentage(revenue, all_revenue).alias("revenue_percentage"),
         )
@@ -98,7 +98,7 @@ def top_customers(transactions: DataFrame, count: int = 5) -> DataFrame:
         transactions.groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_count"),
-            money.exact_sum().alias("total_spent"),
+            money.total().alias("total_spent"),
             money.rounded_mean().alias("avg_order_value"),
             F.sum("quantity").alias("total_items_purchased"),
             F.element_at(alphabetical, last_position).alias("last_purchase_day"),
@@ -106,7 +106,6 @@ def top_customers(transactions: DataFrame, count: int = 5) -> DataFrame:
         )
         .orderBy(F.desc("total_spent"), "customer_id")
         .limit(count)
-        .withColumn("total_spent", F.col("total_spent").cast("double"))
     )
 
 

@@ -31,9 +31,9 @@ def with_latest_label(customers: DataFrame, snapshots: DataFrame) -> DataFrame:
 def revenue_by_segment(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Transactions, buyers and revenue per current segment; unlabelled buyers form a null row."""
     buyers = sales.groupBy("customer_id").agg(
-        F.count("*").alias("purchases"), money.exact_sum().alias("spent")
+        F.count("*").alias("purchases"), money.total().alias("spent")
     )
-    revenue = F.sum("spent")
+    revenue = money.total("spent")
     all_revenue = F.sum(revenue).over(Window.partitionBy())
     return (
         with_latest_label(buyers, snapshots)
@@ -41,7 +41,7 @@ def revenue_by_segment(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
         .agg(
             F.sum("purchases").alias("transaction_count"),
             F.count("*").alias("customer_count"),
-            revenue.cast("double").alias("revenue"),
+            revenue.alias("revenue"),
             money.percentage(revenue, all_revenue).alias("revenue_pct"),
         )
         .orderBy(F.desc("revenue"))

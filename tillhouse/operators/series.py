@@ -4,7 +4,7 @@ Sales are always reduced to one row per region and day first. Windows then slide
 region with a third of all sales costs them no more than any other.
 """
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ REGION_DAY = ("region", "sale_date")
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
-    """Orders, decimal revenue and the range of amounts per sale date and region, nulls included."""
+    """Orders, revenue and the range of amounts per sale date and region, nulls included."""
     return sales.groupBy(F.col("transaction_date").alias("sale_date"), "region").agg(
         F.count("*").alias("order_count"),
-        money.exact_sum().alias("revenue"),
+        money.total().alias("revenue"),
         F.min("total_amount").alias("min_transaction"),
         F.max("total_amount").alias("max_transaction"),
     )
@@ -33,7 +33,7 @@ def combine_daily_revenue(first: DataFrame, second: DataFrame) -> DataFrame:
         .groupBy("sale_date", "region")
         .agg(
             F.sum("order_count").alias("order_count"),
-            F.sum("revenue").cast(first.schema["revenue"].dataType).alias("revenue"),
+            money.total("revenue").alias("revenue"),
             F.min("min_transaction").alias("min_transaction"),
             F.max("max_transaction").alias("max_transaction"),
         )
@@ -50,7 +50,7 @@ def with_rolling_revenue(sales: DataFrame, days: int = 30) -> DataFrame:
     revenue, orders = F.sum("revenue").over(frame), F.sum("order_count").over(frame)
     rolling = daily_revenue(sales).select(
         *REGION_DAY,
-        revenue.cast("double").alias(f"rolling_sum_{days}d"),
+        revenue.alias(f"rolling_sum_{days}d"),
         money.ratio(revenue, orders).alias(f"rolling_avg_{days}d"),
     )
     dated = sales.withColumnRenamed("transaction_date", "sale_date")
@@ -74,16 +74,18 @@ def revenue_drops(daily: DataFrame, threshold: float = 0.5, baseline_days: int =
     lag, amount = F.col("lag"), F.col("revenue")
     compared = (
         known.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+        .withColumns({"own": F.when(lag == 0, amount), "earlier": F.when(lag > 0, amount)})
         .groupBy("region", F.date_add("sale_date", lag).alias("sale_date"))
-        .agg(
-            F.zeroifnull(F.sum(F.when(lag == 0, amount))).alias("own"),
-            F.sum(F.when(lag > 0, amount)).alias("earlier"),
-        )
+        .agg(F.zeroifnull(money.total("own")).alias("own"), money.total("earlier").alias("earlier"))
+    )
+    parts, whole = Fraction(threshold).limit_denominator().as_integer_ratio()
+    is_drop = money.exactly(
+        lambda own, earlier: own * (baseline_days * whole) < earlier * parts, "own", "earlier"
     )
-    at_own_pace, earlier = F.col("own") * baseline_days, F.col("earlier")
-    return compared.where(judged & (at_own_pace < earlier * Decimal(str(threshold)))).select(
+    shortfall = money.exactly(lambda own, earlier: earlier - own * baseline_days, "own", "earlier")
+    return compared.where(judged & is_drop).select(
         *REGION_DAY,
-        F.col("own").cast("double").alias("revenue"),
-        money.ratio(earlier, F.lit(baseline_days)).alias("baseline"),
-        money.percentage(earlier - at_own_pace, earlier).alias("drop_pct"),
+        F.col("own").alias("revenue"),
+        money.ratio("earlier", F.lit(baseline_days)).alias("baseline"),
+        money.percentage(shortfall, "earlier").alias("drop_pct"),
     )

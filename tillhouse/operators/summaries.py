@@ -45,31 +45,33 @@ def daily_summary(
 def sales_by_region(sales: DataFrame) -> DataFrame:
     """Revenue, orders and distinct customers per region, ranked by revenue."""
     regions = sales.groupBy("region").agg(
-        money.exact_sum().alias("total_revenue"),
+        money.total().alias("total_revenue"),
         F.count("*").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
     best_first = Window.orderBy(F.desc("total_revenue"), "region")
-    ranked = regions.withColumn("revenue_rank", F.row_number().over(best_first))
-    return ranked.withColumn("total_revenue", F.col("total_revenue").cast("double"))
+    return regions.withColumn("revenue_rank", F.row_number().over(best_first))
 
 
 def sales_by_category(sales: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Orders, units and decimal ``revenue`` per product category; null for unlisted products.
+    """Orders, units and ``revenue`` per product category; null for unlisted products.
 
     Sales are added up per product before the join, so a best seller is one row in it.
     """
-    measures = {
-        "order_count": F.count("*"),
-        "total_units": F.sum("quantity"),
-        "revenue": money.exact_sum(),
-    }
     return (
         sales.groupBy(*by, "product_id")
-        .agg(*(value.alias(name) for name, value in measures.items()))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("units"),
+            money.total().alias("amount"),
+        )
         .join(products.select("product_id", "category"), "product_id", "left")
         .groupBy(*by, "category")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(
+            F.sum("orders").alias("order_count"),
+            F.sum("units").alias("total_units"),
+            money.total("amount").alias("revenue"),
+        )
     )
 
 

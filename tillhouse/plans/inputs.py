@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import storage
 from tillhouse.operators import cleaning, quality
 from tillhouse.operators.customers import dated_customers
-from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.operators.segments import with_latest_label
 from tillhouse.schemas import TABLES
 from tillhouse.sources.clicks import parse_clicks
@@ -33,24 +32,19 @@ def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, location(data_dir, name), TABLES[name])
 
 
-def files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed files, spread over all cores for a plan that parses their bodies."""
-    return spread_if_small(table(spark, data_dir, "landing_files"), "object_key")
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files with their bodies."""
+    return table(spark, data_dir, "landing_files")
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click records with the fields of their payloads."""
-    return parse_clicks(spread_if_small(table(spark, data_dir, "click_records"), "sequence_no"))
-
-
-def sales_to_group_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales, spread over all cores for a plan that compares each transaction's rows."""
-    return spread_if_small(table(spark, data_dir, "raw_sales"), "transaction_id")
+    return parse_clicks(table(spark, data_dir, "click_records"))
 
 
 def clean_sales(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One valid row per transaction, with the raw columns up to ``through``."""
-    return cleaning.clean_sales(sales_to_group_by_id(spark, data_dir), through)
+    return cleaning.clean_sales(table(spark, data_dir, "raw_sales"), through)
 
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ enriched AS (
     SELECT *,
         dayname(sale_date) AS day_of_week,
         coalesce(isodow(sale_date) >= 6, false) AS is_weekend,
-        round(quantity * unit_price::DECIMAL(18, 6), 2) AS list_total,
+        round(quantity * unit_price::VARCHAR::DECIMAL(24, 12), 2) AS list_total,
         if(abs(amount - list_total) < 0.01, 'VALID', 'MISMATCH') AS amount_validation,
         CASE WHEN amount < 50 THEN 'low' WHEN amount < 200 THEN 'medium'
              WHEN amount < 500 THEN 'high' ELSE 'premium' END AS revenue_category,

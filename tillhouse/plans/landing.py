@@ -13,7 +13,7 @@ from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
 from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.plans import inputs
-from tillhouse.plans.inputs import TODAY, files_to_parse
+from tillhouse.plans.inputs import TODAY, landed_files
 from tillhouse.schemas import LANDING_DAY
 from tillhouse.sinks.deliveries import Delivery, land, read_landed
 
@@ -76,7 +76,7 @@ def convert_sales_csv(spark: SparkSession, data_dir: str, lake: Lake | None = No
     landing day; a value that is not of its column's type becomes null.
     """
     lake = lake or Lake.scratch(spark)
-    return conversion.SALES_CSV.run(files_to_parse(spark, data_dir), lake.raw("sales"))
+    return conversion.SALES_CSV.run(landed_files(spark, data_dir), lake.raw("sales"))
 
 
 def convert_customers_json(
@@ -88,7 +88,7 @@ def convert_customers_json(
     complete array of objects gives none.
     """
     lake = lake or Lake.scratch(spark)
-    return conversion.CUSTOMERS_JSON.run(files_to_parse(spark, data_dir), lake.raw("customers"))
+    return conversion.CUSTOMERS_JSON.run(landed_files(spark, data_dir), lake.raw("customers"))
 
 
 def convert_products_json(
@@ -100,7 +100,7 @@ def convert_products_json(
     nothing else.
     """
     lake = lake or Lake.scratch(spark)
-    return conversion.PRODUCTS_JSON.run(files_to_parse(spark, data_dir), lake.raw("products"))
+    return conversion.PRODUCTS_JSON.run(landed_files(spark, data_dir), lake.raw("products"))
 
 
 def conversion_size_report(
@@ -114,7 +114,7 @@ def conversion_size_report(
     lake = lake or Lake.scratch(spark)
     conversions = (conversion.SALES_CSV, conversion.CUSTOMERS_JSON, conversion.PRODUCTS_JSON)
     outputs = {each: lake.raw(each.source) for each in conversions}
-    return conversion.convert_and_measure(files_to_parse(spark, data_dir), outputs)
+    return conversion.convert_and_measure(landed_files(spark, data_dir), outputs)
 
 
 def sales_feed_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def sales_feed_load(spark: SparkSession, data_dir: str, lake: Lake | None = None
     delivery. Resent files are loaded again; cleaning comes later.
     """
     lake, name = lake or Lake.scratch(spark), "sales_feed"
-    files = files_to_parse(spark, data_dir)
+    files = landed_files(spark, data_dir)
     return conversion.load_sales_feed(files, lake.raw(name), lake.table(spark, name))
 
 
@@ -137,7 +137,7 @@ def landing_to_curated_run(
     SQL. Unreadable input is quarantined and does not stop the flow.
     """
     products = inputs.table(spark, data_dir, "product_catalog")
-    return run_nightly_flow(files_to_parse(spark, data_dir), products, lake or Lake.scratch(spark))
+    return run_nightly_flow(landed_files(spark, data_dir), products, lake or Lake.scratch(spark))
 
 
 def catalog_schema_crawl(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -146,7 +146,7 @@ def catalog_schema_crawl(spark: SparkSession, data_dir: str, lake: Lake | None =
     This makes a new source queryable without declaring it first. There is a row per source and
     column, with the narrowest type that holds all its values and how many are filled.
     """
-    return crawling.crawl_schemas(files_to_parse(spark, data_dir), lake or Lake.scratch(spark))
+    return crawling.crawl_schemas(landed_files(spark, data_dir), lake or Lake.scratch(spark))
 
 
 def catalog_partition_crawl(
@@ -161,7 +161,7 @@ def catalog_partition_crawl(
     held then. Later crawls leave known partitions alone.
     """
     partition_list = (lake or Lake.scratch(spark)).state("partitions")
-    files = inputs.table(spark, data_dir, "landing_files")
+    files = landed_files(spark, data_dir)
     crawling.crawl_partitions(files.where(F.col("ingestion_time") < first_crawl_at), partition_list)
     return crawling.crawl_partitions(files, partition_list)
 
@@ -171,7 +171,7 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rise in failed files, or an old ``last_ingestion_time``, shows that a source has broken.
     """
-    return landing_audit.ingest_metrics(files_to_parse(spark, data_dir))
+    return landing_audit.ingest_metrics(landed_files(spark, data_dir))
 
 
 def landing_malformed_quarantine(
@@ -183,7 +183,7 @@ def landing_malformed_quarantine(
     reason, so that it can be corrected and sent again.
     """
     lake = lake or Lake.scratch(spark)
-    return crawling.quarantine_faults(files_to_parse(spark, data_dir), lake.quarantine("landing"))
+    return crawling.quarantine_faults(landed_files(spark, data_dir), lake.quarantine("landing"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -193,7 +193,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str, lake: Lake | None =
     otherwise go unnoticed. Each row says how many files differ, and from when to when.
     """
     lake = lake or Lake.scratch(spark)
-    return crawling.report_drift(files_to_parse(spark, data_dir), lake.results("schema_drift"))
+    return crawling.report_drift(landed_files(spark, data_dir), lake.results("schema_drift"))
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sizes are UTF-8 bytes. Folder markers and unreadable files count, as they take up space too.
     """
-    return landing_audit.file_inventory(inputs.table(spark, data_dir, "landing_files"))
+    return landing_audit.file_inventory(landed_files(spark, data_dir))
 
 
 def partition_calendar_gaps(
@@ -212,5 +212,5 @@ def partition_calendar_gaps(
     A missed delivery leaves no trace in the data, so the files are compared with the calendar: the
     ``days`` days before ``today``.
     """
-    files = inputs.table(spark, data_dir, "landing_files")
+    files = landed_files(spark, data_dir)
     return landing_audit.delivery_calendar(files, today - timedelta(days), today - timedelta(1))

@@ -137,19 +137,15 @@ def clv_batch_scoring(
     earlier = dated_customers(sales.where(F.col("transaction_date") < trained_on), trained_on)
     earlier_snapshots = snapshots.where(F.col("snapshot_date") < trained_on)
     known = storage.checkpoint(with_latest_label(earlier, earlier_snapshots))
-    ValueModel.fit(training_table(known)).save(spark, model_location)
-
-    current = (
+    current = storage.checkpoint(
         with_latest_label(dated_customers(sales, as_of), snapshots)
         .join(known.selectExpr("customer_id", "false AS is_new_customer"), "customer_id", "left")
         .fillna(True, "is_new_customer")
     )
-    return modelling.score_customers(
-        storage.checkpoint(current),
-        model_location,
-        lake.curated("customer_value_scores"),
-        keep=["is_new_customer"],
-    )
+    if not current.isEmpty():
+        ValueModel.fit(training_table(known)).save(spark, model_location)
+    output = lake.curated("customer_value_scores")
+    return modelling.score_customers(current, model_location, output, ["is_new_customer"], current)
 
 
 def segment_to_clv_summary(
@@ -224,14 +220,15 @@ def revenue_forecast(
 
 
 def revenue_anomaly_detection(
-    spark: SparkSession, data_dir: str, threshold: float = 3.5
+    spark: SparkSession, data_dir: str, threshold: float = 3.5, as_of: date = TODAY
 ) -> DataFrame:
     """Flag unusual days in each region's revenue, allowing for weekly pattern and trend.
 
     Every region and day gets its expected revenue and a score in robust standard deviations. Beyond
-    ``threshold`` it is a spike or a drop.
+    ``threshold`` it is a spike or a drop. The three years before ``as_of`` are judged; sales dated
+    outside them are listed as they are.
     """
-    return revenue.anomalies(_daily_revenue(spark, data_dir), threshold)
+    return revenue.anomalies_before(_daily_revenue(spark, data_dir), as_of, threshold)
 
 
 def _segment(

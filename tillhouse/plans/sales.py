@@ -175,7 +175,7 @@ def sales_repeat_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies are harmless, but each row of a reused id that is removed was a real sale.
     """
-    raw = inputs.sales_to_group_by_id(spark, data_dir)
+    raw = inputs.table(spark, data_dir, "raw_sales")
     return sales_audit.repeat_causes(quality.accepted_sales(raw))
 
 

@@ -117,8 +117,7 @@ def daily_revenue_refresh_stream(
     output, checkpoint = _locations(spark, lake, "daily_revenue")
     raw = inputs.stream(spark, data_dir, "raw_sales")
     sales.refresh_daily_revenue(raw, output, checkpoint, interval).awaitTermination()
-    stored = read_parquet_or_empty(spark, output, sales.DAILY_REVENUE)
-    return stored.withColumn("revenue", F.col("revenue").cast("double"))
+    return read_parquet_or_empty(spark, output, sales.DAILY_REVENUE)
 
 
 def revenue_drop_alert_stream(

@@ -1,10 +1,10 @@
 """Spark session settings."""
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Fixed when the application starts.
 _APPLICATION_SETTINGS = {
@@ -66,17 +66,24 @@ def local_session(
     return build_session({**sizing, **(settings or {})})
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a ``with`` block and then restore the old values."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has some other SQL settings.
+
+    Whatever is run from the result uses them, while other jobs of the session never see them.
+    """
+    spark = rows.sparkSession
+    private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
-        spark.conf.set(name, value)
+        private.conf.set(name, value)
+    return in_session(rows, private)
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a DataFrame's plan to another session of the application."""
+    name = f"tillhouse_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        # The public way to drop a view would also drop ``rows`` from the cache.
+        spark._jsparkSession.sessionState().catalog().dropGlobalTempView(name)

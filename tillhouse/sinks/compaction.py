@@ -1,6 +1,5 @@
 """Rewrite a table into partition folders whose files have a size that readers handle well."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,11 +12,11 @@ from tillhouse.sinks.tables import write_table
 from tillhouse.sources.files import stored_bytes
 from tillhouse.sources.tables import read_parquet
 
-log = logging.getLogger(__name__)
-
 _MB = 1_000_000
 _TRIAL_ROWS = 500_000
-_MAX_REWRITES = 3
+# Each rewrite corrects a folder by what was measured, so limits still missed after this many
+# cannot be met, as when one row is larger than a file may be.
+_REWRITES_BEFORE_FAILING = 8
 
 
 @dataclass(frozen=True)
@@ -39,8 +38,9 @@ def compact(
 
     Every file is written by a task of its own, so a folder with a third of the rows gets a third
     of the tasks. The number of files comes from a trial write; folders whose real sizes miss the
-    limits are written again with what was measured. Empty and null text share one folder and
-    read back as null. ``rows`` should be a plain file scan, whose order repeats in a retried task.
+    limits are written again with what was measured, and the job fails rather than return such a
+    folder. Empty and null text share one folder and read back as null. ``rows`` should be a plain
+    file scan, whose order repeats in a retried task.
     """
     keys = list(partition_by)
     if not keys:
@@ -50,14 +50,13 @@ def compact(
 
     expected_bytes = F.count("*") * _bytes_per_row(rows)
     pending = storage.checkpoint(rows.groupBy(*keys).agg(expected_bytes.alias("total_bytes")))
-    for rewrites in range(_MAX_REWRITES + 1):
+    for rewrites in range(_REWRITES_BEFORE_FAILING + 1):
         _write_folders(rows, pending, location, keys, sizes, "dynamic" if rewrites else "static")
         table = read_parquet(rows.sparkSession, location, rows.schema)
         pending = storage.checkpoint(_badly_sized(folder_sizes(table, keys), keys, sizes))
         if pending.isEmpty():
             return table
-    log.warning("%d folders of %s still miss the file size limits", pending.count(), location)
-    return table
+    raise RuntimeError(f"{pending.count()} folders of {location} cannot be cut into {sizes}")
 
 
 def folder_sizes(table: DataFrame, partition_by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -78,13 +77,11 @@ def folder_sizes(table: DataFrame, partition_by: Sequence[str], **aggregates: Co
 
 
 def _bytes_per_row(rows: DataFrame) -> float:
-    """Estimate a row's stored size. For a small table, the real write serves as the trial."""
-    spark, row_count = rows.sparkSession, rows.count()
-    if row_count <= _TRIAL_ROWS:
-        return 1.0
-    trial = f"{storage.scratch_folder(spark)}/trial"
-    write_table(rows.sample(_TRIAL_ROWS / row_count, seed=0).hint("rebalance"), trial)
-    return stored_bytes(spark, trial) / _TRIAL_ROWS
+    """Estimate a row's stored size from a trial write of a sample."""
+    spark, row_count = rows.sparkSession, max(rows.count(), 1)
+    trial, trial_rows = f"{storage.scratch_folder(spark)}/trial", min(row_count, _TRIAL_ROWS)
+    write_table(rows.sample(trial_rows / row_count, seed=0).hint("rebalance"), trial)
+    return stored_bytes(spark, trial) / trial_rows
 
 
 def _badly_sized(folders: DataFrame, keys: list[str], sizes: FileSizes) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse import storage
 from tillhouse.functions.dates import padded_landing_day
 from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.schemas import LANDING_DAY, TEXT, record
-from tillhouse.session import session_settings
+from tillhouse.session import with_settings
 from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_parquet_or_empty, small_table

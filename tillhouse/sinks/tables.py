@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import storage
 from tillhouse.operators.partitioning import group_by_folder
-from tillhouse.session import session_settings
+from tillhouse.session import with_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.files import CSV_DIALECT
 from tillhouse.sources.tables import read_parquet
@@ -40,9 +40,9 @@ def write_table(
     """
     save_mode, overwrite_scope = _SPARK_MODES[mode]
     grouped = rows if is_grouped else group_by_folder(rows, partition_by)
-    writer = grouped.write.option("partitionOverwriteMode", overwrite_scope)
-    with session_settings(rows.sparkSession, PARALLEL_WRITE if partition_by else {}):
-        writer.parquet(location, save_mode, list(partition_by), compression="snappy")
+    spread = with_settings(grouped, PARALLEL_WRITE) if partition_by else grouped
+    writer = spread.write.option("partitionOverwriteMode", overwrite_scope)
+    writer.parquet(location, save_mode, list(partition_by), compression="snappy")
 
 
 def publish_table(

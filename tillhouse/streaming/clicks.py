@@ -12,9 +12,9 @@ from pyspark.sql.types import DateType, LongType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import utc_date, utc_day_end
-from tillhouse.operators.partitioning import is_grouped_by_folder, spread_if_small
+from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.schemas import TEXT, extend, record
-from tillhouse.session import session_settings
+from tillhouse.session import with_settings
 from tillhouse.sinks.tables import write_table
 from tillhouse.sources.clicks import checkout_clicks, parse_clicks
 from tillhouse.sources.tables import read_parquet_or_empty, read_partitions
@@ -38,7 +38,7 @@ def archive_clicks(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         clicks = (
-            parse_clicks(spread_if_small(batch, "sequence_no"))
+            parse_clicks(batch)
             .withColumn("arrival_date", utc_date("arrival_time"))
             .withColumn("rejected_payload", F.when(~F.col("is_parsed"), F.col("payload")))
             .drop("arrival_time", "payload")

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, DecimalType, DoubleType, LongType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType
 
 from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_FEED
@@ -13,7 +13,7 @@ from tillhouse.operators.cleaning import with_transaction_date
 from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.operators.quality import accepted_sales, kept_sales
 from tillhouse.schemas import LANDING_DAY, TEXT, record
-from tillhouse.session import session_settings
+from tillhouse.session import with_settings
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
 from tillhouse.streaming.running import SMALL_STATE, STATE_ON_DISK, start
@@ -22,7 +22,7 @@ DAILY_REVENUE = record(
     sale_date=DateType(),
     region=TEXT,
     order_count=LongType(),
-    revenue=DecimalType(24, 6),
+    revenue=DoubleType(),
     min_transaction=DoubleType(),
     max_transaction=DoubleType(),
 )
@@ -39,10 +39,9 @@ def load_feed_files(
     files: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the records of each new JSON sales file, once, to a table by landing day."""
-    records = group_by_folder(SALES_FEED.records(files), LANDING_DAY)
+    records = with_settings(group_by_folder(SALES_FEED.records(files), LANDING_DAY), PARALLEL_WRITE)
     writer = records.writeStream.format("parquet").partitionBy(*LANDING_DAY).option("path", output)
-    with session_settings(files.sparkSession, PARALLEL_WRITE):
-        return start(writer, checkpoint, interval)
+    return start(writer, checkpoint, interval)
 
 
 def emit_first_sales(
@@ -68,8 +67,7 @@ def emit_first_sales(
     else:
         firsts = candidates.dropDuplicates(["transaction_id"])
     writer = firsts.writeStream.format("parquet").option("path", output)
-    with session_settings(raw.sparkSession, STATE_ON_DISK):
-        return start(writer, checkpoint, interval)
+    return start(writer, checkpoint, interval)
 
 
 def refresh_daily_revenue(
@@ -111,9 +109,8 @@ def alert_on_revenue_drops(
         write_table(series.revenue_drops(storage.checkpoint(daily), threshold), output)
 
     totals = series.daily_revenue(_dated_amounts(raw)).select(*series.REGION_DAY, "revenue")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write_alerts)
-    with session_settings(raw.sparkSession, SMALL_STATE):
-        return start(writer, checkpoint, interval)
+    writer = with_settings(totals, SMALL_STATE).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(write_alerts), checkpoint, interval)
 
 
 def _without_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
