@@ -39,7 +39,8 @@ def test_some_mask_avoids_any_bits_within_the_radius(radius):
 
 
 def test_fingerprints_of_odd_texts(spark):
-    texts = [None, "", " \t\n", "One", "ONE two", "É é\xa0x\x0by\x1cz 😀", "a b c d", "a b " * 40_000]
+    texts = [None, "", " \t\n", "One", "ONE two", "É é\xa0x\x0by\x1cz 😀"]
+    texts += ["a b c d", "a b " * 40_000]
     found = documents(spark, texts).select(simhash.fingerprint(F.col("text"))).collect()
     assert [value % 2**64 for (value,) in found] == list(map(slow_fingerprint, texts))
 

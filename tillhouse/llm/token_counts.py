@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from tillhouse import storage
 from tillhouse.llm.batches import text_column
 from tillhouse.llm.rows import keep_rows
 from tillhouse.llm.tokenization import Tokenizer
