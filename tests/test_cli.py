@@ -1,13 +1,15 @@
 """The command line, and the jobs behind it on real folders."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql.types import IntegerType, TimestampNTZType
 
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     data_files,
+    local,
     sale,
     tuples,
     write_file,
@@ -15,8 +17,9 @@ from tests.support import (
 from tillhouse import commands
 from tillhouse.cli import build_parser, run
 from tillhouse.plans import customers_sql, inputs, reports_sql, sales_sql, streams_sql
+from tillhouse.plans.inputs_sql import CLEAN
 from tillhouse.plans.registry import all_plans, public_functions
-from tillhouse.schemas import PRODUCT, SALE
+from tillhouse.schemas import PRODUCT, RAW_SALES, SALE, extend
 from tillhouse.streaming.clicks import read_user_counts
 
 
@@ -145,3 +148,38 @@ def test_an_output_that_overlaps_the_input_is_refused(job, tmp_path, name, outpu
 def test_an_unknown_report_is_refused_with_the_choices(job):
     with pytest.raises(ValueError, match="top_customers"):
         job("report", "best_customers", "anywhere")
+
+
+def test_the_main_job_reads_files_with_both_types_of_date(job, tmp_path):
+    older = extend(SALE, date=TimestampNTZType(), till_no=IntegerType())
+    legacy = sale("OLD", date=datetime(2024, 9, 1, 23, 59), till_no=4)
+    write_file(tmp_path / "raw/year=2024/month=9/day=2/a.parquet", [legacy], older)
+    write_file(tmp_path / "raw/year=2025/month=3/day=3/a.parquet", [sale("NEW")], SALE)
+    job("enrich_sales", tmp_path / "raw", tmp_path / "sales")
+    query = "SELECT transaction_id, date, till_no, year FROM t ORDER BY year"
+    found = job("sql", query, "--tables", f"t={tmp_path}/sales/transactions")
+    assert tuples(found) == [("OLD", "2024-09-01", 4, 2024), ("NEW", "2025-03-03", None, 2025)]
+
+
+def test_revenue_by_fresh_segment_adds_up_to_the_clean_sales(
+    spark, job, raw_sales, awkward_data, lake, tmp_path
+):
+    earlier = write_file(tmp_path / "earlier.parquet", [sale(customer_id="GONE")], RAW_SALES)
+    for source in (earlier, raw_sales):
+        rows = job("refresh_segments", source, lake.root, "--database", lake.database)
+
+    buyers = f"""WITH {CLEAN} SELECT customer_id, count(*) AS transaction_count,
+        sum(amount)::DOUBLE AS revenue, count(sale_date) > 0 AS has_segment FROM clean GROUP BY 1"""
+    own = ("customer_id", "transaction_count", "revenue", "segment IS NOT NULL AS has_segment")
+    assert_matches_sql(rows.selectExpr(*own), awkward_data, buyers)
+    membership = ("customer_id", "segment", "segment_label")
+    published = spark.table(f"{lake.database}.customer_segments")
+    assert_same_rows(tuples(rows.dropna(), *membership), tuples(published, *membership))
+    table = local(rows)
+    segmented = spark.table(f"{lake.database}.segmented_transactions")
+    assert segmented.count() == table.transaction_count.sum()
+    for _, members in table.groupby("segment", dropna=False):
+        revenue, count = members.revenue.sum(), len(members)
+        shares = [100 * count / len(table), 100 * revenue / table.revenue.sum()]
+        expected = [count, members.transaction_count.sum(), revenue, *shares]
+        assert all(list(row) == pytest.approx(expected) for row in members.iloc[:, 5:].values)

@@ -1,13 +1,17 @@
 """Landing deliveries in the raw zone."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import ODD_TEXTS
 from tests.support import assert_same_rows, data_files, sale, sales_frame, stopping_after, tuples
+from tillhouse.jobs.conversion import SALES_CSV
+from tillhouse.operators.landing_audit import format_faults
 from tillhouse.schemas import RAW_SALES, SALE
 from tillhouse.sinks.deliveries import Delivery, land, read_audit, read_landed, records_ingested
+from tillhouse.sources.landing import read_landing_folder
 
 
 @pytest.fixture
@@ -51,14 +55,15 @@ def test_a_retry_lands_once_and_leaves_earlier_deliveries(spark, delivery):
 @pytest.mark.parametrize(
     "step",
     [
-        "tillhouse.sinks.deliveries._write_files",
-        "tillhouse.storage.write_marker",
-        "tillhouse.storage.publish_folder",
+        ("tillhouse.storage.write_marker", 1),
+        ("tillhouse.sinks.deliveries._write_files", 1),
+        ("tillhouse.storage.write_marker", 2),
     ],
 )
-def test_a_delivery_stopped_at_any_step_is_finished_by_its_retry(spark, delivery, step):
+def test_a_retry_finishes_a_stopped_delivery_without_moves(spark, delivery, step, monkeypatch):
+    monkeypatch.delattr("tillhouse.storage.move")
     rows = sales_frame(spark, [sale("A"), sale("B", day=4)])
-    with stopping_after(step):
+    with stopping_after(*step):
         land(rows, delivery)
     land(rows, delivery)
 
@@ -67,6 +72,28 @@ def test_a_delivery_stopped_at_any_step_is_finished_by_its_retry(spark, delivery
     assert sorted(audit) == [("Failed", 0), ("Success", 2)]
 
 
+def test_a_half_committed_delivery_is_set_aside_and_landed_whole(spark, delivery):
+    sales = [sale("A"), sale("B", day=4)]
+    with stopping_after("tillhouse.sinks.deliveries._write_files"):
+        land(sales_frame(spark, sales[:1]), delivery)
+    # Made-up output of a task that had finished when its job died.
+    left = Path(delivery.folder, "_temporary/0/task_1_0001_m_000000/year=2025/month=03/day=04")
+    left.mkdir(parents=True)
+    (left / "part-00000-left.json").write_text('{"transaction_id": "B"}')
+
+    assert land(sales_frame(spark, sales), delivery) == 2
+    assert landed_ids(spark, delivery) == ["A", "B"]
+
+
+def test_line_breaks_survive_landing_and_conversion(spark, delivery):
+    regions = ["two\nlines", 'a,"\r\n",b', "plain"]
+    rows = sales_frame(spark, [sale(region=region) for region in regions])
+    land(rows, replace(delivery, file_format="csv"))
+    files = read_landing_folder(spark, delivery.raw_zone)
+    assert_same_rows(tuples(SALES_CSV.records(files), "region"), tuples(rows, "region"))
+    assert format_faults(files).isEmpty()
+
+
 def test_an_unknown_format_is_refused_and_counted_as_failed(spark, delivery):
     with pytest.raises(ValueError, match="unsupported format"):
         land(sales_frame(spark, [sale()]), replace(delivery, file_format="xml"))

@@ -7,7 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, data_files, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    session_settings,
+    stopping_after,
+    tuples,
+)
 from tillhouse.plans import sales
 from tillhouse.schemas import RAW_SALES
 from tillhouse.sinks.compaction import FileSizes, compact, folder_sizes
@@ -64,6 +71,59 @@ def test_repair_reports_a_bad_file_and_touches_nothing_twice(spark, tmp_path):
     assert data_files(folder) == after
 
 
+def test_repair_takes_any_bytes_and_codec_and_reports_every_damaged_file(spark, tmp_path):
+    pq.write_table(pa.table({"raw": [b"\xff\xfe", "é".encode(), None]}), tmp_path / "bytes.parquet")
+    mixed = pa.table({"a": ["x"], "b": ["y"]})
+    pq.write_table(mixed, tmp_path / "mixed.parquet", compression={"a": "snappy", "b": "gzip"})
+    tills = pa.table({"till": pa.array(range(1000), pa.int32())})
+    for name, rows in (("whole", tills), ("torn", tills), ("no_rows", tills[:0])):
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    # Made-up damage: one file loses its first page but keeps its footer, and many have no bytes.
+    torn = bytearray((tmp_path / "torn.parquet").read_bytes())
+    torn[4:200] = bytes(196)
+    (tmp_path / "torn.parquet").write_bytes(torn)
+    empty = [f"empty{number}.parquet" for number in range(25)]
+    for name in empty:
+        (tmp_path / name).touch()
+
+    repaired = [f"{name}.parquet" for name in ("bytes", "mixed", "whole", "no_rows")]
+    assert outcomes(spark, tmp_path) == {
+        **dict.fromkeys(repaired, "repaired"),
+        **dict.fromkeys([*empty, "torn.parquet"], "unreadable"),
+    }
+    assert pq.read_table(tmp_path / "bytes.parquet")["raw"].to_pylist() == ["FFFE", "é", None]
+    assert pq.read_schema(tmp_path / "no_rows.parquet").types == [pa.string()]
+    assert (tmp_path / "torn.parquet").read_bytes() == torn
+    assert spark.read.parquet(f"{tmp_path}.repair/outcomes").where("error != ''").count() == 26
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        ("tillhouse.sinks.repair.write_table", 1),
+        ("tillhouse.storage.move", 1),
+        ("tillhouse.storage.move", 2),
+    ],
+)
+def test_a_stopped_repair_of_a_split_file_is_finished_by_the_next(spark, tmp_path, step):
+    table = tmp_path / "table"
+    tills = spark.range(0, 3000, 1, 1).selectExpr("int(id) AS till")
+    tills.write.option("parquet.block.size", 2000).parquet(str(table))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        with stopping_after(*step):
+            repair_parquet_files(spark, str(table))
+        repair_parquet_files(spark, str(table))
+    assert len(data_files(table)) > 1
+    assert_same_rows(tuples(spark.read.parquet(str(table))), [(str(n),) for n in range(3000)])
+
+
+def test_compaction_fails_rather_than_break_the_limits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sinks.compaction._REWRITES_BEFORE_FAILING", 1)
+    rows = spark.range(1).selectExpr("'only' AS kind", "id")
+    with pytest.raises(RuntimeError, match="cannot be cut"):
+        compact(rows, str(tmp_path), ["kind"], FileSizes(smallest=50, target=140, largest=200))
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_compaction_keeps_every_row(spark, request, lake, data):
     data_dir = request.getfixturevalue(data)

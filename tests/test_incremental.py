@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -9,32 +10,40 @@ from tests.support import (
     assert_matches_sql,
     data_files,
     frame,
+    physical_plan,
     sale,
     stopping_after,
     tuples,
     utc,
     write_file,
 )
-from tillhouse.jobs.incremental import merge_customer_feed, merge_new_sales
+from tillhouse.jobs.incremental import merge_customer_feed, merge_new_sales, stored_places
 from tillhouse.plans import inputs, landing, landing_sql, sales_sql
 from tillhouse.schemas import CUSTOMER, FEED_CUSTOMER, SALE
+from tillhouse.sinks.tables import write_table
 
 JOURNAL_STEPS = {
     "rows staged": ("tillhouse.sinks.journal.write_table", 1),
     "change recorded": ("tillhouse.storage.write_marker", 1),
     "table written": ("tillhouse.sinks.journal.write_table", 2),
 }
+SWAP_STEPS = {
+    "rows staged": JOURNAL_STEPS["rows staged"],
+    "change recorded": JOURNAL_STEPS["change recorded"],
+    "first folder moved": ("tillhouse.storage.move", 1),
+    "second folder moved": ("tillhouse.storage.move", 2),
+}
 
 
 def land_sales(folder, day, name, *sales):
     write_file(folder / f"year=2025/month=3/day={day}/{name}.parquet", sales, SALE)
 
 
-@pytest.mark.parametrize("step", JOURNAL_STEPS)
+@pytest.mark.parametrize("step", SWAP_STEPS)
 def test_a_stopped_sales_merge_loses_and_repeats_nothing(spark, awkward_data, tmp_path, step):
     arguments = (spark, inputs.location(awkward_data, "raw_sales"), str(tmp_path / "clean"))
     merge_new_sales(*arguments, before=date(2025, 6, 1))
-    with stopping_after(*JOURNAL_STEPS[step]):
+    with stopping_after(*SWAP_STEPS[step]):
         merge_new_sales(*arguments)
     assert_matches_sql(merge_new_sales(*arguments), awkward_data, sales_sql.SALES_INCREMENTAL_ETL)
 
@@ -56,6 +65,24 @@ def test_a_sales_merge_rewrites_only_partitions_that_change(spark, tmp_path):
     assert data_files(output) == files
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_a_sales_merge_shuffles_no_stored_id_and_writes_once(spark, tmp_path, monkeypatch):
+    raw, output, plans = tmp_path / "raw", str(tmp_path / "clean"), []
+    land_sales(raw, 1, "a", sale("OLD"))
+    merge_new_sales(spark, str(raw), output)
+    land_sales(raw, 2, "a", sale("OLD"), sale("NEW"))
+
+    def note_plan(*tables):
+        plans.append(physical_plan(places := stored_places(*tables)))
+        return places
+
+    monkeypatch.setattr("tillhouse.jobs.incremental.stored_places", note_plan)
+    with mock.patch("tillhouse.sinks.journal.write_table", wraps=write_table) as writes:
+        assert merge_new_sales(spark, str(raw), output).count() == 2
+    assert "Bucketed: true" in plans[0] and plans[0].count(") Exchange") == 1
+    assert writes.call_count == 1
+
+
 def test_a_file_added_to_an_old_folder_is_taken(spark, tmp_path):
     raw, output = tmp_path / "raw", str(tmp_path / "clean")
     land_sales(raw, 2, "a", sale("FIRST"))

@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, local, sql_frame, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    local,
+    sale,
+    sql_frame,
+    tuples,
+    write_data_dir,
+)
 from tillhouse.ml import behaviour, recommendation, revenue
 from tillhouse.ml.preparation import TEST, with_split
 from tillhouse.plans import inputs, models
@@ -192,3 +200,11 @@ def test_only_planted_days_are_anomalies_despite_weekends_and_growth(spark):
     flagged = rows[rows.is_anomaly]
     assert [(day - FIRST_MONDAY).days for day in flagged.sale_date] == list(planted)
     assert list(flagged.direction) == ["drop", "drop", "spike"]
+
+
+def test_a_stray_date_adds_one_unjudged_row(spark, tmp_path):
+    days = ["2025-11-01", "2025-11-03", "2052-11-02", "1925-11-02"]
+    data_dir = write_data_dir(tmp_path, raw_sales=[sale(day, date=day) for day in days])
+    rows = local(models.revenue_anomaly_detection(spark, data_dir), "sale_date")
+    assert list(rows.revenue) == [10, 10, 0, 10, 10]
+    assert list(rows.expected_revenue.isna()) == [True, False, False, False, True]

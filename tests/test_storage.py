@@ -43,13 +43,15 @@ def test_a_marker_is_replaced_whole(spark, tmp_path):
         assert storage.read_marker(spark, location) == content
 
 
-def test_publishing_merges_folders_and_replaces_nothing(spark, tmp_path):
-    for name in ("staged/a/new", "staged/a/same", "staged/b/new", "staged/_SUCCESS", "out/a/same"):
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+def test_a_move_creates_folders_and_replaces_nothing(spark, tmp_path):
+    for name in ("first", "second"):
         (tmp_path / name).write_text(name)
-    storage.publish_folder(spark, str(tmp_path / "staged"), str(tmp_path / "out"))
-    assert set(data_files(tmp_path / "out")) == {"a/new", "a/same", "b/new"}
-    assert (tmp_path / "out/a/same").read_text() == "out/a/same"
+    storage.move(spark, str(tmp_path / "first"), str(tmp_path / "out [1]/a/file"))
+    with pytest.raises(OSError, match="could not move"):
+        storage.move(spark, str(tmp_path / "second"), str(tmp_path / "out [1]/a/file"))
+    assert set(data_files(tmp_path)) == {"second", "out [1]/a/file"}
+    assert (tmp_path / "out [1]/a/file").read_text() == "first"
+    assert storage.find(spark, str(tmp_path / "out [1]"), "*/f*") == ["a/file"]
 
 
 def test_a_jobs_settings_stay_out_of_the_shared_session(spark):

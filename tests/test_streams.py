@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, batch cuts and restarts."""
 
+import json
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,12 +15,15 @@ from tests.support import (
     sale,
     stopping_after,
     tuples,
+    utc,
+    write_data_dir,
     write_file,
 )
 from tillhouse.plans import inputs, streams, streams_sql
 from tillhouse.plans.inputs_sql import PASSES_GATE
 from tillhouse.schemas import RAW_SALES
-from tillhouse.streaming import clicks, sales
+from tillhouse.sources.tables import small_table
+from tillhouse.streaming import clicks, running, sales
 
 SOURCES = {
     "click_archive_stream": "click_records",
@@ -71,6 +76,61 @@ def test_closed_days_are_written_once_from_an_ordered_stream(spark, small_data,
     assert_matches_sql(result, small_data, streams_sql.CHECKOUT_CLOSED_DAYS_STREAM)
 
 
+def test_closed_days_never_change_and_lose_nothing_when_shuffled(spark, small_data, tmp_path, lake):
+    frozen = set()
+    for part in arrive_in_parts(small_data, "click_records", tmp_path):
+        result = streams.checkout_closed_days_stream(spark, str(tmp_path), lake)
+        earlier, frozen = frozen, set(tuples(result, "event_date", "checkout_count"))
+        assert earlier <= frozen
+        if part == 1:
+            forget_last_commit(lake)
+    together = result.selectExpr(
+        "event_date", "checkout_count + after_close_count AS checkout_count"
+    ).selectExpr("*", "0 AS after_close_count")
+    assert_matches_sql(together, small_data, streams_sql.CHECKOUT_CLOSED_DAYS_STREAM)
+    stored = spark.read.parquet(lake.processed("closed_checkout_days.after_close")).count()
+    assert stored == sum(count for (count,) in tuples(result, "after_close_count")) > 0
+
+
+def test_an_event_received_on_both_sides_of_midnight_counts_once(spark, tmp_path):
+    # Made-up clicks; the first comes from a clock that runs two minutes ahead.
+    sent = [("A", "02T00:01", "01 23:59"), ("A", "02T00:01", "02 00:05")]
+    sent += [("B", "04T12:00", "04 12:00")]
+    records = [
+        {
+            "sequence_no": number,
+            "arrival_time": utc(f"2025-11-{arrived}"),
+            "payload": json.dumps(
+                {"event_id": key, "page": "checkout", "event_time": f"2025-11-{happened}:00Z"}
+            ),
+        }
+        for number, (key, happened, arrived) in enumerate(sent)
+    ]
+    data_dir = write_data_dir(tmp_path, click_records=records)
+    closed = streams.checkout_closed_days_stream(spark, data_dir)
+    assert tuples(closed) == [(date(2025, 11, 2), 1, 0)]
+
+
+def test_a_finished_day_ends_up_in_one_folder_despite_stops_and_replays(spark, tmp_path):
+    def append(batch_id, *days):
+        rows = small_table(spark, [(batch_id, day) for day in days], "value int, day int")
+        running.append_by_day(rows, batch_id, str(tmp_path / "table"), "day")
+
+    due = running.BATCHES_PER_COMPACTION
+    for batch_id in range(due - 6, due):
+        append(batch_id, 1, 2)
+    with stopping_after("tillhouse.storage.write_marker"):
+        append(due, 1, 2)
+    # Made-up damage, as if the stream had died while it was replacing the day.
+    next((tmp_path / "table/day=1").rglob("*.parquet")).write_text("half a file")
+    for _ in range(2):
+        append(due, 1, 2)
+
+    stored = tuples(spark.read.parquet(str(tmp_path / "table")), "value", "day")
+    assert sorted(stored) == [(value, day) for value in range(due - 6, due + 1) for day in (1, 2)]
+    assert [len(data_files(tmp_path / f"table/day={day}")) for day in (1, 2)] == [2, 7]
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
 def test_each_accepted_id_is_emitted_once_and_never_retracted(spark, request, tmp_path, lake, data):
     data_dir, emitted = request.getfixturevalue(data), []

@@ -1,5 +1,6 @@
 """The lifetime-value model: its fit on held-out customers, its outputs, and saving and loading."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from tillhouse import storage
 from tillhouse.jobs.modelling import score_customers
 from tillhouse.jobs.progress import read_report
 from tillhouse.lake import Lake
-from tillhouse.ml.preparation import TEST, with_split
+from tillhouse.ml.preparation import TEST, CategoryEncoding, with_split
 from tillhouse.ml.value_model import (
     ENGAGEMENT_FEATURES,
     PREDICTION,
@@ -93,6 +94,47 @@ def test_the_loaded_model_predicts_what_the_saved_one_did(
     assert sorted(tuples(again)) == sorted(tuples(predictions, "customer_id", PREDICTION))
 
 
+def test_a_customer_scores_the_same_alone_as_in_a_batch(
+    spark, medium_data, predictions, saved_model, tmp_path
+):
+    chosen = tuples(predictions, "customer_id", PREDICTION)[1000]
+    customers = inputs.labelled_customers(spark, medium_data, inputs.TODAY)
+    alone = customers.where(F.col("customer_id") == chosen[0])
+    assert tuples(score_customers(alone, saved_model, str(tmp_path))) == [chosen]
+
+
+def test_the_forest_tries_all_features_and_remembers_its_layout(spark, saved_model):
+    model = ValueModel.load(spark, saved_model)
+    assert (model.forest.getFeatureSubsetStrategy(), model.partitions) == ("all", 8)
+
+
+def test_the_number_of_cores_does_not_change_the_forest(spark, medium_data, monkeypatch):
+    table = training_table(inputs.labelled_customers(spark, medium_data, inputs.TODAY))
+    predictions = []
+    for cores in (1, 2, 8):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        scored = ValueModel.fit(table.repartition(cores), trees=2).score(table)
+        predictions.append(sorted(tuples(scored, "customer_id", PREDICTION)))
+    assert predictions[0] == predictions[1] == predictions[2]
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_any_number_of_categories_is_encoded(spark):
+    customers = spark.range(10_001).selectExpr(
+        "id",
+        "format_string('r%05d', id) AS primary_region",
+        "'card' AS preferred_payment",
+        "string(NULL) AS segment_label",
+    )
+    encoded = CategoryEncoding.fit(customers).apply(customers.where("id = 9999")).first()
+    assert encoded[-3:] == ([0] * 9_999 + [1, 0], [1], -1)
+
+
+def test_training_before_the_first_sale_is_a_clear_error(spark, awkward_data):
+    with pytest.raises(ValueError, match="no customers to train"):
+        models.clv_batch_scoring(spark, awkward_data, trained_on=date(1900, 1, 1))
+
+
 def test_customers_of_unseen_categories_are_scored(spark, awkward_data, saved_model, tmp_path):
     customers = inputs.labelled_customers(spark, awkward_data, inputs.TODAY)
     scored = local(score_customers(customers, saved_model, str(tmp_path)))

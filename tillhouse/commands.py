@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.dates import landing_day_columns
-from tillhouse.jobs import conversion, crawling, incremental, modelling, sales
+from tillhouse.jobs import conversion, crawling, incremental, modelling, parquet_crawl, sales
 from tillhouse.jobs.nightly import run_nightly_flow
 from tillhouse.jobs.reporting import run_report
+from tillhouse.jobs.schema_crawl import crawl_schemas
+from tillhouse.jobs.segment_dashboard import refresh_dashboard, refresh_from_raw_sales
 from tillhouse.lake import Lake
 from tillhouse.operators.reports import REPORTS
 from tillhouse.schemas import LANDING_DAY, TABLES
@@ -61,7 +63,19 @@ def crawl(spark: SparkSession, raw_zone: str, lake: Lake) -> DataFrame:
     files = read_landing_folder(spark, raw_zone)
     crawling.crawl_partitions(files, lake.state("partitions"))
     crawling.report_drift(files, lake.results("schema_drift"))
-    return crawling.crawl_schemas(files, lake)
+    return crawl_schemas(files, lake)
+
+
+def crawl_partitions(spark: SparkSession, raw_zone: str, lake: Lake) -> DataFrame:
+    """Add new day folders to the partition list, without listing the files of known ones."""
+    return crawling.crawl_new_folders(spark, raw_zone, lake.state("partitions"))
+
+
+def crawl_parquet(spark: SparkSession, location: str, table_name: str) -> DataFrame:
+    """Register a Parquet folder as a table, or add its new folders, and list its columns."""
+    if parquet_crawl.crawl_parquet(spark, location, table_name) is None:
+        raise FileNotFoundError(f"no Parquet files under {location}")
+    return spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", {"name": table_name})
 
 
 def nightly(spark: SparkSession, raw_zone: str, products: str, lake: Lake) -> DataFrame:
@@ -139,11 +153,29 @@ def sql(spark: SparkSession, statement: str, tables: tuple[str, ...] = ()) -> Da
 
 
 def segment(
-    spark: SparkSession, transactions: str, output: str, as_of: date | None = None
+    spark: SparkSession,
+    transactions: str,
+    output: str,
+    as_of: date | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Cluster the buyers in the transactions into segments, and describe each segment."""
     rows = _input_of(spark, transactions, output)
-    return modelling.segment_customers(rows, output, as_of or _now().date()).profile
+    return modelling.segment_customers(rows, output, as_of or _now().date(), table_name).profile
+
+
+def segment_dashboard(
+    spark: SparkSession, transactions: str, segments: str, lake: Lake
+) -> DataFrame:
+    """Join published transactions to published segments, and give revenue down to the customer."""
+    return refresh_dashboard(spark, transactions, segments, lake)
+
+
+def refresh_segments(
+    spark: SparkSession, raw_sales: str, lake: Lake, run_time: datetime | None = None
+) -> DataFrame:
+    """Run ``enrich_sales``, ``segment`` and ``segment_dashboard`` in order, within one lake."""
+    return refresh_from_raw_sales(spark, raw_sales, lake, run_time or _now())
 
 
 def train_value(

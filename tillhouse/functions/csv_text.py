@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and free of recursion, however long the line.
 _CELL = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",\r]*+))'
 _LINE = rf"^{_CELL}(?:,{_CELL})*+\z"
+_QUOTED_LINE = r'((?:"[^"]*+"|[^"\r\n]++|"|\r(?!\n))*+)(?:\r?\n|\z)'
 
 # How each type is written, narrowest type first.
 _WRITTEN_AS = {
@@ -24,10 +25,14 @@ LINE_END = r"\r?\n"
 def split_cells(line: Column) -> Column:
     """Cut a line into the texts that its cells stand for; null if the line is not valid."""
     is_plain = ~line.contains('"') & ~line.contains("\r")
-    # No line holds a line feed, so one can stand for the commas between cells while the quotes go.
-    separated = F.regexp_replace(F.concat(F.lit(","), line), f",{_CELL}", "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_LINE), F.split(unquoted, "\n"))
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    cells = F.transform(written, _unquoted)
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_LINE), cells)
+
+
+def quoted_lines(body: Column) -> Column:
+    """Cut a file at the line ends that lie outside quotes."""
+    return F.regexp_extract_all(body, F.lit(_QUOTED_LINE), 1)
 
 
 def header_names(body: Column) -> Column:
@@ -54,3 +59,8 @@ def typed_value(text: Column, type_name: str) -> Column:
     if type_name == "string":
         return F.when(text != "", text)
     return F.when(text.rlike(_WRITTEN_AS[type_name]), text.try_cast(type_name))
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)

@@ -21,6 +21,8 @@ _STANDARD_JSON = {
 # A name that no text can know, so that none can close the envelope itself.
 _CLOSING_FIELD = f"closed_{uuid.uuid4().hex}"
 
+# How a variant holds an integer that does not fit 64 bits.
+_LONG_INTEGER = r"^DECIMAL\((19|[23]\d),0\)"
 # The column type for each kind of value that a variant made from JSON can hold.
 _COLUMN_TYPES = {
     "STRING": "string",
@@ -72,7 +74,8 @@ def lenient(schema: StructType) -> StructType:
 
 def value_type(value: Column) -> Column:
     """Judge a variant as boolean, bigint, double or string; null if it is null or absent."""
-    without_precision = F.substring_index(F.schema_of_variant(value), "(", 1)
+    kind = F.regexp_replace(F.schema_of_variant(value), _LONG_INTEGER, "BIGINT")
+    without_precision = F.substring_index(kind, "(", 1)
     return translate(F.substring_index(without_precision, "<", 1), _COLUMN_TYPES)
 
 

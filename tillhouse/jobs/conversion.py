@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tillhouse.functions import money
-from tillhouse.jobs.progress import first_rows, report
+from tillhouse.jobs.progress import report
 from tillhouse.operators.profiling import aggregate_to_rows
 from tillhouse.schemas import CUSTOMER, FEED_SALE, LANDING_DAY, PRODUCT, SALE, TEXT, extend
-from tillhouse.sinks.repair import UNREADABLE, repair_parquet_files
+from tillhouse.sinks.repair import repair_parquet_files
 from tillhouse.sinks.tables import publish_table, write_table
 from tillhouse.sources import landing
 from tillhouse.sources.catalog import register_table
@@ -81,10 +81,5 @@ def convert_and_measure(files: DataFrame, outputs: Mapping[Conversion, str]) ->
 def repair_table(spark: SparkSession, location: str) -> DataFrame:
     """Repair the Parquet files under a folder, report on them, and return each file's outcome."""
     outcomes = repair_parquet_files(spark, location)
-    report(
-        spark,
-        location,
-        files=dict(outcomes.groupBy("outcome").count().collect()),
-        first_unreadable=first_rows(outcomes.where(F.col("outcome") == UNREADABLE).orderBy("path")),
-    )
+    report(spark, location, files=dict(outcomes.groupBy("outcome").count().collect()))
     return outcomes

@@ -1,27 +1,17 @@
-"""Crawl the landing area for tables, columns and partitions, and watch it for faults."""
+"""Crawl the landing area for partitions, and watch it for drift and faults."""
 
-import logging
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType
 
 from tillhouse import storage
 from tillhouse.jobs.progress import first_rows, read_report, report
-from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
 from tillhouse.schemas import LANDING_DAY, LANDING_SOURCES, TEXT, record
 from tillhouse.sinks.tables import publish_table, write_table
 from tillhouse.sources import landing
-from tillhouse.sources.catalog import catalog_names
 from tillhouse.sources.tables import read_parquet, read_parquet_or_empty
 
-log = logging.getLogger(__name__)
-
-# Table definitions are built in one process, so a crawl refuses to declare more than this.
-MAX_DECLARED_COLUMNS = 100_000
-
 PARTITION_LIST = record(
     source=TEXT,
     year=IntegerType(),
@@ -31,24 +21,15 @@ PARTITION_LIST = record(
     file_count=LongType(),
 )
 
-_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "string": TEXT}
 
-
-def crawl_schemas(files: DataFrame, lake: Lake) -> DataFrame:
-    """Discover each source's columns, register one table per source, and return the columns.
-
-    A table combines the source's CSV and JSON records and is partitioned by landing day. Names
-    that a catalog would refuse or confuse are adjusted in the table, not in the returned list.
-    """
-    spark = files.sparkSession
-    columns = storage.checkpoint(landing_audit.discover_columns(files))
-    schemas = _schemas_by_source(columns)
-    for source, name in catalog_names(schemas).items():
-        records = _all_records(files, source, schemas[source])
-        table_name = lake.table(spark, f"landing_{name}")
-        publish_table(records, lake.raw(f"crawled/{name}"), LANDING_DAY, table_name)
-        log.info("registered %s with %d columns", table_name, len(schemas[source]))
-    return columns
+def crawl_new_folders(spark: SparkSession, root: str, partition_list: str) -> DataFrame:
+    """``crawl_partitions`` for a landing folder; files are listed only in unknown day folders."""
+    known = read_parquet_or_empty(spark, partition_list, PARTITION_LIST)
+    partitions = set(known.select("source", *LANDING_DAY).collect())
+    found = landing.day_folders(spark, root)
+    unknown = [folder for folder, partition in found.items() if partition not in partitions]
+    files = landing.read_landing_folder(spark, root, folders=unknown)
+    return crawl_partitions(files, partition_list)
 
 
 def crawl_partitions(files: DataFrame, partition_list: str) -> DataFrame:
@@ -89,21 +70,3 @@ def quarantine_faults(files: DataFrame, location: str) -> DataFrame:
     faults = publish_table(landing_audit.format_faults(files).hint("rebalance"), location)
     report(files.sparkSession, location, faults=dict(faults.groupBy("reason").count().collect()))
     return faults
-
-
-def _schemas_by_source(columns: DataFrame) -> dict[str, StructType]:
-    listed = columns.orderBy("column_name").limit(MAX_DECLARED_COLUMNS + 1).collect()
-    if len(listed) > MAX_DECLARED_COLUMNS:
-        raise ValueError(f"the landed files carry more than {MAX_DECLARED_COLUMNS} columns")
-    schemas: dict[str, StructType] = defaultdict(StructType)
-    for column in listed:
-        schemas[column.source].add(column.column_name, _TYPES[column.data_type])
-    return schemas
-
-
-def _all_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
-    renamed = catalog_names(schema.names, reserved=["object_key", *LANDING_DAY])
-    names = [*(renamed[name] for name in schema.names), "object_key", *LANDING_DAY]
-    from_csv = landing.csv_records(files, source, schema).toDF(*names)
-    from_json = landing.json_records(files, source, schema).toDF(*names)
-    return from_csv.union(from_json).drop("object_key")

@@ -1,47 +1,58 @@
 """Jobs that merge new input into a stored table. Each can stop at any point and run again."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from tillhouse import storage
 from tillhouse.functions.dates import landing_date
 from tillhouse.operators.cleaning import clean_sales, precedence
 from tillhouse.operators.customers import merge_feed
 from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.partitioning import shuffle_task_count
 from tillhouse.schemas import CUSTOMER, LANDING_DAY, RAW_SALES, SALE, TEXT, extend
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import stage_table, write_table
+from tillhouse.sources.catalog import bucketed_table
 from tillhouse.sources.files import unopened_files
 from tillhouse.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
-CLEAN_SALES = extend(
-    SALE, transaction_date=DateType(), **{part: RAW_SALES[part].dataType for part in LANDING_DAY}
-)
 CUSTOMER_DIMENSION = extend(CUSTOMER, created_at=TEXT, merge_action=TEXT)
 
+_INDEX = StructType([RAW_SALES[name] for name in ("transaction_id", *LANDING_DAY)])
+
 
 def merge_new_sales(
-    spark: SparkSession, source: str, output: str, before: date | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    before: date | None = None,
+    schema: StructType = RAW_SALES,
 ) -> DataFrame:
     """Merge raw sales that no earlier run took into the clean table, and return that table.
 
     ``before`` stops short of a landing day. The bookmark is the last landing day taken and the
     list of files seen, so a run opens only later folders, and files that have since been added to
     earlier ones, whatever their age. A stored row is replaced only by one that takes precedence,
-    and only the partitions that gain or lose a row are rewritten.
+    and only the partitions that gain or lose a row are rewritten, once. ``schema`` is that of the
+    raw files, whose ``date`` may be text or a date.
     """
-    table = JournaledTable(spark, output, CLEAN_SALES, LANDING_DAY)
+    clean_schema = extend(SALE, date=schema["date"].dataType, transaction_date=DateType())
+    clean_schema = StructType([*clean_schema, *(schema[part] for part in LANDING_DAY)])
+    table = JournaledTable(spark, output, clean_schema, LANDING_DAY)
     bookmark = table.recover()
     # Listed before the sales are, so that no file can count as seen without having been read.
     files = unopened_files(spark, source).select(_file_version())
-    fresh = _unprocessed(table, source, files, bookmark, before)
+    fresh = _unprocessed(table, spark.read.schema(schema).parquet(source), files, bookmark, before)
     last_day = fresh.agg(F.max(landing_date())).first()[0]
     if last_day is None:
         log.info("no new sales for %s", output)
@@ -55,14 +66,25 @@ def merge_new_sales(
     write_table(files.hint("rebalance"), table.in_journal(taken["file_list"]))
     arrivals = clean_sales(fresh)
     if table.exists():
-        rows, days = _changed_partitions(table.read(), stage_table(arrivals))
-        table.replace(rows, taken, folders=[(day.year, day.month, day.day) for day in days])
+        arrivals = stage_table(arrivals)
+        with _id_index(table) as index:
+            contested = storage.checkpoint(stored_places(spark.table(index.name), arrivals))
+            admitted, rows, days = _changed_partitions(table.read(), arrivals, contested)
+            index.add(admitted)
+        table.swap(rows, taken, [(day.year, day.month, day.day) for day in days])
     else:
         table.replace(arrivals, taken)
+        _build_id_index(table)
     log.info("merged the sales landed through %s into %s", last_day, output)
     return table.read()
 
 
+def stored_places(index: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The entries of a bucketed id index for the arriving ids. Only the arrivals are shuffled."""
+    ids = arrivals.select("transaction_id").hint("shuffle_hash")
+    return index.join(ids, "transaction_id", "left_semi")
+
+
 def merge_customer_feed(
     feed: DataFrame, location: str, initial: DataFrame | None = None
 ) -> DataFrame:
@@ -88,12 +110,11 @@ def _file_version() -> Column:
 
 def _unprocessed(
     table: JournaledTable,
-    source: str,
+    raw: DataFrame,
     files: DataFrame,
     bookmark: dict[str, Any],
     before: date | None,
 ) -> DataFrame:
-    raw = table.spark.read.schema(RAW_SALES).parquet(source)
     due = raw if before is None else raw.where(landing_date() < before)
     if not bookmark:
         return due.select(*RAW_SALES.names)
@@ -116,9 +137,46 @@ def _unprocessed(
     return new_days.unionByName(late.drop("file"))
 
 
-def _changed_partitions(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, list[date]]:
-    """The landing days that gain or lose a row, and all rows that they then hold."""
-    contests = storage.checkpoint(_contests(stored, arrivals))
+@dataclass(frozen=True)
+class _IdIndex:
+    """The landing days on which each id is or once was stored, bucketed by id.
+
+    Entries are added before their rows and never removed. One that is out of date only makes a
+    merge look at a day in vain, so the index needs no recovery of its own.
+    """
+
+    name: str
+    buckets: int
+
+    def add(self, rows: DataFrame, overwrite: bool = False) -> None:
+        entries = rows.select(*_INDEX.names).repartition(self.buckets, "transaction_id")
+        entries.write.insertInto(self.name, overwrite)
+
+
+@contextmanager
+def _id_index(table: JournaledTable, buckets: int | None = None) -> Iterator[_IdIndex]:
+    if buckets is None:
+        built = storage.read_marker(table.spark, table.in_journal("ids.json"))
+        buckets = built["buckets"] if built else _build_id_index(table)
+    location = table.in_journal("ids")
+    with bucketed_table(table.spark, location, _INDEX, "transaction_id", buckets) as name:
+        yield _IdIndex(name, buckets)
+
+
+def _build_id_index(table: JournaledTable) -> int:
+    """Index the whole table in one bucket per shuffle partition, and return their number."""
+    stored = table.read()
+    with _id_index(table, shuffle_task_count(stored)) as index:
+        index.add(stored, overwrite=True)
+    storage.write_marker(table.spark, table.in_journal("ids.json"), {"buckets": index.buckets})
+    return index.buckets
+
+
+def _changed_partitions(
+    stored: DataFrame, arrivals: DataFrame, contested: DataFrame
+) -> tuple[DataFrame, DataFrame, list[date]]:
+    """The arrivals to store, all rows of the landing days that then change, and those days."""
+    contests = storage.checkpoint(_contests(stored, arrivals, contested))
 
     def without(rows: DataFrame, outcome: str) -> DataFrame:
         ids = contests.where(outcome).select("transaction_id")
@@ -128,20 +186,16 @@ def _changed_partitions(stored: DataFrame, arrivals: DataFrame) -> tuple[DataFra
     losing_days = contests.where("arrival_wins").select(*LANDING_DAY)
     days = _landing_days(admitted.select(*LANDING_DAY).union(losing_days))
     survivors = without(stored.where(landing_date().isin(days)), "arrival_wins")
-    return survivors.unionByName(admitted), days
+    return admitted, survivors.unionByName(admitted), days
 
 
-def _contests(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _contests(stored: DataFrame, arrivals: DataFrame, contested: DataFrame) -> DataFrame:
     """For each arriving id that is already stored: where it is, and whether the arrival wins.
 
-    Of the whole table only the ids are read. Full rows come just from the days that hold such an
-    id, and only the contested ones are shuffled.
+    Of the table, only the days that the index names for such an id are read.
     """
-    contested = storage.checkpoint(
-        stored.select("transaction_id", *LANDING_DAY).join(arrivals, "transaction_id", "left_semi")
-    )
     ids = broadcast_if_small(contested.select("transaction_id"))
-    rank = precedence(CLEAN_SALES.names)
+    rank = precedence(stored.columns)
     holders = (
         stored.where(landing_date().isin(_landing_days(contested)))
         .join(ids, "transaction_id", "left_semi")

@@ -43,13 +43,17 @@ class SegmentationRun:
     profile: DataFrame
 
 
-def segment_customers(sales: DataFrame, output: str, as_of: date) -> SegmentationRun:
+def segment_customers(
+    sales: DataFrame, output: str, as_of: date, table_name: str | None = None
+) -> SegmentationRun:
     """Cluster the buyers in clean ``sales`` and replace the table of segments at ``output``.
 
-    The run's report holds each segment's size, mean features and centre, and the silhouette.
+    The run's report holds each segment's size, mean features and centre, and the silhouette. With
+    ``table_name``, the segments are registered for SQL.
     """
     segmentation = Segmentation.fit(storage.checkpoint(dated_customers(sales, as_of)))
-    segments = publish_table(segmentation.customers.select(*SEGMENT_COLUMNS), output, ["segment"])
+    members = segmentation.customers.select(*SEGMENT_COLUMNS)
+    segments = publish_table(members, output, ["segment"], table_name)
     profile = storage.checkpoint(segmentation.profile())
     report(sales.sparkSession, output, as_of=as_of, segments=first_rows(profile))
     return SegmentationRun(segments, profile)

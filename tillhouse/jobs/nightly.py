@@ -1,40 +1,66 @@
 """The nightly flow from landed sales files to the curated summary."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType
 
+from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_CSV, SALES_FEED
-from tillhouse.jobs.crawling import quarantine_faults
+from tillhouse.jobs.incremental import merge_new_sales
+from tillhouse.jobs.loads import LOAD, Load, next_load
+from tillhouse.jobs.progress import report
 from tillhouse.lake import Lake
-from tillhouse.operators.cleaning import clean_sales
+from tillhouse.operators.landing_audit import format_faults
 from tillhouse.operators.summaries import sales_by_category
-from tillhouse.schemas import LANDING_DAY
-from tillhouse.sinks.tables import publish_table
-from tillhouse.sources.landing import json_records
+from tillhouse.schemas import LANDING_DAY, RAW_SALES, extend
+from tillhouse.sinks.tables import publish_table, stage_table
+from tillhouse.sources import landing
+from tillhouse.sources.catalog import register_table
+
+LANDED_SALES = extend(RAW_SALES, date=DateType())
 
 
 def run_nightly_flow(files: DataFrame, products: DataFrame, lake: Lake) -> DataFrame:
-    """Build and register the raw, processed and curated sales tables; return the curated one.
+    """Bring the raw, processed and curated sales tables up to date; return the curated one.
 
-    Unreadable files and lines go to the quarantine. Each stage reads the table that the one
-    before it wrote and replaces its own, so after a stop the flow is simply started again.
+    Only files that no earlier run took are parsed, each of them once. Their records are added to
+    the raw table and their faults to the quarantine, and the new rows are merged into the clean
+    table. The summary is then added up afresh, as the catalog's categories may have changed. All
+    three tables are registered for SQL. After a stop, the flow is simply started again.
     """
+    spark = files.sparkSession
+    raw, processed = lake.raw("landed_sales"), lake.processed("clean_landed_sales")
+    storage.make_folder(spark, raw)
+    if load := next_load(files, lake.state("nightly_files")):
+        _take(load, raw, lake.quarantine("nightly"))
+    by_load = extend(LANDED_SALES, **{LOAD: IntegerType()})
+    register_table(spark, lake.table(spark, "landed_sales"), raw, by_load, [*LANDING_DAY, LOAD])
 
-    def publish(
-        rows: DataFrame, zone: Callable[[str], str], name: str, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        return publish_table(rows, zone(name), partition_by, lake.table(files.sparkSession, name))
+    clean = merge_new_sales(spark, raw, processed, schema=LANDED_SALES)
+    if storage.exists(spark, processed):
+        name = lake.table(spark, "clean_landed_sales")
+        register_table(spark, name, processed, clean.schema, LANDING_DAY)
 
-    quarantine_faults(files, lake.quarantine("landing"))
+    name = "sales_by_region_and_category"
+    summary = sales_by_category(clean, products, by=["region"])
+    summary = summary.withColumnRenamed("revenue", "total_revenue")
+    return publish_table(summary, lake.curated(name), name=lake.table(spark, name))
 
-    from_feed = json_records(files, SALES_FEED.source, SALES_CSV.schema)
-    landed = SALES_CSV.records(files).unionByName(from_feed).drop("object_key")
-    raw = publish(landed, lake.raw, "landed_sales", LANDING_DAY)
 
-    clean = publish(clean_sales(raw), lake.processed, "clean_landed_sales", LANDING_DAY)
+def _take(load: Load, raw: str, quarantine: str) -> None:
+    is_sales = F.col("body").isNotNull() & (
+        landing.is_delivery_of(SALES_CSV.source, SALES_CSV.ending)
+        | landing.is_delivery_of(SALES_FEED.source, SALES_FEED.ending)
+    )
+    sales_files, schema = load.files.where(is_sales), SALES_CSV.schema
+    from_csv = landing.csv_outcomes(sales_files, SALES_CSV.source, schema)
+    from_feed = landing.json_outcomes(sales_files, SALES_FEED.source, schema)
+    outcomes = stage_table(from_csv.unionByName(from_feed))
+    load.append(outcomes.where("fault IS NULL").select(*LANDED_SALES.names), raw, *LANDING_DAY)
 
-    summary = sales_by_category(clean, products, by=["region"])
-    summary = summary.withColumn("total_revenue", F.col("revenue").cast("double")).drop("revenue")
-    return publish(summary, lake.curated, "sales_by_region_and_category")
+    sales_faults = outcomes.where("fault IS NOT NULL").select("object_key", "fault.*")
+    faults = stage_table(sales_faults.unionByName(format_faults(load.files.where(~is_sales))))
+    load.append(faults, quarantine)
+    counts = dict(faults.groupBy("reason").count().collect())
+    report(faults.sparkSession, quarantine, load_no=load.number, faults=counts)
+    load.finish()

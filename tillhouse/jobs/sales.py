@@ -17,7 +17,7 @@ from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_fold
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
 from tillhouse.sinks.tables import publish_table, write_table
-from tillhouse.sources.tables import conform, read_parquet, read_source
+from tillhouse.sources.tables import conform, read_conformed, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ class MainRun:
 
 
 def read_raw_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Read raw sales from a table name or location, whichever columns its files carry."""
-    return conform(read_source(spark, source), RAW_SALES)
+    """Read raw sales by table name or location, whichever columns and types its files carry."""
+    return read_conformed(spark, source, RAW_SALES)
 
 
 def run_basic_job(spark: SparkSession, source: str, output: str, run_date: date) -> DataFrame:

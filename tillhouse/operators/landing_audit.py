@@ -82,8 +82,8 @@ def format_faults(files: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("raw_text").isNull(), "damaged_file")
-        .when(has_ending(CSV), "bad_csv_line")
-        .when(has_ending(JSON), "bad_json")
+        .when(has_ending(CSV), landing.BAD_CSV_LINE)
+        .when(has_ending(JSON), landing.BAD_JSON)
         .otherwise("unsupported_format")
     )
     return (
@@ -93,22 +93,48 @@ def format_faults(files: DataFrame) -> DataFrame:
     )
 
 
-def discover_columns(files: DataFrame) -> DataFrame:
-    """Each source's columns, with the narrowest type that holds every value of every good record.
+def untyped_records(files: DataFrame) -> DataFrame:
+    """Every good record with its source and day, as arrays of ``names``, ``texts`` and ``types``.
 
-    Integers and other numbers widen to double. Any other mix, or no value at all, is string.
+    A value that is null or an empty CSV cell has a null text and a null type.
     """
-    dated = landing.dated_files(files)
-    csv_values = (
-        landing.csv_lines(dated)
-        .select("source", F.inline(F.arrays_zip("header", "cells")).alias("column_name", "value"))
-        .withColumn("value", csv_text.value_type(F.col("value")))
+    dated, values = landing.dated_files(files), F.map_values("fields")
+    from_csv = landing.csv_lines(dated).select(
+        "source",
+        F.col("header").alias("names"),
+        F.transform("cells", lambda cell: csv_text.typed_value(cell, "string")).alias("texts"),
+        F.transform("cells", csv_text.value_type).alias("types"),
+        *LANDING_DAY,
+    )
+    from_json = landing.json_objects(dated).select(
+        "source",
+        F.map_keys("fields").alias("names"),
+        F.transform(values, lambda value: value.cast("string")).alias("texts"),
+        F.transform(values, json_text.value_type).alias("types"),
+        *LANDING_DAY,
     )
-    json_values = (
-        landing.json_objects(dated)
-        .select("source", F.explode("fields").alias("column_name", "value"))
-        .withColumn("value", json_text.value_type(F.col("value")))
+    return from_csv.unionByName(from_json)
+
+
+def type_counts(records: DataFrame) -> DataFrame:
+    """How many ``values`` of each type each column of some ``untyped_records`` has.
+
+    ``too_long`` counts the integers among them that do not fit 64 bits.
+    """
+    fields = F.inline(F.arrays_zip("names", "texts", "types"))
+    is_too_long = F.expr("value_type = 'bigint' AND try_cast(text AS bigint) IS NULL")
+    return (
+        records.select("source", fields.alias("column_name", "text", "value_type"))
+        .groupBy("source", "column_name", "value_type")
+        .agg(F.count("value_type").alias("values"), F.count_if(is_too_long).alias("too_long"))
     )
+
+
+def widest_types(counts: DataFrame) -> DataFrame:
+    """Each column of any number of ``type_counts``, with the narrowest type that holds its values.
+
+    Integers and other numbers widen to double. Any other mix, or no value at all, is string.
+    """
     seen = F.col("types_seen")
     widest = (
         F.when(F.array_size(seen) == 1, seen[0])
@@ -116,10 +142,7 @@ def discover_columns(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        csv_values.unionByName(json_values)
-        .groupBy("source", "column_name", F.col("value").alias("value_type"))
-        .agg(F.count("value").alias("values"))
-        .groupBy("source", "column_name")
+        counts.groupBy("source", "column_name")
         .agg(F.collect_set("value_type").alias("types_seen"), F.sum("values").alias("filled_count"))
         .select("source", "column_name", widest.alias("data_type"), "filled_count")
     )
@@ -179,7 +202,7 @@ def _record_lines(good: bool) -> Column:
         fits = csv_text.fits_header(csv_text.split_cells(line["raw_text"]), F.col("header"))
         return (line["line_no"] > 1) & (line["raw_text"] != "") & (fits == good)
 
-    return F.filter(F.transform(F.split("body", csv_text.LINE_END), numbered), is_wanted)
+    return F.filter(F.transform(landing.body_lines(), numbered), is_wanted)
 
 
 def _json_record_count() -> Column:

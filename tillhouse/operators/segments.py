@@ -48,6 +48,26 @@ def revenue_by_segment(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def customer_drill_down(segmented_sales: DataFrame) -> DataFrame:
+    """Each buyer's transactions and revenue, beside the totals and shares of their segment.
+
+    Buyers without a segment form one group.
+    """
+    buyers = segmented_sales.groupBy("customer_id", "segment", "segment_label").agg(
+        F.count("*").alias("transaction_count"), money.total().alias("revenue")
+    )
+    buyers = storage.checkpoint(buyers)
+    customers, revenue, everyone = F.count("*"), money.total("revenue"), Window.partitionBy()
+    totals = buyers.groupBy("segment").agg(
+        customers.alias("segment_customers"),
+        F.sum("transaction_count").alias("segment_transactions"),
+        revenue.alias("segment_revenue"),
+        money.percentage(customers, F.sum(customers).over(everyone)).alias("segment_customer_pct"),
+        money.percentage(revenue, F.sum(revenue).over(everyone)).alias("segment_revenue_pct"),
+    )
+    return lookup_join(buyers, storage.checkpoint(totals), ["segment"], "inner", null_safe=True)
+
+
 def distribution(snapshots: DataFrame) -> DataFrame:
     """Customers per segment on each snapshot date, with their share of that date."""
     customers = F.count("*")

@@ -1,14 +1,15 @@
 """Plans for the dashboard's data sets and for revenue over time."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.reporting import publish_dashboard_dataset
+from tillhouse.jobs.segment_dashboard import refresh_from_raw_sales
 from tillhouse.lake import Lake
-from tillhouse.operators import dashboard, series, sketches, summaries
+from tillhouse.operators import dashboard, journeys, series, sketches, summaries
 from tillhouse.plans import inputs
-from tillhouse.plans.inputs import TODAY
+from tillhouse.plans.inputs import RUN_TIME, TODAY
 from tillhouse.sinks.tables import publish_table, stage_table
 
 
@@ -32,6 +33,19 @@ def dashboard_dataset(
     )
 
 
+def segment_dashboard_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Publish transactions and fresh segments, join them, and give revenue down to the customer.
+
+    Each buyer's row also has the totals and shares of their segment, so a dashboard can drill down
+    without another query. Buyers without a dated sale have no segment and form one group. The
+    segments' revenue therefore adds up to that of all transactions.
+    """
+    raw_sales = inputs.location(data_dir, "raw_sales")
+    return refresh_from_raw_sales(spark, raw_sales, lake or Lake.scratch(spark), run_time)
+
+
 def dashboard_preaggregate(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
@@ -117,6 +131,16 @@ def discount_tier_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.discount_tiers(inputs.clean_amounts(spark, data_dir))
 
 
+def customer_journey_map(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Cut the click stream into visits and count how visitors enter, move between pages and leave.
+
+    A pause of more than ``gap_minutes`` ends a visit, and a resent event counts once. Entries come
+    from a null page and exits go to one, so the moves into and out of each page balance.
+    """
+    clicks = journeys.distinct_clicks(inputs.clicks(spark, data_dir))
+    return journeys.page_moves(journeys.with_visits(clicks, gap_minutes))
+
+
 def checkout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give daily conversion from visit to checkout to purchase.
 

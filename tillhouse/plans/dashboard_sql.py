@@ -120,3 +120,37 @@ SELECT transaction_id, region, sale_date, total_amount,
 FROM kept
 WINDOW recent AS (PARTITION BY region ORDER BY sale_date RANGE INTERVAL 30 DAYS PRECEDING)
 """
+
+CUSTOMER_JOURNEY_MAP = f"""
+WITH {CLICKS},
+firsts AS (
+    FROM clicks
+    WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND page IS NOT NULL
+        AND event_time IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY event_id ORDER BY sequence_no)
+),
+paused AS (
+    SELECT *, lag(page) OVER history AS previous_page,
+        epoch(event_time) - lag(epoch(event_time)) OVER history AS since,
+        lead(epoch(event_time)) OVER history - epoch(event_time) AS until
+    FROM firsts WINDOW history AS (PARTITION BY user_id ORDER BY event_time, sequence_no)
+),
+visits AS (
+    SELECT *, count(*) FILTER (since > 1800) OVER (
+        PARTITION BY user_id ORDER BY event_time, sequence_no
+    ) AS visit
+    FROM paused
+),
+moves AS (
+    SELECT user_id, visit, if(since <= 1800, previous_page, NULL) AS from_page, page AS to_page,
+        if(since <= 1800, since, NULL) AS pause
+    FROM visits
+    UNION ALL
+    SELECT user_id, visit, page, NULL, NULL FROM visits WHERE until IS NULL OR until > 1800
+)
+SELECT from_page, to_page, count(*) AS move_count, count(DISTINCT (user_id, visit)) AS visit_count,
+    count(DISTINCT user_id) AS user_count,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY from_page) AS pct_of_from,
+    avg(pause) AS mean_seconds
+FROM moves GROUP BY from_page, to_page
+"""

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import landing_day_columns, landing_folder, strict_date
-from tillhouse.jobs import conversion, crawling
+from tillhouse.jobs import conversion, crawling, parquet_crawl
 from tillhouse.jobs.nightly import run_nightly_flow
+from tillhouse.jobs.sales import merge_generations
+from tillhouse.jobs.schema_crawl import crawl_schemas
 from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
 from tillhouse.operators.partitioning import is_grouped_by_folder
@@ -16,6 +18,8 @@ from tillhouse.plans import inputs
 from tillhouse.plans.inputs import TODAY, landed_files
 from tillhouse.schemas import LANDING_DAY
 from tillhouse.sinks.deliveries import Delivery, land, read_landed
+from tillhouse.sinks.tables import write_table
+from tillhouse.sources.tables import empty_table
 
 
 def sales_landing_ingest(
@@ -146,7 +150,36 @@ def catalog_schema_crawl(spark: SparkSession, data_dir: str, lake: Lake | None =
     This makes a new source queryable without declaring it first. There is a row per source and
     column, with the narrowest type that holds all its values and how many are filled.
     """
-    return crawling.crawl_schemas(landed_files(spark, data_dir), lake or Lake.scratch(spark))
+    return crawl_schemas(landed_files(spark, data_dir), lake or Lake.scratch(spark))
+
+
+def catalog_parquet_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    export_day: date = date(2025, 11, 18),
+) -> DataFrame:
+    """Store sales, customers and products in dated Parquet folders, and crawl each where it lies.
+
+    Both generations of sales share a folder, and the dimensions lie under ``export_day``. The crawl
+    knows only the locations. There is a row per source and column, with its type and how many of
+    the table's rows fill it, counted through the registered table.
+    """
+    lake = lake or Lake.scratch(spark)
+    generations = (inputs.table(spark, data_dir, name) for name in ("raw_sales", "legacy_sales"))
+    merge_generations(*generations, lake.raw("parquet/sales"))
+    for source, name in (("customers", "customer_profiles"), ("products", "product_catalog")):
+        export = inputs.table(spark, data_dir, name)
+        dated = export.withColumns(landing_day_columns(F.lit(export_day)))
+        write_table(dated, lake.raw(f"parquet/{source}"), LANDING_DAY, is_grouped=True)
+
+    columns = empty_table(spark, f"source string, {parquet_crawl.DESCRIPTION}")
+    for source in ("sales", "customers", "products"):
+        name = lake.table(spark, source)
+        if parquet_crawl.crawl_parquet(spark, lake.raw(f"parquet/{source}"), name):
+            described = parquet_crawl.describe_table(spark, name)
+            columns = columns.unionByName(described.withColumn("source", F.lit(source)))
+    return columns
 
 
 def catalog_partition_crawl(

@@ -235,7 +235,8 @@ def _segment(
     spark: SparkSession, data_dir: str, lake: Lake, as_of: date
 ) -> modelling.SegmentationRun:
     sales = inputs.clean_sales(spark, data_dir, through="payment_method")
-    return modelling.segment_customers(sales, lake.curated("customer_segments"), as_of)
+    name = "customer_segments"
+    return modelling.segment_customers(sales, lake.curated(name), as_of, lake.table(spark, name))
 
 
 def _predict_value(customers: DataFrame, lake: Lake) -> DataFrame:

@@ -64,15 +64,15 @@ def checkout_daily_stream(
 def checkout_closed_days_stream(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Write each day's checkout count once, when the watermark has closed the day.
+    """Freeze each day's checkout count once its hour of grace has passed in the stream.
 
-    Unlike in ``checkout_daily_stream``, a written count never changes, and the newest day is
-    absent. The stream must be read in order of arrival.
+    Unlike in ``checkout_daily_stream``, a given count never changes, and the newest day is absent.
+    On-time events that are read only after their day has closed are in ``after_close_count``.
     """
     output, checkpoint = _locations(spark, lake, "closed_checkout_days")
     records = inputs.stream(spark, data_dir, "click_records")
     clicks.close_checkout_days(records, output, checkpoint, interval).awaitTermination()
-    return read_parquet_or_empty(spark, output, clicks.CLOSED_DAYS)
+    return clicks.read_closed_days(spark, output)
 
 
 def landing_file_stream(

@@ -30,10 +30,11 @@ FROM checkouts GROUP BY ALL
 """
 
 CHECKOUT_CLOSED_DAYS_STREAM = f"""
-WITH {_CHECKOUTS},
-events AS (SELECT event_id, least(event_time, arrived) AS happened FROM checkouts WHERE on_time)
-SELECT happened::DATE AS event_date, count(DISTINCT event_id) AS checkout_count
-FROM events WHERE happened::DATE + INTERVAL 25 HOURS <= (SELECT max(happened) FROM events)
+WITH {_CHECKOUTS}
+SELECT event_time::DATE AS event_date, count(DISTINCT event_id) AS checkout_count,
+    0::BIGINT AS after_close_count
+FROM checkouts
+WHERE on_time AND event_time::DATE + INTERVAL 25 HOURS < (SELECT max(arrived) FROM checkouts)
 GROUP BY ALL
 """
 

@@ -66,16 +66,17 @@ def local_session(
     return build_session({**sizing, **(settings or {})})
 
 
-def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
-    """The same rows in a copy of their session that has some other SQL settings.
-
-    Whatever is run from the result uses them, while other jobs of the session never see them.
-    """
-    spark = rows.sparkSession
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other SQL settings, which its other jobs never see."""
     private = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for name, value in settings.items():
         private.conf.set(name, value)
-    return in_session(rows, private)
+    return private
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a ``private_session``; whatever is run from them uses its settings."""
+    return in_session(rows, private_session(rows.sparkSession, settings))
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -1,11 +1,13 @@
 """Land deliveries in the raw zone as text files under ``SOURCE/year=YYYY/month=MM/day=DD/``.
 
-A delivery is written aside first and then moved in, next to the files of earlier deliveries. A
-marker records that the write is complete, so a retry only finishes the move.
+The tasks write a delivery straight to its folders, under file names that belong to it alone, and a
+receipt then records it as complete. A source takes one delivery at a time.
 """
 
+import hashlib
 import logging
 import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -73,6 +75,11 @@ class Delivery:
         """A folder name that belongs to this delivery alone."""
         return f"{self.source}+{self.file_format}+{self.delivery_id}"
 
+    @property
+    def file_prefix(self) -> str:
+        """How the names of this delivery's files begin."""
+        return f"part-{int.from_bytes(hashlib.sha256(self.key.encode()).digest()[:10], 'big')}"
+
 
 def land(rows: DataFrame, delivery: Delivery, is_grouped: bool = False) -> int:
     """Land rows unchanged in the folders that their year, month and day name; return the count.
@@ -88,10 +95,12 @@ def land(rows: DataFrame, delivery: Delivery, is_grouped: bool = False) -> int:
         _require_known_format(delivery)
         receipt = storage.read_marker(spark, f"{incoming}/receipt.json")
         if receipt is None:
-            count = _write_files(rows, delivery.file_format, f"{incoming}/files", is_grouped)
+            count = _landed_already(rows, delivery, incoming)
+            if count is None:
+                storage.write_marker(spark, f"{incoming}/attempt.json", {"started": started})
+                count = _write_files(rows, delivery, is_grouped)
             receipt = {"ingestion_time": started.isoformat(), "record_count": count}
             storage.write_marker(spark, f"{incoming}/receipt.json", receipt)
-        storage.publish_folder(spark, f"{incoming}/files", delivery.folder)
     except Exception:
         _audit(spark, delivery, FAILED, started, 0)
         raise
@@ -125,19 +134,42 @@ def _require_known_format(delivery: Delivery) -> None:
         raise ValueError(f"unsupported format {delivery.file_format!r}; use json or csv")
 
 
-def _write_files(rows: DataFrame, file_format: str, location: str, is_grouped: bool) -> int:
-    padded = rows.withColumns(padded_landing_day())
+def _landed_already(rows: DataFrame, delivery: Delivery, incoming: str) -> int | None:
+    """The record count, if an earlier attempt wrote everything and only lacked its receipt.
+
+    The files of an attempt that died while it was committing them are set aside.
+    """
+    spark, pattern = rows.sparkSession, f"year=*/month=*/day=*/{delivery.file_prefix}-*"
+    if not storage.exists(spark, f"{incoming}/attempt.json"):
+        return None
+    if not (written := storage.find(spark, delivery.folder, pattern)):
+        return None
+    own_files = f"{storage.literal_pattern(delivery.folder)}/{pattern}"
+    count = _READERS[delivery.file_format](spark, own_files, rows.drop(*LANDING_DAY).schema).count()
+    if count == rows.count():
+        return count
+
+    def set_aside(name: str) -> None:
+        storage.move(spark, f"{delivery.folder}/{name}", f"{incoming}/abandoned/{name}")
+
+    storage.in_parallel(set_aside, written)
+    return None
+
+
+def _write_files(rows: DataFrame, delivery: Delivery, is_grouped: bool) -> int:
+    padded = with_settings(rows.withColumns(padded_landing_day()), PARALLEL_WRITE)
     grouped = padded if is_grouped else group_by_folder(padded, LANDING_DAY)
     # Counted above the shuffle, in the last stage, where a retried task is not counted twice.
     written = Observation()
     counted = grouped.observe(written, F.count("*").alias("records"))
-    writer = counted.write.format(file_format).options(
-        **_WRITE_OPTIONS[file_format], maxRecordsPerFile=_RECORDS_PER_FILE
-    )
-    with session_settings(rows.sparkSession, PARALLEL_WRITE):
-        writer.save(
-            location, mode="overwrite", partitionBy=LANDING_DAY, partitionOverwriteMode="static"
-        )
+    options = {
+        **_WRITE_OPTIONS[delivery.file_format],
+        "maxRecordsPerFile": _RECORDS_PER_FILE,
+        "mapreduce.output.basename": delivery.file_prefix,
+        # With a number of its own, this write cannot commit task output that a dead one left.
+        "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+    }
+    counted.write.save(delivery.folder, delivery.file_format, "append", LANDING_DAY, **options)
     return written.get["records"]
 
 

@@ -1,11 +1,13 @@
 """Change a Parquet table from its own rows without risking it.
 
 A merge cannot overwrite the files it is reading, and a stop in the middle of an overwrite would
-lose rows for good. So the new rows go to a journal beside the table first and are copied into
-the table from there; a copy that was cut short is simply made again. The first load of a table,
-usually its largest, has no rows to lose and is written straight to its place.
+lose rows for good. So the new rows go to a journal beside the table first. From there they are
+copied into a small table, or swapped folder by folder into a large one; either is simply done
+again if it was cut short. The first load of a table, usually its largest, has no rows to lose and
+is written straight to its place.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
-from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.sinks.tables import write_table
 from tillhouse.sources.tables import empty_table, read_parquet
 
 # How far the last change got.
 _CREATING = "creating"
 _STAGED = "staged"
+_SWAPPING = "swapping"
 _APPLIED = "applied"
 
 
@@ -40,7 +42,9 @@ class JournaledTable:
         """
         entry = self._entry()
         if entry.get("state") == _STAGED:
-            self._apply(entry["bookmark"], entry["emptied"])
+            self._copy_in(entry["bookmark"])
+        elif entry.get("state") == _SWAPPING:
+            self._swap_in(entry["bookmark"], entry["change"], entry["folders"])
         return entry.get("bookmark", {})
 
     def exists(self) -> bool:
@@ -53,46 +57,56 @@ class JournaledTable:
             return read_parquet(self.spark, self.location, self.schema)
         return empty_table(self.spark, self.schema)
 
-    def replace(
-        self, rows: DataFrame, bookmark: dict[str, Any] | None = None, folders: Sequence[tuple] = ()
-    ) -> None:
+    def replace(self, rows: DataFrame, bookmark: dict[str, Any] | None = None) -> None:
         """Replace the partitions that ``rows`` covers, or all of an unpartitioned table.
 
         ``bookmark`` records how far the input was taken and commits together with the rows.
-        ``folders`` lists partitions, as tuples of numbers or dates, that must be replaced even
-        if no row is left in them.
         """
         rows, bookmark = rows.select(*self.schema.names), bookmark or {}
-        if not self.exists():
+        if self.exists():
+            write_table(rows, self.in_journal("rows"))
+            self._note(_STAGED, bookmark=bookmark)
+            self._copy_in(bookmark)
+        else:
             self._note(_CREATING)
             write_table(rows, self.location, self.partition_by)
             self._note(_APPLIED, bookmark=bookmark)
-            return
 
-        write_table(rows, self.in_journal("rows"))
-        emptied = set(folders)
-        if emptied:
-            filled = self._staged_rows().select(*self.partition_by).distinct().collect()
-            emptied -= {tuple(values) for values in filled}
-        emptied_folders = sorted(map(self._folder, emptied))
-        self._note(_STAGED, bookmark=bookmark, emptied=emptied_folders)
-        self._apply(bookmark, emptied_folders)
+    def swap(self, rows: DataFrame, bookmark: dict[str, Any], partitions: Sequence[tuple]) -> None:
+        """Make ``rows`` the content of some partitions of an existing table, writing them once.
+
+        ``partitions`` are tuples of numbers or dates, and one without rows is left empty. The
+        replaced folders move to ``changes`` in the journal, from where they may be expired.
+        """
+        change = self.in_journal(f"changes/{uuid.uuid4().hex}")
+        write_table(rows.select(*self.schema.names), f"{change}/new", self.partition_by)
+        any_folder = self._folder(["*"] * len(self.partition_by))
+        present = set(storage.find(self.spark, self.location, any_folder))
+        folders = {folder: folder in present for folder in map(self._folder, partitions)}
+        self._note(_SWAPPING, bookmark=bookmark, change=change, folders=folders)
+        self._swap_in(bookmark, change, folders)
 
     def in_journal(self, name: str) -> str:
         """A location beside the table, also for what a bookmark refers to but cannot hold."""
         return f"{self.location.rstrip('/')}.journal/{name}"
 
-    def _apply(self, bookmark: dict[str, Any], emptied_folders: Sequence[str]) -> None:
-        staged = self._staged_rows()
-        if self.partition_by:
-            # Rows that were carried over from the table still lie by folder and need no shuffle.
-            is_grouped = is_grouped_by_folder(staged, self.partition_by)
-            write_table(staged, self.location, self.partition_by, "replace_partitions", is_grouped)
-        else:
-            write_table(staged, self.location)
-        for folder in emptied_folders:
-            no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
-            write_table(no_rows, f"{self.location}/{folder}")
+    def _copy_in(self, bookmark: dict[str, Any]) -> None:
+        staged = read_parquet(self.spark, self.in_journal("rows"), self.schema)
+        mode = "replace_partitions" if self.partition_by else "replace"
+        write_table(staged, self.location, self.partition_by, mode)
+        self._note(_APPLIED, bookmark=bookmark)
+
+    def _swap_in(self, bookmark: dict[str, Any], change: str, folders: dict[str, bool]) -> None:
+        """``folders`` tells for each whether the table had it before the change."""
+
+        def swap_folder(folder: str) -> None:
+            old, new = f"{change}/old/{folder}", f"{change}/new/{folder}"
+            if folders[folder] and not storage.exists(self.spark, old):
+                storage.move(self.spark, f"{self.location}/{folder}", old)
+            if storage.exists(self.spark, new):
+                storage.move(self.spark, new, f"{self.location}/{folder}")
+
+        storage.in_parallel(swap_folder, folders)
         self._note(_APPLIED, bookmark=bookmark)
 
     def _entry(self) -> dict[str, Any]:
@@ -101,8 +115,5 @@ class JournaledTable:
     def _note(self, state: str, **details: Any) -> None:
         storage.write_marker(self.spark, self.in_journal("entry.json"), {"state": state, **details})
 
-    def _staged_rows(self) -> DataFrame:
-        return read_parquet(self.spark, self.in_journal("rows"), self.schema)
-
-    def _folder(self, values: tuple) -> str:
+    def _folder(self, values: Sequence) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))

@@ -1,131 +1,150 @@
-"""Repair Parquet files in place so that every reader accepts them.
+"""Repair Parquet files where they lie, so that every reader accepts them.
 
-Each file may have its own schema, including nanosecond timestamps that Spark refuses to open,
-and must keep its name. So Spark lists the files and shares them out, and each task streams its
-files through Arrow in batches.
+Files are grouped by the schema in their footers. Spark reads and casts each group, splitting large
+files, and stages the result beside the folder. A file is swapped for its copy only if that has all
+its rows. The original is moved to ``LOCATION.repair`` and never deleted.
 """
 
-import contextlib
-import json
-import sys
+import hashlib
 import uuid
-import zlib
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet as pq
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillhouse import storage
-from tillhouse.sources.files import list_files
-
-# Send the task code along with the job, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillhouse.functions.columns import quoted
+from tillhouse.functions.dates import utc_date
+from tillhouse.session import private_session
+from tillhouse.sinks.tables import publish_table, write_table
+from tillhouse.sources.files import path_in_store, source_path
+from tillhouse.sources.footers import Footer, by_layout, read_footers
+from tillhouse.sources.tables import FILES_PER_BATCH, small_table
 
 REPAIRED = "repaired"
 UNCHANGED = "unchanged"
 UNREADABLE = "unreadable"
 
 _PORTABLE_TYPES = (pa.string(), pa.large_string(), pa.int64(), pa.float64(), pa.bool_())
-_OUTCOME_COLUMNS = ("path", "outcome", "error")
-_ROWS_PER_GROUP = 500_000
-_CHECKSUM_CHUNK = 512
+_READ_ANY_FILE = {"spark.sql.legacy.parquet.nanosAsLong": "true", "spark.sql.caseSensitive": "true"}
+_NANOSECONDS_PER_DAY = 86_400 * 10**9
+_ORIGINAL = "repair_of_file"
 
 
 def repair_parquet_files(spark: SparkSession, location: str) -> DataFrame:
-    """Repair every ``.parquet`` file under a folder; return ``path``, ``outcome`` and ``error``.
+    """Repair every ``.parquet`` file under a folder; store and return each one's outcome.
 
-    Timestamps become ``yyyy-MM-dd`` text. String, bigint, double and boolean columns stay, and
-    any other column becomes text. A file is replaced only by a complete copy, and one that needs
-    no repair is left alone, so a task or the whole job can safely run again. Other files are not
-    touched, and an unreadable one is reported without stopping the rest.
+    Timestamps become ``yyyy-MM-dd`` text. String, bigint, double and boolean columns stay, and any
+    other column becomes text: JSON if it is nested, and hexadecimal if it holds bytes that are not
+    UTF-8. Other files are not touched. A file that cannot be read in full is reported with its
+    ``error`` and does not stop the rest, while a failure to write does fail the job. After a stop,
+    the next run first finishes the swaps that were begun.
     """
-    outcome_schema = ", ".join(f"{name} string" for name in _OUTCOME_COLUMNS)
-    paths = list_files(spark, location, "*.parquet").select("path")
-    return storage.checkpoint(paths.mapInArrow(_repair_files, outcome_schema))
-
-
-def repaired_schema(schema: StructType, partition_by: Sequence[str] = ()) -> StructType:
+    work = f"{location.rstrip('/')}.repair"
+    _finish_swaps(spark, work)
+    footers = read_footers(spark, location, "*.parquet")
+    outcomes = {
+        each.path: (UNREADABLE if each.error else UNCHANGED, each.error) for each in footers
+    }
+    for group in by_layout(filter(_needs_repair, footers)):
+        for first in range(0, len(group), FILES_PER_BATCH):
+            files, step = group[first : first + FILES_PER_BATCH], uuid.uuid4().hex
+            errors = _stage(spark, files, f"{work}/staged/{step}")
+            whole = [each.path for each in files if each.path not in errors]
+            storage.write_marker(spark, f"{work}/swaps.json", {"step": step, "paths": whole})
+            _finish_swaps(spark, work)
+            outcomes |= {path: (UNREADABLE, error) for path, error in errors.items()}
+            outcomes |= dict.fromkeys(whole, (REPAIRED, None))
+    rows = [(path, *outcome) for path, outcome in outcomes.items()]
+    listed = small_table(spark, rows, "path string, outcome string, error string")
+    return publish_table(listed, f"{work}/outcomes")
+
+
+def repaired_schema(schema: T.StructType, partition_by: Sequence[str] = ()) -> T.StructType:
     """The schema to read a table with once its files are repaired; folders keep their types."""
-    kept_types = (LongType(), DoubleType(), BooleanType())
-    repaired = StructType()
+    kept_types = (T.LongType(), T.DoubleType(), T.BooleanType())
+    repaired = T.StructType()
     for field in schema:
         is_kept = field.name in partition_by or field.dataType in kept_types
-        repaired.add(field.name, field.dataType if is_kept else StringType())
+        repaired.add(field.name, field.dataType if is_kept else T.StringType())
     return repaired
 
 
-def _repair_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for uri in batch.column("path").to_pylist():
-            try:
-                report = (uri, _repair_file(uri), None)
-            except (pa.ArrowException, OSError) as error:
-                report = (uri, UNREADABLE, str(error))
-            values = [pa.array([value], pa.string()) for value in report]
-            yield pa.record_batch(values, names=_OUTCOME_COLUMNS)
-
-
-def _repair_file(uri: str) -> str:
-    arrow_uri = quote(uri.replace("s3a://", "s3://", 1), safe="/:@")
-    file_system, path = pyarrow.fs.FileSystem.from_uri(arrow_uri)
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-
-    with file_system.open_input_file(path) as stream:
-        stored = pq.ParquetFile(stream, coerce_int96_timestamp_unit="us")
-        names = stored.schema_arrow.names
-        types = [t if t in _PORTABLE_TYPES else pa.string() for t in stored.schema_arrow.types]
-        if types == stored.schema_arrow.types and _is_snappy(stored.metadata):
-            return UNCHANGED
-        try:
-            _write_copy(stored, pa.schema(zip(names, types)), file_system, draft)
-        except (pa.ArrowException, OSError):
-            with contextlib.suppress(OSError):
-                file_system.delete_file(draft)
-            raise
-
-    _renew_checksums(file_system, draft, f"{folder}/.{name}.crc")
-    file_system.move(draft, path)
-    return REPAIRED
-
-
-def _write_copy(
-    stored: pq.ParquetFile, schema: pa.Schema, file_system: pyarrow.fs.FileSystem, path: str
-) -> None:
-    with pq.ParquetWriter(path, schema, file_system, compression="snappy") as writer:
-        for batch in stored.iter_batches(_ROWS_PER_GROUP, use_threads=False):
-            writer.write(pa.record_batch(list(map(_portable, batch.columns)), schema=schema))
-
-
-def _renew_checksums(file_system: pyarrow.fs.FileSystem, content: str, checksums: str) -> None:
-    """On local and mounted disks Spark keeps checksums beside a file, and rejects stale ones."""
-    if not file_system.get_file_info(checksums).is_file:
+def _needs_repair(footer: Footer) -> bool:
+    if footer.error:
+        return False
+    is_portable = all(kind in _PORTABLE_TYPES for _, kind in footer.layout.columns)
+    return not (is_portable and footer.codecs <= {"SNAPPY"})
+
+
+def _stage(spark: SparkSession, files: list[Footer], staged: str) -> dict[str, str]:
+    """Write each file's repaired rows to a folder of its own; say why for those that fall short."""
+    reader = private_session(spark, _READ_ANY_FILE).read.options(
+        ignoreCorruptFiles=True, recursiveFileLookup=True
+    )
+    try:
+        stored = reader.parquet(*(storage.literal_pattern(each.path) for each in files))
+    except AnalysisException as error:
+        return {each.path: error.getMessage() for each in files}
+    kinds = dict(files[0].layout.columns)
+    columns = [_portable(field, kinds[field.name]).alias(field.name) for field in stored.schema]
+    repaired = stored.select(*columns, F.sha2(source_path(), 256).alias(_ORIGINAL))
+    write_table(repaired, staged, [_ORIGINAL], is_grouped=True)
+    for each in files:
+        if each.row_count == 0:
+            write_table(stored.select(*columns).limit(0), f"{staged}/{_folder_of(each.path)}")
+
+    written = spark.read.schema(f"{_ORIGINAL} string").parquet(staged).groupBy(_ORIGINAL).count()
+    copied = {f"{_ORIGINAL}={digest}": count for digest, count in written.collect()}
+    return {
+        each.path: f"only {count} of {each.row_count} rows can be read"
+        for each in files
+        if (count := copied.get(_folder_of(each.path), 0)) != each.row_count
+    }
+
+
+def _portable(field: T.StructField, stored_as: pa.DataType) -> Column:
+    value, read_as = F.col(quoted(field.name)), field.dataType
+    if stored_as in _PORTABLE_TYPES:
+        return value
+    if pa.types.is_timestamp(stored_as) and read_as == T.LongType():
+        whole_days = F.call_function("div", value, F.lit(_NANOSECONDS_PER_DAY))
+        rounds_down = (value % _NANOSECONDS_PER_DAY < 0).cast("int")
+        value = F.date_from_unix_date(whole_days.cast("int") - rounds_down)
+    elif isinstance(read_as, T.TimestampType):
+        value = utc_date(value)
+    elif isinstance(read_as, T.TimestampNTZType):
+        value = value.cast("date")
+    elif isinstance(read_as, (T.ArrayType, T.MapType, T.StructType)):
+        value = F.to_json(value, {"timeZone": "UTC", "ignoreNullFields": "false"})
+    elif isinstance(read_as, T.BinaryType):
+        value = F.coalesce(F.try_validate_utf8(value.cast("string")), F.hex(value))
+    return value.cast("string")
+
+
+def _folder_of(path: str) -> str:
+    return f"{_ORIGINAL}={hashlib.sha256(path_in_store(path).encode()).hexdigest()}"
+
+
+def _finish_swaps(spark: SparkSession, work: str) -> None:
+    """Carry out the recorded swaps. Each step can tell whether it is done, so any may repeat."""
+    recorded = storage.read_marker(spark, f"{work}/swaps.json")
+    if not recorded:
         return
-    with (
-        file_system.open_input_stream(content) as source,
-        file_system.open_output_stream(checksums) as target,
-    ):
-        target.write(b"crc\0" + _CHECKSUM_CHUNK.to_bytes(4, "big"))
-        while chunk := source.read(_CHECKSUM_CHUNK):
-            target.write(zlib.crc32(chunk).to_bytes(4, "big"))
-
-
-def _is_snappy(metadata: pq.FileMetaData) -> bool:
-    return metadata.num_row_groups == 0 or metadata.row_group(0).column(0).compression == "SNAPPY"
-
-
-def _portable(values: pa.Array) -> pa.Array:
-    if values.type in _PORTABLE_TYPES:
-        return values
-    if pa.types.is_timestamp(values.type):
-        values = values.cast(pa.timestamp(values.type.unit)).cast(pa.date32())
-    if pa.types.is_nested(values.type):
-        nested = values.to_pylist()
-        texts = [None if item is None else json.dumps(item, default=str) for item in nested]
-        return pa.array(texts, pa.string())
-    return values.cast(pa.string())
+
+    def swap(path: str) -> None:
+        staged = f"{work}/staged/{recorded['step']}/{_folder_of(path)}"
+        if not (parts := storage.find(spark, staged, "part-*")):
+            return
+        kept = f"{work}/originals/{recorded['step']}{path_in_store(path)}"
+        if not storage.exists(spark, kept):
+            storage.move(spark, path, kept)
+        for part in parts[:-1]:
+            storage.move(spark, f"{staged}/{part}", f"{path.removesuffix('.parquet')}-{part}")
+        storage.move(spark, f"{staged}/{parts[-1]}", path)
+
+    storage.in_parallel(swap, recorded["paths"])
+    storage.write_marker(spark, f"{work}/swaps.json", {})

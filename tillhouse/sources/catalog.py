@@ -1,13 +1,17 @@
 """Declare catalog tables over files that already exist, so that SQL can query them."""
 
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.functions.columns import quoted
+from tillhouse.sources.files import path_in_store
 
 TABLE_FORMATS = ("parquet", "json", "csv")
 
@@ -42,8 +46,7 @@ def register_table(
 
     clauses = [f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {file_format}"]
     if options:
-        pairs = (f"{_text_literal(key)} {_text_literal(value)}" for key, value in options.items())
-        clauses.append(f"OPTIONS ({', '.join(pairs)})")
+        clauses.append(f"OPTIONS ({_pairs(options)})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     clauses.append(f"LOCATION {_text_literal(storage.qualified(spark, location))}")
@@ -53,6 +56,65 @@ def register_table(
     return spark.table(table)
 
 
+def set_options(spark: SparkSession, name: str, options: Mapping[str, str]) -> None:
+    """Add to the options with which a table's files are read."""
+    if options:
+        spark.sql(f"ALTER TABLE {_identifier(name)} SET SERDEPROPERTIES ({_pairs(options)})")
+        spark.catalog.refreshTable(_identifier(name))
+
+
+def is_declared_at(spark: SparkSession, name: str, location: str) -> bool:
+    """Tell whether the catalog has a table of this name over this folder."""
+    if not spark.catalog.tableExists(_identifier(name)):
+        return False
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {_identifier(name)}").collect()
+    declared = {fact.col_name: fact.data_type for fact in facts}.get("Location", "")
+    wanted = path_in_store(storage.qualified(spark, location))
+    return wanted in (path_in_store(declared), path_in_store(unquote(declared)))
+
+
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that a table is partitioned by."""
+    columns = spark.catalog.listColumns(_identifier(name))
+    return [column.name for column in columns if column.isPartition]
+
+
+def partition_folders(spark: SparkSession, name: str) -> list[str]:
+    """The registered partitions of a table, written like ``year=2025/month=3``."""
+    return [folder for (folder,) in spark.sql(f"SHOW PARTITIONS {_identifier(name)}").collect()]
+
+
+def add_partitions(spark: SparkSession, name: str, location: str, folders: Sequence[str]) -> None:
+    """Register folders under a table's location as its partitions, without listing any other."""
+    root, clauses = storage.qualified(spark, location), []
+    for folder in folders:
+        pairs = (map(unquote, part.split("=", 1)) for part in folder.split("/"))
+        values = ", ".join(f"{quoted(key)} = {_partition_value(text)}" for key, text in pairs)
+        clauses.append(f"PARTITION ({values}) LOCATION {_text_literal(f'{root}/{folder}')}")
+    if clauses:
+        spark.sql(f"ALTER TABLE {_identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, location: str, schema: StructType, key: str, buckets: int
+) -> Iterator[str]:
+    """Declare a folder as bucketed by ``key`` for the length of a ``with`` block; yield its name.
+
+    Spark writes buckets, and joins on them without a shuffle, only through the catalog.
+    """
+    name = f"tillhouse_{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+        f" CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
+        f" LOCATION {_text_literal(storage.qualified(spark, location))}"
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def catalog_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
     """Map arbitrary names to distinct ones that any catalog accepts: lower case, digits and _."""
     taken = set(reserved)
@@ -71,6 +133,14 @@ def _plain(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") or "unnamed"
 
 
+def _pairs(options: Mapping[str, str]) -> str:
+    return ", ".join(" ".join(map(_text_literal, pair)) for pair in options.items())
+
+
+def _partition_value(text: str) -> str:
+    return "NULL" if text == "__HIVE_DEFAULT_PARTITION__" else _text_literal(text)
+
+
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
 

@@ -1,6 +1,9 @@
 """Text files of one known layout, and listings of stored files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +17,7 @@ CSV_DIALECT = {
 
 _CSV_FILES = "*.{csv,csv.gz}"
 _JSON_FILES = "*.{json,json.gz}"
+_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -50,3 +54,19 @@ def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
 def stored_bytes(spark: SparkSession, location: str, pattern: str = "*.parquet") -> int:
     """Add up the sizes of the files under a folder."""
     return list_files(spark, location, pattern).agg(F.sum("size_bytes")).first()[0] or 0
+
+
+def file_paths(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The files under a folder, empty ones included, from the listing that Spark holds anyway."""
+    return sorted(map(unquote, unopened_files(spark, location, pattern).inputFiles()))
+
+
+def path_in_store(location: str) -> str:
+    """An absolute location without its scheme and host."""
+    return re.sub(_SCHEME_AND_HOST, "", location).rstrip("/")
+
+
+def source_path() -> Column:
+    """The ``path_in_store`` of the file that a row was read from."""
+    uri_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))

@@ -8,7 +8,8 @@ shuffle, and a bad file or line never affects another. Everything here also work
 import gzip
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,33 +21,43 @@ from tillhouse.functions import csv_text, json_text
 from tillhouse.functions.columns import once
 from tillhouse.functions.dates import strict_date
 from tillhouse.schemas import LANDING_DAY
-from tillhouse.sources.tables import FILES_PER_BATCH
+from tillhouse.sources.files import path_in_store, source_path
+from tillhouse.sources.tables import FILES_PER_BATCH, small_table
 
 CSV = ".csv"
 JSON = ".json"
 FOLDER_MARKER = "_$folder$"
+BAD_CSV_LINE = "bad_csv_line"
+BAD_JSON = "bad_json"
 
 _STORED_FILE = "path string, modificationTime timestamp, length long, content binary"
 _DATED_KEY = r"^[^/]+/year=0*\d{1,9}/month=0*\d{1,9}/day=0*\d{1,9}/[^/]+\z"
-_JSON_PART_FILE = r"/part-\d+-[^/]+\.json\z"
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_DAY_FOLDER = re.compile(r"([^/]+)/year=(\d+)/month=(\d+)/day=(\d+)", re.ASCII)
+_PART_FILE = r"/part-\d+-[^/]+\z"
 
 
-def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, root: str, streaming: bool = False, folders: Sequence[str] | None = None
+) -> DataFrame:
     """Read the files under ``root`` as landed files; with ``streaming``, as they arrive.
 
-    Gzip files are unpacked and keyed by their name without ``.gz``; a damaged one has a null
-    body. Spark's own JSON part files, which hold one object per line, are presented as arrays
-    like all other JSON deliveries. Spark does not list files of zero bytes or with a name that
-    starts with ``_`` or ``.``. A query that needs no body opens no file.
+    ``folders`` restricts the listing to some subfolders. Gzip files are unpacked and keyed by their
+    name without ``.gz``; a damaged one has a null body. Spark's own JSON part files, which hold one
+    object per line, are presented as arrays like all other JSON deliveries. Spark does not list
+    names that start with ``_`` or ``.``, nor in a stream files of zero bytes. A query that needs
+    no body opens no file.
     """
     reader = spark.read
     if streaming:
         reader = spark.readStream.schema(_STORED_FILE).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    files = reader.load(root, "binaryFile", recursiveFileLookup=True)
-    root_path = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")
-    uri_path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+    listed = root
+    if folders is not None:
+        listed = [storage.literal_pattern(f"{root}/{folder}") for folder in folders]
+    files = reader.load(listed, "binaryFile", recursiveFileLookup=True)
+    files = files.select(source_path().alias("path"), "modificationTime", "content")
+    if not streaming:
+        files = files.union(_empty_files(files))
+    path, root_path = F.col("path"), path_in_store(storage.qualified(spark, root))
     key = F.regexp_replace(F.substr(path, F.lit(len(root_path) + 2)), r"\.gz\z", "")
     landed = files.select(
         key.alias("object_key"),
@@ -56,10 +67,33 @@ def read_landing_folder(spark: SparkSession, root: str, streaming: bool = False)
 
     body = F.col("body")
     as_array = F.concat(F.lit("["), F.regexp_replace(body, r"\n\{", ",{"), F.lit("]"))
-    is_json_lines = F.col("object_key").rlike(_JSON_PART_FILE) & body.startswith("{")
+    is_json_lines = _is_part_file() & has_ending(JSON) & body.startswith("{")
     return landed.withColumn("body", F.when(is_json_lines, as_array).otherwise(body))
 
 
+def day_folders(spark: SparkSession, root: str) -> dict[str, tuple[str, int, int, int]]:
+    """The source, year, month and day of each dated folder under ``root``; no file is listed."""
+    found = storage.find(spark, root, "[^_.]*/year=*/month=*/day=*", folders_only=True)
+    matches = filter(None, map(_DAY_FOLDER.fullmatch, found))
+    return {match[0]: (match[1], *map(int, match.groups()[1:])) for match in matches}
+
+
+def is_delivery_of(source: str, ending: str) -> Column:
+    """True for a source's files of one format that lie in dated folders."""
+    key = F.col("object_key")
+    return key.startswith(f"{source}/") & has_ending(ending) & key.rlike(_DATED_KEY)
+
+
+def body_lines() -> Column:
+    """The header and the records of a CSV file.
+
+    A delivered record is one line, so that a stray quote spoils no other. The part files that
+    Spark itself has landed are well formed and may have line breaks inside quotes.
+    """
+    plain = F.split("body", csv_text.LINE_END)
+    return F.when(_is_part_file(), csv_text.quoted_lines(F.col("body"))).otherwise(plain)
+
+
 def has_ending(ending: str) -> Column:
     """True for files whose key ends exactly so."""
     return F.col("object_key").endswith(ending)
@@ -89,7 +123,7 @@ def csv_lines(files: DataFrame) -> DataFrame:
 
     A line below the header is good if it is not empty, is valid and has as many cells.
     """
-    return _good_lines(_csv_with_header(files))
+    return _judged_lines(_csv_with_header(files)).where("fault IS NULL").drop("fault")
 
 
 def json_objects(files: DataFrame) -> DataFrame:
@@ -107,13 +141,18 @@ def csv_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
     Fields match by exact header name, and those that the schema lacks are dropped. Missing, empty
     and mistyped values are null.
     """
+    return csv_outcomes(files, source, schema).where("fault IS NULL").drop("fault")
+
+
+def csv_outcomes(files: DataFrame, source: str, schema: StructType) -> DataFrame:
+    """Like ``csv_records``, with a row for each bad line too, which its ``fault`` describes."""
     positions = [F.array_position("header", name).cast("int") - 1 for name in schema.names]
     layouts = _csv_with_header(dated_files(files, source)).withColumn("at", F.array(*positions))
     fields = [
         _typed_field(field, F.get("cells", F.get("at", index)), csv_text.typed_value)
         for index, field in enumerate(schema)
     ]
-    return _good_lines(layouts).select(*fields, "object_key", *LANDING_DAY)
+    return _judged_lines(layouts).select(*fields, "object_key", *LANDING_DAY, "fault")
 
 
 def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame:
@@ -122,7 +161,13 @@ def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame
     Fields match by exact name, and those that the schema lacks are dropped. Missing and mistyped
     values are null.
     """
+    return json_outcomes(files, source, schema).where("fault IS NULL").drop("fault")
+
+
+def json_outcomes(files: DataFrame, source: str, schema: StructType) -> DataFrame:
+    """Like ``json_records``, with a row for each bad file too, which its ``fault`` describes."""
     objects = json_text.parse_object_array(F.col("body"), json_text.lenient(schema))
+    fault = F.when(F.col("objects").isNull(), _fault(F.lit(0), BAD_JSON, F.col("body")))
     # Values go by position, since Spark would confuse names that differ only in case.
     slots = [f"value_{position}" for position in range(len(schema))]
     fields = [
@@ -132,8 +177,11 @@ def json_records(files: DataFrame, source: str, schema: StructType) -> DataFrame
     return (
         dated_files(files, source)
         .where(has_ending(JSON))
-        .select(F.inline(objects).alias(*slots), "object_key", *LANDING_DAY)
-        .select(*fields, "object_key", *LANDING_DAY)
+        .withColumn("objects", once(objects))
+        .where("objects IS NULL OR size(objects) > 0")
+        .select("objects", "object_key", *LANDING_DAY, fault.alias("fault"))
+        .select(F.inline_outer("objects").alias(*slots), "object_key", *LANDING_DAY, "fault")
+        .select(*fields, "object_key", *LANDING_DAY, "fault")
     )
 
 
@@ -158,17 +206,38 @@ def _csv_with_header(files: DataFrame) -> DataFrame:
     return files.where(has_ending(CSV)).withColumn("header", header)
 
 
-def _good_lines(files: DataFrame) -> DataFrame:
-    line = F.col("line")
+def _judged_lines(files: DataFrame) -> DataFrame:
+    line, is_good = F.col("line"), csv_text.fits_header(F.col("cells"), F.col("header"))
     return (
-        files.select("*", F.posexplode(F.split("body", csv_text.LINE_END)).alias("offset", "line"))
+        files.select("*", F.posexplode(body_lines()).alias("offset", "line"))
         .where((F.col("offset") > 0) & (line != ""))
         .withColumn("cells", once(csv_text.split_cells(line)))
-        .where(csv_text.fits_header(F.col("cells"), F.col("header")))
+        .withColumn("fault", F.when(~is_good, _fault(F.col("offset") + 1, BAD_CSV_LINE, line)))
         .drop("body", "offset", "line")
     )
 
 
+def _fault(line_no: Column, reason: str, text: Column) -> Column:
+    return F.struct(line_no.alias("line_no"), F.lit(reason).alias("reason"), text.alias("raw_text"))
+
+
+def _is_part_file() -> Column:
+    return F.col("object_key").rlike(_PART_FILE)
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but does not scan."""
+    spark, locations = files.sparkSession, map(unquote, files.inputFiles())
+    listed = [(path_in_store(location), location) for location in locations]
+    unscanned = small_table(spark, listed, "path string, location string").join(
+        files.select("path"), "path", "left_anti"
+    )
+    empty = storage.in_parallel(
+        lambda row: (row.path, storage.modified_at(spark, row.location), b""), unscanned.collect()
+    )
+    return small_table(spark, empty, files.schema)
+
+
 def _typed_field(
     field: StructField, value: Column, convert: Callable[[Column, str], Column]
 ) -> Column:

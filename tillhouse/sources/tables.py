@@ -1,9 +1,10 @@
 """Parquet tables and catalog tables, read in batch or as a stream."""
 
-import re
 from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 from tillhouse import storage
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.dates import utc_date
+from tillhouse.sources.footers import by_layout, read_footers
 
 # A stream works off a backlog in steps of this many files, so that a failure costs one step.
 FILES_PER_BATCH = 10_000
@@ -63,6 +65,25 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return spark.table(source)
 
 
+def read_conformed(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """Read a source and ``conform`` it, even if its files disagree on the type of a column.
+
+    Such files are read in groups of equal schema, and each group is conformed on its own.
+    """
+    try:
+        return conform(read_source(spark, source), schema)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    groups = (
+        [storage.literal_pattern(footer.path) for footer in footers]
+        for footers in by_layout(read_footers(spark, source))
+    )
+    parts = (spark.read.option("basePath", source).parquet(*paths) for paths in groups)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, (conform(part, schema) for part in parts))
+
+
 def read_partitions(
     spark: SparkSession, location: str, folders: Iterable[str], schema: StructType | None = None
 ) -> DataFrame:
@@ -78,7 +99,7 @@ def stream_parquet(spark: SparkSession, location: str, schema: StructType) -> Da
     """Stream the files of a Parquet table as they appear, a bounded number per micro-batch."""
     if location.endswith(".parquet") and storage.is_file(spark, location):
         # The file source takes folders and patterns only, so name the file by a pattern.
-        location = re.sub(r"([\\*?\[\]{}])", r"\\\1", location[:-1]) + "[t]"
+        location = storage.literal_pattern(location[:-1]) + "[t]"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     return reader.parquet(location).selectExpr(*map(quoted, schema.names))
 

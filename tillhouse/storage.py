@@ -5,15 +5,22 @@ Paths go through Hadoop's file system layer, so any URI that Spark can write to
 
 import atexit
 import json
+import re
 import shutil
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PARALLEL_CALLS = 16
+_Result = TypeVar("_Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -101,31 +108,63 @@ def write_marker(spark: SparkSession, location: str, content: dict[str, Any]) ->
     context.rename(draft, path, replacing)
 
 
-def publish_folder(spark: SparkSession, staged: str, destination: str) -> None:
-    """Move the data files under ``staged`` to the same relative places under ``destination``.
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
 
-    A folder that the destination lacks moves in one rename. Nothing at the destination is
-    replaced, so a move that was interrupted is finished by calling this again.
-    """
-    file_system, destination_path = _locate(spark, destination)
 
-    def move_contents(folder: Any, target_folder: Any) -> None:
-        for entry in file_system.listStatus(folder):
-            path = entry.getPath()
-            name = path.getName()
-            if name.startswith(("_", ".")):
-                continue
-            target = target_folder.suffix(f"/{name}")
-            if not file_system.exists(target):
-                if not file_system.rename(path, target):
-                    raise OSError(f"could not move {path} to {target}")
-            elif entry.isDirectory():
-                move_contents(path, target)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a place that is still free."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def find(spark: SparkSession, folder: str, pattern: str, folders_only: bool = False) -> list[str]:
+    """The relative paths under a folder that match a glob; nothing deeper than it is listed."""
+    file_system, path = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    depth = pattern.count("/") + 1
+    return sorted(
+        "/".join(entry.getPath().toString().split("/")[-depth:])
+        for entry in file_system.globStatus(path) or ()
+        if not folders_only or entry.isDirectory()
+    )
+
+
+def literal_pattern(location: str) -> str:
+    """Escape a location so that readers do not take any of its characters for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def modified_at(spark: SparkSession, location: str) -> datetime:
+    """When a file was last written."""
+    file_system, path = _locate(spark, location)
+    milliseconds = file_system.getFileStatus(path).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
+
+
+def read_tail(spark: SparkSession, location: str, count: int) -> bytes:
+    """The last ``count`` bytes of a file."""
+    file_system, path = _locate(spark, location)
+    start = file_system.getFileStatus(path).getLen() - count
+    if start < 0:
+        raise EOFError(f"the file has fewer than {count} bytes")
+    stream = file_system.open(path)
+    try:
+        stream.seek(start)
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
 
-    file_system.mkdirs(destination_path)
-    move_contents(_locate(spark, staged)[1], destination_path)
+def in_parallel(step: Callable[[Any], _Result], items: Iterable[Any]) -> list[_Result]:
+    """Apply a step that mostly waits for storage or for the cluster to many items at once."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(step, items))
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,24 +1,22 @@
 """Streams over click records.
 
-All but ``close_checkout_days`` keep what they must remember in Parquet, by day, instead of in
-Spark's state store. No watermark has to drop anything, and a micro-batch touches only the days
-it has records for.
+No watermark drops anything: whether a record is late is judged by its own times, so every record
+is accounted for in whatever order it is read. A micro-batch never reads what earlier ones took.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, LongType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import utc_date, utc_day_end
 from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.schemas import TEXT, extend, record
-from tillhouse.session import with_settings
-from tillhouse.sinks.tables import write_table
+from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sources.clicks import checkout_clicks, parse_clicks
-from tillhouse.sources.tables import read_parquet_or_empty, read_partitions
-from tillhouse.streaming.running import STATE_ON_DISK, append_once, start
+from tillhouse.sources.tables import read_parquet_or_empty
+from tillhouse.streaming.running import append_by_day, first_per_key, start
 
 _ARRIVAL = record(sequence_no=LongType(), arrival_date=DateType())
 ARCHIVED_CLICK = extend(
@@ -26,9 +24,9 @@ ARCHIVED_CLICK = extend(
 )
 REJECTED_CLICK = extend(_ARRIVAL, rejected_payload=TEXT)
 USER_COUNTS = record(batch_start=TimestampType(), user_id=TEXT, checkout_count=LongType())
-CLOSED_DAYS = record(event_date=DateType(), checkout_count=LongType())
-DAILY_COUNTS = extend(CLOSED_DAYS, late_records=LongType())
-_SEEN_EVENTS = record(event_date=DateType(), on_time_id=TEXT, late_records=LongType())
+_DAY_COUNT = record(event_date=DateType(), checkout_count=LongType())
+DAILY_COUNTS = extend(_DAY_COUNT, late_records=LongType())
+CLOSING_DAYS = extend(_DAY_COUNT, after_close_count=LongType(), is_closed=BooleanType())
 
 
 def archive_clicks(
@@ -48,9 +46,9 @@ def archive_clicks(
             parsed = clicks.where("is_parsed").select(*ARCHIVED_CLICK.names)
             # Records read in order of arrival already lie by day and need no shuffle.
             is_grouped = is_grouped_by_folder(parsed, ["arrival_date"])
-            append_once(parsed, batch_id, archive, ["arrival_date"], is_grouped)
+            append_by_day(parsed, batch_id, archive, "arrival_date", is_grouped)
             unreadable = clicks.where("NOT is_parsed").select(*REJECTED_CLICK.names)
-            append_once(unreadable, batch_id, rejects, ["arrival_date"])
+            append_by_day(unreadable, batch_id, rejects, "arrival_date")
         finally:
             clicks.unpersist()
 
@@ -86,7 +84,7 @@ def count_checkouts_per_user(
             .agg(F.count("*").alias("checkout_count"))
             .withColumn("arrival_date", utc_date("batch_start"))
         )
-        append_once(counts, batch_id, output, ["arrival_date"])
+        append_by_day(counts, batch_id, output, "arrival_date")
 
     return start(records.writeStream.foreachBatch(write), checkpoint, interval)
 
@@ -104,36 +102,32 @@ def count_daily_checkouts(
     checkpoint: str,
     interval: str | None = None,
     grace_minutes: int = 60,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of distinct checkout events per UTC day of event time current.
 
     A record that arrives more than ``grace_minutes`` after its day has ended is tallied as late
-    instead. That is judged by the record's own arrival time, so it does not depend on the order
-    of reading. Event ids are kept beside ``output``, and the days that a batch touches recounted.
+    instead. The state store remembers each day's event ids, for good or until ``forget_after``, so
+    a batch adds just its new ones to the counts. The batch number commits together with those,
+    which is how a replayed batch is recognized.
     """
-    seen_events = f"{output.rstrip('/')}.events"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        late_records = F.count_if(F.col("on_time_id").isNull()).alias("late_records")
-        events = storage.checkpoint(batch.groupBy("event_date", "on_time_id").agg(late_records))
-        days = [day for (day,) in events.select("event_date").distinct().collect()]
-        if not days:
-            return
-        append_once(events, batch_id, seen_events, ["event_date"])
-        folders = [f"event_date={day}" for day in days]
-        counts = (
-            read_partitions(batch.sparkSession, seen_events, folders, _SEEN_EVENTS)
-            .groupBy("event_date")
-            .agg(
-                F.count_distinct("on_time_id").alias("checkout_count"),
-                F.sum("late_records").alias("late_records"),
-            )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("event_date").agg(
+            F.count_if("is_on_time").alias("checkout_count"),
+            F.count_if(~F.col("is_on_time")).alias("late_records"),
         )
-        write_table(counts, output, ["event_date"], "replace_partitions")
+        added = storage.checkpoint(counts)
+        table = JournaledTable(batch.sparkSession, output, DAILY_COUNTS)
+        if table.recover().get("batch_id") != batch_id:
+            table.replace(_add_up(table.read(), added), {"batch_id": batch_id})
 
-    on_time_id = F.when(_is_on_time(grace_minutes), F.col("event_id"))
-    clicks = _checkout_events(records).select("event_date", on_time_id.alias("on_time_id"))
-    return start(clicks.writeStream.foreachBatch(write), checkpoint, interval)
+    # Every late record counts, so each has a key of its own.
+    key = F.when(F.col("is_on_time"), _event_key()).otherwise(F.col("sequence_no").cast("string"))
+    judged = _checkout_events(records).withColumn("is_on_time", _is_on_time(grace_minutes))
+    keyed = judged.select(key.alias("key"), "event_date", "is_on_time")
+    unseen = first_per_key(keyed, "key", forget_after)
+    return start(unseen.writeStream.foreachBatch(add), checkpoint, interval)
 
 
 def close_checkout_days(
@@ -142,31 +136,61 @@ def close_checkout_days(
     checkpoint: str,
     interval: str | None = None,
     grace_minutes: int = 60,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Append each day's count of distinct on-time checkout events once, when it is final.
+    """Freeze each day's count of distinct on-time checkout events, for ``read_closed_days``.
 
-    This suits readers that cannot take corrections, on a stream that is read in arrival order.
-    A day is final when the watermark has passed its end, and its state is then dropped. The
-    newest day stays open and is not written.
+    This suits readers that cannot take corrections. A day closes with the batch that brings a
+    checkout which arrived more than ``grace_minutes`` after its end; event time closes nothing. If
+    the stream is read out of order, an on-time event can still reach a closed day. It is then
+    stored in ``OUTPUT.after_close`` and counted in ``after_close_count``.
     """
-    # A clock that runs ahead must not move the watermark, so no event counts as later than its
-    # arrival.
-    happened_at = F.least("event_time", "arrival_time").alias("happened_at")
-    # Repeats go by aggregation, which unlike dropDuplicates combines them before the shuffle.
-    closed = (
-        _checkout_events(records)
-        .where(_is_on_time(grace_minutes))
-        .select("event_id", happened_at)
-        .withWatermark("happened_at", f"{grace_minutes} minutes")
-        .groupBy(F.window("happened_at", "1 day"), "event_id")
-        .count()
-        .groupBy("window")
-        .agg(F.count("*").alias("checkout_count"))
-        .select(utc_date("window.start").alias("event_date"), "checkout_count")
-    )
-    writer = closed.writeStream.format("parquet").option("path", output)
-    with session_settings(records.sparkSession, STATE_ON_DISK):
-        return start(writer, checkpoint, interval)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        news = storage.checkpoint(batch)
+        table = JournaledTable(batch.sparkSession, output, CLOSING_DAYS)
+        bookmark = table.recover()
+        if bookmark.get("batch_id") == batch_id:
+            return
+        day, was_closed_through = F.col("event_date"), F.lit(bookmark.get("closed")).cast("date")
+        is_after_close = F.coalesce(day <= was_closed_through, F.lit(False))
+        events = news.where("event_id IS NOT NULL").drop("key")
+        missed = f"{output.rstrip('/')}.after_close"
+        append_by_day(events.where(is_after_close), batch_id, missed, "event_date")
+
+        added = events.groupBy(day).agg(
+            F.count_if(~is_after_close).alias("checkout_count"),
+            F.count_if(is_after_close).alias("after_close_count"),
+        )
+        last_closed = F.greatest(F.max(day), was_closed_through).cast("string")
+        closed = news.where("event_id IS NULL").agg(last_closed).first()[0]
+        is_closed = F.coalesce(day <= F.lit(closed).cast("date"), F.lit(False))
+        days = _add_up(table.read().drop("is_closed"), added).withColumn("is_closed", is_closed)
+        table.replace(days, {"batch_id": batch_id, "closed": closed})
+
+    # Each record tells of its event and, in a row without an id, of the last day that is over.
+    just_before = F.col("arrival_time") - F.expr("INTERVAL 1 MICROSECOND")
+    over = F.date_sub(utc_date(F.timestamp_add("MINUTE", F.lit(-grace_minutes), just_before)), 1)
+    on_time_day = F.when(_is_on_time(grace_minutes), F.col("event_date"))
+    both = F.stack(F.lit(2), on_time_day, "event_id", over, F.lit(None))
+    told = _checkout_events(records).select(both.alias("event_date", "event_id"))
+    keyed = told.where("event_date IS NOT NULL").withColumn("key", _event_key())
+    unseen = first_per_key(keyed, "key", forget_after)
+    return start(unseen.writeStream.foreachBatch(add), checkpoint, interval)
+
+
+def read_closed_days(spark: SparkSession, output: str) -> DataFrame:
+    """The closed days, whose ``checkout_count`` never changes, and the events that it missed."""
+    return read_parquet_or_empty(spark, output, CLOSING_DAYS).where("is_closed").drop("is_closed")
+
+
+def _add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in added.drop("event_date").columns)
+    return stored.unionByName(added).groupBy("event_date").agg(*sums)
+
+
+def _event_key() -> Column:
+    return F.concat_ws(" ", "event_date", "event_id")
 
 
 def _checkout_events(records: DataFrame) -> DataFrame:

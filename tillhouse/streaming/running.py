@@ -1,17 +1,26 @@
 """How streams are started, and how a micro-batch is written exactly once."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import BooleanType
 
+from tillhouse import storage
+from tillhouse.session import with_settings
 from tillhouse.sinks.tables import write_table
 
 MICRO_BATCH = "micro_batch"
+BATCHES_PER_COMPACTION = 20
+
+# The number of the folder into which a day's batches are merged; no replay can overwrite it.
+_COMPACTED = -1
 
 # State that outgrows the heap belongs on executor disks, with only its changes checkpointed.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,3 +52,57 @@ def append_once(
     """Add a micro-batch to a table in folders of its own, which a replay overwrites."""
     numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id))
     write_table(numbered, location, [*partition_by, MICRO_BATCH], "replace_partitions", is_grouped)
+
+
+def append_by_day(
+    rows: DataFrame, batch_id: int, location: str, day: str, is_grouped: bool = False
+) -> None:
+    """``append_once`` to a table by ``day``, whose finished days are merged now and then.
+
+    Every day but the newest counts as finished. It is left with one folder, however many batches
+    wrote to it, and is merged again if late rows reach it.
+    """
+    spark, journal = rows.sparkSession, f"{location.rstrip('/')}.journal"
+    _finish_compaction(spark, location, journal)
+    if batch_id % BATCHES_PER_COMPACTION == 0:
+        folders = storage.find(spark, location, f"{day}=*/{MICRO_BATCH}=*", folders_only=True)
+        batches = Counter(folder.partition("/")[0] for folder in folders)
+        for finished in (folder for folder in sorted(batches)[:-1] if batches[folder] > 1):
+            # What an earlier attempt at this batch wrote is left out, and written again below.
+            stored = spark.read.parquet(f"{location}/{finished}")
+            write_table(stored.where(F.col(MICRO_BATCH) < batch_id), f"{journal}/rows")
+            storage.write_marker(spark, f"{journal}/compaction.json", {"day": finished})
+            _finish_compaction(spark, location, journal)
+    append_once(rows, batch_id, location, [day], is_grouped)
+
+
+def first_per_key(rows: DataFrame, key: str, forget_after: str | None = None) -> DataFrame:
+    """The rows of a stream whose ``key`` has not been seen before.
+
+    Keys are remembered in RocksDB, for good or until a time such as ``"90 days"`` has passed.
+    """
+
+    @F.pandas_udf(BooleanType())
+    def is_first(keys: pd.Series) -> pd.Series:
+        return ~keys.duplicated()
+
+    # Streaming de-duplication does not combine rows before it shuffles, so all copies of a hot key
+    # would meet in one task. This leaves one per Arrow batch. As its answer depends on the
+    # neighbouring rows, the optimizer must not move it.
+    thinned = with_settings(rows, _STATE_ON_DISK).where(is_first.asNondeterministic()(key))
+    if not forget_after:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", forget_after)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("seen_at")
+    )
+
+
+def _finish_compaction(spark: SparkSession, location: str, journal: str) -> None:
+    """Replace a day by its copy in the journal, if that was begun and not yet completed."""
+    if pending := storage.read_marker(spark, f"{journal}/compaction.json"):
+        merged = spark.read.parquet(f"{journal}/rows").withColumn(MICRO_BATCH, F.lit(_COMPACTED))
+        write_table(merged, f"{location}/{pending['day']}", [MICRO_BATCH])
+        storage.write_marker(spark, f"{journal}/compaction.json", {})

@@ -1,10 +1,9 @@
 """Streams over arriving sales and sales files."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, LongType
 
 from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_FEED
@@ -16,7 +15,7 @@ from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import with_settings
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
-from tillhouse.streaming.running import SMALL_STATE, STATE_ON_DISK, start
+from tillhouse.streaming.running import SMALL_STATE, first_per_key, start
 
 DAILY_REVENUE = record(
     sale_date=DateType(),
@@ -56,16 +55,7 @@ def emit_first_sales(
     Ids are remembered for good, in RocksDB. If repeats are known to arrive within some time,
     ``forget_after`` (such as ``"90 days"``) bounds that state.
     """
-    candidates = _without_nearby_repeats(accepted_sales(raw), "transaction_id")
-    if forget_after:
-        firsts = (
-            candidates.withColumn("seen_at", F.current_timestamp())
-            .withWatermark("seen_at", forget_after)
-            .dropDuplicatesWithinWatermark(["transaction_id"])
-            .drop("seen_at")
-        )
-    else:
-        firsts = candidates.dropDuplicates(["transaction_id"])
+    firsts = first_per_key(accepted_sales(raw), "transaction_id", forget_after)
     writer = firsts.writeStream.format("parquet").option("path", output)
     return start(writer, checkpoint, interval)
 
@@ -113,21 +103,6 @@ def alert_on_revenue_drops(
     return start(writer.foreachBatch(write_alerts), checkpoint, interval)
 
 
-def _without_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Keep each key's first row in every Arrow batch that a task reads.
-
-    Streaming de-duplication does not combine rows before it shuffles, so all copies of a
-    much-repeated key would meet in one task. This leaves one in many thousands of them.
-    """
-
-    @F.pandas_udf(BooleanType())
-    def is_first(keys: pd.Series) -> pd.Series:
-        return ~keys.duplicated()
-
-    # The answer depends on the neighbouring rows, so the optimizer must not move this filter.
-    return rows.where(is_first.asNondeterministic()(key))
-
-
 def _dated_amounts(raw: DataFrame) -> DataFrame:
     dated = with_transaction_date(kept_sales(raw))
     return dated.select("transaction_date", "region", "total_amount")
