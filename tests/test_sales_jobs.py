@@ -140,13 +140,13 @@ def test_merged_generations_serve_narrow_and_merging_readers(spark, awkward_data
 
 
 def test_the_nightly_flow_restarts_and_registers_its_tables(spark, awkward_data, lake):
-    with stopping_after("tillhouse.jobs.nightly.publish_table", 2):
+    with stopping_after("tillhouse.jobs.nightly.merge_new_sales"):
         landing.landing_to_curated_run(spark, awkward_data, lake)
     landing.landing_to_curated_run(spark, awkward_data, lake)
 
     curated = spark.table(f"{lake.database}.sales_by_region_and_category")
     assert_matches_sql(curated, awkward_data, landing_sql.LANDING_TO_CURATED_RUN)
-    faults = spark.read.parquet(lake.quarantine("landing"))
+    faults = spark.read.parquet(lake.quarantine("nightly"))
     assert_matches_sql(faults, awkward_data, landing_sql.LANDING_MALFORMED_QUARANTINE)
     for name in ("landed_sales", "clean_landed_sales"):
         partitions = tuples(spark.sql(f"SHOW PARTITIONS {lake.database}.{name}"))

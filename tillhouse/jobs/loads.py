@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, TimestampType
 from tillhouse import storage
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import TEXT, record
-from tillhouse.sinks.tables import write_table
+from tillhouse.sinks.tables import named_files, write_table
 from tillhouse.sources.tables import read_parquet_or_empty
 
 LOAD = "load_no"
@@ -22,23 +22,32 @@ _LEDGER = record(object_key=TEXT, ingestion_time=TimestampType(), load_no=Intege
 class Load:
     """The landed ``files`` that no finished load has taken.
 
-    A load that stops before ``finish`` comes again under the same number, and ``append`` then
-    overwrites what it had written.
+    A load that stops before ``finish`` comes again under the same number, as a retry that
+    replaces what it had written.
     """
 
     ledger: str
     number: int
     files: DataFrame
     keys: DataFrame
+    is_retry: bool
 
     def append(self, rows: DataFrame, location: str, *partition_by: str) -> None:
-        """Add rows to a table, in folders of this load's own."""
+        """Add rows to a table, in files of this load's own."""
+        spark, prefix = rows.sparkSession, f"part-load{self.number}"
+        if self.is_retry:
+            earlier = storage.find(spark, location, "*/" * len(partition_by) + f"{prefix}-*")
+            storage.set_aside(spark, location, earlier, f"{self.ledger}/_abandoned")
+        write_table(rows, location, partition_by, "append", **named_files(prefix))
+
+    def append_numbered(self, rows: DataFrame, location: str, *partition_by: str) -> None:
+        """Add rows to a table whose last partition column is the number of their load."""
         numbered = rows.withColumn(LOAD, F.lit(self.number))
         write_table(numbered, location, [*partition_by, LOAD], "replace_partitions")
 
     def finish(self) -> None:
         """Record the files as taken."""
-        self.append(self.keys, self.ledger)
+        self.append_numbered(self.keys, self.ledger)
         storage.write_marker(self.keys.sparkSession, _marker(self.ledger), {LOAD: self.number})
 
 
@@ -48,7 +57,8 @@ def next_load(files: DataFrame, ledger: str) -> Load | None:
     A file that is stored again under its key counts as another file.
     """
     spark = files.sparkSession
-    finished = (storage.read_marker(spark, _marker(ledger)) or {}).get(LOAD, 0)
+    progress = storage.read_marker(spark, _marker(ledger)) or {}
+    finished = progress.get(LOAD, 0)
     taken = read_parquet_or_empty(spark, ledger, _LEDGER).where(F.col(LOAD) <= finished)
     keys = storage.checkpoint(files.select(*_FILE).join(taken, _FILE, "left_anti"))
     oldest = keys.agg(F.min(F.unix_micros("ingestion_time"))).first()[0]
@@ -57,8 +67,9 @@ def next_load(files: DataFrame, ledger: str) -> Load | None:
     # The join decides; the test of the time reaches the scan and saves opening older files.
     recent = files.where(F.col("ingestion_time") >= F.timestamp_micros(F.lit(oldest)))
     new_files = recent.join(broadcast_if_small(keys), _FILE, "left_semi")
-    return Load(ledger, finished + 1, new_files, keys)
+    storage.write_marker(spark, _marker(ledger), {LOAD: finished, "next_is_begun": True})
+    return Load(ledger, finished + 1, new_files, keys, progress.get("next_is_begun", False))
 
 
 def _marker(ledger: str) -> str:
-    return f"{ledger}/_finished.json"
+    return f"{ledger}/_progress.json"

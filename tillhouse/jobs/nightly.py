@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import DateType
 
 from tillhouse import storage
 from tillhouse.jobs.conversion import SALES_CSV, SALES_FEED
 from tillhouse.jobs.incremental import merge_new_sales
-from tillhouse.jobs.loads import LOAD, Load, next_load
+from tillhouse.jobs.loads import Load, next_load
 from tillhouse.jobs.progress import report
 from tillhouse.lake import Lake
 from tillhouse.operators.landing_audit import format_faults
@@ -33,8 +33,7 @@ def run_nightly_flow(files: DataFrame, products: DataFrame, lake: Lake) -> DataF
     storage.make_folder(spark, raw)
     if load := next_load(files, lake.state("nightly_files")):
         _take(load, raw, lake.quarantine("nightly"))
-    by_load = extend(LANDED_SALES, **{LOAD: IntegerType()})
-    register_table(spark, lake.table(spark, "landed_sales"), raw, by_load, [*LANDING_DAY, LOAD])
+    register_table(spark, lake.table(spark, "landed_sales"), raw, LANDED_SALES, LANDING_DAY)
 
     clean = merge_new_sales(spark, raw, processed, schema=LANDED_SALES)
     if storage.exists(spark, processed):

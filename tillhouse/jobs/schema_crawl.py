@@ -51,8 +51,8 @@ def crawl_schemas(files: DataFrame, lake: Lake) -> DataFrame:
     spark, state = files.sparkSession, lake.state("schema_crawl")
     stored_records = partial(read_parquet_or_empty, spark, f"{state}/records", _RECORDS)
     if load := next_load(files, f"{state}/files"):
-        parsed = landing_audit.untyped_records(load.files)
-        load.append(parsed.withColumn("source_key", _key()), f"{state}/records", "source_key")
+        parsed = landing_audit.untyped_records(load.files).withColumn("source_key", _key())
+        load.append_numbered(parsed, f"{state}/records", "source_key")
         added = stored_records().where(F.col(LOAD) == load.number)
         load.append(landing_audit.type_counts(added), f"{state}/types")
         load.finish()

@@ -7,7 +7,6 @@ receipt then records it as complete. A source takes one delivery at a time.
 import hashlib
 import logging
 import re
-import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -20,7 +19,7 @@ from tillhouse.functions.dates import padded_landing_day
 from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import with_settings
-from tillhouse.sinks.tables import PARALLEL_WRITE, write_table
+from tillhouse.sinks.tables import PARALLEL_WRITE, named_files, write_table
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_parquet_or_empty, small_table
 
@@ -148,11 +147,7 @@ def _landed_already(rows: DataFrame, delivery: Delivery, incoming: str) -> int |
     count = _READERS[delivery.file_format](spark, own_files, rows.drop(*LANDING_DAY).schema).count()
     if count == rows.count():
         return count
-
-    def set_aside(name: str) -> None:
-        storage.move(spark, f"{delivery.folder}/{name}", f"{incoming}/abandoned/{name}")
-
-    storage.in_parallel(set_aside, written)
+    storage.set_aside(spark, delivery.folder, written, f"{incoming}/abandoned")
     return None
 
 
@@ -165,9 +160,7 @@ def _write_files(rows: DataFrame, delivery: Delivery, is_grouped: bool) -> int:
     options = {
         **_WRITE_OPTIONS[delivery.file_format],
         "maxRecordsPerFile": _RECORDS_PER_FILE,
-        "mapreduce.output.basename": delivery.file_prefix,
-        # With a number of its own, this write cannot commit task output that a dead one left.
-        "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+        **named_files(delivery.file_prefix),
     }
     counted.write.save(delivery.folder, delivery.file_format, "append", LANDING_DAY, **options)
     return written.get["records"]

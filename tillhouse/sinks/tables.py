@@ -1,5 +1,6 @@
 """Write Snappy Parquet tables and CSV exports."""
 
+import uuid
 from collections.abc import Sequence
 from typing import Literal
 
@@ -31,6 +32,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: WriteMode = "replace",
     is_grouped: bool = False,
+    **options: str,
 ) -> None:
     """Write a table.
 
@@ -41,10 +43,19 @@ def write_table(
     save_mode, overwrite_scope = _SPARK_MODES[mode]
     grouped = rows if is_grouped else group_by_folder(rows, partition_by)
     spread = with_settings(grouped, PARALLEL_WRITE) if partition_by else grouped
-    writer = spread.write.option("partitionOverwriteMode", overwrite_scope)
+    writer = spread.write.options(partitionOverwriteMode=overwrite_scope, **options)
     writer.parquet(location, save_mode, list(partition_by), compression="snappy")
 
 
+def named_files(prefix: str) -> dict[str, str]:
+    """Options for an append whose files a retry can recognize by how their names begin."""
+    return {
+        "mapreduce.output.basename": prefix,
+        # With a number of its own, a write cannot commit task output that a dead one left behind.
+        "mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31),
+    }
+
+
 def publish_table(
     rows: DataFrame,
     location: str,

@@ -122,6 +122,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, folder: str, names: Iterable[str], aside: str) -> None:
+    """Move files from a folder to the same relative places under another."""
+    in_parallel(lambda name: move(spark, f"{folder}/{name}", f"{aside}/{name}"), names)
+
+
 def find(spark: SparkSession, folder: str, pattern: str, folders_only: bool = False) -> list[str]:
     """The relative paths under a folder that match a glob; nothing deeper than it is listed."""
     file_system, path = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
