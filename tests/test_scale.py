@@ -141,6 +141,13 @@ def test_only_rows_that_already_lie_by_folder_skip_the_shuffle(spark):
     assert not partitioning.is_grouped_by_folder(rows, ["mixed"])
 
 
+def test_a_partitioned_table_is_recognized_without_a_scan(spark, tmp_path):
+    write_table(spark.range(4).selectExpr("id", "id % 2 AS part"), str(tmp_path), ["part"])
+    stored = spark.read.parquet(str(tmp_path))
+    assert partitioning.is_stored_by_folder(stored, ["part"])
+    assert not partitioning.is_stored_by_folder(stored, ["id"])
+
+
 def test_a_large_folder_is_written_by_several_tasks_and_a_small_one_by_few(spark, tmp_path):
     folder = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 2_000)
     rows = spark.range(0, 60_000, 1, 16).withColumn("folder", folder).where("folder < 30")

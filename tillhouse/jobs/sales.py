@@ -13,7 +13,11 @@ from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators import quality
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import PROCESSING_DAY, enrich, enrich_basic
-from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder
+from tillhouse.operators.partitioning import (
+    group_by_folder,
+    is_grouped_by_folder,
+    is_stored_by_folder,
+)
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
 from tillhouse.sinks.tables import publish_table, write_table
@@ -47,7 +51,7 @@ def run_basic_job(spark: SparkSession, source: str, output: str, run_date: date)
     storage.require_apart(spark, source, output)
     raw = read_raw_sales(spark, source)
     rows = enrich_basic(quality.kept_sales(raw), run_date)
-    is_grouped = is_grouped_by_folder(raw, LANDING_DAY)
+    is_grouped = is_stored_by_folder(raw, LANDING_DAY) or is_grouped_by_folder(raw, LANDING_DAY)
     table = publish_table(rows, output, PROCESSING_DAY, is_grouped=is_grouped)
     preview = first_rows(table.select(*_PREVIEW_COLUMNS), 5)
     report(spark, output, records_read=raw.count(), records_kept=table.count(), preview=preview)

@@ -35,6 +35,12 @@ def group_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def is_stored_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Tell from the path of one file whether a table is partitioned by these columns."""
+    first = rows.select(F.input_file_name()).first()
+    return first is not None and all(f"/{name}=" in first[0] for name in partition_by)
+
+
 def is_grouped_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """Tell whether a stored table can be written to folders just as it is read, unshuffled.
 
