@@ -38,8 +38,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has ``LINK_SCHEMA``, in either direction and with any repeats. Two steps alternate
     until the graph is a forest of stars (Kiveris et al. 2014), which takes a logarithmic number
     of passes in practice: each link moves up to its parent's smallest parent, and the parents of
-    each node are merged. The children of a node never have to meet, so a huge component makes no
-    huge task. Every pass is checkpointed.
+    each node are merged. The children of a node never have to meet, and its parents are merged
+    before they are shuffled, so a huge component makes no huge task. Every pass is checkpointed.
     """
     ends = ("node", "parent")
     downhill = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
@@ -49,8 +49,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return links.withColumnRenamed("parent", "root").distinct()
         raised = lookup_join(links, unsettled.withColumnRenamed("node", "parent"), ["parent"])
-        by_node = raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
-        links = storage.checkpoint(map_batches(by_node.repartition("node"), _merge, LINK_SCHEMA))
+        raised = raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
+        by_node = map_batches(raised, _merge, LINK_SCHEMA).repartition("node")
+        links = storage.checkpoint(map_batches(by_node, _merge, LINK_SCHEMA))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

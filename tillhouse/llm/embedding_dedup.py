@@ -192,10 +192,12 @@ def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Ta
             rows, found = rows + asking.first + start, found + asked.first
             record(rows[rows < found], found[rows < found])
             record(found[found < rows], rows[found < rows])
+    least = nodes.copy()
+    np.minimum.at(least, roots, nodes)
     return pa.table(
         {
             "node": nodes,
-            "parent": nodes[roots],
+            "parent": least[roots],
             "n_links": n_links,
             "audited_recall": np.full(len(points), min(recalls)),
         }
