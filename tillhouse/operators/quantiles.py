@@ -1,8 +1,9 @@
 """Exact quantiles of groups too large for one task.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one buffer. Here a sketch
-first brackets each quantile. Values outside the bracket are only counted, and just the distinct
-values inside it, at most 0.08% of a large group, are sorted.
+first brackets each quantile to at most 0.08% of a large group, and the bracket is cut into
+thousands of even slices. Only the distinct values of the slice that holds the quantile are sorted;
+all others are just counted.
 """
 
 import math
@@ -11,11 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.operators.joins import with_group_totals
 
 # The sketch misplaces a rank by at most 1 / accuracy of the group; the bracket allows thrice that.
 _ACCURACY = 10_000
 _SLACK = 3
+_SLICES = 16_384
 
 
 def exact_quantiles(
@@ -32,11 +35,23 @@ def exact_quantiles(
     the sketch larger and the sorted part smaller; it does not change the result.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    tallies = _tally_around_quantiles(values, by, fractions, accuracy)
+    tallies = storage.checkpoint(_tally_around_quantiles(values, by, fractions, accuracy))
+    position, count = F.col("_position"), F.sum("_count")
 
-    ascending = Window.partitionBy(*by, "_name").orderBy("_value")
-    ranked = tallies.withColumn("_end", F.sum("_count").over(ascending))
-    position = F.col("_position")
+    slice_key = F.struct(*by, "_name", "_slice")
+    end = F.sum(count).over(Window.partitionBy(*by, "_name").orderBy("_slice"))
+    holding = (
+        tallies.groupBy(*by, "_name", "_slice", "_position")
+        .agg((end - count).alias("_start"), end.alias("_end"))
+        .where((F.col("_start") <= F.ceil(position)) & (F.floor(position) < F.col("_end")))
+        .select(slice_key.alias("_key"), "_start")
+    )
+    ascending = Window.partitionBy("_key").orderBy("_value")
+    ranked = (
+        tallies.withColumn("_key", slice_key)
+        .join(holding.hint("shuffle_hash"), "_key")
+        .withColumn("_end", F.col("_start") + count.over(ascending))
+    )
 
     def value_at(rank: Column) -> Column:
         holds_rank = (F.col("_end") - F.col("_count") <= rank) & (rank < F.col("_end"))
@@ -70,19 +85,21 @@ def _tally_around_quantiles(
 
     # In a small group the margin is under a few ranks and may miss, so all of it is kept.
     value, edges, is_large = F.col("_value"), F.col("_edges"), F.col("_size") > 2 * accuracy
-    placements = [
-        F.struct(
-            F.lit(name).alias("_name"),
-            ((F.col("_size") - 1) * float(fraction)).alias("_position"),
-            F.when(is_large & (value < edges[2 * index]), -math.inf)
-            .when(is_large & (value > edges[2 * index + 1]), math.inf)
-            .otherwise(value)
-            .alias("_value"),
+    placements = []
+    for index, (name, fraction) in enumerate(fractions.items()):
+        low, high = edges[2 * index], edges[2 * index + 1]
+        outside = F.when(is_large, F.when(value < low, -math.inf).when(value > high, math.inf))
+        # A bracket of no width has no slices, and its few tallies share the null one.
+        placements.append(
+            F.struct(
+                F.lit(name).alias("_name"),
+                ((F.col("_size") - 1) * float(fraction)).alias("_position"),
+                F.width_bucket(value, low, high, _SLICES).alias("_slice"),
+                F.coalesce(outside, value).alias("_value"),
+            )
         )
-        for index, (name, fraction) in enumerate(fractions.items())
-    ]
     return (
         sketched.select(*by, F.inline(F.array(*placements)))
-        .groupBy(*by, "_name", "_position", "_value")
+        .groupBy(*by, "_name", "_position", "_slice", "_value")
         .agg(F.count("*").alias("_count"))
     )
