@@ -32,15 +32,16 @@ def test_components_of_chains_hubs_and_random_links_across_many_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    ("least", "join"), [(2, "LeftAnti"), (97, "BroadcastHashJoin"), (50, "ShuffledHashJoin")]
+    ("least", "join"),
+    [(2, "ShuffledHashJoin"), (50, "ShuffledHashJoin"), (97, "BroadcastHashJoin")],
 )
-def test_rows_are_kept_alike_whichever_side_is_small(spark, least, join):
+def test_rows_are_kept_alike_whether_many_or_few_are_wanted(spark, least, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     keys = [None, *range(100)]
-    rows = small_table(session, [(key, "x") for key in keys], "key long, decided_key string")
-    keep = F.coalesce(F.col("key") >= least, F.lit(True))
-    kept = keep_rows(rows, F.col("key"), rows.select("key"), keep)
+    rows = small_table(session, [(key, "x") for key in keys], "key long, wanted_key string")
+    wanted = rows.where(F.coalesce(F.col("key") >= least, F.lit(True))).select("key")
+    kept = keep_rows(rows, F.col("key"), wanted)
     assert join in plan_of(kept)
     assert set(kept.collect()) == {(key, "x") for key in [None, *range(least, 100)]}
 

@@ -101,7 +101,7 @@ def document_token_counts(
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and class, and whether its label was held out."""
     docs = inputs.table(spark, data_dir, "documents")
     return quality.with_quality(docs, inputs.quality_model(spark, data_dir)).select(
         "doc_id",

@@ -16,22 +16,15 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def keep_rows(rows: DataFrame, key: Column, decisions: DataFrame, keep: Column) -> DataFrame:
-    """The rows for whose ``key`` the condition ``keep`` holds in ``decisions``.
+def keep_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key``, which may be null, is in the one column of a stored table.
 
-    ``decisions`` is a stored table with a column ``key`` and one row for each key of ``rows``,
-    null included. If the keys to keep or the keys to drop are few enough to broadcast, the wide
-    rows are filtered where they lie. Otherwise they are shuffled once and never sorted.
+    If those keys are few enough to broadcast, the wide rows are filtered where they lie. Otherwise
+    they are shuffled once and never sorted.
     """
-    name = unused_name(rows, "decided_key")
-    matches = key.eqNullSafe(F.col(name))
-    kept = decisions.where(keep).select(F.col("key").alias(name))
-    dropped = decisions.where(~keep).select(F.col("key").alias(name))
-    if fits_broadcast(dropped):
-        return rows.join(F.broadcast(dropped), matches, "left_anti")
-    if fits_broadcast(kept):
-        return rows.join(F.broadcast(kept), matches, "left_semi")
-    return rows.join(kept.hint("shuffle_hash"), matches, "left_semi")
+    name = unused_name(rows, "wanted_key")
+    strategy = "broadcast" if fits_broadcast(wanted) else "shuffle_hash"
+    return rows.join(wanted.toDF(name).hint(strategy), key.eqNullSafe(F.col(name)), "left_semi")
 
 
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:

@@ -83,13 +83,13 @@ def drop_near_duplicates(
             F.bool_or(is_first).alias("is_first"), (F.count("*") > 1).alias("repeats")
         )
     )
-    kept = keep_rows(docs, doc_id, ids, F.expr("is_first AND NOT repeats"))
-    contested = F.expr("is_first AND repeats")
-    if ids.where(contested).isEmpty():
+    kept = keep_rows(docs, doc_id, ids.where("is_first AND NOT repeats").select("key"))
+    contested = ids.where("is_first AND repeats").select("key")
+    if contested.isEmpty():
         return kept
     # An id that several rows share does not say which of them is meant, so their texts decide.
     reprinted = fingerprint(F.col(text), shingle_words).alias("fingerprint")
-    rivals = keep_rows(docs, doc_id, ids, contested).select(
+    rivals = keep_rows(docs, doc_id, contested).select(
         F.struct(doc_id, reprinted).alias("key"), F.struct("*").alias("row")
     )
     firsts = groups.where(is_first).select(F.struct(doc_id, "fingerprint").alias("key"), "root")

@@ -59,8 +59,11 @@ def count_tokens(
 
     known = stored_counts().select("digest", F.lit(True).alias("was_cached"))
     looked_up = stage_table(wanted.join(known, "digest", "left").fillna({"was_cached": False}))
-    if not looked_up.where("NOT was_cached").isEmpty():
-        misses = _first_rows_of_misses(contents, digests, looked_up)
+    missing = looked_up.where("NOT was_cached")
+    if not missing.isEmpty():
+        # Rows are picked by id and digest, so that the copies of one text never meet in one task.
+        firsts = missing.select(F.struct(F.col("first_id").alias("id"), "digest").alias("key"))
+        misses = keep_rows(contents, F.struct("id", "digest"), firsts)
         count = partial(_token_counts, spark.sparkContext.broadcast(tokenizer))
         n_tokens = text_column(count, pa.int64(), F.col("content"), slice_bytes=_SLICE_BYTES)
         counted = misses.select("digest", n_tokens.alias("n_tokens"))
@@ -71,15 +74,5 @@ def count_tokens(
     )
 
 
-def _first_rows_of_misses(
-    contents: DataFrame, digests: DataFrame, looked_up: DataFrame
-) -> DataFrame:
-    """Pick the rows by id and digest, so that the copies of one text never meet in one task."""
-    key = F.struct("id", "digest")
-    encode = F.expr("NOT was_cached AND id <=> first_id").alias("encode")
-    decisions = lookup_join(digests, looked_up, ["digest"]).select(key.alias("key"), encode)
-    return keep_rows(contents, key, stage_table(decisions.distinct()), F.col("encode"))
-
-
 def _token_counts(tokenizer: Broadcast, texts: pa.Array) -> pa.Array:
     return pc.list_value_length(tokenizer.value.encode(texts)).cast(pa.int64())
