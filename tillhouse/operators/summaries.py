@@ -20,26 +20,35 @@ def daily_summary(
     processing_date: date,
     payment_methods: Sequence[str] = COUNTED_PAYMENT_METHODS,
 ) -> DataFrame:
-    """Summarize sales per landing day and region, with exact distinct counts."""
-    return (
-        sales.groupBy(*LANDING_DAY, "region")
-        .agg(
-            F.count("*").alias("total_transactions"),
-            money.total().alias("total_revenue"),
-            money.mean().alias("avg_transaction_value"),
-            F.min("total_amount").alias("min_transaction"),
-            F.max("total_amount").alias("max_transaction"),
-            F.sum("quantity").alias("total_units_sold"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("product_id").alias("unique_products"),
-            F.count_if(is_weekend("transaction_date")).alias("weekend_transactions"),
-            *(
-                F.count_if(F.col("payment_method") == method).alias(f"{method}_count")
-                for method in payment_methods
-            ),
-        )
-        .withColumn("processing_date", F.lit(processing_date))
+    """Summarize sales per landing day and region, with exact distinct counts.
+
+    Two distinct counts in one aggregate would triple the rows, so products are counted apart.
+    """
+    keys = [*LANDING_DAY, "region"]
+    totals = sales.groupBy(*keys).agg(
+        F.count("*").alias("total_transactions"),
+        money.total().alias("total_revenue"),
+        money.mean().alias("avg_transaction_value"),
+        F.min("total_amount").alias("min_transaction"),
+        F.max("total_amount").alias("max_transaction"),
+        F.sum("quantity").alias("total_units_sold"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_if(is_weekend("transaction_date")).alias("weekend_transactions"),
+        *(
+            F.count_if(F.col("payment_method") == method).alias(f"{method}_count")
+            for method in payment_methods
+        ),
+    )
+    products = (
+        sales.groupBy(*keys)
+        .agg(F.count_distinct("product_id").alias("unique_products"))
+        .select(F.struct(*keys).alias("key"), "unique_products")
     )
+    columns = totals.columns
+    columns.insert(columns.index("unique_customers") + 1, "unique_products")
+    # Inside a struct, a null region matches a null region.
+    joined = totals.withColumn("key", F.struct(*keys)).join(products, "key")
+    return joined.select(*columns, F.lit(processing_date).alias("processing_date"))
 
 
 def sales_by_region(sales: DataFrame) -> DataFrame:
