@@ -21,6 +21,8 @@ QUERY_BATCH = 512
 _REACH = 1.5
 _ROUNDING = 1e-4
 _CELLS_PER_STEP = 1 << 21
+_SCORE_STEPS = 1 << 24
+_NO_SCORE = -2.0
 
 
 class SmallWorld:
@@ -82,32 +84,39 @@ class SmallWorld:
     def _search(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand each query's best open node until its whole beam is expanded."""
+        """Expand each query's best open node until its whole beam is expanded.
+
+        Score, node and an open flag are packed into one integer, so that a plain sort keeps a beam
+        in order, best first. A place that no node fills has a score below -1.
+        """
         active = np.arange(len(queries))
-        nodes = np.repeat(entries[:, None], beam, axis=1)
-        scores = np.full(nodes.shape, -np.inf, np.float32)
-        scores[:, 0] = paired_products(queries, active, self.vectors, entries)
-        open_scores = scores.copy()
-        seen = np.zeros((len(queries), len(layer)), bool)
-        seen[active, entries] = True
+        beams = _packed(np.full((len(queries), beam), _NO_SCORE), entries[:, None], False)
+        beams[:, :1] = _packed(self._products(queries, entries[:, None]), entries[:, None], True)
+        finished = np.empty_like(beams)
+        unseen = np.ones(len(queries) * len(layer), bool)
+        unseen[active * len(layer) + entries] = False
         while len(active):
-            best = open_scores[active].argmax(axis=1)
-            open_scores[active, best] = -np.inf
-            reached = layer[nodes[active, best]]
-            gained = self._products(queries[active], reached)
-            gained[seen[active[:, None], reached]] = -np.inf
-            seen[active[:, None], reached] = True
-            kept = np.argpartition(np.hstack([scores[active], gained]), DEGREE, axis=1)[:, DEGREE:]
-            for state, added in ((nodes, reached), (scores, gained), (open_scores, gained)):
-                state[active] = np.take_along_axis(np.hstack([state[active], added]), kept, axis=1)
-            active = active[open_scores[active].max(axis=1) > -np.inf]
-        return nodes, scores
+            rows, best = np.arange(len(active)), (beams & 1).argmax(axis=1)
+            expanded = beams[rows, best]
+            if not (is_open := expanded & 1 == 1).all():
+                finished[active[~is_open]] = beams[~is_open]
+                active, beams, queries = active[is_open], beams[is_open], queries[is_open]
+                continue
+            beams[rows, best] -= 1
+            reached = layer[_nodes(expanded)]
+            cells = reached + active[:, None] * len(layer)
+            is_new, unseen[cells] = unseen[cells], False
+            scores = np.where(is_new, self._products(queries, reached), _NO_SCORE)
+            beams = np.hstack([beams, _packed(scores, reached, is_new)])
+            beams.sort(axis=1)
+            beams = beams[:, :beam]
+        return _nodes(finished), (finished >> 32) / -_SCORE_STEPS
 
     def _insert(self, new: np.ndarray) -> None:
         """Link a batch into the bottom layer; its members are candidates for each other too."""
         layer, vectors = self.layers[0], self.vectors[new]
         nearest, scores = self._nearest(vectors, BUILD_BEAM)
-        nearest = np.where(scores > -np.inf, nearest, new[:, None])
+        nearest = np.where(scores > _NO_SCORE, nearest, new[:, None])
         mates = new[np.argsort(-(vectors @ vectors.T), axis=1)[:, : LINKS + 1]]
         layer[new, :LINKS] = self._choose(new, np.hstack([nearest, mates]), LINKS)
 
@@ -183,3 +192,11 @@ def paired_products(
         some = slice(start, start + step)
         products[some] = np.einsum("pd,pd->p", left[left_rows[some]], right[right_rows[some]])
     return products
+
+
+def _packed(scores: np.ndarray, nodes: np.ndarray, is_open: np.ndarray | bool) -> np.ndarray:
+    return (scores * -_SCORE_STEPS).astype(np.int64) << 32 | (nodes << 1 | is_open)
+
+
+def _nodes(packed: np.ndarray) -> np.ndarray:
+    return packed.astype(np.int32) >> 1
