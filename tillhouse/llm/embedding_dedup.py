@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.columns import once
 from tillhouse.llm.batches import expose_library, offsets_of
 from tillhouse.llm.components import unite, with_components
 from tillhouse.llm.hnsw import DEGREE, QUERY_BATCH, SmallWorld, paired_products
@@ -28,10 +29,7 @@ from tillhouse.operators.joins import lookup_join
 THRESHOLD = 0.98
 SHARD_SIZE = 20_000
 
-_POINT_SCHEMA = (
-    "space binary, shards long, shard long, node long, copies long, vector array<double>,"
-    " position long, neighbours array<int>"
-)
+_POINT_COLUMNS = ["space", "shards", "shard", "node", "copies", "vector"]
 _FINDING_SCHEMA = "node long, parent long, n_links long, audited_recall double"
 
 
@@ -66,17 +64,15 @@ def near_duplicate_vectors(
     rows = embeddings.select(
         F.col(id_column).alias("id"),
         (F.lit(0) if label is None else F.col(label)).alias("label"),
-        F.col(vector).cast("array<double>").alias("vector"),
+        F.col(vector).alias("vector"),
     )
     is_finite = F.forall("vector", lambda part: F.abs(part) < float("inf"))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda part: part != 0)
-    keyed = storage.checkpoint(
-        rows.select(
-            "id",
-            "vector",
-            _digest("label", F.size("vector")).alias("space"),
-            F.when(is_usable, _digest("label", "vector")).alias("key"),
-        )
+    keyed = rows.select(
+        "id",
+        "vector",
+        _digest("label", F.size("vector")).alias("space"),
+        once(F.when(is_usable, _digest("label", "vector"))).alias("key"),
     )
     distinct = keyed.where("key IS NOT NULL").groupBy("key", "space", "vector")
     points = storage.checkpoint(
@@ -92,7 +88,8 @@ def near_duplicate_vectors(
     by_key = with_components(nodes, findings.select("node", "parent")).select(
         "key", F.expr("n_links + copies - 1").alias("n_links"), "component_id", "audited_recall"
     )
-    return lookup_join(keyed.select("id", "key"), storage.checkpoint(by_key), ["key"]).select(
+    ids = storage.checkpoint(keyed.select("id", "key"))
+    return lookup_join(ids, storage.checkpoint(by_key), ["key"]).select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),
@@ -101,7 +98,9 @@ def near_duplicate_vectors(
 
 
 def _digest(*values: Column | str) -> Column:
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """128 bits, from two hashes with different seeds."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
 
 
 def _index(points: DataFrame, shard_size: int) -> DataFrame:
@@ -110,8 +109,9 @@ def _index(points: DataFrame, shard_size: int) -> DataFrame:
     spaces = points.groupBy("space").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     sharded = lookup_join(points.drop("first_id"), storage.checkpoint(spaces), ["space"])
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("key"), F.col("shards")))
-    graphs = sharded.groupBy("space", "shard").applyInArrow(_build_shard, _POINT_SCHEMA)
-    return storage.checkpoint(graphs)
+    kept = sharded.select(*_POINT_COLUMNS).schema.toNullable().toDDL()
+    schema = f"{kept}, position long, neighbours array<int>"
+    return storage.checkpoint(sharded.groupBy("space", "shard").applyInArrow(_build_shard, schema))
 
 
 def _search_shards(indexed: DataFrame, threshold: float, search: Search) -> DataFrame:
@@ -128,7 +128,7 @@ def _search_shards(indexed: DataFrame, threshold: float, search: Search) -> Data
 
 
 def _unit_vectors(points: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(points["vector"]).to_numpy().reshape(len(points), -1)
+    vectors = pc.list_flatten(points["vector"]).to_numpy().astype(float).reshape(len(points), -1)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -142,7 +142,7 @@ def _build_shard(points: pa.Table) -> pa.Table:
     by_owner = np.concatenate(layers)[np.argsort(owners, kind="stable")]
     offsets = (offsets_of(np.bincount(owners)) * DEGREE).astype(np.int32)
     return (
-        points.select(["space", "shards", "shard", "node", "copies", "vector"])
+        points.select(_POINT_COLUMNS)
         .append_column("position", pa.array(np.arange(len(points))))
         .append_column("neighbours", pa.ListArray.from_arrays(offsets, by_owner.ravel()))
     )
