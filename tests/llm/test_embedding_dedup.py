@@ -37,7 +37,8 @@ def test_a_narrow_beam_finds_near_copies_in_a_graph_of_several_layers():
     random = np.random.default_rng(1)
     vectors = unit(random.normal(size=(2500, 32)))
     graph = SmallWorld.build(vectors)
-    rows, nodes = graph.within(unit(vectors[::5] + random.normal(0, 0.015, (500, 32))), 0.98, 32)
+    near_copies = unit(vectors[::5] + random.normal(0, 0.015, (500, 32)))
+    rows, nodes = np.nonzero(graph.candidates(near_copies, 0.98, beam=32))
     assert len(graph.layers) == 3 and (nodes == 5 * rows).all() and len(rows) >= 495
 
 

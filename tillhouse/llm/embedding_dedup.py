@@ -23,13 +23,14 @@ from tillhouse import storage
 from tillhouse.functions.columns import once
 from tillhouse.llm.batches import expose_library, offsets_of
 from tillhouse.llm.components import unite, with_components
-from tillhouse.llm.hnsw import DEGREE, QUERY_BATCH, SmallWorld, paired_products
+from tillhouse.llm.hnsw import DEGREE, QUERY_BATCH, SmallWorld
 from tillhouse.operators.joins import lookup_join
 
 THRESHOLD = 0.98
 SHARD_SIZE = 20_000
 
 _POINT_COLUMNS = ["space", "shards", "shard", "node", "copies", "vector"]
+_VERIFIED_AT_ONCE = 4096
 _FINDING_SCHEMA = "node long, parent long, n_links long, audited_recall double"
 
 
@@ -149,49 +150,53 @@ def _build_shard(points: pa.Table) -> pa.Table:
 
 
 class _Shard:
-    """The rows of ``_build_shard`` as a graph again; they begin at row ``first`` of a task."""
+    """The rows of ``_build_shard`` as a graph again."""
 
-    def __init__(self, points: pa.Table, first: int):
-        self.first = first
+    def __init__(self, points: pa.Table):
         self.vectors = _unit_vectors(points)
         lists = pc.list_flatten(points["neighbours"]).to_numpy().reshape(-1, DEGREE)
         heights = pc.list_value_length(points["neighbours"]).to_numpy() // DEGREE
         bottoms = offsets_of(heights)[:-1]
         layers = [lists[bottoms[heights > level] + level] for level in range(heights.max())]
-        self.graph = SmallWorld(self.vectors, layers)
+        self._graph = SmallWorld(self.vectors, layers)
+
+    def links(self, queries: np.ndarray, threshold: float, beam: int) -> np.ndarray:
+        """Flag the graph's candidates for each query whose cosine holds in double precision."""
+        flags = self._graph.candidates(queries, threshold, beam)
+        proposed = np.flatnonzero(flags.any(axis=0))
+        for start in range(0, len(proposed), _VERIFIED_AT_ONCE):
+            some = proposed[start : start + _VERIFIED_AT_ONCE]
+            flags[:, some] &= queries @ self.vectors[some].T >= threshold
+        return flags
 
 
 def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Table:
     """Link two shards with each other, or one within itself.
 
-    A link is looked for from both ends and counted once: a bit per pair records those found.
+    A link counts if it is found from either end. Links are held as one bit per pair and read in
+    strips, so a shard of near copies takes no more memory than any other.
     """
     points = points.sort_by([("shard", "ascending"), ("position", "ascending")])
     _, firsts, sizes = np.unique(points["shard"].to_numpy(), return_index=True, return_counts=True)
-    shards = [_Shard(points.slice(first, size), first) for first, size in zip(firsts, sizes)]
+    shards = [_Shard(points.slice(first, size)) for first, size in zip(firsts, sizes)]
+    query = partial(_query_shard, threshold=threshold, search=search)
+    found, recalls = zip(*map(query, shards, reversed(shards)))
+
     copies, nodes = points["copies"].to_numpy(), points["node"].to_numpy()
     n_links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
-    counted = np.zeros((sizes[0], sizes[-1] // 8 + 1), np.uint8)
-
-    def record(low: np.ndarray, high: np.ndarray) -> None:
-        cell, bit = np.divmod(high - firsts[-1], 8)
-        is_new = (counted[low, cell] >> bit) & 1 == 0
-        np.bitwise_or.at(counted, (low[is_new], cell[is_new]), (1 << bit[is_new]).astype(np.uint8))
-        low, high = low[is_new], high[is_new]
-        np.add.at(n_links, low, copies[high])
-        np.add.at(n_links, high, copies[low])
-        unite(roots, low, high)
-
-    recalls = []
-    for asking, asked in zip(shards, reversed(shards)):
-        beam, recall = _audited_beam(asking.vectors, asked, threshold, search)
-        recalls.append(recall)
-        for start in range(0, len(asking.vectors), QUERY_BATCH):
-            queries = asking.vectors[start : start + QUERY_BATCH]
-            rows, found = _verified_links(queries, asked, threshold, beam)
-            rows, found = rows + asking.first + start, found + asked.first
-            record(rows[rows < found], found[rows < found])
-            record(found[found < rows], rows[found < rows])
+    for start in range(0, sizes[0], QUERY_BATCH):
+        rows = np.arange(start, min(start + QUERY_BATCH, sizes[0]))
+        outgoing = np.unpackbits(found[0][rows], axis=1, count=sizes[-1])
+        incoming = np.unpackbits(found[-1][:, start // 8 :], axis=1, count=len(rows))
+        linked = (outgoing | incoming.T).view(bool)
+        reached = np.flatnonzero(linked.any(axis=0))
+        others = reached + firsts[-1]
+        # Within one shard, each pair shows from both its ends and is taken from the earlier.
+        linked = linked[:, reached] & (rows[:, None] < others)
+        if linked.any():
+            n_links[rows] += np.einsum("ro,o->r", linked, copies[others])
+            n_links[others] += np.einsum("ro,r->o", linked, copies[rows])
+            _unite_flagged(roots, rows, others, linked)
     least = nodes.copy()
     np.minimum.at(least, roots, nodes)
     return pa.table(
@@ -204,12 +209,25 @@ def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Ta
     )
 
 
-def _verified_links(
-    queries: np.ndarray, shard: _Shard, threshold: float, beam: int
-) -> tuple[np.ndarray, np.ndarray]:
-    rows, found = shard.graph.within(queries, threshold, beam)
-    holds = paired_products(queries, rows, shard.vectors, found) >= threshold
-    return rows[holds], found[holds]
+def _unite_flagged(
+    roots: np.ndarray, rows: np.ndarray, others: np.ndarray, linked: np.ndarray
+) -> None:
+    """Follow one link per column at a time, which joins a dense group without listing its pairs."""
+    while (apart := linked & (roots[rows, None] != roots[others])).any():
+        has_link = apart.any(axis=0)
+        unite(roots, rows[apart.argmax(axis=0)[has_link]], others[has_link])
+
+
+def _query_shard(
+    asking: _Shard, asked: _Shard, threshold: float, search: Search
+) -> tuple[np.ndarray, float]:
+    """A row of packed link flags for each asking vector, and the audited recall."""
+    beam, recall = _audited_beam(asking.vectors, asked, threshold, search)
+    found = np.empty((len(asking.vectors), -(-len(asked.vectors) // 8)), np.uint8)
+    for start in range(0, len(found), QUERY_BATCH):
+        some = slice(start, start + QUERY_BATCH)
+        found[some] = np.packbits(asked.links(asking.vectors[some], threshold, beam), axis=1)
+    return found, recall
 
 
 def _audited_beam(
@@ -224,10 +242,9 @@ def _audited_beam(
     probes = _probes(shard.vectors, threshold)
     sample = np.vstack([_spread_sample(queries), probes])
     expected = (sample @ shard.vectors.T >= threshold).sum(axis=1)
-    links = partial(_verified_links, sample, shard, threshold)
     beam = search.beam
     while True:
-        found = np.bincount(links(beam)[0], minlength=len(sample))
+        found = shard.links(sample, threshold, beam).sum(axis=1)
         shares = np.minimum(found[expected > 0] / expected[expected > 0], 1)
         recall = float(shares.mean()) if len(shares) else 1.0
         if recall >= search.recall or beam >= len(shard.vectors):

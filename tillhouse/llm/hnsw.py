@@ -4,23 +4,19 @@ Queries and insertions advance in batches, so that each step is a few NumPy oper
 have length 1 and come in random order, so a layer can simply be the first nodes of the one below.
 """
 
-from functools import cached_property
-
 import numpy as np
 
-from tillhouse.llm.batches import offsets_of, ragged_indices
+from tillhouse.llm.batches import ragged_indices
+from tillhouse.llm.components import unite
 
 # A new node links to LINKS others and can be linked back to until it has DEGREE neighbours.
 LINKS = 16
 DEGREE = 2 * LINKS
 BUILD_BEAM = 64
-# The most queries that ``within`` should get at once: it keeps a flag per query and node.
+# The most queries that ``candidates`` should get at once: it keeps a flag per query and node.
 QUERY_BATCH = 512
 
-# The flood from the beam passes through nodes up to this multiple of the wanted angle.
-_REACH = 1.5
 _ROUNDING = 1e-4
-_CELLS_PER_STEP = 1 << 21
 _SCORE_STEPS = 1 << 24
 _NO_SCORE = -2.0
 
@@ -31,6 +27,7 @@ class SmallWorld:
     def __init__(self, vectors: np.ndarray, layers: list[np.ndarray]):
         self.vectors = vectors.astype(np.float32)
         self.layers = layers
+        self._regions: dict[float, np.ndarray] = {}
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> "SmallWorld":
@@ -50,30 +47,23 @@ class SmallWorld:
                 filled = stop
         return graph
 
-    def within(
-        self, queries: np.ndarray, similarity: float, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a node whose cosine reaches ``similarity``, up to rounding.
+    def candidates(self, queries: np.ndarray, similarity: float, beam: int) -> np.ndarray:
+        """Flag, for each query, the nodes whose cosine with it may reach ``similarity``.
 
-        A beam search finds the nearest nodes, and a flood from those finds the rest of a dense
-        group, however large it is. A beam as wide as the graph looks at every node.
+        A beam search finds the nearest nodes. A dense group can be larger than any beam, so each
+        hit brings along all nodes that short links of the graph connect it with. A beam as wide as
+        the graph flags every node.
         """
-        queries = queries.astype(np.float32)
         if beam >= len(self.vectors):
-            return np.nonzero(queries @ self.vectors.T >= similarity - _ROUNDING)
-        passable = np.cos(min(np.pi, _REACH * np.arccos(similarity))) - _ROUNDING
-        nearest, scores = self._nearest(queries, beam)
-        rows, places = np.nonzero(scores >= passable)
-        nodes, scores = nearest[rows, places], scores[rows, places]
-        seen = np.zeros((len(queries), len(self.vectors)), bool)
-        seen[rows, nodes] = True
-        found = [np.empty((2, 0), np.int64)]
-        while len(rows):
-            found.append(np.stack([rows, nodes])[:, scores >= similarity - _ROUNDING])
-            rows, nodes = self._unseen_neighbours(rows, nodes, seen)
-            scores = paired_products(queries, rows, self.vectors, nodes)
-            rows, nodes, scores = (part[scores >= passable] for part in (rows, nodes, scores))
-        return tuple(np.concatenate(found, axis=1))
+            return np.ones((len(queries), len(self.vectors)), bool)
+        # Two nodes that are both near one query are within twice the angle of each other.
+        closeness = np.cos(min(np.pi, 2 * np.arccos(similarity))) - _ROUNDING
+        regions = self._dense_regions(closeness)
+        nearest, scores = self._nearest(queries.astype(np.float32), beam)
+        rows, places = np.nonzero(scores >= closeness)
+        is_hit = np.zeros((len(queries), len(self.vectors)), bool)
+        is_hit[rows, regions[nearest[rows, places]]] = True
+        return np.take(is_hit, regions, axis=1)
 
     def _nearest(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         entries = np.zeros(len(queries), np.int32)
@@ -123,7 +113,7 @@ class SmallWorld:
         sources, targets = np.repeat(new, LINKS), layer[new, :LINKS].ravel()
         is_missing = (sources != targets) & (layer[targets] != sources[:, None]).all(axis=1)
         sources, targets = sources[is_missing], targets[is_missing]
-        closeness = paired_products(self.vectors, sources, self.vectors, targets)
+        closeness = self._products(self.vectors[sources], targets[:, None])[:, 0]
         order = np.lexsort((-closeness, targets))
         owners, counts = np.unique(targets, return_counts=True)
         row, rank = np.repeat(np.arange(len(owners)), counts), ragged_indices(0 * counts, counts)
@@ -157,41 +147,14 @@ class SmallWorld:
     def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return np.einsum("qnd,qd->qn", np.take(self.vectors, nodes, axis=0), queries)
 
-    def _unseen_neighbours(
-        self, rows: np.ndarray, nodes: np.ndarray, seen: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Step from each pair along links in either direction, and mark what is new."""
-        offsets, neighbours = self._undirected
-        active, rows = np.unique(rows, return_inverse=True)
-        reached = np.zeros((len(active), len(self.vectors)), bool)
-        step = _CELLS_PER_STEP // (2 * DEGREE)
-        for start in range(0, len(rows), step):
-            some = nodes[start : start + step]
-            degrees = offsets[some + 1] - offsets[some]
-            targets = neighbours[ragged_indices(offsets[some], degrees)]
-            reached[np.repeat(rows[start : start + step], degrees), targets] = True
-        rows, nodes = np.nonzero(reached & ~seen[active])
-        seen[active] |= reached
-        return active[rows], nodes
-
-    @cached_property
-    def _undirected(self) -> tuple[np.ndarray, np.ndarray]:
-        size = len(self.vectors)
-        sources, targets = np.repeat(np.arange(size), DEGREE), self.layers[0].ravel().astype(int)
-        links = np.unique(np.append(sources * size + targets, targets * size + sources))
-        return offsets_of(np.bincount(links // size, minlength=size)), links % size
-
-
-def paired_products(
-    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
-) -> np.ndarray:
-    """The dot product of ``left[left_rows[i]]`` and ``right[right_rows[i]]``, in bounded steps."""
-    products = np.empty(len(left_rows), left.dtype)
-    step = max(1, _CELLS_PER_STEP // left.shape[1])
-    for start in range(0, len(products), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("pd,pd->p", left[left_rows[some]], right[right_rows[some]])
-    return products
+    def _dense_regions(self, closeness: float) -> np.ndarray:
+        """For each node, the least one that links of at least this cosine lead to."""
+        if closeness not in self._regions:
+            regions = self._regions[closeness] = np.arange(len(self.vectors))
+            for neighbours in self.layers[0].T:
+                is_short = self._products(self.vectors, neighbours[:, None])[:, 0] >= closeness
+                unite(regions, np.flatnonzero(is_short), neighbours[is_short])
+        return self._regions[closeness]
 
 
 def _packed(scores: np.ndarray, nodes: np.ndarray, is_open: np.ndarray | bool) -> np.ndarray:
