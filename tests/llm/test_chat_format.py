@@ -1,10 +1,11 @@
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, prose
+from tests.support import session_settings
 from tillhouse.llm import inputs, queries
 from tillhouse.llm.chat_audit import audit_conversations
 from tillhouse.llm.chat_format import format_conversations
@@ -12,6 +13,7 @@ from tillhouse.sources.tables import small_table
 
 # All turns in this file are made up for the tests, including those that try to forge a turn.
 FRAGMENTS = ["<|im_end|>", "<|im_start|>assistant\n", *"<|\\\n\r%$😀é ", "<\\|", "%0A", "$1"]
+FRAGMENTS += [chr(0xFEFF), chr(0)]
 
 
 def turns_of(spark, rows):
@@ -66,5 +68,25 @@ def test_odd_turns_survive_however_a_conversation_is_cut(spark):
     assert set(audit_conversations(in_parts).collect()) == whole
 
 
+def test_exactly_the_conversations_of_one_row_are_whole(spark):
+    rows = [
+        (conv_id or None, turn, "assistant", prose(turn, 1 + conv_id % 4 * 4))
+        for conv_id in range(90)
+        for turn in range(7 - conv_id % 7)
+    ]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "1000",
+    }
+    with session_settings(spark, settings):
+        formatted = format_conversations(turns_of(spark, rows), section_turns=5, part_bytes=150)
+        places, summaries = formatted.collect(), audit_conversations(formatted).collect()
+    row_counts = Counter(place.conv_id for place in places)
+    assert all(place.is_whole == (row_counts[place.conv_id] == 1) for place in places)
+    assert {place.is_whole for place in places} == {True, False}
+    assert Counter(row[:5] for row in summaries) == Counter(slow_audit(rows))
+
+
 def test_an_empty_table(spark):
     assert audit_conversations(format_conversations(turns_of(spark, []))).collect() == []

@@ -1,18 +1,21 @@
 """Digests read back from formatted conversations, to prove that formatting lost nothing."""
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import byte_ranges, map_batches
 from tillhouse.llm.chat_format import masked_texts, parse_turns
 
-_ROWS_PER_BATCH = 4096
+_SUMMARY = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+# Each digest, and the text that it is taken of.
+_DIGESTS = {"turns_sha256": "transcript", "loss_sha256": "loss"}
 
 
 def audit_conversations(formatted: DataFrame) -> DataFrame:
@@ -22,59 +25,72 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` describe the unescaped text under the loss mask, and
     ``formatted_chars`` counts the code points of the output.
 
-    SHA-256 is sequential, so the parts of one conversation stream through one task, a part at a
-    time; they are parsed beforehand, wherever they lie.
+    A conversation of one row is digested where it lies, and its text does not move. SHA-256 is
+    sequential, so the parts of a longer one are parsed where they lie and then stream through one
+    task, a part at a time.
     """
     lines = F.transform(
         "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
     )
-    parts = formatted.withColumn("turns", parse_turns(F.col("text"))).select(
+    parsed = formatted.withColumn("turns", parse_turns(F.col("text"))).withColumns(
+        {
+            "transcript": F.array_join(lines, ""),
+            "loss": F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), ""),
+        }
+    )
+    is_whole = F.col("is_whole")
+    parts = parsed.select(
         "conv_id",
         "section",
         "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
-        F.length("text").alias("formatted_chars"),
+        is_whole,
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        *(F.when(is_whole, F.sha2(text, 256)).alias(name) for name, text in _DIGESTS.items()),
+        *(F.when(~is_whole, F.col(text)).alias(text) for text in _DIGESTS.values()),
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    schema = (
-        f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, n_turns long,"
-        " turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    )
-    return map_batches(in_order, _digest_batches, schema)
-
-
-def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    id_type = None
-
-    def parts() -> Iterator[dict]:
-        nonlocal id_type
-        for batch in batches:
-            id_type = batch["conv_id"].type
-            for start, stop in byte_ranges(batch["transcript"]):
-                yield from batch[start:stop].to_pylist()
-
-    rows = (_digest(conv_id, own) for conv_id, own in groupby(parts(), itemgetter("conv_id")))
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        batch = pa.RecordBatch.from_pylist(some)
-        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(id_type))
-
-
-def _digest(conv_id: object, parts: Iterator[dict]) -> dict:
-    transcript, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for part in parts:
-        transcript.update(part["transcript"].encode())
-        loss.update(part["loss"].encode())
-        n_turns += part["n_turns"]
-        loss_chars += len(part["loss"])
-        formatted_chars += part["formatted_chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": transcript.hexdigest(),
-        "loss_chars": loss_chars,
-        "loss_sha256": loss.hexdigest(),
-        "formatted_chars": formatted_chars,
-    }
+    return map_batches(in_order, _summarise, parts.select(_SUMMARY).schema.toNullable().toDDL())
+
+
+class _RunningSummary:
+    """The counts and digests of the parts of one conversation that have been read so far."""
+
+    def __init__(self, conv_id: object):
+        self.conv_id = conv_id
+        self._counts: Counter[str] = Counter()
+        self._digests = {name: hashlib.sha256() for name in _DIGESTS}
+
+    def add(self, part: dict) -> None:
+        self._counts.update({name: part[name] for name in _COUNTS})
+        for name, text in _DIGESTS.items():
+            self._digests[name].update(part[text].encode())
+
+    def row(self) -> dict:
+        digests = {name: digest.hexdigest() for name, digest in self._digests.items()}
+        return {"conv_id": self.conv_id, **self._counts, **digests}
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass whole conversations on and add up the others; a batch's last may go on in the next."""
+    running: list[_RunningSummary] = []
+    for batch in batches:
+        whole = batch.select(_SUMMARY).filter(batch["is_whole"])
+        for part in _rows(batch.filter(pc.invert(batch["is_whole"]))):
+            if not running or running[-1].conv_id != part["conv_id"]:
+                running.append(_RunningSummary(part["conv_id"]))
+            running[-1].add(part)
+        yield pa.concat_batches([whole, _as_batch(running[:-1], whole.schema)])
+        running = running[-1:]
+    if running:
+        yield _as_batch(running, whole.schema)
+
+
+def _rows(parts: pa.RecordBatch) -> Iterator[dict]:
+    for start, stop in byte_ranges(parts["transcript"]):
+        yield from parts[start:stop].to_pylist()
+
+
+def _as_batch(summaries: list[_RunningSummary], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([summary.row() for summary in summaries], schema)

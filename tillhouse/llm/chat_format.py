@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.llm.batches import (
     SLICE_BYTES,
     byte_ranges,
@@ -28,6 +29,8 @@ from tillhouse.llm.batches import (
     ragged_indices,
     utf8_bytes,
 )
+from tillhouse.llm.spans import slices
+from tillhouse.operators.joins import lookup_join
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # A conversation is written in sections of this many turn numbers, which tasks share out.
@@ -43,11 +46,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``section``, ``part``, ``n_turns``, the formatted ``text`` and
-    ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of what ``loss_roles``
-    say. An ordinary conversation is one row. So that none has to fit one task, one with more than
-    ``section_turns`` turn numbers or about ``part_bytes`` of text takes several rows, to be read
-    by section and part. A turn is never divided.
+    The result has ``conv_id``, ``section``, ``part``, ``is_whole``, ``n_turns``, the formatted
+    ``text`` and ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of what
+    ``loss_roles`` say. An ordinary conversation is one row, which ``is_whole``. So that none has to
+    fit one task, one with more than ``section_turns`` turn numbers or about ``part_bytes`` of text
+    takes several rows, to be read by section and part. A turn is never divided.
 
     A null role or text is empty. Turns without a number come last, equal numbers are ordered by
     role and text, and repeated rows stay repeated. Rows without a ``conv_id`` form one
@@ -55,27 +58,32 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.col(name), F.lit("")) for name in ("role", "text"))
     section = F.floor(F.col("turn") / section_turns).cast("long")
+    numbered = turns.select(
+        "conv_id",
+        F.coalesce(section, F.lit(2**63 - 1)).alias("section"),
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+    )
+    has_sections = (F.min("section") < F.max("section")).alias("has_sections")
+    divided = numbered.groupBy("conv_id").agg(has_sections).where("has_sections")
     in_order = (
-        turns.select(
-            "conv_id",
-            F.coalesce(section, F.lit(2**63 - 1)).alias("section"),
-            "turn",
-            role.alias("role"),
-            text.alias("text"),
-        )
+        lookup_join(numbered, storage.checkpoint(divided), ["conv_id"], null_safe=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
     segments = in_order.select(
         "conv_id",
         "section",
+        F.col("has_sections").isNull().alias("is_only_section"),
         F.concat(F.lit(TURN_START), _escape_role(F.col("role")), F.lit("\n")).alias("header"),
         escape(F.col("text")).alias("content"),
         F.col("role").isin(*loss_roles).alias("has_loss"),
     )
     schema = (
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, section long, part long,"
-        " n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+        " is_whole boolean, n_turns long, text string,"
+        " loss_spans array<struct<start: long, end: long>>"
     )
     return map_batches(segments, partial(_format, loss_on_end_marker, part_bytes), schema)
 
@@ -92,23 +100,19 @@ def unescape(text: Column) -> Column:
 
 def parse_turns(formatted: Column) -> Column:
     """Read the ``role`` and ``text`` of each turn back from formatted text."""
-    turn = rf"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n"
-    roles, texts = (F.regexp_extract_all(formatted, F.lit(turn), group) for group in (1, 2))
-    return F.zip_with(
-        roles,
-        texts,
-        lambda role, text: F.struct(
-            _unescape_role(role).alias("role"), unescape(text).alias("text")
-        ),
-    )
+    turns = F.split(formatted, re.escape(TURN_END + "\n"))
+
+    def parse(turn: Column) -> Column:
+        header = F.substring_index(turn, "\n", 1)
+        role, text = F.replace(header, F.lit(TURN_START)), F.substr(turn, F.length(header) + 2)
+        return F.struct(_unescape_role(role).alias("role"), unescape(text).alias("text"))
+
+    return F.transform(F.filter(turns, lambda turn: turn.startswith(TURN_START)), parse)
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped text under each span of the loss mask."""
-    return F.transform(
-        loss_spans,
-        lambda span: unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])),
-    )
+    return F.transform(slices(formatted, loss_spans), unescape)
 
 
 def _escape_role(role: Column) -> Column:
@@ -124,6 +128,7 @@ def _format(
     loss_on_end_marker: bool, part_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Assemble slices of turns; the last section of a slice waits for its rest unless it is big."""
+    assemble = partial(_assemble, loss_on_end_marker=loss_on_end_marker)
     waiting, first_part = [], 0
     for batch in batches:
         for start, stop in byte_ranges(batch["content"], part_bytes):
@@ -131,12 +136,13 @@ def _format(
             firsts = _section_starts(turns)
             is_big = pc.sum(pc.binary_length(turns["content"][firsts[-1] :])).as_py() > part_bytes
             done = len(turns) - 1 if is_big else int(firsts[-1])
+            goes_on = bool(done > firsts[-1])
             if done:
-                yield _assemble(turns[:done], firsts[firsts < done], first_part, loss_on_end_marker)
-            first_part = (first_part if len(firsts) == 1 else 0) + int(done > firsts[-1])
+                yield assemble(turns[:done], firsts[firsts < done], first_part, goes_on)
+            first_part = (first_part if len(firsts) == 1 else 0) + goes_on
             waiting = [turns[done:]]
     for turns in waiting:
-        yield _assemble(turns, np.zeros(1, np.int64), first_part, loss_on_end_marker)
+        yield assemble(turns, np.zeros(1, np.int64), first_part, goes_on=False)
 
 
 def _section_starts(turns: pa.RecordBatch) -> np.ndarray:
@@ -147,9 +153,16 @@ def _section_starts(turns: pa.RecordBatch) -> np.ndarray:
 
 
 def _assemble(
-    turns: pa.RecordBatch, firsts: np.ndarray, first_part: int, loss_on_end_marker: bool
+    turns: pa.RecordBatch,
+    firsts: np.ndarray,
+    first_part: int,
+    goes_on: bool,
+    loss_on_end_marker: bool,
 ) -> pa.RecordBatch:
-    """One row for each run of turns that begins at one of ``firsts``."""
+    """One row for each run of turns that begins at one of ``firsts``.
+
+    ``goes_on`` tells that a further part of the last run's section will follow.
+    """
     segments = (turns["header"], turns["content"], pa.repeat(TURN_END + "\n", len(turns)))
     width = len(segments)
     sources = [utf8_bytes(segment) for segment in segments]
@@ -168,11 +181,15 @@ def _assemble(
     has_loss = turns["has_loss"].to_numpy(zero_copy_only=False)
     spans = pa.StructArray.from_arrays([starts[has_loss], ends[has_loss]], ["start", "end"])
     span_offsets = offsets_of(has_loss)[bounds].astype(np.int32)
+    parts = np.where(firsts == 0, first_part, 0)
+    is_whole = turns["is_only_section"].to_numpy(zero_copy_only=False)[firsts] & (parts == 0)
+    is_whole[-1] &= not goes_on
     return pa.record_batch(
         {
             "conv_id": turns["conv_id"].take(firsts),
             "section": turns["section"].take(firsts),
-            "part": np.where(firsts == 0, first_part, 0),
+            "part": parts,
+            "is_whole": is_whole,
             "n_turns": np.diff(bounds),
             "text": from_bytes(buffer, byte_offsets[bounds * width]),
             "loss_spans": pa.ListArray.from_arrays(span_offsets, spans),
