@@ -86,6 +86,30 @@ def test_random_tokens_are_discovered_among_words_identifiers_and_patterns(spark
     assert sum(at >= len(secrets) for at in flagged) <= 0.01 * len(flagged)
 
 
+def test_redaction_replaces_just_the_reported_spans(spark):
+    random, tokens = Random(6), random_tokens("base62", 40, 20)
+    marks = [*FRAGMENTS, chr(0xFEFF), *(f" {token} " for token in tokens[:3])]
+    texts = ["".join(random.choices(marks, k=30)) for _ in range(200)]
+    texts += [None, "", tokens[3], tokens[3], f"token={tokens[4]} {tokens[5]}", prose(1, 20_000)]
+    texts += ["é " + "\n".join(random_tokens("hex", 40, 5000))]
+    docs = documents(spark, texts).withColumn("spans", F.lit(1))
+    reported = by_id(secret_scan.scan_secrets(docs))
+    assert [span.kind for span in reported[204].spans] == ["assign", "random"]
+    assert [span.kind for span in reported[206].spans] == ["hex"] * 5000
+
+    def slow_redaction(text, spans):
+        parts, done = [], 0
+        for _, start, end in spans:
+            parts += [text[done:start], "[SECRET]"] if start >= done else []
+            done = max(done, end)
+        return text and "".join(parts) + text[done:]
+
+    expected = [(at, slow_redaction(text, reported[at].spans), 1) for at, text in enumerate(texts)]
+    redacted = secret_scan.redact_secrets(docs)
+    assert redacted.collect() == expected
+    assert secret_scan.redact_secrets(documents(spark, [])).collect() == []
+
+
 def test_cutoffs_follow_the_step_up_rule_within_each_band():
     histogram = [(8, 0, 1000), (8, 30, 5), (8, 60, 1), (9, 0, 10), (9, 30, 5), (10, 10, 3)]
     assert secret_scan.discovery_levels(histogram, 0.01) == {8: 60, 9: 30}

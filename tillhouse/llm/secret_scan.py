@@ -8,19 +8,20 @@ answer is a p-value, to which the Benjamini-Hochberg procedure is applied over t
 separately for each band of token length. Short tokens, which are many and hard to tell apart,
 therefore cannot borrow a lax threshold from long ones.
 
-Texts are read once. Only spans and p-values are stored, never the secrets themselves.
+A scan reads the texts once. Only spans and p-values are stored, never the secrets themselves.
 """
 
 import math
+import operator
 import re
 import string
 from collections import Counter
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.llm.spans import let, replace_spans, running
 from tillhouse.sinks.tables import stage_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -28,6 +29,7 @@ FALSE_DISCOVERY_RATE = 0.01
 # The share of truly random tokens that the battery may dismiss as patterned.
 PATTERN_LEVEL = 0.001
 SHORTEST_TOKEN = 20
+PLACEHOLDER = "[SECRET]"
 
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -89,24 +91,25 @@ def scan_secrets(
             tested_tokens(content).alias("tokens"),
         )
     )
-    histogram = scanned.select(F.inline("tokens")).groupBy("band", "level").count().collect()
-    cutoffs = discovery_levels(histogram, false_discovery_rate)
-    by_band = F.lit([cutoffs.get(band, _LAST_LEVEL + 1) for band in range(64)])
+    cutoffs = _cutoffs(scanned, F.col("tokens"), false_discovery_rate)
+    spans = _secret_spans(F.col("known"), F.col("tokens"), cutoffs)
+    return scanned.select(F.col("id").alias(id_column), spans.alias("spans"))
 
-    def is_new(token: Column) -> Column:
-        def covers(span: Column) -> Column:
-            return (span["start"] <= token["start"]) & (token["end"] <= span["end"])
 
-        return (token["level"] >= by_band[token["band"]]) & ~F.exists("known", covers)
+def redact_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, text: str = "text"
+) -> DataFrame:
+    """Replace the spans that ``scan_secrets`` reports by ``PLACEHOLDER``.
 
-    added = F.transform(F.filter("tokens", is_new), lambda token: _span("random", token))
-    spans = F.transform(
-        F.array_sort(F.concat("known", added)),
-        lambda span: _struct(
-            kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"]
-        ),
-    )
-    return scanned.select(F.col("id").alias(id_column), spans.alias("spans"))
+    The texts are read twice, first to set the thresholds, and are neither stored nor shuffled.
+    Overlapping spans become one placeholder. Null stays null, and all rows and all other columns
+    are kept.
+    """
+    content = F.coalesce(F.col(text), F.lit(""))
+    tokens = tested_tokens(content)
+    cutoffs = _cutoffs(docs, tokens, false_discovery_rate)
+    spans = _secret_spans(known_formats(content), tokens, cutoffs)
+    return docs.withColumn(text, replace_spans(F.col(text), spans, PLACEHOLDER))
 
 
 def known_formats(text: Column) -> Column:
@@ -139,7 +142,7 @@ def tested_tokens(text: Column) -> Column:
             start=match["start"],
             end=match["end"],
             band=F.floor(2 * F.log2(match["end"] - match["start"])).cast("int"),
-            level=_let(battery(match["text"]), level).cast("int"),
+            level=let(battery(match["text"]), level).cast("int"),
         )
 
     return F.transform(_matches(text, rf"[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}={{0,2}}"), tested)
@@ -153,10 +156,10 @@ def battery(token: Column) -> Column:
     the hypothesis of an ordinary string, as its ``Encoding`` describes it.
     """
     standard = F.translate(token, "-_=", "+/")
-    return _let(
+    return let(
         standard,
-        lambda plain: _let(
-            _infer_encoding(plain), lambda encoding: _let(_statistics(plain, encoding), _p_values)
+        lambda plain: let(
+            _infer_encoding(plain), lambda encoding: let(_statistics(plain, encoding), _p_values)
         ),
     )
 
@@ -174,6 +177,39 @@ def discovery_levels(histogram: list[Row], false_discovery_rate: float) -> dict[
     return cutoffs
 
 
+def _cutoffs(rows: DataFrame, tokens: Column, false_discovery_rate: float) -> Column:
+    """For each band, the level that a token needs, judged from the ``tokens`` of all rows."""
+    histogram = rows.select(F.inline(tokens)).groupBy("band", "level").count().collect()
+    levels = discovery_levels(histogram, false_discovery_rate)
+    return F.lit([levels.get(band, _LAST_LEVEL + 1) for band in range(64)])
+
+
+def _secret_spans(known: Column, tokens: Column, cutoffs: Column) -> Column:
+    """The known spans in order, with the discovered tokens that none of them covers.
+
+    A span comes before the tokens that start where it does, so a token is covered just if some
+    span before it reaches as far. That spares comparing every token with every span.
+    """
+    discovered = F.filter(tokens, lambda token: token["level"] >= cutoffs[token["band"]])
+    added = F.transform(discovered, lambda token: _span("random", token))
+
+    def uncovered(spans: Column) -> Column:
+        def is_kept(span: Column, reach_before: Column) -> Column:
+            return (span["kind"] != KINDS.index("random")) | (span["end"] > reach_before)
+
+        return let(
+            running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest),
+            lambda reached: F.filter(spans, lambda span, at: is_kept(span, reached[at])),
+        )
+
+    return F.transform(
+        let(F.array_sort(F.concat(known, added)), uncovered),
+        lambda span: _struct(
+            kind=F.lit(list(KINDS))[span["kind"]], start=span["start"], end=span["end"]
+        ),
+    )
+
+
 def _infer_encoding(token: Column) -> Column:
     """The first encoding that has all of a token's characters, with its constants."""
     choices = []
@@ -197,14 +233,14 @@ def _statistics(token: Column, encoding: Column) -> Column:
 
     def equal_pairs(total: Column, character: Column) -> Column:
         count = n - F.length(F.replace(token, character))
-        return total + _let(count, lambda times: times * (times - 1) / 2)
+        return total + let(count, lambda times: times * (times - 1) / 2)
 
     def serial(total: Column, character: Column) -> Column:
         value = (F.instr(encoding["alphabet"], character) - (k + 1) / 2) / F.sqrt((k * k - 1) / 12)
-        return _let(value, lambda new: _struct(sum=total["sum"] + total["last"] * new, last=new))
+        return let(value, lambda new: _struct(sum=total["sum"] + total["last"] * new, last=new))
 
     zero = F.lit(0.0)
-    return _let(
+    return let(
         F.split(token, ""),
         lambda characters: _struct(
             encoding=encoding,
@@ -230,7 +266,7 @@ def _p_values(found: Column) -> Column:
     runs = (found["changes"] - steps * (1 - two)) / F.sqrt(runs_variance)
     serial = found["serial"] * F.sqrt(steps)
     product = _upper_tail(uniformity) * 4 * _upper_tail(F.abs(runs)) * _upper_tail(F.abs(serial))
-    p_random = _let(
+    p_random = let(
         -F.log(F.greatest(product, F.lit(1e-300))), lambda x: F.exp(-x) * (1 + x + x * x / 2)
     )
 
@@ -251,7 +287,7 @@ def _upper_tail(z: Column) -> Column:
         beyond = density / (0.661 * F.abs(x) + 0.339 * F.sqrt(x * x + 5.51))
         return F.when(x >= 0, beyond).otherwise(1 - beyond)
 
-    return _let(z, tail)
+    return let(z, tail)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -263,31 +299,16 @@ def _matches(text: Column, pattern: str) -> Column:
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
-        ends = F.when(F.size(found) > 0, _let(steps, _running_sums)).otherwise(F.array())
         return F.zip_with(
             found,
-            ends,
+            running(steps, operator.add),
             lambda match, end: _struct(text=match, start=end - F.length(match), end=end),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
-
-
-def _running_sums(values: Column) -> Column:
-    """Prefix sums by doubling, since appending to an array one by one would be quadratic."""
-
-    def widen(sums: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(
-            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
-        )
-
-    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, widen)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it; lambdas share no subexpressions."""
-    return F.transform(F.array(value), body)[0]
+    return let(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda found: F.when(F.size(found) > 0, locate(found)).otherwise(F.array()),
+    )
 
 
 def _span(kind: str, match: Column) -> Column:

@@ -5,6 +5,7 @@ A span is a struct with a ``start`` and an exclusive ``end``, counted in code po
 
 import codecs
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,42 @@ def slices(text: Column, spans: Column) -> Column:
     )
 
 
+def replace_spans(text: Column, spans: Column, placeholder: str) -> Column:
+    """Replace spans, which are ordered by start; those that overlap share one placeholder."""
+
+    def rebuild(own: Column, reached: Column) -> Column:
+        def gap(done: Column, start: Column) -> Column:
+            return F.when(start >= done, F.struct(done.alias("start"), start.alias("end")))
+
+        gaps = F.zip_with(reached, F.array_append(own["start"], F.length(text)), gap)
+        return F.array_join(slices(text, F.array_compact(gaps)), placeholder)
+
+    def replaced(own: Column) -> Column:
+        reached = running(F.concat(F.array(F.lit(0)), own["end"]), F.greatest)
+        return F.when(F.size(own) > 0, let(reached, partial(rebuild, own))).otherwise(text)
+
+    return let(spans, replaced)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of an array's non-negative numbers combined with all before it, such as prefix sums.
+
+    The reach doubles with every pass, since appending to an array one by one would be quadratic.
+    """
+
+    def widen(known: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(
+            known, lambda own, at: combine(own, F.coalesce(F.get(known, at - reach), F.lit(0)))
+        )
+
+    def scan(own: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(own))))
+        return F.when(F.size(own) > 1, F.aggregate(powers, own, widen)).otherwise(own)
+
+    return let(values, scan)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it; lambdas share no subexpressions."""
     return F.transform(F.array(value), body)[0]
