@@ -61,6 +61,14 @@ def test_odd_texts_give_the_same_with_one_automaton_or_several(spark):
     assert [row.overlap for row in in_parts] == whole
 
 
+def test_an_instruction_that_many_items_share_may_fill_a_long_text(spark):
+    items = spark.range(5000).select(F.col("id").alias("item_id"), F.lit(QUESTION).alias("text"))
+    docs = documents(spark, [f"{QUESTION} " * 20_000])
+    overlap = with_overlap(docs, benchmark_windows(items)).first().overlap
+    assert overlap.n_hit == overlap.n_words == 20_000 * len(words(QUESTION))
+    assert overlap.item_ids == sorted(map(str, range(5000)))
+
+
 def test_passages_are_located_in_the_original_text(spark):
     copied = "WHICH of -- the twelve\n\npainted gates of Zürn, opens only"
     text = f"😀é “Quiz”: {copied}... never. The Green   Gate!"

@@ -116,10 +116,12 @@ class _Matcher:
         items = defaultdict(list)
         for window, item_id in zip(*(column.to_pylist() for column in self._windows.columns)):
             items[window].append(item_id)
-        automaton = ahocorasick.Automaton()
+        automaton, shared = ahocorasick.Automaton(), {}
         for window, item_ids in items.items():
             words = window.encode().split()
-            automaton.add_word(_spaced(words).decode("latin-1"), (len(words), item_ids))
+            # Windows of the same items share one set, which a text takes in once for all its hits.
+            entry = len(words), frozenset(item_ids)
+            automaton.add_word(_spaced(words).decode("latin-1"), shared.setdefault(entry, entry))
         automaton.make_automaton()
         return automaton
 
@@ -137,7 +139,7 @@ class _Matcher:
         ranges = [(stop - length, length) for stop, (_, (length, _)) in zip(stops, hits)]
         ranges += [(passage["first_word"], passage["n_words"]) for passage in found["passages"]]
         passages = _passages(text.decode(), ranges)
-        item_ids = set(found["item_ids"]).union(*(ids for _, (_, ids) in hits)) - {None}
+        item_ids = set(found["item_ids"]).union(*{ids for _, (_, ids) in hits}) - {None}
         return {
             "n_words": len(words),
             "n_hit": sum(passage["n_words"] for passage in passages),
