@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -150,3 +151,25 @@ def test_a_stopped_second_night_takes_each_new_file_once(spark, zone, lake, step
         ("bad_json", 0, "[{"),
         ("unsupported_format", 0, "<list/>"),
     ]
+
+
+def test_the_nightly_summary_reads_only_changed_days(spark, zone, lake):
+    def run(category):
+        products = frame(spark, [{"product_id": "PROD1", "category": category}], PRODUCT)
+        files = landing.read_landing_folder(spark, str(zone))
+        return tuples(run_nightly_flow(files, products, lake))
+
+    deliver(zone, "sales_feed", 1, "a.json", [sale("KEPT")])
+    deliver(zone, "sales_feed", 2, "a.json", [sale("CORRECTED")])
+    assert run("toys") == [("US-EAST", "toys", 2, 2, 20.0)]
+
+    # Made-up damage that keeps the size and time of the first day's file.
+    (path,) = Path(lake.processed("clean_landed_sales")).glob("*/*/day=1/*.parquet")
+    stored = path.stat()
+    path.write_bytes(b"x" * stored.st_size)
+    os.utime(path, ns=(stored.st_atime_ns, stored.st_mtime_ns))
+
+    deliver(zone, "sales_feed", 3, "a.json", [sale("CORRECTED", total_amount=4.0), sale("NEW")])
+    with stopping_after("tillhouse.jobs.nightly.merge_new_sales"):
+        run("toys")
+    assert run("games") == [("US-EAST", "games", 3, 3, 24.0)]

@@ -1,5 +1,7 @@
 """The nightly flow from landed sales files to the curated summary."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -9,9 +11,10 @@ from tillhouse.jobs.conversion import SALES_CSV, SALES_FEED
 from tillhouse.jobs.incremental import merge_new_sales
 from tillhouse.jobs.loads import Load, next_load
 from tillhouse.jobs.progress import report
+from tillhouse.jobs.subtotals import refresh_subtotals
 from tillhouse.lake import Lake
 from tillhouse.operators.landing_audit import format_faults
-from tillhouse.operators.summaries import sales_by_category
+from tillhouse.operators.summaries import roll_up_to_category, sales_by_product
 from tillhouse.schemas import LANDING_DAY, RAW_SALES, extend
 from tillhouse.sinks.tables import publish_table, stage_table
 from tillhouse.sources import landing
@@ -25,7 +28,8 @@ def run_nightly_flow(files: DataFrame, products: DataFrame, lake: Lake) -> DataF
 
     Only files that no earlier run took are parsed, each of them once. Their records are added to
     the raw table and their faults to the quarantine, and the new rows are merged into the clean
-    table. The summary is then added up afresh, as the catalog's categories may have changed. All
+    table. The summary comes from subtotals per day and product, of which only the changed days are
+    added up again, so a product can move to another category without old sales being read. All
     three tables are registered for SQL. After a stop, the flow is simply started again.
     """
     spark = files.sparkSession
@@ -40,8 +44,10 @@ def run_nightly_flow(files: DataFrame, products: DataFrame, lake: Lake) -> DataF
         name = lake.table(spark, "clean_landed_sales")
         register_table(spark, name, processed, clean.schema, LANDING_DAY)
 
+    add_up = partial(sales_by_product, by=[*LANDING_DAY, "region"])
+    subtotals = refresh_subtotals(clean, processed, lake.state("nightly_subtotals"), add_up)
     name = "sales_by_region_and_category"
-    summary = sales_by_category(clean, products, by=["region"])
+    summary = roll_up_to_category(subtotals, products, by=["region"])
     summary = summary.withColumnRenamed("revenue", "total_revenue")
     return publish_table(summary, lake.curated(name), name=lake.table(spark, name))
 

@@ -67,14 +67,24 @@ def sales_by_category(sales: DataFrame, products: DataFrame, by: Sequence[str] =
 
     Sales are added up per product before the join, so a best seller is one row in it.
     """
+    return roll_up_to_category(sales_by_product(sales, by), products, by)
+
+
+def sales_by_product(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``orders``, ``units`` and ``amount`` of each product, which can be added up further."""
+    return sales.groupBy(*by, "product_id").agg(
+        F.count("*").alias("orders"),
+        F.sum("quantity").alias("units"),
+        money.total().alias("amount"),
+    )
+
+
+def roll_up_to_category(
+    subtotals: DataFrame, products: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add rows of ``sales_by_product`` up to those of ``sales_by_category``."""
     return (
-        sales.groupBy(*by, "product_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("quantity").alias("units"),
-            money.total().alias("amount"),
-        )
-        .join(products.select("product_id", "category"), "product_id", "left")
+        subtotals.join(products.select("product_id", "category"), "product_id", "left")
         .groupBy(*by, "category")
         .agg(
             F.sum("orders").alias("order_count"),
