@@ -26,7 +26,11 @@ _HELP = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run what the command line names and show the first rows of its result."""
-    options = build_parser().parse_args(argv)
+    execute(build_parser().parse_args(argv))
+
+
+def execute(options: argparse.Namespace) -> None:
+    """Run a parsed command in a session of its own."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     with local_session() if options.local else build_session() as spark:
@@ -40,9 +44,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a sales data lake.")
     kinds = parser.add_subparsers(required=True, metavar="{job,plan}")
     jobs = kinds.add_parser("job", help="run a job on the locations that you name")
-    _add_commands(jobs, public_functions(commands))
+    add_commands(jobs, public_functions(commands))
     plans = kinds.add_parser("plan", help="run a ready-made query on a folder of raw tables")
-    _add_commands(plans, all_plans())
+    add_commands(plans, all_plans())
     return parser
 
 
@@ -58,7 +62,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return spark.read.parquet(options.save)
 
 
-def _add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+def add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Give a parser a command for each function; their first parameter is the session."""
     names = parser.add_subparsers(required=True, metavar="NAME")
     for name, function in functions.items():
         description = inspect.getdoc(function)
