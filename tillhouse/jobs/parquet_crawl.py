@@ -1,6 +1,7 @@
 """Declare catalog tables over Parquet folders that already exist, without touching a file."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -10,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.functions.columns import quoted
+from tillhouse.lake import Lake
 from tillhouse.operators.profiling import aggregate_to_rows
 from tillhouse.sources import catalog
 from tillhouse.sources.files import path_in_store, unopened_files
 from tillhouse.sources.footers import by_layout, read_footers
+from tillhouse.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +65,21 @@ def crawl_parquet(spark: SparkSession, location: str, name: str) -> Crawl | None
     return Crawl(len(leaves) if partition_by else 0)
 
 
+def crawl_sources(spark: SparkSession, locations: Mapping[str, str], lake: Lake) -> DataFrame:
+    """Register each source's folder as a table of the lake, and describe those tables.
+
+    There is a row per ``source`` and column, with its type and how many rows fill it, counted
+    through the registered table. A source without rows gives none.
+    """
+    columns = empty_table(spark, f"source string, {DESCRIPTION}")
+    for source, location in locations.items():
+        name = lake.table(spark, source)
+        if crawl_parquet(spark, location, name):
+            described = describe_table(spark, name).withColumn("source", F.lit(source))
+            columns = columns.unionByName(described)
+    return columns
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row of ``DESCRIPTION`` per column of a catalog table, from a single scan."""
     table, partition_by = spark.table(name), catalog.partition_columns(spark, name)

@@ -1,7 +1,5 @@
 """What the landing plans return, stated in DuckDB SQL."""
 
-from pyspark.sql.types import IntegerType, StructType
-
 from tillhouse.plans.inputs_sql import (
     ALL_COLUMNS_IN_ORDER,
     PASSES_GATE,
@@ -9,7 +7,6 @@ from tillhouse.plans.inputs_sql import (
     strict_date,
     utc,
 )
-from tillhouse.schemas import CUSTOMER, LANDING_DAY, PRODUCT, SALE, extend
 
 _CELL = r'("([^"]|"")*"|[^",\r]*)'
 _INTEGER = r"[+-]?\d+"
@@ -254,26 +251,3 @@ SELECT source, landing_date, {_FOLDER} AS folder, count(object_key) AS file_coun
     count(object_key) = 0 AS is_missing
 FROM expected LEFT JOIN delivered USING (source, year, month, day) GROUP BY ALL
 """
-
-
-def _described(source: str, schema: StructType) -> str:
-    return " UNION ALL ".join(
-        f"""SELECT '{source}' AS source, '{field.name}' AS column_name,
-            '{field.dataType.simpleString()}' AS data_type,
-            {field.name in LANDING_DAY} AS is_partition, count("{field.name}") AS filled_count,
-            count(*) AS row_count, count(DISTINCT (year, month, day)) AS partition_count
-        FROM {source} HAVING count(*) > 0"""
-        for field in extend(schema, **dict.fromkeys(LANDING_DAY, IntegerType()))
-    )
-
-
-CATALOG_PARQUET_CRAWL = f"""
-WITH sales AS (
-    FROM raw_sales UNION ALL BY NAME SELECT * REPLACE (date::VARCHAR AS date) FROM legacy_sales
-),
-customers AS (SELECT *, 2025 AS year, 11 AS month, 18 AS day FROM customer_profiles),
-products AS (SELECT *, 2025 AS year, 11 AS month, 18 AS day FROM product_catalog)
-{_described("sales", extend(SALE, till_no=IntegerType()))}
-UNION ALL {_described("customers", CUSTOMER)}
-UNION ALL {_described("products", PRODUCT)}
-"""
