@@ -30,6 +30,8 @@ PAGES = [
     f"<form><div class=sidebar-layout><div id=content>{BODY}</div><div>{LONG}</div></div></form>",
     f"<table><tr><td>{MENU}</td><td>{BODY}</td></tr></table><form>{LONG}</form><div hidden>{LONG}",
     f"<![bad]><article>{BODY}<footer>{LONG}</footer></article><article>{prose(7)}</article><a hre",
+    "<header><h1>Site</h1></header><article><header><h1><i>Title</i></h1><p>By us</p></header>"
+    f"{BODY.removeprefix('<h1>Title</h1>')}<aside><header><h1>More</h1></header></aside>",
 ]
 
 

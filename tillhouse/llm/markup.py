@@ -207,7 +207,14 @@ def _assign_zones(elements: list[_Element]) -> None:
     page.zone = OUTSIDE
     for element in inner:
         is_inside = element in articles or element.parent.zone in (ARTICLE, INSET)
-        if element.zone == FURNITURE:
+        if element.zone == FURNITURE and not _is_in_headline(element):
             element.zone = INSET if is_inside else FURNITURE
         else:
             element.zone = ARTICLE if is_inside else OUTSIDE
+
+
+def _is_in_headline(element: _Element) -> bool:
+    """An article's own header is furniture, but for the headline in it and what that holds."""
+    parent = element.parent
+    is_headline = element.tag == "h1" and parent.tag == "header" and parent.parent.zone == ARTICLE
+    return not element.is_furniture and (is_headline or parent.zone == ARTICLE)
