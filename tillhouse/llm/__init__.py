@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-Each module named below holds one operator; ``queries`` applies them to a folder of tables.
+Each module named below holds one operator; ``queries`` applies them to a folder of tables,
+and ``commands`` runs them as jobs on any tables.
 
 ``html_extraction``  the main text of web pages
 ``quality``          a learned quality score
