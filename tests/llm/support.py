@@ -2,6 +2,11 @@
 
 from random import Random
 
+import duckdb
+import pyarrow as pa
+
+from tests.support import assert_same_rows, tuples
+from tillhouse.llm.inputs import TABLES
 from tillhouse.sources.tables import small_table
 
 SYLLABLES = ("ta", "ren", "mo", "sil", "ka", "en", "dor", "vi", "lu", "the", "on", "ést")
@@ -35,6 +40,15 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_matches_corpus_sql(result, data_dir, statement):
+    with duckdb.connect() as database:
+        for name in TABLES:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected = pa.table(database.sql(statement).arrow())
+    assert result.columns == expected.column_names
+    assert_same_rows(tuples(result), tuples(expected))
+
+
 def smallest_reachable(nodes, links):
     """Connected components by plain search."""
     neighbours = {node: set() for node in nodes}
