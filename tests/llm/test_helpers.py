@@ -53,3 +53,10 @@ def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     ]
     assert len(samples[0]) == 40 and samples[0] == samples[1]
     assert bounded_sample(spark.range(3), F.col("id"), 40).count() == 3
+
+
+def test_nulls_and_copies_do_not_fill_a_sample(spark):
+    texts = [None] * 100 + [f"text {number}" for number in range(100)] * 2
+    table = small_table(spark, [(text,) for text in texts], "text string")
+    sample = [text for (text,) in bounded_sample(table, F.col("text"), 60).collect()]
+    assert None not in sample and len(set(sample)) == len(sample) > 30

@@ -32,7 +32,9 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
 
     The choice does not depend on how the table is cut into files. A filter first thins the table
     to about twice the sample, so the final selection is small however large the table is.
+    Rows without a key are left out and copies count once, so neither can crowd out the rest.
     """
     position = F.pmod(F.xxhash64(key), F.lit(_HASH_RANGE))
     share = min(1.0, 2 * size / max(rows.count(), 1))
-    return rows.where(position <= int(share * _HASH_RANGE)).orderBy(position).limit(size)
+    thinned = rows.where(key.isNotNull() & (position <= int(share * _HASH_RANGE)))
+    return thinned.distinct().orderBy(position).limit(size)
