@@ -8,11 +8,13 @@ given, whatever their names, and every stage turns an empty table into an empty
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.jobs.progress import report
 from tillhouse.llm import decontamination, inputs, packing, personal_data, quality, simhash
 from tillhouse.llm.tokenization import Tokenizer
 from tillhouse.session import build_session
@@ -72,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage is written as Parquet under ``output_dir``, by default a scratch folder, and read
     again by the next. A second run with the same ``output_dir`` goes on after the last stage that
-    was finished, so give a new corpus a new folder. Nothing there is ever overwritten.
+    was finished, so give a new corpus a new folder. Nothing there is ever overwritten. The
+    ``_report.json`` in each stage's folder tells how many rows it read and wrote.
     """
     output_dir = output_dir or storage.scratch_folder(spark)
     progress_file = f"{output_dir}/_progress.json"
@@ -85,10 +88,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             docs = spark.read.parquet(f"{output_dir}/{progress['finished'][name]}")
             continue
         result, folder = stage(spark, docs, sf_dir), f"{name}-{progress['attempt']}"
-        result.write.parquet(f"{output_dir}/{folder}")
+        location, rows_read = f"{output_dir}/{folder}", docs.count()
+        result.write.parquet(location)
+        docs = read_parquet(spark, location, result.schema)
+        report(spark, location, rows_read=rows_read, rows_written=docs.count())
         progress["finished"][name] = folder
         storage.write_marker(spark, progress_file, progress)
-        docs = read_parquet(spark, f"{output_dir}/{folder}", result.schema)
     return docs
 
 
@@ -98,6 +103,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output_dir", help="the folder that gets a table for each stage")
     arguments = parser.parse_args()
+    logging.basicConfig()
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     with build_session() as spark:
         run(spark, arguments.data_dir, arguments.output_dir)
 

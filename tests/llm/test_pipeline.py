@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.support import by_id, prose
 from tests.llm.test_packing import filled_lengths
+from tillhouse.jobs.progress import read_report
 from tillhouse.llm import inputs
 from tillhouse.sources.tables import small_table
 
@@ -54,3 +55,5 @@ def test_a_stopped_run_goes_on_after_its_last_stage(spark, small_data, tmp_path,
     assert total / 2 < len(kept) < total and {piece.doc_id for piece in pieces} == set(kept)
     assert not any("@" in row.text for row in kept.values())
     filled_lengths(pieces, 2048)
+    counts = read_report(spark, f"{tmp_path}/packing-2")
+    assert counts == {"rows_read": len(kept), "rows_written": len(pieces)}
