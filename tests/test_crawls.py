@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType
 from tests.support import data_files, frame, sale, stopping_after, tuples, write_file
 from tillhouse.jobs import crawling, schema_crawl
 from tillhouse.jobs.nightly import run_nightly_flow
-from tillhouse.jobs.parquet_crawl import Crawl, crawl_parquet
+from tillhouse.jobs.parquet_crawl import Crawl, crawl_parquet, crawl_sources
 from tillhouse.jobs.progress import read_report
 from tillhouse.operators.landing_audit import format_faults
 from tillhouse.schemas import PRODUCT, SALE, TEXT, extend
@@ -70,6 +70,25 @@ def test_other_files_in_a_later_folder_do_not_break_the_table(spark, zone, lake)
         assert len(tuples(spark.table(name))) == day
 
 
+def test_a_later_crawl_names_the_files_that_it_cannot_read(spark, zone, lake):
+    name = lake.table(spark, "found")
+    write_file(zone / "day=1/a.parquet", [sale()], SALE)
+    crawl_parquet(spark, str(zone), name)
+    spoil_unnoticed(Path(write_file(zone / "day=2/b.parquet", [sale()], SALE)))
+    (unreadable,) = crawl_parquet(spark, str(zone), name).unreadable_files
+    assert unreadable.endswith("day=2/b.parquet")
+
+
+def test_each_source_with_rows_is_described_through_its_table(spark, zone, lake):
+    for day, region in ((1, None), (2, "")):
+        write_file(zone / f"sales/day={day}/a.parquet", [sale(region=region)], SALE)
+    locations = {source: str(zone / source) for source in ("sales", "absent")}
+    described = tuples(crawl_sources(spark, locations, lake))
+    assert len(described) == len(SALE) + 1
+    assert ("sales", "region", "string", False, 1, 2, 2) in described
+    assert ("sales", "day", "int", True, 2, 2, 2) in described
+
+
 def test_known_day_folders_are_not_listed_again(spark, zone, lake, monkeypatch):
     listed, read = [], landing.read_landing_folder
 

@@ -30,10 +30,11 @@ _DATA_FILES = "*.parquet"
 
 @dataclass(frozen=True)
 class Crawl:
-    """What a crawl added, and how the files in the added folders differ from the table."""
+    """What a crawl added, how the added files differ from the table, and which are damaged."""
 
     new_partitions: int
     schema_changes: tuple[str, ...] = ()
+    unreadable_files: tuple[str, ...] = ()
 
 
 def crawl_parquet(spark: SparkSession, location: str, name: str) -> Crawl | None:
@@ -42,7 +43,8 @@ def crawl_parquet(spark: SparkSession, location: str, name: str) -> Crawl | None
     The first crawl takes the partition columns from the ``key=value`` folders and combines the
     columns of all files by name. Files that do not end in ``.parquet`` are passed over. A later
     crawl lists just the folders and opens only the new ones, which inherit the table's schema.
-    Where their files differ from it, that is logged and the schema stays as it is.
+    Where their files differ from it, that is logged and the schema stays as it is. A new file
+    whose footer cannot be read is logged too.
     """
     if catalog.is_declared_at(spark, name, location):
         return _add_new_folders(spark, location, name)
@@ -123,7 +125,10 @@ def _add_new_folders(spark: SparkSession, location: str, name: str) -> Crawl:
         changes |= _differences(declared, found)
     for change in sorted(changes):
         log.warning("%s keeps its schema, although in new files %s", name, change)
-    return Crawl(len(added), tuple(sorted(changes)))
+    damaged = [footer for footers in visited.values() for footer in footers if footer.error]
+    for footer in damaged:
+        log.warning("%s cannot read %s: %s", name, footer.path, footer.error)
+    return Crawl(len(added), tuple(sorted(changes)), tuple(footer.path for footer in damaged))
 
 
 def _partition_folders(spark: SparkSession, location: str, partition_by: list[str]) -> list[str]:
