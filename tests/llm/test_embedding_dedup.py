@@ -1,8 +1,10 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, smallest_reachable
 from tillhouse.llm import inputs, queries
+from tillhouse.llm.cells import locate, thinned_centres, with_cells
 from tillhouse.llm.embedding_dedup import Search, near_duplicate_vectors
 from tillhouse.llm.hnsw import SmallWorld
 from tillhouse.sources.tables import small_table
@@ -54,6 +56,47 @@ def test_shards_and_widened_beams_recall_what_brute_force_finds(spark):
     assert (groups[found.component_id] == groups).all() and found.audited_recall.min() >= 0.99
 
 
+@pytest.mark.parametrize("width, threshold", [(2, 0.98), (5, 0.98), (5, 0.5), (48, 0.98), (3, -1)])
+def test_one_of_each_linked_pair_reaches_the_cell_of_the_other(width, threshold):
+    random = np.random.default_rng(2)
+    lone = unit(random.normal(size=(900, width)))
+    vectors = np.vstack([lone, unit(lone + 0.19 * unit(random.normal(size=lone.shape)))])
+    centres = thinned_centres(lone[:300], threshold)
+    cells, borders = (column.to_pylist() for column in locate(vectors, centres, threshold))
+    goes_to = np.zeros((len(vectors), len(centres)), bool)
+    for row, (cell, others) in enumerate(zip(cells, borders)):
+        goes_to[row, [cell, *others]] = True
+    meets = goes_to[:, cells]
+    assert (meets | meets.T)[vectors @ vectors.T >= threshold].all()
+
+
+def test_a_large_space_sends_vectors_to_few_cells_and_keeps_a_dense_group_in_one(spark):
+    random = np.random.default_rng(3)
+    lone = unit(random.normal(size=(4000, 48)))
+    vectors = np.vstack([lone, lone[0] + random.normal(0, 0.01, (2000, 48))])
+    rows = [(0, key, vector) for key, vector in enumerate(vectors.tolist())] + [(1, -1, [1.0])]
+    points = small_table(spark, rows, "space int, key long, vector array<double>")
+    placed = by_id(with_cells(points, 20, 0.98), "key")
+    assert len(placed) == len(rows) and placed[-1][3:] == (0, [])
+    assert len({placed[key].cell for key in range(4000, 6000)}) == 1
+    cells = {row.cell for row in placed.values()}
+    assert np.mean([len(row.borders) for row in placed.values()]) < len(cells) / 25
+
+
+@pytest.mark.parametrize("count, width, shard_size", [(1500, 5, 150), (24, 2, 1)])
+def test_links_across_borders_count_exactly_once(spark, count, width, shard_size):
+    random = np.random.default_rng(4)
+    lone = unit(random.normal(size=(count, width)))
+    dense = lone[0] + random.normal(0, 0.05, (count // 3, width))
+    vectors = np.vstack([lone, dense, lone[: count // 4]])
+    labels = (np.arange(len(vectors)) % 31 == 0).astype(int)
+    table = small_table(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), SCHEMA)
+    whole_shards = Search(beam=len(vectors))
+    found = near_duplicate_vectors(table, shard_size=shard_size, search=whole_shards)
+    expected = zip(range(len(labels)), *slow_groups(vectors, labels))
+    assert sorted(row[:3] for row in found.collect()) == list(expected)
+
+
 def test_the_query_equals_brute_force(spark, medium_data):
     rows = sorted(inputs.table(spark, medium_data, "embeddings").collect())
     n_links, groups = slow_groups(*(np.array([row[at] for row in rows]) for at in (1, 2)))

@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +49,27 @@ def map_batches(
     return rows.mapInArrow(compute, schema)
 
 
+def map_matches(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compute`` with the rows of both sides, for each key that both have.
+
+    The caller must bound the rows of a key, and give the keys the same types on both sides.
+    """
+
+    def run(own: pa.Table, other: pa.Table) -> pa.Table:
+        return compute(own, other) if len(own) and len(other) else pa.table({})
+
+    expose_library(left.sparkSession)
+    # Naming them anew keeps Spark from mixing up the columns of sides that come from one table.
+    first, second = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return first.cogroup(second).applyInArrow(run, schema)
+
+
 def expose_library(spark: SparkSession) -> None:
     """Let Python workers import the library from where this process found it.
 

@@ -1,13 +1,13 @@
 """Near-duplicate vectors by one HNSW graph per shard, with audited recall.
 
-Equal vectors are merged first. The distinct vectors of each label are dealt into shards of
-bounded size, and each shard gets a graph. A task then takes two shards of a label, or one shard
-alone, and lets the vectors of each query the graph of the other. It widens the beam until an audit
-against brute force passes, verifies every candidate in double precision, and returns a count and
-one link per vector, so a dense group never turns into all its pairs.
-
-Every vector queries every shard of its label, so the work on a label grows with its vectors times
-its shards. Labels such as cluster ids keep that in bounds.
+Equal vectors are merged first. The distinct vectors of each label are cut into cells, those of each
+cell are dealt into shards of bounded size, and each shard gets a graph. Every vector is put to
+every shard of its label, but travels only to those of its own cell and of the cells that it
+borders on: any link with another shard is sure to be looked for from its other end (see ``cells``).
+
+A task takes one graph and a bounded party of vectors, or two shards of a cell. It widens the beam
+until an audit against brute force passes, verifies every candidate in double precision, and returns
+a count and one link per vector, so a dense group never turns into all its pairs.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.functions.columns import once
-from tillhouse.llm.batches import expose_library, offsets_of
+from tillhouse.llm.batches import expose_library, map_matches, offsets_of
+from tillhouse.llm.cells import each_of, unit_vectors, with_cells
 from tillhouse.llm.components import unite, with_components
 from tillhouse.llm.hnsw import DEGREE, QUERY_BATCH, SmallWorld
 from tillhouse.operators.joins import lookup_join
@@ -29,7 +30,8 @@ from tillhouse.operators.joins import lookup_join
 THRESHOLD = 0.98
 SHARD_SIZE = 20_000
 
-_POINT_COLUMNS = ["space", "shards", "shard", "node", "copies", "vector"]
+_CELL = ["space", "cell"]
+_POINT_COLUMNS = [*_CELL, "borders", "shards", "shard", "node", "copies", "vector"]
 _VERIFIED_AT_ONCE = 4096
 _FINDING_SCHEMA = "node long, parent long, n_links long, audited_recall double"
 
@@ -81,7 +83,11 @@ def near_duplicate_vectors(
             "node", F.monotonically_increasing_id()
         )
     )
-    findings = storage.checkpoint(_search_shards(_index(points, shard_size), threshold, search))
+    indexed = _index(with_cells(points.drop("first_id"), shard_size, threshold), shard_size)
+    findings = _search_cells(indexed, threshold, search)
+    if not indexed.where(F.size("borders") > 0).isEmpty():
+        findings = findings.union(_search_borders(indexed, shard_size, threshold, search))
+    findings = storage.checkpoint(findings)
     totals = findings.groupBy("node").agg(
         F.sum("n_links").alias("n_links"), F.min("audited_recall").alias("audited_recall")
     )
@@ -105,19 +111,19 @@ def _digest(*values: Column | str) -> Column:
 
 
 def _index(points: DataFrame, shard_size: int) -> DataFrame:
-    """Deal the points of each space into shards, and add their place in their shard's graph."""
+    """Deal the points of each cell into shards, and add their place in their shard's graph."""
     expose_library(points.sparkSession)
-    spaces = points.groupBy("space").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    sharded = lookup_join(points.drop("first_id"), storage.checkpoint(spaces), ["space"])
+    cells = points.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    sharded = lookup_join(points, storage.checkpoint(cells), _CELL)
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("key"), F.col("shards")))
     kept = sharded.select(*_POINT_COLUMNS).schema.toNullable().toDDL()
     schema = f"{kept}, position long, neighbours array<int>"
-    return storage.checkpoint(sharded.groupBy("space", "shard").applyInArrow(_build_shard, schema))
+    return storage.checkpoint(sharded.groupBy(*_CELL, "shard").applyInArrow(_build_shard, schema))
 
 
-def _search_shards(indexed: DataFrame, threshold: float, search: Search) -> DataFrame:
-    """Send each point to the meeting of its shard with every shard of its space."""
-    visiting = indexed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+def _search_cells(indexed: DataFrame, threshold: float, search: Search) -> DataFrame:
+    """Send each point to the meeting of its shard with every shard of its cell."""
+    visiting = indexed.drop("borders").withColumn("other", each_of("shards"))
     meetings = visiting.withColumns(
         {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
     )
@@ -125,20 +131,33 @@ def _search_shards(indexed: DataFrame, threshold: float, search: Search) -> Data
     def compare(points: pa.Table) -> pa.Table:
         return _compare_shards(points, threshold, search)
 
-    return meetings.groupBy("space", "low", "high").applyInArrow(compare, _FINDING_SCHEMA)
+    return meetings.groupBy(*_CELL, "low", "high").applyInArrow(compare, _FINDING_SCHEMA)
 
 
-def _unit_vectors(points: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(points["vector"]).to_numpy().astype(float).reshape(len(points), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _search_borders(
+    indexed: DataFrame, shard_size: int, threshold: float, search: Search
+) -> DataFrame:
+    """Send each point to every shard of the cells that it borders on, in parties of shard size."""
+    guests = indexed.withColumnRenamed("cell", "home").select(
+        "space", "home", "node", "copies", "vector", F.explode("borders").alias("cell")
+    )
+    parties = guests.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_size).alias("parties"))
+    visited = storage.checkpoint(parties.join(indexed.select(*_CELL, "shards").distinct(), _CELL))
+    arriving = (
+        lookup_join(guests.withColumn("draw", F.xxhash64("vector")), visited, _CELL, "inner")
+        .withColumn("party", F.pmod("draw", "parties"))
+        .withColumn("shard", each_of("shards"))
+    )
+    hosts = lookup_join(indexed, visited.drop("shards"), _CELL, "inner")
+    waiting = hosts.withColumn("party", each_of("parties"))
+    receive = partial(_receive_party, threshold=threshold, search=search)
+    return map_matches(waiting, arriving, [*_CELL, "shard", "party"], receive, _FINDING_SCHEMA)
 
 
 def _build_shard(points: pa.Table) -> pa.Table:
     """Each point's ``neighbours`` are those of all its layers, from the bottom up."""
     points = points.sort_by("key")
-    layers = SmallWorld.build(_unit_vectors(points)).layers
+    layers = SmallWorld.build(unit_vectors(points)).layers
     owners = np.concatenate([np.arange(len(layer)) for layer in layers])
     by_owner = np.concatenate(layers)[np.argsort(owners, kind="stable")]
     offsets = (offsets_of(np.bincount(owners)) * DEGREE).astype(np.int32)
@@ -153,7 +172,7 @@ class _Shard:
     """The rows of ``_build_shard`` as a graph again."""
 
     def __init__(self, points: pa.Table):
-        self.vectors = _unit_vectors(points)
+        self.vectors = unit_vectors(points)
         lists = pc.list_flatten(points["neighbours"]).to_numpy().reshape(-1, DEGREE)
         heights = pc.list_value_length(points["neighbours"]).to_numpy() // DEGREE
         bottoms = offsets_of(heights)[:-1]
@@ -170,6 +189,38 @@ class _Shard:
         return flags
 
 
+class _Tally:
+    """How many links each point of a task has, and which points they connect."""
+
+    def __init__(self, points: pa.Table):
+        self._copies, self._nodes = points["copies"].to_numpy(), points["node"].to_numpy()
+        self._n_links, self._roots = np.zeros(len(points), np.int64), np.arange(len(points))
+
+    def add(self, rows: np.ndarray, others: np.ndarray, linked: np.ndarray) -> None:
+        """Take in a flag for each of ``rows`` with each of ``others``.
+
+        Following one link per column at a time joins a dense group without listing its pairs.
+        """
+        self._n_links[rows] += np.einsum("ro,o->r", linked, self._copies[others])
+        self._n_links[others] += np.einsum("ro,r->o", linked, self._copies[rows])
+        while (apart := linked & (self._roots[rows, None] != self._roots[others])).any():
+            has_link = apart.any(axis=0)
+            unite(self._roots, rows[apart.argmax(axis=0)[has_link]], others[has_link])
+
+    def findings(self, recall: float) -> pa.Table:
+        """Each point's count, and a link to the least node that it is connected with."""
+        least = self._nodes.copy()
+        np.minimum.at(least, self._roots, self._nodes)
+        return pa.table(
+            {
+                "node": self._nodes,
+                "parent": least[self._roots],
+                "n_links": self._n_links,
+                "audited_recall": np.full(len(least), recall),
+            }
+        )
+
+
 def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Table:
     """Link two shards with each other, or one within itself.
 
@@ -178,12 +229,14 @@ def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Ta
     """
     points = points.sort_by([("shard", "ascending"), ("position", "ascending")])
     _, firsts, sizes = np.unique(points["shard"].to_numpy(), return_index=True, return_counts=True)
+    if len(sizes) == 1 and points["low"][0] != points["high"][0]:
+        # The other shard was dealt no point, and this one's own links are another task's.
+        return pa.table({})
     shards = [_Shard(points.slice(first, size)) for first, size in zip(firsts, sizes)]
     query = partial(_query_shard, threshold=threshold, search=search)
     found, recalls = zip(*map(query, shards, reversed(shards)))
 
-    copies, nodes = points["copies"].to_numpy(), points["node"].to_numpy()
-    n_links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
+    tally = _Tally(points)
     for start in range(0, sizes[0], QUERY_BATCH):
         rows = np.arange(start, min(start + QUERY_BATCH, sizes[0]))
         outgoing = np.unpackbits(found[0][rows], axis=1, count=sizes[-1])
@@ -192,30 +245,41 @@ def _compare_shards(points: pa.Table, threshold: float, search: Search) -> pa.Ta
         reached = np.flatnonzero(linked.any(axis=0))
         others = reached + firsts[-1]
         # Within one shard, each pair shows from both its ends and is taken from the earlier.
-        linked = linked[:, reached] & (rows[:, None] < others)
-        if linked.any():
-            n_links[rows] += np.einsum("ro,o->r", linked, copies[others])
-            n_links[others] += np.einsum("ro,r->o", linked, copies[rows])
-            _unite_flagged(roots, rows, others, linked)
-    least = nodes.copy()
-    np.minimum.at(least, roots, nodes)
-    return pa.table(
-        {
-            "node": nodes,
-            "parent": least[roots],
-            "n_links": n_links,
-            "audited_recall": np.full(len(points), min(recalls)),
-        }
-    )
+        tally.add(rows, others, linked[:, reached] & (rows[:, None] < others))
+    return tally.findings(min(recalls))
 
 
-def _unite_flagged(
-    roots: np.ndarray, rows: np.ndarray, others: np.ndarray, linked: np.ndarray
-) -> None:
-    """Follow one link per column at a time, which joins a dense group without listing its pairs."""
-    while (apart := linked & (roots[rows, None] != roots[others])).any():
-        has_link = apart.any(axis=0)
-        unite(roots, rows[apart.argmax(axis=0)[has_link]], others[has_link])
+def _receive_party(hosts: pa.Table, guests: pa.Table, threshold: float, search: Search) -> pa.Table:
+    """Link a shard with guests from other cells.
+
+    If each of a pair borders on the other's cell, their link is left to the lower cell.
+    """
+    hosts = hosts.sort_by("position")
+    guests = guests.sort_by([("home", "ascending"), ("draw", "ascending")])
+    shard, queries, homes = _Shard(hosts), unit_vectors(guests), guests["home"].to_numpy()
+    beam, recall = _audited_beam(queries, shard, threshold, search)
+    away = _guests_of_lower_cells(hosts)
+
+    sides = [side.select(["node", "copies"]) for side in (hosts, guests)]
+    tally = _Tally(pa.concat_tables(sides, promote_options="default"))
+    for start in range(0, len(guests), QUERY_BATCH):
+        rows = np.arange(start, min(start + QUERY_BATCH, len(guests)))
+        linked = shard.links(queries[rows], threshold, beam)
+        for home in away.keys() & homes[rows].tolist():
+            linked[np.ix_(homes[rows] == home, away[home])] = False
+        reached = np.flatnonzero(linked.any(axis=0))
+        tally.add(len(hosts) + rows, reached, linked[:, reached])
+    return tally.findings(recall)
+
+
+def _guests_of_lower_cells(shard: pa.Table) -> dict[int, np.ndarray]:
+    """For each cell below a shard's own, the positions of the points that border on it."""
+    cells = pc.list_flatten(shard["borders"]).to_numpy()
+    positions = np.repeat(np.arange(len(shard)), pc.list_value_length(shard["borders"]).to_numpy())
+    visited, counts = np.unique(cells, return_counts=True)
+    parties = np.split(positions[np.argsort(cells)], np.cumsum(counts)[:-1])
+    own = shard["cell"][0].as_py()
+    return {cell: party for cell, party in zip(visited.tolist(), parties) if cell < own}
 
 
 def _query_shard(
