@@ -2,6 +2,9 @@
 
 Each job writes a new Parquet table and refuses an output that already exists. The table's
 ``_report.json`` tells how many rows were read and written.
+
+The jobs that learn take the location of a ``model`` file. The first run stores its model there,
+and later runs apply that one without learning again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,20 +22,26 @@ from tillhouse.llm import (
     simhash,
     token_counts,
 )
+from tillhouse.llm.model_store import saved_or_fitted
 from tillhouse.llm.personal_data_examples import made_up_examples
 from tillhouse.llm.tokenization import Tokenizer
 from tillhouse.sources.tables import read_parquet, read_source
 
 
 def extract_pages(
-    spark: SparkSession, pages: str, output: str, label: str | None = None
+    spark: SparkSession, pages: str, output: str, label: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Replace each page's html by its main text.
 
     The label names a column that holds the right text of some pages, to learn the weights from.
+    A model file keeps the weights for later runs.
     """
     rows = read_source(spark, pages)
-    weights = html_extraction.fit_weights(rows, label=label)
+
+    def fit() -> html_extraction.Weights:
+        return html_extraction.fit_weights(rows, label=label)
+
+    weights = saved_or_fitted(spark, html_extraction.Weights, model, fit)
     return _publish(rows, html_extraction.with_main_text(rows, weights).drop("html"), output)
 
 
@@ -43,11 +52,19 @@ def filter_quality(
     output: str,
     threshold: float = quality.THRESHOLD,
     metadata: tuple[str, ...] = (),
+    model: str | None = None,
 ) -> DataFrame:
-    """Learn quality from the labelled documents, and keep all that reach the threshold."""
+    """Learn quality from the labelled documents, and keep all that reach the threshold.
+
+    A model file keeps the classifier for later runs, which then do not read the labels.
+    """
     rows = read_source(spark, documents)
-    model = quality.fit_quality_model(rows, read_source(spark, labels), metadata)
-    return _publish(rows, quality.drop_low_quality(rows, model, threshold), output)
+
+    def fit() -> quality.QualityModel:
+        return quality.fit_quality_model(rows, read_source(spark, labels), metadata)
+
+    classifier = saved_or_fitted(spark, quality.QualityModel, model, fit)
+    return _publish(rows, quality.drop_low_quality(rows, classifier, threshold), output)
 
 
 def drop_near_copies(
@@ -90,16 +107,25 @@ def decontaminate(
 
 
 def redact_personal_data(
-    spark: SparkSession, documents: str, output: str, examples: str | None = None
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    examples: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Replace e-mail and IP addresses, card and phone numbers by placeholders.
 
     The examples are texts with marked spans. Without any, the detector learns from made-up ones.
+    A model file keeps the detector for later runs.
     """
     rows = read_source(spark, documents)
-    marked = made_up_examples(spark) if examples is None else read_source(spark, examples)
-    redacted = personal_data.redact_personal_data(rows, personal_data.fit_detector(marked))
-    return _publish(rows, redacted, output)
+
+    def fit() -> personal_data.Detector:
+        marked = made_up_examples(spark) if examples is None else read_source(spark, examples)
+        return personal_data.fit_detector(marked)
+
+    detector = saved_or_fitted(spark, personal_data.Detector, model, fit)
+    return _publish(rows, personal_data.redact_personal_data(rows, detector), output)
 
 
 def scan_secrets(
