@@ -97,9 +97,7 @@ class SmallWorld:
             cells = reached + active[:, None] * len(layer)
             is_new, unseen[cells] = unseen[cells], False
             scores = np.where(is_new, self._products(queries, reached), _NO_SCORE)
-            beams = np.hstack([beams, _packed(scores, reached, is_new)])
-            beams.sort(axis=1)
-            beams = beams[:, :beam]
+            _admit(beams, _packed(scores, reached, is_new))
         return _nodes(finished), (finished >> 32) / -_SCORE_STEPS
 
     def _insert(self, new: np.ndarray) -> None:
@@ -157,6 +155,15 @@ class SmallWorld:
         return self._regions[closeness]
 
 
+def _admit(beams: np.ndarray, offered: np.ndarray) -> None:
+    """Let offered entries displace the worst of their beam; beams that gain none are skipped."""
+    rows = np.flatnonzero((offered < beams[:, -1:]).any(axis=1))
+    merged = np.hstack([beams[rows], np.minimum(offered[rows], beams[rows, -1:])])
+    # With all losing entries made equal, a row is nearly in order, which the stable sort exploits.
+    merged.sort(axis=1, kind="stable")
+    beams[rows] = merged[:, : beams.shape[1]]
+
+
 def _packed(scores: np.ndarray, nodes: np.ndarray, is_open: np.ndarray | bool) -> np.ndarray:
     return (scores * -_SCORE_STEPS).astype(np.int64) << 32 | (nodes << 1 | is_open)
 
