@@ -13,6 +13,7 @@ from tillhouse.jobs.progress import first_rows, report
 from tillhouse.operators import quality
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import PROCESSING_DAY, enrich, enrich_basic
+from tillhouse.operators.joins import bucket_count
 from tillhouse.operators.partitioning import (
     group_by_folder,
     is_grouped_by_folder,
@@ -20,7 +21,8 @@ from tillhouse.operators.partitioning import (
 )
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
-from tillhouse.sinks.tables import publish_table, write_table
+from tillhouse.sinks.tables import publish_buckets, publish_table, write_table
+from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.tables import conform, read_conformed, read_parquet
 
 log = logging.getLogger(__name__)
@@ -30,11 +32,12 @@ _PREVIEW_COLUMNS = ("transaction_id", "customer_id", "total_amount", "revenue_ca
 
 @dataclass(frozen=True)
 class MainRun:
-    """The tables that the main job published, and its one-row report."""
+    """The tables that the main job published, its one-row report and any bucket layout."""
 
     transactions: DataFrame
     daily_summary: DataFrame
     report: DataFrame
+    buckets: Buckets | None = None
 
 
 def read_raw_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -70,15 +73,22 @@ def reprocess_day(
 
 
 def run_main_job(
-    spark: SparkSession, source: str, output: str, run_time: datetime, table_name: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run_time: datetime,
+    table_name: str | None = None,
+    bucket_by: str | None = None,
 ) -> MainRun:
     """Validate, de-duplicate and enrich raw sales.
 
     Replaces ``transactions``, ``daily_summary`` and ``run_report`` under ``output``. The summary
     is built from the written transactions, so the sales are de-duplicated only once. With
-    ``table_name``, the transactions are registered for SQL.
+    ``table_name``, the transactions are registered for SQL. With ``bucket_by``, each day's files
+    are bucketed by that column, so that a later join on it need not shuffle them.
     """
-    storage.require_apart(spark, source, f"{output}/transactions")
+    location = f"{output}/transactions"
+    storage.require_apart(spark, source, location)
     started = datetime.now(timezone.utc)
     raw = read_raw_sales(spark, source)
     measures = storage.checkpoint(quality.quality_measures(raw))
@@ -87,14 +97,17 @@ def run_main_job(
     clean = clean_sales(raw)
     # Enriching doubles the width of a row, so it comes after the last shuffle and sort.
     by_day = group_by_folder(clean, LANDING_DAY).sortWithinPartitions(*LANDING_DAY)
-    transactions = publish_table(
-        enrich(by_day, run_time), f"{output}/transactions", LANDING_DAY, table_name, is_grouped=True
-    )
+    enriched, buckets = enrich(by_day, run_time), None
+    if bucket_by is None:
+        transactions = publish_table(enriched, location, LANDING_DAY, table_name, is_grouped=True)
+    else:
+        buckets = Buckets(location, bucket_by, bucket_count(raw, bucket_by), LANDING_DAY)
+        transactions = publish_buckets(enriched, buckets, table_name)
     summary = publish_table(
         daily_summary(transactions, run_time.date()), f"{output}/daily_summary", LANDING_DAY
     )
     counts = record_run(measures, summary, started, f"{output}/run_report")
-    return MainRun(transactions, summary, counts)
+    return MainRun(transactions, summary, counts, buckets)
 
 
 def record_run(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.modelling import segment_customers
 from tillhouse.jobs.sales import run_main_job
 from tillhouse.lake import Lake
-from tillhouse.operators.joins import fits_broadcast, lookup_join
+from tillhouse.operators.joins import bucket_join, fits_broadcast, lookup_join
 from tillhouse.operators.segments import customer_drill_down
 from tillhouse.schemas import LANDING_DAY
-from tillhouse.sinks.tables import publish_table
+from tillhouse.sinks.tables import publish_table, write_table
+from tillhouse.sources.catalog import Buckets, read_buckets, register_table
 from tillhouse.sources.tables import read_source
 
 
@@ -23,31 +24,45 @@ def refresh_from_raw_sales(
     """
     transactions = lake.table(spark, "transactions")
     segments = lake.table(spark, "customer_segments")
-    run_main_job(spark, raw_sales, lake.processed("sales"), run_time, transactions)
+    sales_run = run_main_job(
+        spark, raw_sales, lake.processed("sales"), run_time, transactions, bucket_by="customer_id"
+    )
     segment_customers(
         spark.table(transactions), lake.curated("customer_segments"), run_time.date(), segments
     )
-    return refresh_dashboard(spark, transactions, segments, lake)
+    return refresh_dashboard(spark, transactions, segments, lake, sales_run.buckets)
 
 
 def refresh_dashboard(
-    spark: SparkSession, transactions: str, segments: str, lake: Lake
+    spark: SparkSession,
+    transactions: str,
+    segments: str,
+    lake: Lake,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Replace and register the dashboard's two tables, and return the second.
 
     ``segmented_transactions`` holds every transaction with its customer's segment, null if they
     have none, and ``segment_drill_down`` every buyer beside their segment's totals. Nothing is
-    clustered here. Segments too many to broadcast are joined with the busiest customers salted.
+    clustered here. Segments too many to broadcast are joined to the transactions where those lie,
+    given their ``buckets`` by customer; otherwise both are shuffled, the busiest customers salted.
     """
     labels = read_source(spark, segments).select("customer_id", "segment", "segment_label")
-    name = "segmented_transactions"
-    segmented = publish_table(
-        lookup_join(read_source(spark, transactions), labels, ["customer_id"]),
-        lake.curated(name),
-        LANDING_DAY,
-        lake.table(spark, name),
-        is_grouped=fits_broadcast(labels),
-    )
+    segmented = _publish_segmented(read_source(spark, transactions), labels, lake, buckets)
     name = "segment_drill_down"
     drill_down = customer_drill_down(segmented)
     return publish_table(drill_down, lake.curated(name), name=lake.table(spark, name))
+
+
+def _publish_segmented(
+    sales: DataFrame, labels: DataFrame, lake: Lake, buckets: Buckets | None
+) -> DataFrame:
+    spark, name, is_small = sales.sparkSession, "segmented_transactions", fits_broadcast(labels)
+    location, table = lake.curated(name), lake.table(spark, name)
+    if buckets is not None and buckets.key == "customer_id" and not is_small:
+        with read_buckets(spark, buckets, sales.schema) as bucketed:
+            if (joined := bucket_join(bucketed, labels, buckets)) is not None:
+                write_table(joined, location, LANDING_DAY, is_grouped=True)
+                return register_table(spark, table, location, joined.schema, LANDING_DAY)
+    joined = lookup_join(sales, labels, ["customer_id"])
+    return publish_table(joined, location, LANDING_DAY, table, is_grouped=is_small)

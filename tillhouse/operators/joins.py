@@ -1,7 +1,9 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
+import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tillhouse import storage
 from tillhouse.functions.columns import all_of, quoted
-from tillhouse.operators.partitioning import shuffle_task_count
+from tillhouse.operators.partitioning import core_count, shuffle_task_count
+from tillhouse.session import with_settings
+from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.tables import small_table
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -23,6 +27,12 @@ _PROBE_FRACTION = 0.02
 # Salts land in partitions by hash, so they must be small for a few in one place not to matter.
 _SALTS_PER_PARTITION = 32
 
+# A task of a bucket join holds this many keys of the lookup, and hands on this many rows.
+_KEYS_PER_BUCKET = 2_000_000
+_ROWS_PER_BUCKET_TASK = 1_000_000
+# Each batch of folders reads the lookup anew, so with more than this a shuffle is cheaper.
+_MOST_FOLDER_BATCHES = 128
+
 
 def lookup_join(
     rows: DataFrame,
@@ -48,6 +58,32 @@ def lookup_join(
     return _join(salted, copied, [*keys, SALT], how, null_safe).drop(SALT)
 
 
+def bucket_count(rows: DataFrame, key: str) -> int:
+    """Enough buckets for a task to hold one bucket of a lookup with a row per ``key``."""
+    keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    return max(1, math.ceil(keys / _KEYS_PER_BUCKET))
+
+
+def bucket_join(rows: DataFrame, lookup: DataFrame, buckets: Buckets) -> DataFrame | None:
+    """Left-join the rows of ``read_buckets`` to a lookup of any size, shuffling only the lookup.
+
+    A task takes one bucket of a few folders, so the result is still grouped by folder. None if a
+    key is too hot for tasks of bounded size; ``lookup_join`` spreads such a key.
+    """
+    folder = F.xxhash64(*buckets.partition_by)
+    batches = _folder_batches(rows, folder, buckets)
+    if batches is None:
+        return None
+    hashed = lookup.hint("shuffle_hash")
+    parts = (
+        _join(rows.where(folder.isin(batch)), hashed, [buckets.key], "left", null_safe=False)
+        for batch in batches
+    )
+    # Otherwise the union would merge the batches into one task per bucket.
+    apart = {"spark.sql.unionOutputPartitioning": "false"}
+    return with_settings(reduce(DataFrame.union, parts), apart)
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each row's group, or of the whole table, on the row.
 
@@ -119,6 +155,24 @@ def copy_per_salt(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> Dat
     return counted.withColumn(SALT, F.explode(every_salt)).drop("_salts")
 
 
+def _folder_batches(rows: DataFrame, folder: Column, buckets: Buckets) -> list[list[int]] | None:
+    """Deal the folders into batches that use all cores and of which no bucket overloads a task."""
+    bucket = F.pmod(F.hash(buckets.key), F.lit(buckets.count))
+    files = rows.groupBy(folder.alias("folder"), bucket).count()
+    fullest = dict(files.groupBy("folder").agg(F.max("count")).collect())
+    needed = math.ceil(sum(fullest.values()) / _ROWS_PER_BUCKET_TASK)
+    if needed > _MOST_FOLDER_BATCHES or max(fullest.values(), default=0) > _ROWS_PER_BUCKET_TASK:
+        return None
+    useful = min(math.ceil(core_count(rows) / buckets.count), len(fullest), _MOST_FOLDER_BATCHES)
+    batches = [[] for _ in range(max(1, needed, useful))]
+    loads = [0] * len(batches)
+    for name in sorted(fullest, key=lambda name: (-fullest[name], name)):
+        lightest = loads.index(min(loads))
+        batches[lightest].append(name)
+        loads[lightest] += fullest[name]
+    return batches
+
+
 def _with_salt_counts(table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return (
         table.withColumn("_key_hash", F.xxhash64(*keys))

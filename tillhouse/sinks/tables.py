@@ -10,6 +10,7 @@ from tillhouse import storage
 from tillhouse.operators.partitioning import group_by_folder
 from tillhouse.session import with_settings
 from tillhouse.sources import catalog
+from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.files import CSV_DIALECT
 from tillhouse.sources.tables import read_parquet
 
@@ -19,6 +20,12 @@ WriteMode = Literal["replace", "replace_partitions", "append"]
 # partitioned write stays spread over all cores however few bytes each of them gets.
 PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_BUCKETED_WRITE = {
+    **PARALLEL_WRITE,
+    "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+
 _SPARK_MODES = {
     "replace": ("overwrite", "static"),
     "replace_partitions": ("overwrite", "dynamic"),
@@ -71,6 +78,23 @@ def publish_table(
     return read_parquet(spark, location, rows.schema)
 
 
+def publish_buckets(rows: DataFrame, buckets: Buckets, name: str | None = None) -> DataFrame:
+    """Like ``publish_table``, with a file per folder and bucket.
+
+    The rows should be grouped by folder, and must end with the partition columns. ``name`` is
+    registered as a plain table, so that its readers are not held to one task per bucket.
+    """
+    spark, location, partition_by = rows.sparkSession, buckets.location, buckets.partition_by
+    if rows.columns[-len(partition_by) :] != list(partition_by):
+        raise ValueError(f"the last columns must be {', '.join(partition_by)}")
+    layout = (buckets.key, buckets.count, partition_by)
+    with catalog.bucketed_table(spark, location, rows.schema, *layout) as bucketed:
+        with_settings(rows, _BUCKETED_WRITE).write.insertInto(bucketed, overwrite=True)
+    if name is not None:
+        catalog.register_table(spark, name, location, rows.schema, partition_by)
+    return read_parquet(spark, location, rows.schema)
+
+
 def stage_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder, and read that.
 

@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,16 @@ from tillhouse.sources.files import path_in_store
 TABLE_FORMATS = ("parquet", "json", "csv")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The layout of a table at ``location`` whose files each hold one bucket of ``key``."""
+
+    location: str
+    key: str
+    count: int
+    partition_by: Sequence[str]
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a catalog database unless it exists."""
     folder = _text_literal(storage.qualified(spark, location))
@@ -97,15 +108,21 @@ def add_partitions(spark: SparkSession, name: str, location: str, folders: Seque
 
 @contextmanager
 def bucketed_table(
-    spark: SparkSession, location: str, schema: StructType, key: str, buckets: int
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    key: str,
+    buckets: int,
+    partition_by: Sequence[str] = (),
 ) -> Iterator[str]:
     """Declare a folder as bucketed by ``key`` for the length of a ``with`` block; yield its name.
 
     Spark writes buckets, and joins on them without a shuffle, only through the catalog.
     """
     name = f"tillhouse_{uuid.uuid4().hex}"
+    folders = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet{folders}"
         f" CLUSTERED BY ({quoted(key)}) INTO {buckets} BUCKETS"
         f" LOCATION {_text_literal(storage.qualified(spark, location))}"
     )
@@ -115,6 +132,15 @@ def bucketed_table(
         spark.sql(f"DROP TABLE {name}")
 
 
+@contextmanager
+def read_buckets(spark: SparkSession, buckets: Buckets, schema: StructType) -> Iterator[DataFrame]:
+    """Read a partitioned table bucket by bucket; the rows can be used inside the ``with`` block."""
+    layout = (buckets.key, buckets.count, buckets.partition_by)
+    with bucketed_table(spark, buckets.location, schema, *layout) as name:
+        spark.catalog.recoverPartitions(name)
+        yield spark.table(name)
+
+
 def catalog_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
     """Map arbitrary names to distinct ones that any catalog accepts: lower case, digits and _."""
     taken = set(reserved)
