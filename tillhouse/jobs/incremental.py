@@ -18,6 +18,7 @@ from tillhouse.operators.customers import merge_feed
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.partitioning import shuffle_task_count
 from tillhouse.schemas import CUSTOMER, LANDING_DAY, RAW_SALES, SALE, TEXT, extend
+from tillhouse.session import in_session, small_task_session
 from tillhouse.sinks.journal import JournaledTable
 from tillhouse.sinks.tables import stage_table, write_table
 from tillhouse.sources.catalog import bucketed_table
@@ -52,7 +53,8 @@ def merge_new_sales(
     bookmark = table.recover()
     # Listed before the sales are, so that no file can count as seen without having been read.
     files = unopened_files(spark, source).select(_file_version())
-    fresh = _unprocessed(table, spark.read.schema(schema).parquet(source), files, bookmark, before)
+    raw = small_task_session(spark).read.schema(schema).parquet(source)
+    fresh = in_session(_unprocessed(table, raw, files, bookmark, before), spark)
     last_day = fresh.agg(F.max(landing_date())).first()[0]
     if last_day is None:
         log.info("no new sales for %s", output)

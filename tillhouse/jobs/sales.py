@@ -21,6 +21,7 @@ from tillhouse.operators.partitioning import (
 )
 from tillhouse.operators.summaries import daily_summary
 from tillhouse.schemas import LANDING_DAY, RAW_SALES
+from tillhouse.session import in_session, small_task_session
 from tillhouse.sinks.tables import publish_buckets, publish_table, write_table
 from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.tables import conform, read_conformed, read_parquet
@@ -90,7 +91,7 @@ def run_main_job(
     location = f"{output}/transactions"
     storage.require_apart(spark, source, location)
     started = datetime.now(timezone.utc)
-    raw = read_raw_sales(spark, source)
+    raw = in_session(read_raw_sales(small_task_session(spark), source), spark)
     measures = storage.checkpoint(quality.quality_measures(raw))
     log.info("quality before cleaning: %s", measures.first().asDict())
 

@@ -28,7 +28,9 @@ def clean_sales(raw: DataFrame, through: str | None = None) -> DataFrame:
     """Apply the full gate and keep each transaction's first row, adding ``transaction_date``.
 
     The first row is found by an aggregate, so every input task sends at most one row per id and
-    a much-repeated id cannot overload a task.
+    a much-repeated id cannot overload a task. For that each task sorts all that it reads, so
+    ``raw`` should be read in a ``small_task_session``. A scan keeps the split size of the session
+    that declared it, whichever session runs it.
 
     As all columns take part in the order, Spark cannot prune any. A caller that needs none after
     the column ``through`` can leave those out of the scan and the shuffle: they only decide

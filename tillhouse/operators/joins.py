@@ -1,7 +1,6 @@
 """Joins and group totals that stay balanced when one key holds a large share of the rows."""
 
 import math
-import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
@@ -13,7 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from tillhouse import storage
 from tillhouse.functions.columns import all_of, quoted
 from tillhouse.operators.partitioning import core_count, shuffle_task_count
-from tillhouse.session import with_settings
+from tillhouse.session import size_setting, with_settings
 from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.tables import small_table
 
@@ -106,7 +105,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's rows and compare them with ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     slots = F.lit(_SLOT_BYTES * (len(table.columns) + 1)).cast("long")
@@ -200,9 +199,3 @@ def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, AtomicType):
         return 0
     return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) * _SLOT_BYTES
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

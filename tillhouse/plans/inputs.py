@@ -9,6 +9,7 @@ from tillhouse.operators import cleaning, quality
 from tillhouse.operators.customers import dated_customers
 from tillhouse.operators.segments import with_latest_label
 from tillhouse.schemas import TABLES
+from tillhouse.session import in_session, small_task_session
 from tillhouse.sources.clicks import parse_clicks
 from tillhouse.sources.tables import read_parquet, stream_parquet
 
@@ -44,7 +45,8 @@ def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str, through: str | None = None) -> DataFrame:
     """One valid row per transaction, with the raw columns up to ``through``."""
-    return cleaning.clean_sales(table(spark, data_dir, "raw_sales"), through)
+    raw = table(small_task_session(spark), data_dir, "raw_sales")
+    return cleaning.clean_sales(in_session(raw, spark), through)
 
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark session settings."""
 
 import os
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -36,6 +37,13 @@ _LOCAL_JAVA_OPTIONS = (
     " -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
 )
 
+# Rows take up to twenty times their compressed size while a task sorts or groups them.
+_SMALL_TASK_BYTES = 16 * 1024**2
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master and sizing come from spark-submit."""
@@ -74,6 +82,19 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return private
 
 
+def small_task_session(spark: SparkSession) -> SparkSession:
+    """A ``private_session`` whose tasks take no more input than they can sort in memory."""
+    sizes = {name: min(size_setting(spark, name), _SMALL_TASK_BYTES) for name in _TASK_SIZES}
+    return private_session(spark, {name: str(size) for name, size in sizes.items()})
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``32m`` stands for."""
+    setting = spark.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same rows in a ``private_session``; whatever is run from them uses its settings."""
     return in_session(rows, private_session(rows.sparkSession, settings))
