@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     local,
     sale,
+    session_settings,
     sql_frame,
     tuples,
     write_data_dir,
@@ -130,6 +131,16 @@ def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
     assert_same_rows(tuples(recommended), expected)
 
 
+def test_more_customers_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    history = spark.range(60_000).selectExpr("string(id) customer_id", "string(id % 9) product_id")
+    labels = small_table(spark, [("1", "Moderate")], "customer_id string, segment_label string")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        lists = recommendation.recommend(history, labels)
+        per_task = local(lists.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert per_task.sum() == 300_000 and per_task.max() <= 250_000
+
+
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, large_data):
     sales = sql_frame(
         large_data,

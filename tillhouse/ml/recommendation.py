@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse import storage
 from tillhouse.functions import money
 from tillhouse.operators.joins import lookup_join, with_group_totals
+from tillhouse.operators.partitioning import core_count, tasks_for
+from tillhouse.session import in_session, small_task_session
 
 # How many purchases' worth of the overall product mix each segment's own mix starts from.
 _SEGMENT_SMOOTHING = 1_000
 # Bounds on the estimated prior.
 _PRIOR_LIMITS = (1.0, 10_000.0)
+# The fewest candidates worth a task, and the most that one should group and rank in memory.
+_CANDIDATES_PER_TASK = (20_000, 500_000)
 
 
 def recommend(
@@ -33,7 +37,9 @@ def recommend(
     """
     counted = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("bought"))
     # However much a customer buys, they now have at most one row per product.
-    purchases = storage.checkpoint(counted.join(segment_labels, "customer_id", "left"))
+    labelled = counted.join(segment_labels, "customer_id", "left")
+    stored = storage.checkpoint(in_session(labelled, small_task_session(history.sparkSession)))
+    purchases = in_session(stored, history.sparkSession)
     customers = storage.checkpoint(
         purchases.groupBy("customer_id", "segment_label").agg(
             F.sum("bought").alias("purchases"),
@@ -55,8 +61,9 @@ def recommend(
     shortlist = _best(own, "customer_id", weight, count).unionByName(
         suggested, allowMissingColumns=True
     )
+    tasks = tasks_for(2 * count * customers.count(), core_count(history), *_CANDIDATES_PER_TASK)
     candidates = (
-        shortlist.repartition("customer_id")
+        shortlist.repartition(tasks, "customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max(weight).alias("weight"), F.max("purchases").alias("purchases"))
     )
