@@ -12,11 +12,10 @@ from tillhouse.jobs.nightly import run_nightly_flow
 from tillhouse.jobs.schema_crawl import crawl_schemas
 from tillhouse.lake import Lake
 from tillhouse.operators import landing_audit
-from tillhouse.operators.partitioning import is_grouped_by_folder
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import TODAY, landed_files
 from tillhouse.schemas import LANDING_DAY
-from tillhouse.sinks.deliveries import Delivery, land, read_landed
+from tillhouse.sinks.deliveries import Delivery, group_for_landing, land, read_landed
 
 
 def sales_landing_ingest(
@@ -30,17 +29,20 @@ def sales_landing_ingest(
     """
     lake = lake or Lake.scratch(spark)
     sales = inputs.table(spark, data_dir, "raw_sales")
-    is_grouped = is_grouped_by_folder(sales, LANDING_DAY)
-
-    def land_and_audit(file_format: str) -> DataFrame:
-        delivery = Delivery(lake.landing(), "sales", file_format, run_date.isoformat())
-        land(sales, delivery, is_grouped)
+    as_json, as_csv = (
+        Delivery(lake.landing(), "sales", file_format, run_date.isoformat())
+        for file_format in ("json", "csv")
+    )
+    by_day = group_for_landing(sales, [as_json, as_csv])
+
+    def land_and_audit(delivery: Delivery) -> DataFrame:
+        land(by_day, delivery, is_grouped=True)
         source = F.lit(delivery.source)
         return (
             read_landed(spark, delivery, sales.schema)
             .groupBy(*LANDING_DAY)
             .agg(
-                F.lit(file_format).alias("file_format"),
+                F.lit(delivery.file_format).alias("file_format"),
                 landing_folder(source).alias("folder"),
                 source.alias("source"),
                 F.count("*").alias("record_count"),
@@ -49,7 +51,7 @@ def sales_landing_ingest(
             .drop(*LANDING_DAY)
         )
 
-    return land_and_audit("json").union(land_and_audit("csv"))
+    return land_and_audit(as_json).union(land_and_audit(as_csv))
 
 
 def customer_feed_landing(

@@ -7,6 +7,7 @@ receipt then records it as complete. A source takes one delivery at a time.
 import hashlib
 import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -16,10 +17,10 @@ from pyspark.sql.types import LongType, StructType, TimestampType
 
 from tillhouse import storage
 from tillhouse.functions.dates import padded_landing_day
-from tillhouse.operators.partitioning import group_by_folder
+from tillhouse.operators.partitioning import group_by_folder, is_grouped_by_folder
 from tillhouse.schemas import LANDING_DAY, TEXT, record
 from tillhouse.session import with_settings
-from tillhouse.sinks.tables import PARALLEL_WRITE, named_files, write_table
+from tillhouse.sinks.tables import PARALLEL_WRITE, named_files, stage_table, write_table
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_parquet_or_empty, small_table
 
@@ -48,6 +49,8 @@ _WRITE_OPTIONS = {
 _READERS = {"json": files.read_json_lines, "csv": files.read_csv}
 # A reader has to take a gzip or multi-line file in one piece, so none may grow without bound.
 _RECORDS_PER_FILE = 250_000
+# An open text file costs little, so a task keeps one per folder instead of sorting its rows.
+_UNSORTED_WRITE = {**PARALLEL_WRITE, "spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,22 @@ class Delivery:
         return f"part-{int.from_bytes(hashlib.sha256(self.key.encode()).digest()[:10], 'big')}"
 
 
+def group_for_landing(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """A stored table's rows, lying together by day, so that several deliveries share one shuffle.
+
+    If that fails, each of the deliveries is audited as failed.
+    """
+    started = datetime.now(timezone.utc)
+    try:
+        if is_grouped_by_folder(rows, LANDING_DAY):
+            return rows
+        return stage_table(with_settings(group_by_folder(rows, LANDING_DAY), PARALLEL_WRITE))
+    except Exception:
+        for delivery in deliveries:
+            _audit(rows.sparkSession, delivery, FAILED, started, 0)
+        raise
+
+
 def land(rows: DataFrame, delivery: Delivery, is_grouped: bool = False) -> int:
     """Land rows unchanged in the folders that their year, month and day name; return the count.
 
@@ -152,7 +171,7 @@ def _landed_already(rows: DataFrame, delivery: Delivery, incoming: str) -> int |
 
 
 def _write_files(rows: DataFrame, delivery: Delivery, is_grouped: bool) -> int:
-    padded = with_settings(rows.withColumns(padded_landing_day()), PARALLEL_WRITE)
+    padded = with_settings(rows.withColumns(padded_landing_day()), _UNSORTED_WRITE)
     grouped = padded if is_grouped else group_by_folder(padded, LANDING_DAY)
     # Counted above the shuffle, in the last stage, where a retried task is not counted twice.
     written = Observation()
