@@ -13,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     local,
+    physical_plan,
     sale,
     session_settings,
     sql_frame,
@@ -159,6 +160,11 @@ def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, large_d
     assert hits > later[later.product_id.isin(best_sellers)].customer_id.nunique()
 
 
+def test_hit_rates_rank_candidates_in_tasks_that_are_not_merged(spark, small_data):
+    plan = physical_plan(models.recommendation_hit_rate(spark, small_data))
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_hit_rates_count_each_later_buyer_once(spark, small_data):
     later = f"""WITH {CLEAN} SELECT DISTINCT customer_id, product_id, 1 AS hit FROM clean
         WHERE sale_date >= '2025-11-01'"""
