@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, local, sql_frame, tuples
 from tillhouse import storage
-from tillhouse.jobs.modelling import score_customers
+from tillhouse.jobs.modelling import predict_customer_value, score_customers
 from tillhouse.jobs.progress import read_report
 from tillhouse.lake import Lake
 from tillhouse.ml.preparation import TEST, CategoryEncoding, with_split
@@ -40,6 +41,19 @@ def saved_model(predictions, model_lake):
     return model_lake.models("customer_value")
 
 
+def scattered_customers(spark, count):
+    """One partition of customers, in no order of spend or recency."""
+    return spark.range(0, count, 1, 1).selectExpr(
+        "concat('CUST', id) AS customer_id",
+        "double(1 + id * 7919 % 1000) AS total_spent",
+        "1 + id % 9 AS purchase_count",
+        "int(id * 37 % 50) AS days_since_purchase",
+        "'EU-WEST' AS primary_region",
+        "'card' AS preferred_payment",
+        "'Moderate' AS segment_label",
+    )
+
+
 def test_every_customer_is_scored_beside_their_estimate(predictions, medium_data):
     known = predictions.drop("split", PREDICTION, "clv_vs_segment_avg", "recommendation")
     expected = f"""WITH {LABELS} SELECT {", ".join(known.columns)}
@@ -118,6 +132,17 @@ def test_the_number_of_cores_does_not_change_the_forest(spark, medium_data, monk
     assert predictions[0] == predictions[1] == predictions[2]
 
 
+def test_customers_stored_in_one_file_are_shared_among_the_cores(spark, tmp_path):
+    scattered_customers(spark, 40_000).write.parquet(str(tmp_path / "segments"))
+    stored = spark.read.parquet(str(tmp_path / "segments"))
+    with mock.patch.object(ValueModel, "fit", side_effect=InterruptedError) as fit:
+        with pytest.raises(InterruptedError):
+            predict_customer_value(stored, str(tmp_path / "model"), str(tmp_path / "values"))
+    table = fit.call_args.args[0]
+    per_task = local(table.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert per_task.sum() == 40_000 and per_task.max() <= 6_000
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_any_number_of_categories_is_encoded(spark):
     customers = spark.range(10_001).selectExpr(

@@ -21,6 +21,7 @@ from tillhouse.operators.customers import (
     with_engagement,
 )
 from tillhouse.operators.lifetime_value import with_recommendation
+from tillhouse.operators.partitioning import core_count, tasks_for
 from tillhouse.operators.profiling import correlation_matrix
 from tillhouse.sinks.tables import export_csv, publish_table
 
@@ -33,6 +34,8 @@ SEGMENT_COLUMNS = (
     "preferred_payment",
 )
 _CUSTOMER_COLUMNS = ("customer_id", "segment_label", "total_spent", "purchase_count")
+# The fewest customers worth a task, and the most that one should encode and score.
+_CUSTOMERS_PER_TASK = (5_000, 100_000)
 
 
 @dataclass(frozen=True)
@@ -90,7 +93,10 @@ def predict_customer_value(
     to ``output`` as CSV and returned with their target and split, highest value first. The run's
     report holds R², RMSE and MAE of both splits. A run without customers leaves a saved model be.
     """
-    spark, table = customers.sparkSession, training_table(customers)
+    # Stored by segment, millions of customers fit in one row group, which a single task reads.
+    tasks = tasks_for(customers.count(), core_count(customers), *_CUSTOMERS_PER_TASK)
+    spread = storage.checkpoint(customers.repartition(tasks, "customer_id"))
+    spark, table = customers.sparkSession, training_table(spread)
     model = ValueModel.fit(table, partitions=partitions)
     if model.forest is not None:
         model.save(spark, model_location)
