@@ -143,6 +143,13 @@ def test_customers_stored_in_one_file_are_shared_among_the_cores(spark, tmp_path
     assert per_task.sum() == 40_000 and per_task.max() <= 6_000
 
 
+def test_similar_customers_are_scored_one_after_the_other(spark):
+    table = training_table(scattered_customers(spark, 500))
+    scored = ValueModel.fit(table, trees=1).score(table)
+    order = tuples(scored, "days_since_purchase", "total_spent")
+    assert len(order) == 500 and order == sorted(order)
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_any_number_of_categories_is_encoded(spark):
     customers = spark.range(10_001).selectExpr(

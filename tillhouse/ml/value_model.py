@@ -137,7 +137,10 @@ class ValueModel:
         if self.forest is None:
             return customers.withColumn(PREDICTION, F.lit(None).cast("double"))
         lowest, highest = map(F.lit, self.target_range)
-        scored = self.forest.transform(_with_features(customers, self.encoding))
+        # Similar customers take the same branches, which then stay in the processor's cache.
+        examples = _with_features(customers, self.encoding)
+        ordered = examples.sortWithinPartitions("days_since_purchase", "total_spent")
+        scored = self.forest.transform(ordered)
         # A mean of leaf means can leave the targets' range by a rounding error.
         bounded = F.greatest(lowest, F.least(highest, PREDICTION))
         return scored.select(*customers.columns, bounded.alias(PREDICTION))
