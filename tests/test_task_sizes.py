@@ -5,8 +5,8 @@ from unittest import mock
 
 import pytest
 
-from tests.support import sale, session_settings, write_data_dir
-from tillhouse.plans import inputs, sales
+from tests.support import local, sale, session_settings, write_data_dir
+from tillhouse.plans import inputs, models, sales
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,21 @@ def test_sales_are_deduplicated_in_small_splits(spark, bulky_data, plan, module)
         assert (raw.rdd.getNumPartitions(), raw.count()) == (3, 10_000)
         assert raw.sparkSession is spark
         assert inputs.table(spark, bulky_data, "raw_sales").rdd.getNumPartitions() == 1
+
+
+def test_hit_rates_count_purchases_in_small_splits(spark, tmp_path):
+    # The product ids are random text, made up to fill 40 MB.
+    chance = random.Random(2)
+    rows = [sale(f"TXN{n}", product_id=chance.randbytes(2_000).hex()) for n in range(10_000)]
+    data_dir = write_data_dir(tmp_path, raw_sales=rows)
+    one_task = {"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"}
+    with (
+        session_settings(spark, one_task),
+        mock.patch("tillhouse.ml.recommendation.recommend", side_effect=InterruptedError) as lists,
+    ):
+        with pytest.raises(InterruptedError):
+            models.recommendation_hit_rate(spark, data_dir)
+        history = lists.call_args.args[0]
+        per_task = local(history.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert per_task.sum() == 10_000 and per_task.max() <= 5_500
+    assert history.sparkSession is spark

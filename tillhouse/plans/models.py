@@ -17,7 +17,7 @@ from tillhouse.operators.segments import latest_labels, with_latest_label
 from tillhouse.operators.series import daily_revenue
 from tillhouse.plans import inputs
 from tillhouse.plans.inputs import TODAY
-from tillhouse.sinks.tables import stage_table
+from tillhouse.sinks.tables import stage_in_small_splits, stage_table
 
 LAST_MONTH_START = date(2025, 11, 1)
 
@@ -203,7 +203,7 @@ def recommendation_hit_rate(
     There is a row per place in the lists; the hit rate should fall from the first to the last.
     """
     clean = inputs.clean_sales(spark, data_dir, through="product_id")
-    sales = stage_table(clean.select("customer_id", "product_id", "transaction_date"))
+    sales = stage_in_small_splits(clean.select("customer_id", "product_id", "transaction_date"))
     lists = _recommend(sales, inputs.table(spark, data_dir, "segment_snapshots"), cutoff, count)
     return recommendation.hit_rates(lists, sales.where(F.col("transaction_date") >= cutoff))
 

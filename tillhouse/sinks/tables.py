@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse import storage
 from tillhouse.operators.partitioning import group_by_folder
-from tillhouse.session import with_settings
+from tillhouse.session import in_session, small_task_session, with_settings
 from tillhouse.sources import catalog
 from tillhouse.sources.catalog import Buckets
 from tillhouse.sources.files import CSV_DIALECT
@@ -26,6 +26,9 @@ _BUCKETED_WRITE = {
     "spark.sql.parquet.compression.codec": "snappy",
 }
 
+# One task reads a whole row group, however small the splits are.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 1024**2)}
+
 _SPARK_MODES = {
     "replace": ("overwrite", "static"),
     "replace_partitions": ("overwrite", "dynamic"),
@@ -104,6 +107,14 @@ def stage_table(rows: DataFrame) -> DataFrame:
     return publish_table(rows, f"{storage.scratch_folder(rows.sparkSession)}/rows")
 
 
+def stage_in_small_splits(rows: DataFrame) -> DataFrame:
+    """Like ``stage_table``, but no task reads more of it than it can group or sort in memory."""
+    spark = rows.sparkSession
+    location = f"{storage.scratch_folder(spark)}/rows"
+    write_table(rows, location, **_SMALL_ROW_GROUPS)
+    return in_session(read_parquet(small_task_session(spark), location, rows.schema), spark)
+
+
 def export_csv(rows: DataFrame, location: str) -> None:
     """Replace a folder of CSV files with header; sorted rows stay sorted across the files."""
     rows.write.options(**CSV_DIALECT).csv(location, mode="overwrite")
